@@ -1 +1,5 @@
-"""Column expressions. All are built-in Spark expressions and run in the JVM."""
+"""Column expressions. All are built-in Spark expressions and run in the JVM.
+
+The larger ones are written as SQL text: Spark takes that in with one call, whereas every operator
+of a ``Column`` is a separate exchange between Python and the JVM.
+"""

@@ -7,15 +7,14 @@ a value is cast only after its shape has been checked.
 The quantifiers are possessive, which keeps matching linear and off the stack on very long lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabclock.functions.numeric import as_column
-
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _BARE = r'[^",]*+'
 _FIELD = f'(?:"{_INSIDE_QUOTES}"|{_BARE})'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _CONTENT_THEN_COMMA = f'"?((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
 
 _INTEGER = r"[+-]?+[0-9]++"
@@ -27,16 +26,36 @@ _SHAPES = {
 }
 
 
-def split_fields(line: Column | str) -> Column:
+def has_shape(field: str, kind: str) -> Column:
+    """Whether the text is written like a value of ``kind``. It may still be out of range."""
+    return F.rlike(field, F.lit(rf"\A{_SHAPES[kind]}\z"))
+
+
+def is_well_formed(line: str, fields: int | None = None) -> Column:
+    """Whether the line has no stray or unclosed quote and, if given, that many ``fields``."""
+    further = "*+" if fields is None else f"{{{fields - 1}}}"
+    return F.rlike(line, F.lit(rf"\A{_FIELD}(?:,{_FIELD}){further}\z"))
+
+
+def _with_closing_comma(line: str) -> Column:
+    return F.concat(line, F.lit(","))
+
+
+def split_fields(line: str) -> Column:
     """A line's fields without their enclosing quotes; null if a quote is stray or unclosed."""
-    line = as_column(line)
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_THEN_COMMA))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted)
+    quoted = F.regexp_extract_all(_with_closing_comma(line), F.lit(_CONTENT_THEN_COMMA))
+    return F.when(~F.col(line).contains('"'), F.split(line, ",")).when(is_well_formed(line), quoted)
 
 
-def strict_cast(field: Column, kind: str) -> Column:
-    """The field as ``kind``; null if it is empty or not a valid value of that type.
+def leading_fields(line: str, kinds: Sequence[str]) -> Column:
+    """The line's fields, without quotes, for as long as each is empty or has its kind's shape.
 
-    A decimal too large for a double comes out infinite, which callers treat as invalid.
+    One match per line does it. The last kind matches only at the end of the line, so there is a
+    field for every kind exactly if the whole line is in shape. An empty string closes the array.
     """
-    return F.when(field.rlike(rf"\A{_SHAPES[kind]}\z"), field.try_cast(kind))
+    pattern = r"\z"
+    for kind in reversed(kinds):
+        value = f"(?:{_SHAPES[kind]})?+"
+        pattern = f'(?:(?:{value}|"{value}"),{pattern})?'
+    in_shape = F.regexp_extract(_with_closing_comma(line), rf"\A{pattern}", 0)
+    return F.split(F.replace(in_shape, F.lit('"')), ",")

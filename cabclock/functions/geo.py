@@ -1,60 +1,53 @@
 """Great-circle distances in miles, as columns and as SQL functions.
 
-A distance is null if a coordinate that it needs is null, NaN or infinite. Any other coordinate
-counts as it is, even out of range.
+Coordinates are degrees, given as column names or SQL expressions. A distance is null if a
+coordinate that it needs is null, NaN or infinite. Any other counts as it is, even out of range.
 """
 
-import math
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_MILES = 3958.754641
 
-Degrees = Column | str
+_RADIUS = f"{EARTH_RADIUS_MILES}D"
 
 
-def haversine_miles(lat1: Degrees, lng1: Degrees, lat2: Degrees, lng2: Degrees) -> Column:
-    """Miles between two points."""
-    from_lat, to_lat = F.radians(lat1), F.radians(lat2)
-    north, east = to_lat - from_lat, F.radians(lng2) - F.radians(lng1)
-    haversine = F.sin(north / 2) ** 2 + F.cos(from_lat) * F.cos(to_lat) * F.sin(east / 2) ** 2
+def haversine_sql(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
+    """``haversine_miles`` as SQL text, for use inside a larger expression."""
+    north, east = f"(radians({lat2}) - radians({lat1}))", f"(radians({lng2}) - radians({lng1}))"
+    narrowing = f"cos(radians({lat1})) * cos(radians({lat2}))"
+    haversine = f"pow(sin({north} / 2), 2) + {narrowing} * pow(sin({east} / 2), 2)"
     # Rounding can push the haversine just outside [0, 1], where the result would be NaN.
-    angle = 2 * F.asin(F.sqrt(F.least(F.greatest(haversine, F.lit(0.0)), F.lit(1.0))))
-    return F.when(F.abs(north + east) < math.inf, EARTH_RADIUS_MILES * angle)
+    angle = f"2 * asin(sqrt(least(1D, greatest(0D, {haversine}))))"
+    return f"CASE WHEN abs({north} + {east}) < double('inf') THEN {_RADIUS} * ({angle}) END"
 
 
-def arc_miles(start: Degrees, end: Degrees) -> Column:
-    """Miles between two latitudes on a meridian, or two longitudes on the equator.
+def _arc_sql(start: str, end: str) -> str:
+    angle = f"abs(radians({end}) - radians({start})) % (2 * pi())"
+    return f"nanvl({_RADIUS} * least({angle}, 2 * pi() - {angle}), NULL)"
 
-    Both are great circles, so the distance is the angle the short way round times the radius.
-    """
-    angle = F.abs(F.radians(end) - F.radians(start)) % math.tau
-    return F.nanvl(EARTH_RADIUS_MILES * F.least(angle, math.tau - angle), F.lit(None))
 
+def haversine_miles(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
+    """Miles between two points."""
+    return F.expr(haversine_sql(lat1, lng1, lat2, lng2))
 
-def position_miles(lat: Degrees, lng: Degrees) -> tuple[Column, Column, Column]:
-    """A point as x, y, z from the earth's centre: a space without poles or a date line."""
-    phi, lam = F.radians(lat), F.radians(lng)
-    ring = EARTH_RADIUS_MILES * F.cos(phi)
-    return ring * F.cos(lam), ring * F.sin(lam), EARTH_RADIUS_MILES * F.sin(phi)
 
+def arc_miles(start: str, end: str) -> Column:
+    """Miles between two latitudes on a meridian, or two longitudes on the equator.
 
-_HAVERSINE_SQL = f"""
-    CASE WHEN abs(radians(lat1) + radians(lng1) + radians(lat2) + radians(lng2)) < double('inf')
-    THEN {EARTH_RADIUS_MILES}D * 2 * asin(sqrt(least(1D, greatest(0D,
-        pow(sin((radians(lat2) - radians(lat1)) / 2), 2)
-        + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin((radians(lng2) - radians(lng1)) / 2), 2)
-    )))) END"""
+    Both are great circles, so the distance is the angle the short way round times the radius.
+    """
+    return F.expr(_arc_sql(start, end))
 
-_ANGLE_SQL = "abs(radians(degrees2) - radians(degrees1)) % (2 * pi())"
-_ARC_SQL = f"nanvl({EARTH_RADIUS_MILES}D * least({_ANGLE_SQL}, 2 * pi() - {_ANGLE_SQL}), NULL)"
 
-_SQL_FUNCTIONS = {
-    "haversine_dist(lat1 DOUBLE, lng1 DOUBLE, lat2 DOUBLE, lng2 DOUBLE)": _HAVERSINE_SQL,
-    "lat_dist(degrees1 DOUBLE, degrees2 DOUBLE)": _ARC_SQL,
-    "long_dist(degrees1 DOUBLE, degrees2 DOUBLE)": _ARC_SQL,
-}
+def position_miles(lat: str, lng: str) -> dict[str, Column]:
+    """A point as x, y, z from the earth's centre: a space without poles or a date line."""
+    ring = f"{_RADIUS} * cos(radians({lat}))"
+    return {
+        "x": F.expr(f"{ring} * cos(radians({lng}))"),
+        "y": F.expr(f"{ring} * sin(radians({lng}))"),
+        "z": F.expr(f"{_RADIUS} * sin(radians({lat}))"),
+    }
 
 
 def register_distance_functions(spark: SparkSession) -> None:
@@ -63,5 +56,14 @@ def register_distance_functions(spark: SparkSession) -> None:
     They are ``haversine_dist(lat1, lng1, lat2, lng2)``, ``lat_dist(lat1, lat2)`` and
     ``long_dist(lng1, lng2)``. Spark inlines them, so they cost no more than the column forms.
     """
-    for signature, body in _SQL_FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS DOUBLE RETURN {body}")
+    definitions = {
+        "haversine_dist": (haversine_sql, "lat1", "lng1", "lat2", "lng2"),
+        "lat_dist": (_arc_sql, "lat1", "lat2"),
+        "long_dist": (_arc_sql, "lng1", "lng2"),
+    }
+    for name, (body, *parameters) in definitions.items():
+        signature = ", ".join(f"{parameter} DOUBLE" for parameter in parameters)
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({signature})"
+            f" RETURNS DOUBLE RETURN {body(*parameters)}"
+        )

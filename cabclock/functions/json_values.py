@@ -8,29 +8,30 @@ turns up in second place only if the text was exactly one JSON value.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabclock.functions.numeric import finite_or_null
+from cabclock.functions.numeric import finite_or_null_sql
 
 
 def with_json_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add variant column ``name``: ``text`` parsed once, or null unless valid as a whole."""
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(
-        name, F.when(intact, F.try_variant_get(name, "$[0]", "variant"))
-    )
+    seal = f"xxhash64({text})"
+    sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))")
+    intact = f"try_variant_get({name}, '$[1]', 'bigint') = {seal}"
+    unsealed = F.expr(f"CASE WHEN {intact} THEN try_variant_get({name}, '$[0]') END")
+    return rows.withColumn(name, sealed).withColumn(name, unsealed)
 
 
-def _type_at(document: Column | str, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+def _type_at(document: str, path: str) -> str:
+    return f"schema_of_variant(try_variant_get({document}, '{path}'))"
 
 
-def number_at(document: Column | str, path: str) -> Column:
+def number_at(document: str, path: str) -> Column:
     """The finite number at ``path``; null for anything else, such as ``"40.7"`` or ``true``."""
-    number = finite_or_null(F.try_variant_get(document, path, "double"))
-    return F.when(~_type_at(document, path).isin("STRING", "BOOLEAN"), number)
+    number = finite_or_null_sql(f"try_variant_get({document}, '{path}', 'double')")
+    is_numeric = f"{_type_at(document, path)} NOT IN ('STRING', 'BOOLEAN')"
+    return F.expr(f"CASE WHEN {is_numeric} THEN {number} END")
 
 
-def string_at(document: Column | str, path: str) -> Column:
+def string_at(document: str, path: str) -> Column:
     """The string at ``path``; null for anything else."""
-    return F.when(_type_at(document, path) == "STRING", F.try_variant_get(document, path, "string"))
+    text = f"try_variant_get({document}, '{path}', 'string')"
+    return F.expr(f"CASE WHEN {_type_at(document, path)} = 'STRING' THEN {text} END")

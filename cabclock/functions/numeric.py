@@ -5,28 +5,34 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LARGEST = sys.float_info.max
+_LARGEST = f"{sys.float_info.max}D"
 
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for null, NaN and the infinities; never null itself."""
-    value = as_column(value)
-    return value.isNotNull() & value.between(-_LARGEST, _LARGEST)
+def is_finite(*columns: str) -> Column:
+    """Whether none of the columns is null, NaN or infinite. Parquet scans can apply it."""
+    checks = (
+        f"`{name}` IS NOT NULL AND `{name}` >= -{_LARGEST} AND `{name}` <= {_LARGEST}"
+        for name in columns
+    )
+    return F.expr(" AND ".join(checks))
 
 
-def is_positive(value: Column | str) -> Column:
+def is_positive(column: str) -> Column:
     """True for finite numbers above zero; never null itself."""
-    value = as_column(value)
-    return value.isNotNull() & (value > 0) & (value <= _LARGEST)
+    return F.expr(f"`{column}` IS NOT NULL AND `{column}` > 0 AND `{column}` <= {_LARGEST}")
 
 
-def finite_or_null(value: Column | str) -> Column:
-    value = as_column(value)
-    return F.when(F.abs(value) <= _LARGEST, value)
+def finite_or_null_sql(number: str) -> str:
+    """SQL for the expression ``number``, with null in place of NaN and the infinities."""
+    return f"CASE WHEN abs(double({number})) <= {_LARGEST} THEN double({number}) END"
+
+
+def finite_or_null(column: str) -> Column:
+    return F.expr(finite_or_null_sql(f"`{column}`"))
 
 
 def geometric_mean(value: Column | str) -> Column:
@@ -36,8 +42,7 @@ def geometric_mean(value: Column | str) -> Column:
 
 def root_mean_square(value: Column | str) -> Column:
     """Aggregate; applied to residuals it is the RMSE."""
-    value = as_column(value)
-    return F.sqrt(F.avg(value * value))
+    return F.sqrt(F.avg(F.pow(value, 2)))
 
 
 def eta_minutes(log_minutes: Column | str) -> Column:

@@ -14,6 +14,7 @@ from cabclock.operators.sizing import reusable
 from cabclock.operators.splits import hash_split, on_side
 from cabclock.schemas import LABEL
 from cabclock.session import run_together
+from cabclock.sources.scratch import materialize
 
 # Shares of trips, per thousand, that arrive within the promised bound.
 BOUND_LEVELS = (900, 990, 999)
@@ -139,5 +140,5 @@ def arrival_margins(scored: DataFrame, levels: Sequence[int] = BOUND_LEVELS) ->
     ranks = {
         f"level_{level}": lambda size, level=level: F.ceil(size * level / 1000) for level in levels
     }
-    found = order_statistics(scored.select("residual"), [], "residual", ranks).first()
+    found = order_statistics(materialize(scored.select("residual")), [], "residual", ranks).first()
     return {level: found[f"level_{level}"] for level in levels}

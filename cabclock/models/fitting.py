@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cabclock.functions.draws import SEED
 from cabclock.functions.numeric import as_column, root_mean_square
 from cabclock.operators.outliers import Fence, trim_outliers
-from cabclock.operators.sizing import spread
+from cabclock.operators.sizing import fills
 from cabclock.schemas import FEATURES, LABEL
 from cabclock.session import run_together
 from cabclock.sources.scratch import scratch_folder
@@ -63,7 +63,11 @@ def fit_regressor(
     tasks: int | None = None,
 ) -> Model:
     """Fit any Spark ML regressor. ``tasks`` is how many to use for a small training set."""
-    examples = spread(training.select(*features, LABEL), tasks, repeatable=True)
+    examples = training.select(*features, LABEL)
+    tasks = tasks or training.sparkSession.sparkContext.defaultParallelism
+    if not fills(examples, tasks):
+        # A seeded fit comes out the same only if every task gets its rows in the same order.
+        examples = examples.repartition(tasks).sortWithinPartitions(examples.columns)
     return learner.setFeaturesCol(_VECTOR).setLabelCol(LABEL).fit(_assembled(examples, features))
 
 

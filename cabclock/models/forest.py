@@ -62,7 +62,7 @@ class Forest:
             for position, feature in enumerate(self.features):
                 if feature in variant:
                     layout[position] = len(inputs)
-                    inputs.append(variant[feature].cast("double"))
+                    inputs.append(variant[feature])
             layouts.append(layout)
         return self._average(rows, name, partial(tree_walk.variant_sums, variants=layouts), inputs)
 
@@ -87,15 +87,15 @@ class Forest:
         """Add, for each feature, how far it moved the prediction away from the roots' mean."""
         return self._average(rows, name, tree_walk.credit_sums, self._inputs())
 
-    def _inputs(self, **replaced: Column) -> list[Column]:
-        return [replaced.get(name, F.col(name)).cast("double") for name in self.features]
+    def _inputs(self, **replaced: Column) -> list[Column | str]:
+        return [replaced.get(name, name) for name in self.features]
 
     def _average(
         self,
         rows: DataFrame,
         name: str,
         kernel: Callable,
-        inputs: list[Column],
+        inputs: list,
         kind: str = "array<double>",
     ) -> DataFrame:
         summed, trees = self._add_up(rows, name, kernel, inputs, kind)
@@ -104,7 +104,7 @@ class Forest:
         return summed.withColumn(name, F.transform(name, lambda total: total / trees))
 
     def _add_up(
-        self, rows: DataFrame, name: str, kernel: Callable, inputs: list[Column], kind: str
+        self, rows: DataFrame, name: str, kernel: Callable, inputs: list, kind: str
     ) -> tuple[DataFrame, int]:
         """``rows`` with the kernel's sums over all trees, and the number of trees."""
         if self._whole:

@@ -96,8 +96,9 @@ def _hours_reaching(tree, forks):
 
 
 def as_points(columns):
-    """Arrow columns of doubles as a matrix, with NaN for null."""
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+    """Numeric Arrow columns as a matrix of doubles, with NaN for null."""
+    doubles = (column.cast(pa.float64(), safe=False) for column in columns)
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in doubles])
 
 
 def as_arrow(sums):

@@ -11,7 +11,7 @@ from cabclock.functions.numeric import eta_minutes
 from cabclock.models.forest import Forest
 from cabclock.operators import resolution
 from cabclock.operators.replies import has_miles
-from cabclock.operators.sizing import evaluated_once, spread
+from cabclock.operators.sizing import evaluated_once, reusable, spread
 from cabclock.schemas import LOCATION_PAIR
 
 MAX_WAIT_HOURS = 4
@@ -180,7 +180,7 @@ def timetable(requests: DataFrame, lookups: resolution.Lookups, model: Forest) -
     routes = asked.distinct().withColumn("route", F.xxhash64(*ends))
     located = resolution.locate_keys(routes, lookups.places, "route", probe=asked)
     known = resolution.with_miles(located, lookups.routes, "route").where(has_miles())
-    days = resolution.with_route_features(spread(known)).withColumn(
+    days = resolution.with_route_features(spread(reusable(known))).withColumn(
         "day_of_week", F.explode(F.sequence(F.lit(0), F.lit(6)))
     )
     etas = F.col("eta_by_hour")

@@ -3,25 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabclock.functions.csv_fields import split_fields, strict_cast
-from cabclock.functions.numeric import is_finite
+from cabclock.functions.csv_fields import has_shape, is_well_formed, leading_fields, split_fields
 from cabclock.operators.sizing import evaluated_once
 from cabclock.schemas import TRIPS
 from cabclock.sources.scratch import materialize
 
 _KINDS = {field.name: field.dataType.simpleString() for field in TRIPS}
 
-# The types that inference tries, narrowest first, and the Spark type that each stands for.
-_INFERRED = {"int": "int", "bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz"}
+# The types that inference tries, narrowest first, each with a bit of its own.
+_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
 def data_lines(numbered_lines: DataFrame) -> DataFrame:
     """Leave out each file's header and the lines that hold nothing but spaces."""
-    return numbered_lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
-
-
-def _is_value(value: Column, kind: str) -> Column:
-    return is_finite(value) if kind == "double" else value.isNotNull()
+    return numbered_lines.where("line_no <> 1 AND trim(line_text) <> ''")
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
@@ -30,34 +25,46 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a good line, else ``bad_quotes``, ``field_count`` or ``bad_value``;
     for the last, ``bad_column`` names the first column that is neither empty nor valid.
     """
-    fields = evaluated_once(lines, _fields=split_fields("line_text"))
-    texts = {name: F.get("_fields", position) for position, name in enumerate(_KINDS)}
-    typed = evaluated_once(
-        fields, **{name: strict_cast(texts[name], kind) for name, kind in _KINDS.items()}
-    )
-    first_invalid = F.coalesce(
-        *(
-            F.when(~_is_value(F.col(name), kind) & (texts[name] != ""), name)
-            for name, kind in _KINDS.items()
-        )
-    )
-    has_all_fields = F.size("_fields") == len(_KINDS)
+    texts = F.transform(leading_fields("line_text", list(_KINDS.values())), _empty_as_null)
+    fields = ", ".join(f"get(_texts, {position})" for position in range(len(_KINDS)))
+    trip = F.expr(f"try_cast(struct({fields}) AS {TRIPS.simpleString()})")
+    typed = evaluated_once(evaluated_once(lines, _texts=texts), _trip=trip)
+    checked = evaluated_once(typed, _invalid=_first_invalid_column())
     reason = (
-        F.when(F.col("_fields").isNull(), "bad_quotes")
-        .when(~has_all_fields, "field_count")
-        .when(F.col("bad_column").isNotNull(), "bad_value")
+        F.when(F.isnull("_invalid"), None)
+        .when(is_well_formed("line_text", len(_KINDS)), "bad_value")
+        .when(is_well_formed("line_text"), "field_count")
+        .otherwise("bad_quotes")
     )
-    checked = typed.withColumn("bad_column", F.when(has_all_fields, first_invalid))
-    return checked.withColumn("reason", reason).drop("_fields")
+    bad_column = "if(reason = 'bad_value', _invalid, NULL) AS bad_column"
+    judged = checked.withColumn("reason", reason)
+    return judged.selectExpr(*lines.columns, "_trip.*", "reason", bad_column)
+
+
+def _empty_as_null(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
+def _first_invalid_column() -> Column:
+    """The first column whose value is out of range or, failing that, whose text is out of shape."""
+    cases = []
+    for position, (name, kind) in enumerate(_KINDS.items()):
+        out_of_range = (
+            f"abs(_trip.{name}) = double('inf')"
+            if kind == "double"
+            else f"_trip.{name} IS NULL AND get(_texts, {position}) IS NOT NULL"
+        )
+        cases.append(f"WHEN {out_of_range} THEN '{name}'")
+    names = ", ".join(map(repr, _KINDS))
+    return F.expr(f"CASE {' '.join(cases)} ELSE get(array({names}), size(_texts) - 1) END")
 
 
 def good_trips(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select("file_name", *_KINDS)
+    return parsed.where("reason IS NULL").selectExpr("file_name", *_KINDS)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
-    place = [name for name in parsed.columns if name not in {*_KINDS, "reason", "bad_column"}]
-    return parsed.where(F.col("reason").isNotNull()).select(*place, "reason", "bad_column")
+    return parsed.where("reason IS NOT NULL").drop(*_KINDS)
 
 
 def file_ledger(trips: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def file_ledger(trips: DataFrame, quarantined: DataFrame) -> DataFrame:
     good = trips.select("file_name", "pickup_datetime", "min_duration")
     lines = good.unionByName(quarantined.select("file_name", "reason"), allowMissingColumns=True)
     return lines.groupBy("file_name").agg(
-        F.count_if(F.col("reason").isNull()).alias("good_rows"),
+        F.count_if(F.isnull("reason")).alias("good_rows"),
         F.count("reason").alias("bad_lines"),
         F.count_if(F.col("min_duration") > 0).alias("positive_rows"),
         F.min("pickup_datetime").alias("first_pickup"),
@@ -78,33 +85,48 @@ def infer_column_types(numbered_lines: DataFrame) -> DataFrame:
 
     A value is reduced to one bit per type that it fits, so a column's type is a bitwise AND.
     """
-    usable = (F.col("line_no") > 1) & (F.size("_fields") == len(_KINDS))
+    width = len(_KINDS)
     # Other lines count as empty ones, so that a file without usable lines is listed too.
-    row = F.when(usable, F.col("_fields")).otherwise(F.array_repeat(F.lit(""), len(_KINDS)))
-    values = evaluated_once(numbered_lines, _fields=split_fields("line_text")).select(
-        "file_name", F.posexplode(row).alias("position", "text")
-    )
-    casts = {name: strict_cast(F.col("text"), kind) for name, kind in _INFERRED.items()}
-    fits = sum(
-        _is_value(F.col(name), kind).cast("int") * 2**bit
-        for bit, (name, kind) in enumerate(_INFERRED.items())
+    row = f"if(line_no > 1 AND size(_fields) = {width}, _fields, array_repeat('', {width}))"
+    values = evaluated_once(numbered_lines, _fields=split_fields("line_text")).selectExpr(
+        "file_name", f"posexplode({row}) AS (position, text)"
     )
-    filled = F.col("text") != ""
     files = materialize(
-        values.withColumns(casts)
-        .groupBy("file_name", (F.col("position") + 1).alias("column_no"))
-        .agg(F.count_if(filled).alias("value_count"), F.bit_and(F.when(filled, fits)).alias("fits"))
+        values.groupBy("file_name", F.expr("position + 1 AS column_no")).agg(
+            F.expr("count_if(text <> '') AS value_count"),
+            F.bit_and(_types_that_fit("text")).alias("fits"),
+        )
     )
     one_row_per_column = files.groupBy("column_no").agg(F.bit_and("fits").alias("all_fit"))
     return files.join(F.broadcast(one_row_per_column), "column_no").select(
         "file_name",
         "column_no",
         "value_count",
-        _narrowest(F.col("fits")).alias("file_type"),
-        _narrowest(F.col("all_fit")).alias("folder_type"),
+        _narrowest("fits").alias("file_type"),
+        _narrowest("all_fit").alias("folder_type"),
+    )
+
+
+def _types_that_fit(text: str) -> Column:
+    """The bits of the types that the text is a valid value of; null if it is empty."""
+    valid = {
+        "int": f"double({text}) >= {-(2**31)} AND double({text}) < {2**31}",
+        "bigint": f"try_cast({text} AS bigint) IS NOT NULL",
+        "double": f"abs(double({text})) < double('inf')",
+        "timestamp": f"try_cast({text} AS timestamp_ntz) IS NOT NULL",
+    }
+
+    def among(*names: str) -> Column:
+        return F.expr(" + ".join(f"if({valid[name]}, {_TYPE_BITS[name]}, 0)" for name in names))
+
+    return (
+        F.when(has_shape(text, "bigint"), among("int", "bigint", "double"))
+        .when(has_shape(text, "double"), among("double"))
+        .when(has_shape(text, "timestamp_ntz"), among("timestamp"))
+        .when(F.col(text) != "", 0)
     )
 
 
-def _narrowest(fits: Column) -> Column:
-    choices = (F.when(fits.bitwiseAND(2**bit) > 0, name) for bit, name in enumerate(_INFERRED))
-    return F.coalesce(*choices, F.lit("string"))
+def _narrowest(fits: str) -> Column:
+    cases = (f"WHEN ({fits} & {bit}) > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 'string' END")

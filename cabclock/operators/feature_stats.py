@@ -62,7 +62,7 @@ def drift(
         *(F.sum(side).alias(f"{side}_total") for side in sides),
         *(F.sum(F.col(side) * F.col("value")).alias(f"{side}_sum") for side in sides),
     )
-    steps = accumulate(counts, ["position"], "value", [Running(side) for side in sides])
+    steps = accumulate(counts, ["position"], ["value"], [Running(side) for side in sides])
     trip_share, request_share = (F.try_divide(side, f"{side}_total") for side in sides)
     return (
         steps.join(F.broadcast(one_row_per_feature), "position")

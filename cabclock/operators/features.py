@@ -1,10 +1,6 @@
 """Which trips are fit for use, and the features that training and serving share."""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.functions.geo import arc_miles, haversine_miles
@@ -12,10 +8,6 @@ from cabclock.functions.numeric import is_finite, is_positive
 from cabclock.schemas import FEATURES, LABEL, MEASURES, STORED_FEATURES
 
 
-def all_finite(columns: Sequence[str]) -> Column:
-    return reduce(operator.and_, map(is_finite, columns))
-
-
 def timed_trips(trips: DataFrame) -> DataFrame:
     """Trips with a finite, positive duration."""
     return trips.where(is_positive("min_duration"))
@@ -23,7 +15,7 @@ def timed_trips(trips: DataFrame) -> DataFrame:
 
 def complete_trips(trips: DataFrame) -> DataFrame:
     """Timed trips whose stored features and label are all finite."""
-    return timed_trips(trips).where(all_finite(MEASURES))
+    return timed_trips(trips).where(is_finite(*MEASURES))
 
 
 def with_distances(rows: DataFrame) -> DataFrame:
@@ -55,10 +47,9 @@ def labelled_trips(trips: DataFrame) -> DataFrame:
 
 def scorable_trips(trips: DataFrame) -> DataFrame:
     """Trips with ten finite features, whatever their duration."""
-    return with_distances(trips.where(all_finite(STORED_FEATURES)))
+    return with_distances(trips.where(is_finite(*STORED_FEATURES)))
 
 
 def feature_vectors(trips: DataFrame) -> DataFrame:
     """Each labelled trip's features as one array in model order."""
-    features = F.array(*(F.col(name).cast("double") for name in FEATURES))
-    return labelled_trips(trips).select("trip_id", features.alias("features"), LABEL)
+    return labelled_trips(trips).select("trip_id", F.array(*FEATURES).alias("features"), LABEL)

@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.functions.draws import SEED
-from cabclock.operators.sizing import is_small, is_stored
-from cabclock.sources.scratch import materialize
+from cabclock.operators.sizing import is_small, reusable
+from cabclock.sources.inputs import report_frame
 
 # How many rows are looked at to find hot keys. It affects balance only, never the result.
-_PROBE_ROWS = 2_000_000
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """``table`` with a size to go by: written out if it is computed and may be large."""
-    return table if is_small(table) or is_stored(table) else materialize(table)
+_PROBE_ROWS_PER_PARTITION = 2_000
 
 
 def lookup_join(
@@ -31,31 +26,36 @@ def lookup_join(
     A table within the session's broadcast threshold is broadcast. Beyond it both sides are
     shuffled: the rows of a hot key are dealt over several tasks by their ``spread_by`` column,
     and only the hot keys' table rows are repeated to meet them. Hot keys are looked for in
-    ``probe``, if there is a cheaper source of the same keys than ``rows``.
+    ``probe``, if there is a cheaper source of the same keys than a written copy of ``rows``.
     """
     on = list(on)
-    if is_small(table) or is_small(table := measured(table)):
+    table = reusable(table)
+    if is_small(table):
         return rows.join(F.broadcast(table), on, how)
     if probe is None:
-        rows = probe = measured(rows)
-    hot = F.broadcast(_hot_keys(probe, on))
+        rows = probe = reusable(rows)
+    hot_keys = _hot_keys(probe, on)
+    if not hot_keys:
+        return rows.join(table, on, how)
+    hot = F.broadcast(report_frame(rows.sparkSession, hot_keys, "_key bigint, _ways bigint"))
 
     def with_ways(side: DataFrame) -> DataFrame:
         side = side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left")
         return side.drop("_key").fillna({"_ways": 1})
 
     rows = with_ways(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_ways"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-    table = with_ways(table).withColumn("_salt", every_salt)
+    table = with_ways(table).withColumn("_salt", F.expr("explode(sequence(0, _ways - 1))"))
     return rows.drop("_ways").join(table.drop("_ways"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """Hashes of the keys that would fill over half a shuffle partition, and into how many ways
-    to split each. There can be at most two per partition, so they are safe to broadcast."""
-    halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _hot_keys(rows: DataFrame, on: list[str]) -> list[tuple[int, int]]:
+    """Each key that would fill over half a shuffle partition: its hash, and the ways to split it.
+
+    There can be at most two per partition, so the list is safe to collect and broadcast.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = max(rows.count(), 1)
-    looked_at = min(total, _PROBE_ROWS)
-    ways = F.ceil(F.count("*") * halves / looked_at).alias("_ways")
-    keys = rows.select(on).sample(looked_at / total, SEED).groupBy(F.xxhash64(*on).alias("_key"))
-    return materialize(keys.agg(ways).where(F.col("_ways") > 1))
+    looked_at = min(total, partitions * _PROBE_ROWS_PER_PARTITION)
+    ways = F.ceil(F.count("*") * 2 * partitions / looked_at).alias("ways")
+    keys = rows.sample(looked_at / total, SEED).groupBy(F.xxhash64(*on))
+    return keys.agg(ways).where("ways > 1").collect()

@@ -1,19 +1,19 @@
 """The exact nearest known place to each pickup, however dense either side is.
 
-Space is cut into cubes. A cube of pickups keeps as candidates only the places that could be
-nearest to some point in it: any place that loses everywhere in the cube to the cube's leading
-place is struck off (the filtering rule of Kanungo et al., 2002). Cubes left with too many
-candidates are cut finer. A pickup is measured against one short list, never against all the
-places around it.
+Space is cut into cubes, and each cube lists the places that could be nearest to a pickup in it.
+A cube with too long a list is cut finer, and every place that loses everywhere in a smaller cube to
+that cube's leading place is struck off (the filtering rule of Kanungo et al., 2002). A cube with
+too many pickups is dealt over several tasks. So a task only ever sees a bounded piece of each side.
 """
 
 from functools import reduce
-from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabclock.functions.geo import haversine_miles, position_miles
+from cabclock.functions.geo import haversine_sql, position_miles
 from cabclock.operators.joins import lookup_join
 from cabclock.operators.replies import has_location
 from cabclock.sources.scratch import materialize
@@ -21,106 +21,154 @@ from cabclock.sources.scratch import materialize
 REACH_MILES = 0.25
 
 _AXES = ("x", "y", "z")
+_PLACE = ("address_key", "place_lat", "place_lng")
 _CUTS_PER_AXIS = 4
+_GAPS_AT_ONCE = 250_000
 
 # Cubes stop being cut at about the precision of a coordinate; all their candidates are kept.
 _SMALLEST_CUBE_MILES = 1e-9
-_ROUNDING_MILES = 1e-10
+_ROUNDING_MILES = 1e-11
 
 
 def nearest_places(
-    trips: DataFrame, places: DataFrame, reach: float = REACH_MILES, list_limit: int = 64
+    trips: DataFrame,
+    places: DataFrame,
+    reach: float = REACH_MILES,
+    places_per_task: int = 4_000,
+    pickups_per_task: int = 50_000,
 ) -> DataFrame:
     """For each trip with a possible pickup point: ``address_key`` and ``place_miles``.
 
     Both are null if no place lies within ``reach`` miles. The smallest key wins a tie.
     """
-    waiting = (
-        trips.select("trip_id", "pickup_latitude", "pickup_longitude")
-        .toDF("trip_id", "lat", "lng")
-        .where(F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180))
-        .withColumns(dict(zip(_AXES, position_miles("lat", "lng"))))
+    edge = 2 * reach
+    pickups = (
+        trips.selectExpr("trip_id", "pickup_latitude AS lat", "pickup_longitude AS lng")
+        .where("lat >= -90 AND lat <= 90 AND lng >= -180 AND lng <= 180")
+        .withColumns(position_miles("lat", "lng"))
+        .withColumn("cube", _cube(edge))
     )
-    candidates = _within_reach(places, reach, edge=2 * reach)
+    candidates = materialize(_within_reach(places, reach, edge))
     answers = []
-    for level in count(1):
-        edge = 2 * reach / _CUTS_PER_AXIS**level
-        waiting = waiting.withColumns({"parent": _cube(edge * _CUTS_PER_AXIS), "cube": _cube(edge)})
-        candidates = _strike_off(candidates, _bounds(waiting))
-        crowded = candidates.groupBy("cube").count().where(F.col("count") > list_limit).drop("count")
-        if edge < _SMALLEST_CUBE_MILES or crowded.isEmpty():
-            return reduce(DataFrame.unionByName, answers, _measure(waiting, candidates, reach))
-
-        crowded = materialize(crowded)
-        ready = lookup_join(waiting, crowded, ["cube"], "trip_id", "left_anti")
-        listed = lookup_join(candidates, crowded, ["cube"], "address_key", "left_anti")
-        answers.append(_measure(ready, listed, reach))
-        waiting = materialize(lookup_join(waiting, crowded, ["cube"], "trip_id", "left_semi"))
-        candidates = lookup_join(candidates, crowded, ["cube"], "address_key", "left_semi")
-
-
-def _index(position: Column, edge: float) -> Column:
-    return F.floor(position / edge)
+    while True:
+        crowded = (F.col("places") > places_per_task) & F.lit(edge > _SMALLEST_CUBE_MILES)
+        tasks = F.ceil(F.col("pickups") / pickups_per_task)
+        cubes = materialize(
+            _sizes(pickups, candidates).select("cube", crowded.alias("crowded"), tasks.alias("tasks"))
+        )
+        asking = lookup_join(pickups, cubes, ["cube"], "trip_id", probe=pickups)
+        listed = lookup_join(candidates, cubes, ["cube"], "address_key", "inner")
+        answers.append(_measure(asking.where("NOT crowded"), listed.where("NOT crowded"), reach))
+        answers.append(asking.where("crowded IS NULL").select("trip_id"))
+        if cubes.where("crowded").isEmpty():
+            return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers)
+
+        edge /= _CUTS_PER_AXIS
+        waiting, inherited = (
+            side.where("crowded").drop("crowded", "tasks").withColumnRenamed("cube", "parent")
+            for side in (asking, listed)
+        )
+        waiting = materialize(waiting.withColumn("cube", _cube(edge)))
+        candidates = _strike_off(materialize(inherited), _bounds(waiting))
+        pickups = waiting.drop("parent")
 
 
 def _cube(edge: float) -> Column:
-    return F.struct(*(_index(F.col(axis), edge).alias(axis) for axis in _AXES))
+    return F.struct(*(F.expr(f"floor({axis} / {edge}D) AS {axis}") for axis in _AXES))
 
 
 def _within_reach(places: DataFrame, reach: float, edge: float) -> DataFrame:
     """One place per point, listed under each cube that comes within its reach."""
-    sites = (
+    listed = (
         places.where(has_location())
         .groupBy(F.col("lat").alias("place_lat"), F.col("lng").alias("place_lng"))
         .agg(F.min("address_key").alias("address_key"))
-        .withColumns(dict(zip(_AXES, position_miles("place_lat", "place_lng"))))
+        .withColumns(position_miles("place_lat", "place_lng"))
     )
-    listed, margin = sites, reach + _ROUNDING_MILES
+    margin = reach + _ROUNDING_MILES
     for axis in _AXES:
-        span = F.sequence(_index(F.col(axis) - margin, edge), _index(F.col(axis) + margin, edge))
-        listed = listed.withColumn(f"index_{axis}", F.explode(span))
-    cube = F.struct(*(F.col(f"index_{axis}").alias(axis) for axis in _AXES))
-    return listed.select(*sites.columns, cube.alias("cube"))
+        first, last = (f"floor(({axis} {sign} {margin}D) / {edge}D)" for sign in "-+")
+        listed = listed.withColumn(f"index_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+    cube = F.struct(*(F.expr(f"index_{axis} AS {axis}") for axis in _AXES))
+    return listed.select(*_PLACE, *_AXES, cube.alias("cube"))
+
+
+def _sizes(pickups: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The cubes that have both ``pickups`` and ``places``, with the number of each."""
+    both = pickups.select("cube").unionByName(
+        candidates.select("cube", "place_lat"), allowMissingColumns=True
+    )
+    sizes = both.groupBy("cube").agg(
+        F.count_if(F.isnull("place_lat")).alias("pickups"), F.count("place_lat").alias("places")
+    )
+    return sizes.where("pickups > 0 AND places > 0")
 
 
 def _bounds(pickups: DataFrame) -> DataFrame:
     """The centre and half extent of the pickups in each cube."""
     return pickups.groupBy("parent", "cube").agg(
-        *(((F.min(axis) + F.max(axis)) / 2).alias(f"centre_{axis}") for axis in _AXES),
-        *(((F.max(axis) - F.min(axis)) / 2).alias(f"half_{axis}") for axis in _AXES),
+        *(F.expr(f"(max({axis}) + min({axis})) / 2 AS centre_{axis}") for axis in _AXES),
+        *(F.expr(f"(max({axis}) - min({axis})) / 2 AS half_{axis}") for axis in _AXES),
     )
 
 
-def _strike_off(candidates: DataFrame, cubes: DataFrame) -> DataFrame:
+def _strike_off(inherited: DataFrame, cubes: DataFrame) -> DataFrame:
     """Hand each parent's candidates down to its cubes, keeping those that can still win there."""
-    inherited = materialize(candidates.withColumnRenamed("cube", "parent"))
 
-    def pairs(table: DataFrame) -> DataFrame:
-        return lookup_join(inherited, table, ["parent"], "address_key", "inner")
+    def handed_down(table: DataFrame) -> DataFrame:
+        gap = F.expr(" + ".join(f"pow({axis} - centre_{axis}, 2)" for axis in _AXES))
+        pairs = lookup_join(inherited, table, ["parent"], "address_key", "inner")
+        return pairs.withColumn("gap", gap)
 
-    gap = sum((F.col(axis) - F.col(f"centre_{axis}")) ** 2 for axis in _AXES)
-    leader = F.min(F.struct(gap.alias("gap"), *_AXES)).alias("leader")
-    led = materialize(pairs(cubes).groupBy(*cubes.columns).agg(leader))
+    leader = F.min(F.struct("gap", *_AXES)).alias("leader")
+    led = materialize(handed_down(cubes).groupBy(*cubes.columns).agg(leader))
 
     # In squared distance, the most that a place can gain on the leader anywhere in the cube.
-    gain = 2 * sum(
-        F.abs(F.col(axis) - F.col(f"leader.{axis}")) * F.col(f"half_{axis}") for axis in _AXES
-    )
-    slack = _ROUNDING_MILES * (F.sqrt(gap) + _ROUNDING_MILES)
-    can_win = gap - F.col("leader.gap") <= gain + slack
-    return materialize(pairs(led).where(can_win).select(candidates.columns))
+    gain = " + ".join(f"2 * abs({axis} - leader.{axis}) * half_{axis}" for axis in _AXES)
+    slack = f"{_ROUNDING_MILES} * (sqrt(gap) + {_ROUNDING_MILES})"
+    contenders = handed_down(led).where(f"gap - leader.gap <= {gain} + {slack}")
+    return materialize(contenders.select(*_PLACE, *_AXES, "cube"))
 
 
 def _measure(pickups: DataFrame, candidates: DataFrame, reach: float) -> DataFrame:
-    lists = candidates.groupBy("cube").agg(
-        F.collect_list(F.struct("address_key", "place_lat", "place_lng")).alias("places")
+    miles = haversine_sql("lat", "lng", "place.place_lat", "place.place_lng")
+    best = f"array_min(transform(shortlist, place -> struct({miles} AS miles, place.address_key)))"
+    measured = _shortlists(pickups, candidates).selectExpr("trip_id", f"{best} AS best")
+    return measured.selectExpr(
+        "trip_id",
+        f"if(best.miles <= {reach}D, best.address_key, NULL) AS address_key",
+        f"if(best.miles <= {reach}D, best.miles, NULL) AS place_miles",
     )
-    listed = lookup_join(pickups.select("trip_id", "lat", "lng", "cube"), lists, ["cube"], "trip_id")
 
-    def option(place: Column) -> Column:
-        miles = haversine_miles("lat", "lng", place.place_lat, place.place_lng)
-        return F.struct(miles.alias("place_miles"), place.address_key.alias("address_key"))
 
-    nearest = listed.select("trip_id", F.array_min(F.transform("places", option)).alias("best"))
-    best = F.when(F.col("best.place_miles") <= reach, F.col("best"))
-    return nearest.select("trip_id", *(best[n].alias(n) for n in ("address_key", "place_miles")))
+def _shortlists(pickups: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each pickup with its cube's closest place, and any others that rounding can't tell from it."""
+
+    def closest(asking: pa.Table, listed: pa.Table) -> pa.Table:
+        points, sites = (np.column_stack(side.select(_AXES).columns) for side in (asking, listed))
+        points, sites = points - sites[0], sites - sites[0]
+        half_squares, step = (sites * sites).sum(axis=1) / 2, _GAPS_AT_ONCE // len(sites) + 1
+        pairs = []
+        for first in range(0, len(points), step):
+            gaps = half_squares - points[first : first + step] @ sites.T
+            least = gaps <= gaps.min(axis=1, keepdims=True) + _ROUNDING_MILES
+            pairs.append(np.flatnonzero(least) + first * len(sites))
+        point_no, site_no = np.divmod(np.concatenate(pairs), len(sites))
+        starts = point_no.searchsorted(np.arange(len(points) + 1)).astype(np.int32)
+        shortlists = pa.ListArray.from_arrays(starts, listed["place"].take(site_no).combine_chunks())
+        return asking.select(["trip_id", "lat", "lng"]).append_column("shortlist", shortlists)
+
+    asking = pickups.selectExpr(
+        "cube", "pmod(xxhash64(trip_id), tasks) AS task", "trip_id", "lat", "lng", *_AXES
+    )
+    listed = candidates.selectExpr(
+        "cube AS cube",
+        "explode(sequence(0, tasks - 1)) AS task",
+        f"struct({', '.join(_PLACE)}) AS place",
+        *_AXES,
+    )
+    place = listed.schema["place"].dataType.simpleString()
+    pieces = asking.groupBy("cube", "task").cogroup(listed.groupBy("cube", "task"))
+    return pieces.applyInArrow(
+        closest, f"trip_id bigint, lat double, lng double, shortlist array<{place}>"
+    )

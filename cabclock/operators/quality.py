@@ -1,63 +1,63 @@
 """Checks on the trip history, before a model takes it on trust."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
-from cabclock.functions.clock import calendar_parts
 from cabclock.functions.numeric import finite_or_null
-from cabclock.operators.features import all_finite
 from cabclock.operators.meters import without_non_finite
-from cabclock.schemas import LABEL, MEASURES
+from cabclock.schemas import MEASURES
 
 LABEL_TOLERANCE = 1e-6
 
-
-def _rules() -> dict[str, Column]:
-    """What breaks each rule. Non-finite values are null by now, so comparing them breaks none."""
-    calendar = calendar_parts("pickup_datetime")
-
-    def out_of_range(end: str) -> Column:
-        return (F.abs(f"{end}_latitude") > 90) | (F.abs(f"{end}_longitude") > 180)
-
-    def at_zero(end: str) -> Column:
-        return (F.col(f"{end}_latitude") == 0) & (F.col(f"{end}_longitude") == 0)
-
-    return {
-        "missing_measure": ~all_finite(MEASURES),
-        "duration_not_positive": F.col("min_duration") <= 0,
-        "distance_not_positive": F.col("trip_distance") <= 0,
-        "label_mismatch": F.abs(F.col(LABEL) - F.log("min_duration")) > LABEL_TOLERANCE,
-        "calendar_mismatch": (F.col("day_of_week") != calendar["day_of_week"])
-        | (F.col("hour_of_day") != calendar["hour_of_day"]),
-        "coordinate_range": out_of_range("pickup") | out_of_range("dropoff"),
-        "no_fix": at_zero("pickup") | at_zero("dropoff"),
-    }
+# What breaks each rule. Non-finite values are made null first, so comparing them breaks none.
+RULES = {
+    "missing_measure": " OR ".join(f"{name} IS NULL" for name in MEASURES),
+    "duration_not_positive": "min_duration <= 0",
+    "distance_not_positive": "trip_distance <= 0",
+    "label_mismatch": f"abs(log_min_duration - ln(min_duration)) > {LABEL_TOLERANCE}",
+    "calendar_mismatch": (
+        "day_of_week <> weekday(pickup_datetime) OR hour_of_day <> hour(pickup_datetime)"
+    ),
+    "coordinate_range": (
+        "abs(pickup_latitude) > 90 OR abs(pickup_longitude) > 180"
+        " OR abs(dropoff_latitude) > 90 OR abs(dropoff_longitude) > 180"
+    ),
+    "no_fix": (
+        "(pickup_latitude = 0 AND pickup_longitude = 0)"
+        " OR (dropoff_latitude = 0 AND dropoff_longitude = 0)"
+    ),
+}
 
 
 def violations(trips: DataFrame) -> DataFrame:
     """One row per trip and rule that it breaks."""
-    verdicts = F.array(*(F.when(broken, name) for name, broken in _rules().items()))
-    judged = without_non_finite(trips).select("trip_id", F.explode(verdicts).alias("rule_name"))
-    return judged.where(F.col("rule_name").isNotNull())
+    verdicts = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in RULES.items())
+    return (
+        without_non_finite(trips)
+        .selectExpr("trip_id", f"explode(array({verdicts})) AS rule_name")
+        .where("rule_name IS NOT NULL")
+    )
 
 
-def column_profile(rows: DataFrame, columns: tuple[str, ...] = MEASURES) -> DataFrame:
+def column_profile(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Gaps, range, mean and standard deviation of numeric columns, in a single pass."""
-
-    def profile(name: str) -> Column:
-        finite = F.col(f"finite_{name}")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            (F.count(name) - F.count(finite)).alias("non_finite_count"),
-            F.count(finite).alias("finite_count"),
-            F.count_if(finite == 0).alias("zero_count"),
-            F.min(finite).alias("min_value"),
-            F.max(finite).alias("max_value"),
-            F.avg(finite).alias("mean_value"),
-            F.stddev_samp(finite).alias("std_value"),
-        )
-
-    finite = {f"finite_{name}": finite_or_null(F.col(name).cast("double")) for name in columns}
-    profiles = rows.withColumns(finite).agg(F.array(*map(profile, columns)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+    profiles = (
+        f"""struct(
+            '{name}' AS column_name,
+            count(*) - count({name}) AS null_count,
+            count({name}) - count(finite_{name}) AS non_finite_count,
+            count(finite_{name}) AS finite_count,
+            count_if(finite_{name} = 0) AS zero_count,
+            min(finite_{name}) AS min_value,
+            max(finite_{name}) AS max_value,
+            avg(finite_{name}) AS mean_value,
+            stddev_samp(finite_{name}) AS std_value
+        )"""
+        for name in columns
+    )
+    return (
+        rows.withColumns({f"finite_{name}": finite_or_null(name) for name in columns})
+        .selectExpr(f"array({', '.join(profiles)}) AS profiles")
+        .selectExpr("inline(profiles)")
+    )

@@ -2,10 +2,10 @@
 
 Spark's ``percentile`` gathers a whole group in one task. Here only groups within a limit are
 sorted that way. In a larger group, each wanted rank keeps a bracket of values known to contain it.
-A histogram of the bracket, counted map-side, narrows it until a single value is left.
+A histogram of the bracket, counted map-side, narrows it until a single value is left. That takes
+two or three scans, and shuffles only the histograms.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabclock.operators.joins import lookup_join
-from cabclock.operators.sizing import GROUP_LIMIT, crowded_groups, reusable
+from cabclock.operators.sizing import GROUP_LIMIT, crowded_groups
 from cabclock.sources.scratch import materialize
 
 _BINS_PER_OCTAVE = 32
 _BINS_PER_BRACKET = 4096
 
+# Lifts the base-2 log of even the smallest double above zero.
+_LOG_OFFSET = 1100
+
 Rank = Callable[[Column], Column]
 
 
@@ -37,13 +40,12 @@ def exact_quantiles(
     ranks: dict[str, Rank] = {}
     quantiles = {}
     for name, fraction in fractions.items():
-        ranks[f"_below_{name}"] = lambda size, p=fraction: F.floor(p * (size - 1)) + 1
-        ranks[f"_above_{name}"] = lambda size, p=fraction: F.ceil(p * (size - 1)) + 1
-        below, above = F.col(f"_below_{name}"), F.col(f"_above_{name}")
-        weight = (fraction * (F.col("size") - 1)) % 1
-        quantiles[name] = F.when(below == above, below).otherwise(
-            below * (1 - weight) + above * weight
-        )
+        below, above = f"_below_{name}", f"_above_{name}"
+        ranks[below] = lambda size, p=fraction: F.floor(p * (size - 1)) + 1
+        ranks[above] = lambda size, p=fraction: F.ceil(p * (size - 1)) + 1
+        weight = f"({fraction}D * (size - 1) % 1)"
+        between = f"{below} * (1 - {weight}) + {above} * {weight}"
+        quantiles[name] = F.expr(f"if({below} = {above}, {below}, {between})")
     neighbours = order_statistics(rows, keys, value, ranks, also, group_limit)
     return neighbours.withColumns(quantiles).drop(*ranks)
 
@@ -59,18 +61,16 @@ def order_statistics(
     """Per group: ``keys``, ``size``, the aggregates ``also``, and one column for each of ``ranks``.
 
     A rank turns the group's size into a position among its sorted values, counted from 1. Keys
-    and the double column ``value`` must be filled. ``rows`` are read more than once, so they
-    should carry no other columns than those needed.
+    and the double column ``value`` must be filled. ``rows`` are read more than once, so pass them
+    through ``reusable`` if they are costly to compute. Without keys, nothing is ever gathered.
     """
-    rows = reusable(rows)
-    crowded = crowded_groups(rows, keys, group_limit, *also)
-    if crowded.isEmpty():
+    crowded = crowded_groups(rows, keys, group_limit if keys else 0, *also)
+    if crowded is None:
         return _by_sorting(rows, keys, value, ranks, also)
-    crowded = materialize(crowded)
     narrowed = _by_narrowing(rows, keys, value, ranks, crowded, group_limit)
     if not keys:
         return narrowed
-    others = lookup_join(rows, crowded.select(*keys), keys, value, "left_anti")
+    others = lookup_join(rows, crowded.select(*keys), keys, value, "left_anti", probe=rows)
     return _by_sorting(others, keys, value, ranks, also).unionByName(narrowed)
 
 
@@ -83,10 +83,8 @@ def _by_sorting(
 ) -> DataFrame:
     ordered = F.sort_array(F.collect_list(value)).alias("_ordered")
     groups = rows.groupBy(*keys).agg(F.count("*").alias("size"), *also, ordered)
-    picks = {
-        name: F.get("_ordered", (rank(F.col("size")) - 1).cast("int"))
-        for name, rank in ranks.items()
-    }
+    size = F.col("size")
+    picks = {name: F.get("_ordered", (rank(size) - 1).cast("int")) for name, rank in ranks.items()}
     return groups.withColumns(picks).drop("_ordered")
 
 
@@ -98,52 +96,61 @@ def _by_narrowing(
     crowded: DataFrame,
     group_limit: int,
 ) -> DataFrame:
-    target = [*keys, "_target"]
-    x, low, high = F.col(value), F.col("_low"), F.col("_high")
-    brackets = crowded.select(
-        *keys,
-        F.posexplode(F.array(*(rank(F.col("size")) for rank in ranks.values()))).alias(
-            "_target", "_rank"
-        ),
-        F.lit(-math.inf).alias("_low"),
-        F.lit(math.inf).alias("_high"),
-    )
-    every_target = F.explode(F.lit(list(range(len(ranks))))).alias("_target")
-    candidates = rows.select(*keys, every_target, value)
-
     # The first bins are logarithmic, as the range is unknown and may be stretched by outliers.
-    log_bin = F.signum(x) * F.rint((F.log2(F.abs(x)) + 1100) * _BINS_PER_OCTAVE)
-    even_bin = F.when(F.col("_inside") <= group_limit, x).otherwise(
-        F.rint((x - low) / (high - low) * _BINS_PER_BRACKET)
+    octave = f"signum(_x) * (log2(abs(_x)) + {_LOG_OFFSET})"
+    values = rows.select(*keys, F.col(value).alias("_x")).withColumn(
+        "_bin", F.expr(f"coalesce(floor({octave} * {_BINS_PER_OCTAVE}), 0)")
     )
-    found: list[DataFrame] = []
-    while not brackets.isEmpty():
-        candidates = lookup_join(
-            candidates.select(*target, value), brackets, target, value, "inner"
-        ).where(x.between(low, high))
-        if found:
-            candidates = materialize(candidates)
-        brackets = materialize(_narrow(candidates, target, x, even_bin if found else log_bin))
-        found.append(brackets.where(low == high).select(*target, "_low"))
-        brackets = brackets.where(low < high)
+    in_crowd = values
+    if keys:
+        in_crowd = lookup_join(values, crowded.select(*keys), keys, "_x", "left_semi", probe=values)
+    brackets = materialize(_first_brackets(in_crowd, keys, list(ranks.values())))
+
+    found = [brackets.where("_low = _high")]
+    while not (brackets := brackets.where("_low < _high")).isEmpty():
+        near = lookup_join(values, brackets, [*keys, "_bin"], "_x", "inner", probe=values)
+        inside = near.where("_x >= _low AND _x <= _high")
+        brackets = materialize(_narrower_brackets(inside, keys, group_limit))
+        found.append(brackets.where("_low = _high"))
 
     # Each group has one row with its aggregates and one per rank; fold them into one.
     stacked = reduce(DataFrame.unionByName, found).unionByName(crowded, allowMissingColumns=True)
     return stacked.groupBy(*keys).agg(
         *(F.max(name).alias(name) for name in crowded.columns if name not in keys),
-        *(F.max(F.when(F.col("_target") == i, low)).alias(name) for i, name in enumerate(ranks)),
+        *(F.expr(f"max(if(_target = {i}, _low, NULL)) AS {name}") for i, name in enumerate(ranks)),
     )
 
 
-def _narrow(candidates: DataFrame, target: list[str], x: Column, bin_of_x: Column) -> DataFrame:
-    """For each target, the histogram bin that holds its rank, as the next bracket."""
-    histogram = candidates.groupBy(*target, "_rank", bin_of_x).agg(
-        F.count("*").alias("_inside"), F.min(x).alias("_low"), F.max(x).alias("_high")
+def _histogram(values: DataFrame, *bins: Column | str) -> DataFrame:
+    return values.groupBy(*bins).agg(
+        F.count("*").alias("_inside"), F.min("_x").alias("_low"), F.max("_x").alias("_high")
     )
-    lower_bins = Window.partitionBy(*target).orderBy("_low").rowsBetween(
-        Window.unboundedPreceding, -1
+
+
+def _first_brackets(values: DataFrame, keys: Sequence[str], ranks: list[Rank]) -> DataFrame:
+    bins = (
+        _histogram(values, *keys, "_bin")
+        .withColumn("_target", F.expr(f"explode(sequence(0, {len(ranks) - 1}))"))
+        .withColumn("size", F.sum("_inside").over(Window.partitionBy(*keys, "_target")))
+        .withColumn("_rank", F.get(F.array(*(rank(F.col("size")) for rank in ranks)), "_target"))
     )
-    rank_in_bin = F.col("_rank") - F.coalesce(F.sum("_inside").over(lower_bins), F.lit(0))
-    return histogram.select(*target, rank_in_bin.alias("_rank"), "_low", "_high", "_inside").where(
-        F.col("_rank").between(1, F.col("_inside"))
+    return _bins_holding_ranks(bins, keys)
+
+
+def _narrower_brackets(inside: DataFrame, keys: Sequence[str], group_limit: int) -> DataFrame:
+    """Cut each bracket evenly or, once it holds few enough rows, into its single values."""
+    even_bin = f"rint((_x - _low) / (_high - _low) * {_BINS_PER_BRACKET})"
+    finer_bin = F.expr(f"if(_inside <= {group_limit}, _x, {even_bin}) AS _finer_bin")
+    bins = _histogram(inside, *keys, "_bin", "_target", "_rank", finer_bin)
+    return _bins_holding_ranks(bins, keys)
+
+
+def _bins_holding_ranks(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each target, the bin that holds its rank, and the rank within that bin."""
+    so_far = Window.partitionBy(*keys, "_target").orderBy("_low")
+    in_lower_bins = F.sum("_inside").over(so_far) - F.col("_inside")
+    return (
+        bins.withColumn("_rank", F.col("_rank") - in_lower_bins)
+        .where("_rank >= 1 AND _rank <= _inside")
+        .select(*keys, "_bin", "_target", "_rank", "_low", "_high", "_inside")
     )

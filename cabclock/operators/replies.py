@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabclock.functions.addresses import address_key
 from cabclock.functions.geo import haversine_miles
 from cabclock.functions.json_values import number_at, string_at, with_json_document
-from cabclock.operators.sizing import evaluated_once
+from cabclock.operators.sizing import evaluated_once, spread
 from cabclock.schemas import LOCATION_PAIR
 
 # Replies are ordered by these columns: the greatest is the newest.
@@ -20,6 +20,10 @@ _DISTANCE_PATH = "$.rows[0].elements[0].distance.text"
 _MILES_TEXT = r"\A[ mi]*+([0-9]++(?:\.[0-9]++)?+)[ mi]*+\z"
 
 
+def _parsed(replies: DataFrame) -> DataFrame:
+    return with_json_document(spread(replies), "body", "_document")
+
+
 def _point(document: str, result_path: str, prefix: str = "") -> dict[str, Column]:
     return {
         prefix + axis: number_at(document, f"{result_path}.{_LOCATION_PATH}.{axis}")
@@ -28,16 +32,16 @@ def _point(document: str, result_path: str, prefix: str = "") -> dict[str, Colum
 
 
 def has_location() -> Column:
-    return F.col("lat").isNotNull() & F.col("lng").isNotNull()
+    return F.expr("lat IS NOT NULL AND lng IS NOT NULL")
 
 
 def has_miles() -> Column:
-    return F.col("driving_miles").isNotNull()
+    return F.isnotnull("driving_miles")
 
 
 def read_locations(geocode_replies: DataFrame) -> DataFrame:
     """Add ``address_key``, and ``lat`` and ``lng`` of the first result; no later one stands in."""
-    parsed = with_json_document(geocode_replies, "body", "_document")
+    parsed = _parsed(geocode_replies)
     located = evaluated_once(
         parsed, address_key=address_key("address"), **_point("_document", "$.results[0]")
     )
@@ -46,7 +50,7 @@ def read_locations(geocode_replies: DataFrame) -> DataFrame:
 
 def read_miles(distance_replies: DataFrame) -> DataFrame:
     """Add ``distance_text``, ``driving_miles``, and an ``outcome`` that says why there are none."""
-    parsed = with_json_document(distance_replies, "body", "_document")
+    parsed = _parsed(distance_replies)
     texts = parsed.withColumn("distance_text", string_at("_document", _DISTANCE_PATH))
     miles = F.regexp_extract("distance_text", _MILES_TEXT, 1).try_cast("double")
     outcome = (
@@ -55,7 +59,8 @@ def read_miles(distance_replies: DataFrame) -> DataFrame:
         .when(~has_miles(), "unreadable")
         .otherwise("ok")
     )
-    return evaluated_once(texts, driving_miles=miles).withColumn("outcome", outcome).drop("_document")
+    read = evaluated_once(texts, driving_miles=miles)
+    return read.withColumn("outcome", outcome).drop("_document")
 
 
 def _newest_usable(
@@ -84,7 +89,7 @@ def all_results(geocode_replies: DataFrame) -> DataFrame:
     A reply without results gives one row with ``result_no`` 0.
     """
     replies = evaluated_once(
-        with_json_document(geocode_replies, "body", "_document"),
+        _parsed(geocode_replies),
         reply_status=string_at("_document", "$.status"),
         **_point("_document", "$.results[0]", "first_"),
     )

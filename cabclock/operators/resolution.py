@@ -1,19 +1,21 @@
 """Resolving typed requests to coordinates and driving miles, and listing what is still missing."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.functions.addresses import address_key
-from cabclock.functions.clock import calendar_parts, epoch_micros
+from cabclock.functions.clock import calendar_parts
 from cabclock.functions.geo import haversine_miles
 from cabclock.operators import replies
 from cabclock.operators.features import with_distances
-from cabclock.operators.joins import lookup_join, measured
+from cabclock.operators.joins import lookup_join
 from cabclock.operators.running import Running, accumulate
-from cabclock.operators.sizing import reusable
+from cabclock.operators.sizing import GROUP_LIMIT, reusable
 from cabclock.schemas import LOCATION_PAIR
+from cabclock.session import run_together
 
 # A request's two typed texts, and the prefix of the columns looked up for each.
 _ENDS = {"origin": "origin", "destination": "dest"}
@@ -35,8 +37,9 @@ class Lookups:
         )
 
     def at_rest(self) -> "Lookups":
-        """For use by many batches: whatever is large and still to be computed is written once."""
-        return Lookups(measured(self.places), measured(self.routes))
+        """For repeated use: whatever is large and still to be computed is written once."""
+        writes = (partial(reusable, table) for table in (self.places, self.routes))
+        return Lookups(*run_together(self.places.sparkSession, writes))
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def locate_keys(
     keyed: DataFrame, places: DataFrame, spread_by: str, probe: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of ``places`` for both address keys, prefixed ``origin_`` and ``dest_``."""
-    places = measured(places.drop(*replies.NEWEST))
+    places = reusable(places.drop(*replies.NEWEST))
     for text, prefix in _ENDS.items():
         names = {name: f"{prefix}_{name}" for name in places.columns}
         end = places.withColumnsRenamed(names | {"address_key": f"{text}_key"})
@@ -186,38 +189,41 @@ def distance_worklist(requests: DataFrame, lookups: Lookups) -> DataFrame:
     return missing.select(*demand.columns, _failed_fetches())
 
 
-def locations_as_of(requests: DataFrame, locations: DataFrame) -> DataFrame:
+def locations_as_of(
+    requests: DataFrame, locations: DataFrame, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
     """Each end of each request with the location known at the time, and how far it moved since.
 
     Replies and requests share one timeline per address key, along which the newest reply is
     carried forward. No request is ever paired with more than one reply.
     """
-    moment = ["address_key", "instant"]
-    ends = reusable(
-        _request_ends(requests).select(
-            "request_id", "trip_end", "address_key", epoch_micros("requested_at").alias("instant")
-        )
-    )
-    answers = locations.where(replies.has_location()).select(
+    answers = locations.where(replies.has_location() & F.isnotnull("address_key")).selectExpr(
         "address_key",
-        epoch_micros("fetched_at").alias("instant"),
-        F.struct(*replies.NEWEST, "lat", "lng").alias("reply"),
+        "fetched_at AS time",
+        "reply_id AS id",
+        f"struct({', '.join(replies.NEWEST)}, lat, lng) AS known",
     )
-    timeline = (
-        answers.unionByName(ends.select(*moment), allowMissingColumns=True)
-        .where(F.col("address_key").isNotNull())
-        .groupBy(*moment)
-        .agg(F.max("reply").alias("known"), F.bool_or(F.col("reply").isNull()).alias("asked"))
-        .withColumn("coming", F.col("known"))
+    questions = _request_ends(requests).selectExpr(
+        "coalesce(address_key, '') AS address_key",
+        "requested_at AS time",
+        "request_id AS id",
+        "trip_end",
     )
-    carried = [Running("known", F.max), Running("coming", F.max, descending=True)]
-    known = (
-        accumulate(timeline, ["address_key"], "instant", carried)
-        .where(F.col("asked") & F.col("known").isNotNull())
-        .withColumn("newest", F.coalesce("coming", "known"))
+    timeline = reusable(answers.unionByName(questions, allowMissingColumns=True))
+    # A reply has no trip_end, so it sorts before the requests of the same instant.
+    carried = accumulate(
+        timeline.withColumn("coming", F.col("known")),
+        ["address_key"],
+        ["time", "trip_end", "id"],
+        [Running("known", F.max), Running("coming", F.max, descending=True)],
+        group_limit,
     )
-    moved = haversine_miles("known.lat", "known.lng", "newest.lat", "newest.lng")
-    found = known.select(
-        *moment, "known.reply_id", "known.lat", "known.lng", moved.alias("moved_miles")
+    asked = carried.where("trip_end IS NOT NULL").withColumn("newest", F.coalesce("coming", "known"))
+    return asked.select(
+        F.col("id").alias("request_id"),
+        "trip_end",
+        "known.reply_id",
+        "known.lat",
+        "known.lng",
+        haversine_miles("known.lat", "known.lng", "newest.lat", "newest.lng").alias("moved_miles"),
     )
-    return lookup_join(ends, found, moment, "request_id").drop(*moment)

@@ -1,20 +1,15 @@
 """Running sums and maxima over groups too large for one task."""
 
-import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabclock.operators.joins import lookup_join
-from cabclock.operators.sizing import GROUP_LIMIT, crowded_groups, reusable
+from cabclock.operators.sizing import GROUP_LIMIT, crowded_groups
 from cabclock.sources.scratch import materialize
 
-# Keeps the list of cut points small. With more rows than this allows, slices grow instead.
-_MOST_SLICES = 20_000
-
 
 class Running(NamedTuple):
     """Accumulate ``column`` with an aggregate that can also combine its own results."""
@@ -27,57 +22,55 @@ class Running(NamedTuple):
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: Sequence[str],
     totals: Sequence[Running],
     group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
     """Replace each of ``totals`` by its aggregate over the group up to and including the row.
 
-    ``order`` is a finite number that is unique within a group. A group beyond the limit is cut
-    into slices at quantiles of ``order``. Each slice is then accumulated on its own, starting from
-    an extra row that carries the totals of the slices before it.
+    Groups beyond the limit are cut into slices by a range partitioning. Each slice is then
+    accumulated on its own, starting from an extra row with the totals of the slices before it.
+
+    ``keys`` and the first ``order`` column must be filled. Rows that tie on all of ``order`` stay
+    in one slice, so its last column should tell rows apart. ``rows`` are read more than once.
     """
-    rows = reusable(rows)
     crowded = crowded_groups(rows, keys, group_limit)
-    if crowded.isEmpty():
+    if crowded is None:
         return _over_window(rows, keys, order, totals)
 
-    sliced = _with_slices(rows, materialize(crowded), keys, order, group_limit)
-    per_slice = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*keys, "_slice")
-        .agg(*(total.aggregate(total.column).alias(total.column) for total in totals))
+    in_crowd, others = (
+        lookup_join(rows, crowded.select(*keys), keys, order[-1], how, probe=rows)
+        for how in ("left_semi", "left_anti")
+    )
+    # Range bounds are drawn anew by every job, so the slices are fixed by writing them down.
+    sliced = materialize(
+        in_crowd.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
-    carried = _over_window(per_slice, keys, "_slice", totals, last_row=-1)
+    per_slice = sliced.groupBy(*keys, "_slice").agg(
+        *(total.aggregate(total.column).alias(total.column) for total in totals)
+    )
+    carried = _over_window(per_slice, keys, ["_slice"], totals, last_row=-1)
     seeded = sliced.unionByName(carried, allowMissingColumns=True)
-    accumulated = _over_window(seeded, [*keys, "_slice"], order, totals)
-    return accumulated.where(F.col(order).isNotNull()).select(rows.columns)
+    everything = seeded.unionByName(others, allowMissingColumns=True)
+    accumulated = _over_window(everything, [*keys, "_slice"], order, totals)
+    return accumulated.where(F.isnotnull(order[0])).select(rows.columns)
 
 
 def _over_window(
-    rows: DataFrame, keys: Sequence[str], order: str, totals: Sequence[Running], last_row: int = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Sequence[Running],
+    last_row: int = 0,
 ) -> DataFrame:
+    """Nulls in the first ``order`` column lead in both directions: those rows carry totals in."""
+    first, *further = order
     frame = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, last_row)
-    forward, backward = F.asc_nulls_first(order), F.desc_nulls_first(order)
+    forward = frame.orderBy(*order)
+    backward = frame.orderBy(F.desc_nulls_first(first), *map(F.desc, further))
     return rows.withColumns(
         {
-            column: aggregate(column).over(frame.orderBy(backward if descending else forward))
+            column: aggregate(column).over(backward if descending else forward)
             for column, aggregate, descending in totals
         }
     )
-
-
-def _with_slices(
-    rows: DataFrame, crowded: DataFrame, keys: Sequence[str], order: str, group_limit: int
-) -> DataFrame:
-    """Add ``_slice``, which grows with ``order`` in crowded groups and is null in the others."""
-    crowded_rows = crowded.agg(F.sum("size")).first()[0]
-    slices = min(math.ceil(crowded_rows / group_limit), _MOST_SLICES)
-    marked = lookup_join(rows, crowded.withColumnRenamed("size", "_size"), keys, order).withColumn(
-        "_position", F.when(F.col("_size").isNotNull(), F.col(order).cast("double"))
-    )
-    cuts = marked.approxQuantile("_position", [i / slices for i in range(1, slices)], 0.25 / slices)
-    bucketizer = Bucketizer(
-        splits=sorted({-math.inf, *cuts, math.inf}), inputCol="_position", outputCol="_slice"
-    )
-    return bucketizer.transform(marked).drop("_size", "_position")

@@ -10,6 +10,11 @@ from cabclock.sources.scratch import materialize
 # The most rows of one group that a single task is asked to sort.
 GROUP_LIMIT = 250_000
 
+# Below this size, dealing rows out costs more than the idle cores would save.
+_WORTH_SPREADING_BYTES = 256 * 1024
+
+_BYTES_PER_NUMBER = 8
+
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -33,26 +38,39 @@ def is_stored(rows: DataFrame) -> bool:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` for reading several times: written once, unless small enough to recompute."""
-    return rows if is_small(rows) else materialize(rows)
+    """``rows`` with a size to go by, and cheap to read again: written out if large and computed."""
+    return rows if is_small(rows) or is_stored(rows) else materialize(rows)
+
 
+def fills(rows: DataFrame, tasks: int) -> bool:
+    """Whether ``rows`` are large enough for Spark to read them in that many tasks."""
+    return _estimated_bytes(rows) >= tasks * _settings(rows).filesOpenCostInBytes()
 
-def spread(rows: DataFrame, tasks: int | None = None, repeatable: bool = False) -> DataFrame:
+
+def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small for Spark to split, ahead of heavy work per row.
 
-    Larger inputs already fill the cluster and are not shuffled. With ``repeatable``, each task
-    gets its rows in a fixed order, which a seeded fit needs in order to come out the same.
+    Larger inputs already fill the cluster and are not shuffled.
     """
-    tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) >= tasks * _settings(rows).filesOpenCostInBytes():
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or fills(rows, tasks) or _estimated_bytes(rows) < _WORTH_SPREADING_BYTES:
         return rows
-    dealt = rows.repartition(tasks)
-    return dealt.sortWithinPartitions(rows.columns) if repeatable else dealt
+    return rows.repartition(tasks)
+
 
+def crowded_groups(
+    rows: DataFrame, keys: Sequence[str], limit: int, *also: Column
+) -> DataFrame | None:
+    """The groups of more than ``limit`` rows, with their ``size`` and the aggregates ``also``.
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int, *also: Column) -> DataFrame:
-    """The groups of more than ``limit`` rows, with their ``size`` and the aggregates ``also``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("size"), *also).where(F.col("size") > limit)
+    None if there is no such group. Rows that all together take up no more room than ``limit``
+    numbers are not even counted.
+    """
+    if _estimated_bytes(rows) <= limit * _BYTES_PER_NUMBER:
+        return None
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("size"), *also)
+    crowded = materialize(groups.where(F.col("size") > limit))
+    return None if crowded.isEmpty() else crowded
 
 
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:

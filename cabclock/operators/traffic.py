@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from cabclock.functions.clock import MICROS_PER_SECOND, epoch_micros
 from cabclock.functions.numeric import is_positive
-from cabclock.operators.joins import lookup_join
 from cabclock.operators.running import Running, accumulate
+from cabclock.operators.sizing import GROUP_LIMIT
+
+# Kinds of event, in the order that they take within one instant.
+_STARTED, _ENDED, _EXPIRED = range(3)
 
 
 def _placed(trips: DataFrame) -> DataFrame:
-    return trips.where(F.col("pickup_zone_id").isNotNull() & F.col("pickup_datetime").isNotNull())
+    return trips.where("pickup_zone_id IS NOT NULL AND pickup_datetime IS NOT NULL")
 
 
 def _has_speed() -> Column:
@@ -29,55 +32,44 @@ def zone_speeds(trips: DataFrame) -> DataFrame:
     )
 
 
-def recent_traffic(trips: DataFrame, look_back_seconds: int = 3600) -> DataFrame:
+def recent_traffic(
+    trips: DataFrame, look_back_seconds: int = 3600, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
     """For each trip, the rides from its zone that ended shortly before it began, and their speed.
 
-    Time is cut into periods as long as the look-back, which then covers the start of one period
-    and the end of the period before. Both are running sums, so no trip is paired with a ride,
-    and nothing is subtracted, so one absurd ride can't spoil the precision of later sums.
+    Time is cut into periods as long as the look-back. A trip's recent rides are then those that
+    ended earlier in its own period, and those of the period before that have not expired yet. Both
+    are running sums, so no trip is paired with a ride, and nothing is subtracted, so one absurd
+    ride can't spoil the precision of later sums.
     """
-    period = look_back_seconds * MICROS_PER_SECOND
-    moment = ["pickup_zone_id", "instant"]
-    starts = _placed(trips).withColumn("instant", epoch_micros("pickup_datetime"))
-    seconds = F.floor(F.col("min_duration") * 60 + 0.5)
-    length = F.try_multiply(seconds, F.lit(MICROS_PER_SECOND))
-    rides = starts.withColumn("end", F.when(_has_speed(), F.try_add("instant", length)))
-
-    def event(kind: str, time: Column, counts_from: int = 0) -> Column:
-        return F.struct(
-            F.lit(kind).alias("kind"),
-            (time - F.pmod(time, F.lit(period))).alias("period"),
-            (time + counts_from).alias("instant"),
-        )
-
-    # A ride counts from just after its end, up to and including one period after its end.
-    kinds = F.array(
-        event("start", F.col("instant")),
-        event("ended", F.col("end"), counts_from=1),
-        event("expiring", F.try_add("end", F.lit(period))),
-    )
-    amounts = {"rides": F.lit(1), "miles": F.col("trip_distance"), "minutes": F.col("min_duration")}
-    sums = {
-        Running(f"{kind}_{name}", descending=kind == "expiring"): F.sum(
-            F.when(F.col("kind") == kind, amount).otherwise(0)
-        )
-        for kind in ("ended", "expiring")
+    amounts = {"rides": "1", "miles": "trip_distance", "minutes": "min_duration"}
+    shares = {
+        Running(f"{side}_{name}", descending=kind == _EXPIRED): f"if(kind = {kind}, {amount}, 0)"
+        for side, kind in (("own", _ENDED), ("earlier", _EXPIRED))
         for name, amount in amounts.items()
     }
-    timeline = (
-        rides.select("pickup_zone_id", "trip_distance", "min_duration", F.inline(kinds))
-        .where(F.col("instant").isNotNull())
-        .groupBy(*moment, "period")
-        .agg(
-            F.bool_or(F.col("kind") == "start").alias("asked"),
-            *(total.alias(running.column) for running, total in sums.items()),
-        )
+    group, order = ["pickup_zone_id", "period"], ["instant", "kind", "trip_id"]
+    timeline = _events(trips, look_back_seconds * MICROS_PER_SECOND).selectExpr(
+        *group, *order, *(f"{share} AS {total.column}" for total, share in shares.items())
     )
-    totals = accumulate(timeline, ["pickup_zone_id", "period"], "instant", list(sums))
-    count, miles, minutes = (F.col(f"ended_{name}") + F.col(f"expiring_{name}") for name in amounts)
-    recent = totals.where(F.col("asked") & (count > 0)).select(
-        *moment, count.alias("recent_rides"), (60 * miles / minutes).alias("recent_mph")
+    totals = accumulate(timeline, group, order, list(shares), group_limit)
+    rides, miles, minutes = (f"(own_{name} + earlier_{name})" for name in amounts)
+    return totals.where(f"kind = {_STARTED}").selectExpr(
+        "trip_id", f"{rides} AS recent_rides", f"try_divide(60 * {miles}, {minutes}) AS recent_mph"
     )
-    return lookup_join(starts.select("trip_id", *moment), recent, moment, "trip_id").select(
-        "trip_id", F.zeroifnull("recent_rides").alias("recent_rides"), "recent_mph"
+
+
+def _events(trips: DataFrame, period: int) -> DataFrame:
+    """When each trip started and, if it has a speed, ended and expired, in microseconds."""
+    length = f"try_multiply(floor(min_duration * 60 + 0.5D), {MICROS_PER_SECOND})"
+    timed = (
+        _placed(trips)
+        .withColumn("started", epoch_micros("pickup_datetime"))
+        .withColumn("ended", F.when(_has_speed(), F.expr(f"try_add(started, {length})")))
+    )
+    events = f"{_STARTED}, started, {_ENDED}, ended, {_EXPIRED}, try_add(ended, {period})"
+    return (
+        timed.selectExpr("*", f"stack(3, {events}) AS (kind, instant)")
+        .where("instant IS NOT NULL")
+        .withColumn("period", F.expr(f"instant - pmod(instant, {period})"))
     )

@@ -11,6 +11,7 @@ from cabclock.operators.meters import latest_revisions
 from cabclock.operators.outliers import Fence
 from cabclock.operators.quantiles import exact_quantiles, order_statistics
 from cabclock.operators.resolution import both_located
+from cabclock.operators.sizing import reusable
 from cabclock.schemas import LOCATION_PAIR, ZONE_PAIR
 
 # Stands for "all weekdays" or "all hours" in subtotals.
@@ -143,7 +144,7 @@ def routed_against_metered(meter_records: DataFrame, resolved: DataFrame) -> Dat
     """Per whole routed mile: how rides' metered miles compare with their requests' routed miles."""
     metered, routed = F.col("trip_distance"), F.col("driving_miles")
     records = meter_records.select("trip_id", "revision", "request_id", metered)
-    rides = latest_revisions(records).where(is_positive(metered) & F.col("request_id").isNotNull())
+    rides = latest_revisions(records).where(is_positive("trip_distance") & F.isnotnull("request_id"))
     routes = resolved.where(routed > 0).select("request_id", routed)
     matched = lookup_join(rides, routes, ["request_id"], "trip_id", "inner").select(
         F.floor(routed).alias("mile_band"), routed, metered, (metered / routed).alias("ratio")
@@ -153,7 +154,8 @@ def routed_against_metered(meter_records: DataFrame, resolved: DataFrame) -> Dat
         F.avg(metered).alias("mean_metered"),
         F.count_if(metered > routed).alias("longer_rides"),
     ]
-    return exact_quantiles(matched, ["mile_band"], "ratio", {"median_ratio": 0.5}, figures).select(
+    bands = exact_quantiles(reusable(matched), ["mile_band"], "ratio", {"median_ratio": 0.5}, figures)
+    return bands.select(
         "mile_band",
         F.col("size").alias("rides"),
         "mean_routed",

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cabclock.functions.addresses import address_key
 from cabclock.functions.clock import hour_start
 from cabclock.operators.features import timed_trips
-from cabclock.operators.joins import lookup_join, measured
+from cabclock.operators.joins import lookup_join
 from cabclock.operators.outliers import DEVIATIONS
 from cabclock.operators.replies import has_location
+from cabclock.operators.sizing import reusable
 from cabclock.operators.traffic import zone_speeds
 from cabclock.sources.tables import KeyedTable, Table
 from cabclock.streaming import batches
@@ -25,7 +26,7 @@ def demand_stream(
     """Keep ``demand_table`` current: requests per hour and origin, each counted once."""
     spark = requests.sparkSession
     counted, demand = Table(spark, f"{output}/counted"), demand_table(spark, output)
-    located = measured(
+    located = reusable(
         places.select(F.col("address_key").alias("origin_key"), has_location().alias("located"))
     )
 
