@@ -20,7 +20,8 @@ def prepare_trip_files(meter_records: DataFrame, output: str) -> DataFrame:
     spark = meter_records.sparkSession
     with scratch_scope(spark):
         latest = reusable(meters.latest_revisions(meter_records))
-        timed, untimed = latest.where(meters.has_both_times()), latest.where(~meters.has_both_times())
+        timed = latest.where(meters.has_both_times())
+        untimed = latest.where(~meters.has_both_times())
         trips, _ = run_together(
             spark,
             [

@@ -61,13 +61,8 @@ def search_settings(
     """
     spark = trips.sparkSession
     log = Table(spark, output, _TRIALS)
-    if not log.exists():
-        log.replace(report_frame(spark, [], _TRIALS))
-    earlier = log.read().collect()
-    errors = {
-        (trial.num_trees, Settings(*(trial[name] for name in Settings._fields))): trial.validation_rmse
-        for trial in earlier
-    }
+    earlier = log.read_or_empty().collect()
+    errors = {(trees, Settings(*settings)): error for trees, *settings, error, _ in earlier}
     spent = sum(trial.seconds for trial in earlier)
 
     split = random_split(labelled_trips(trips), VALIDATION_SHARE)
@@ -91,7 +86,7 @@ def search_settings(
         ranked = sorted((errors[trees, settings], settings) for settings in alive)
         alive = [settings for _, settings in ranked[: math.ceil(len(alive) / _CUT)]]
 
-    trials = log.read()
+    trials = log.read_or_empty()
     ranking = F.struct("validation_rmse", "num_trees", *Settings._fields)
     return trials.withColumn("is_best", ranking == trials.agg(F.min(ranking)).scalar())
 

@@ -35,6 +35,7 @@ def _serve(
     output: str,
 ) -> DataFrame:
     spark = requests.sparkSession
+    answered, unresolved = (Table(spark, f"{output}/{name}") for name in (table_name, "unresolved"))
     with scratch_scope(spark):
         resolved, _ = run_together(
             spark, [lambda: materialize(resolution.resolve_requests(requests, lookups)), model.load]
@@ -42,8 +43,8 @@ def _serve(
         responses, _ = run_together(
             spark,
             [
-                lambda: Table(spark, f"{output}/{table_name}").replace(respond(resolved, model)),
-                lambda: Table(spark, f"{output}/unresolved").replace(resolution.set_aside(resolved)),
+                lambda: answered.replace(respond(resolved, model)),
+                lambda: unresolved.replace(resolution.set_aside(resolved)),
             ],
         )
     return responses

@@ -1,6 +1,7 @@
 """Training the duration model, and deciding whether a retrained one goes into service."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,9 @@ from cabclock.models.store import ModelStore, load_model, save_model
 from cabclock.models.tuning import GRID, VALIDATION_SHARE, validate_grid
 from cabclock.operators.csv_lines import good_trips, parse_trip_lines
 from cabclock.operators.features import labelled_trips
+from cabclock.operators.joins import absent_from
 from cabclock.operators.meters import prepared_trips
 from cabclock.operators.outliers import trim_outliers
-from cabclock.operators.sizing import reusable
 from cabclock.operators.splits import TEST_SHARE
 from cabclock.schemas import FEATURES, LABEL
 from cabclock.sources.scratch import materialize, scratch_scope
@@ -31,24 +32,33 @@ def train_from_files(
     grid: Sequence[tuple[int, int]] = GRID,
     seed: int = SEED,
 ) -> DataFrame:
-    """From trip CSV files to a tuned forest saved at ``model_path``.
+    """``train_tuned_model`` on the readable lines of the trip CSV files that match ``pattern``."""
+    trips = good_trips(parse_trip_lines(read_trip_lines(spark, pattern, in_parts)))
+    return train_tuned_model(trips, model_path, grid, seed)
 
-    Returns one row per feature with its importance, beside the chosen settings and test errors.
+
+def train_tuned_model(
+    trips: DataFrame, model_path: str, grid: Sequence[tuple[int, int]] = GRID, seed: int = SEED
+) -> DataFrame:
+    """Clean, split and trim the trips, tune a forest, and save the best one at ``model_path``.
+
+    Only the nine measures are needed. Returns one row per feature with its importance, beside the
+    chosen settings and the errors on test rows that no fit has seen.
     """
+    spark = trips.sparkSession
     with scratch_scope(spark):
-        trips = labelled_trips(good_trips(parse_trip_lines(read_trip_lines(spark, pattern, in_parts))))
-        # Ids in the files may be missing or repeated, so each row gets a draw of its own. It is
-        # written down with the row, so no retry can move a row to the other side.
-        examples = materialize(
-            trips.select(*FEATURES, "min_duration", LABEL, F.rand(seed).alias("draw"))
-        )
+        # Ids may be missing or repeated, so each row gets a draw of its own. It is written down
+        # with the row, so no retry can move a row to the other side.
+        columns = (*FEATURES, "min_duration", LABEL, F.rand(seed).alias("draw"))
+        examples = materialize(labelled_trips(trips).select(*columns))
         is_test = F.col("draw") < TEST_SHARE
         held_out = F.col("draw") < TEST_SHARE + (1 - TEST_SHARE) * VALIDATION_SHARE
         training = TrainingSet.of(examples.where(~is_test))
         test = examples.where(is_test & training.fence.keeps())
 
         fit_rows, validation_rows = training.rows.where(~held_out), training.rows.where(held_out)
-        best = min(validate_grid(fit_rows, validation_rows, grid, seed))
+        points = validate_grid(fit_rows, validation_rows, grid, seed)
+        best = min(points)
         refitted = fit_forest(training.rows, best.num_trees, best.max_depth, seed=seed)
         model = Forest(materialize(refitted.nodes()))
 
@@ -65,7 +75,8 @@ def train_from_files(
             "train_rows": training.size,
             **errors.first().asDict(),
         }
-        save_model(model.nodes, model_path, model.features, metrics)
+        record = {"fence": asdict(training.fence), "grid": [point._asdict() for point in points]}
+        save_model(model.nodes, model_path, model.features, metrics | record)
 
     kinds = {"num_trees": "int", "max_depth": "int", **dict(errors.dtypes)}
     return feature_importances(load_model(spark, model_path).nodes).withColumns(
@@ -101,13 +112,6 @@ CONTEST_COLUMNS = (
 )
 
 
-def fresh_rides(prepared: DataFrame, history: DataFrame) -> DataFrame:
-    """The prepared trips that the history doesn't have. Only the history's ids are read."""
-    prepared = reusable(prepared)
-    known = history.select("trip_id").join(prepared, "trip_id", "left_semi")
-    return prepared.join(known, "trip_id", "left_anti")
-
-
 def challenge(
     store: ModelStore,
     name: str,
@@ -137,4 +141,5 @@ def retrain_and_promote(
 ) -> Contest:
     """Retrain on the history, and judge the result on metered rides that are not in it."""
     with scratch_scope(store.spark):
-        return challenge(store, name, history, fresh_rides(prepared_trips(meter_records), history))
+        fresh = absent_from(prepared_trips(meter_records), history, ["trip_id"])
+        return challenge(store, name, history, fresh)

@@ -1,6 +1,6 @@
 """How good the saved models are, and where and when they fail."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,3 +142,18 @@ def arrival_margins(scored: DataFrame, levels: Sequence[int] = BOUND_LEVELS) ->
     }
     found = order_statistics(materialize(scored.select("residual")), [], "residual", ranks).first()
     return {level: found[f"level_{level}"] for level in levels}
+
+
+def bound_coverage(scored: DataFrame, margins: Mapping[int, float | None]) -> DataFrame:
+    """For each level, the share of the scored rides that did arrive within its bound."""
+    levels = []
+    for level, margin in margins.items():
+        kept = F.col("min_duration") <= eta_minutes(F.col("prediction") + F.lit(margin))
+        levels.append(
+            F.struct(
+                F.lit(level / 1000).alias("promised_share"),
+                F.count("*").alias("rides"),
+                F.avg(kept.cast("double")).alias("arrived_share"),
+            )
+        )
+    return scored.agg(F.array(*levels).alias("levels")).select(F.inline("levels"))

@@ -62,10 +62,11 @@ def grid_report(labelled: DataFrame, grid: Sequence[tuple[int, int]] = GRID) ->
         points = validate_grid(training.rows, validation, grid)
     fit_rows = on_side(split, "train").count()
     held_out, baseline = validation.agg(F.count("*"), training.baseline_rmse()).first()
+    best = min(points)
     return report_frame(
         spark,
         [
-            (p.num_trees, p.max_depth, fit_rows, held_out, p.validation_rmse, baseline, p == min(points))
+            (p.num_trees, p.max_depth, fit_rows, held_out, p.validation_rmse, baseline, p == best)
             for p in points
         ],
         "num_trees int, max_depth int, fit_rows bigint, validation_rows bigint,"

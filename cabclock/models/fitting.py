@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +53,8 @@ def rmse(prediction: Column | str = "prediction") -> Column:
     return root_mean_square(F.col(LABEL) - as_column(prediction))
 
 
-def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol=_VECTOR).transform(rows)
+def _assembler(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
 
 
 def fit_regressor(
@@ -68,14 +69,15 @@ def fit_regressor(
     if not fills(examples, tasks):
         # A seeded fit comes out the same only if every task gets its rows in the same order.
         examples = examples.repartition(tasks).sortWithinPartitions(examples.columns)
-    return learner.setFeaturesCol(_VECTOR).setLabelCol(LABEL).fit(_assembled(examples, features))
+    vectors = _assembler(features).transform(examples)
+    return learner.setFeaturesCol(_VECTOR).setLabelCol(LABEL).fit(vectors)
 
 
 def predict_with(
     models: dict[str, Model], rows: DataFrame, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Add each model's prediction under its name. All features must be filled."""
-    rows = _assembled(rows, features)
+    rows = _assembler(features).transform(rows)
     for name, model in models.items():
         rows = model.transform(rows, {model.predictionCol: name})
     return rows.drop(_VECTOR)
@@ -90,20 +92,35 @@ class FittedForest:
     features: Sequence[str]
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
-        if len(self.groves) == 1:
-            return predict_with({name: self.groves[0]}, rows, self.features)
-        groves = {f"_grove_{i}": grove for i, grove in enumerate(self.groves)}
-        total = sum(F.col(column) * grove.getNumTrees for column, grove in groves.items())
-        mean = total / sum(grove.getNumTrees for grove in self.groves)
-        return predict_with(groves, rows, self.features).withColumn(name, mean).drop(*groves)
+        """Add the prediction. All features must be filled."""
+        groves = self._by_column()
+        predicted = predict_with(groves, rows, self.features)
+        return predicted.withColumn(name, F.expr(self._mean_sql())).drop(*groves)
+
+    def pipeline(self) -> PipelineModel:
+        """The forest as plain Spark ML stages that add ``prediction``, for other programs."""
+        groves = (
+            grove.copy().setFeaturesCol(_VECTOR).setPredictionCol(column)
+            for column, grove in self._by_column().items()
+        )
+        mean = SQLTransformer(statement=f"SELECT *, {self._mean_sql()} AS prediction FROM __THIS__")
+        return PipelineModel([_assembler(self.features), *groves, mean])
 
     def nodes(self) -> DataFrame:
         """The forest as a node table, with its trees numbered from 0."""
         folder = scratch_folder(self.spark)
-        saves = (partial(grove.save, f"{folder}/{i}") for i, grove in enumerate(self.groves))
+        first_trees = accumulate((grove.getNumTrees for grove in self.groves), initial=0)
+        saves = (partial(grove.save, f"{folder}/{n}") for grove, n in zip(self.groves, first_trees))
         run_together(self.spark, saves)
-        grove_no = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
-        return read_ml_forest(self.spark, f"{folder}/*", grove_no.cast("int") * _TREES_PER_GROVE)
+        first_tree = F.expr("int(split_part(_metadata.file_path, '/', -3))")
+        return read_ml_forest(self.spark, f"{folder}/*", first_tree)
+
+    def _by_column(self) -> dict[str, RandomForestRegressionModel]:
+        return {f"_grove_{i}": grove for i, grove in enumerate(self.groves)}
+
+    def _mean_sql(self) -> str:
+        trees = {column: grove.getNumTrees for column, grove in self._by_column().items()}
+        return " + ".join(f"{column} * {n / sum(trees.values())}D" for column, n in trees.items())
 
 
 def fit_forest(

@@ -9,7 +9,7 @@ from cabclock.functions.draws import SEED, uniform
 from cabclock.models.fitting import rmse
 from cabclock.models.forest import Forest
 from cabclock.operators.sizing import spread
-from cabclock.schemas import FEATURES, LABEL
+from cabclock.schemas import FEATURES
 
 _TRIPS_PER_RING = 2_000
 
@@ -96,6 +96,5 @@ def permutation_importance(labelled: DataFrame, model: Forest, seed: int = SEED)
         *(rmse(F.col("predictions")[i]).alias(name) for i, name in enumerate(names)),
     )
     increase = (F.col("shuffled_rmse") - F.col("base_rmse")).alias("rmse_increase")
-    return errors.unpivot(["trips", "base_rmse"], model.features, "feature", "shuffled_rmse").select(
-        "feature", "trips", "base_rmse", "shuffled_rmse", increase
-    )
+    per_feature = errors.unpivot(["trips", "base_rmse"], model.features, "feature", "shuffled_rmse")
+    return per_feature.select("feature", "trips", "base_rmse", "shuffled_rmse", increase)

@@ -4,6 +4,8 @@ import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cabclock.models.fitting import FittedForest
@@ -39,10 +41,15 @@ def load_metrics(spark: SparkSession, path: str) -> dict:
 
 
 def load_ml_pipeline(spark: SparkSession, path: str) -> Forest:
-    """Serve a saved Spark ML pipeline of a ``VectorAssembler`` and a random forest as it is."""
-    assembler, forest = PipelineModel.load(path).stages
+    """Take over a saved Spark ML pipeline of a ``VectorAssembler`` and a random forest."""
+    assembler, *later_stages = PipelineModel.load(path).stages
+    groves = [stage for stage in later_stages if isinstance(stage, RandomForestRegressionModel)]
+    if not groves or not isinstance(assembler, VectorAssembler):
+        raise ValueError(f"{path} is not a VectorAssembler followed by a random forest")
+    if any(grove.getFeaturesCol() != assembler.getOutputCol() for grove in groves):
+        raise ValueError(f"{path} changes the features between assembler and forest")
     features = assembler.getInputCols()
-    return Forest(FittedForest(spark, [forest], features).nodes(), features)
+    return Forest(FittedForest(spark, groves, features).nodes(), features)
 
 
 def _newest(spark: SparkSession, path: str) -> str:

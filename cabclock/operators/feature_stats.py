@@ -23,14 +23,13 @@ def correlations(rows: DataFrame, columns: Sequence[str] = (*FEATURES, LABEL)) -
     The first pass finds the means and the second sums products around them, which stays accurate
     for coordinates that vary only in their last digits.
     """
-    count, means, varying = rows.agg(
-        F.count("*"), F.array(*map(F.avg, columns)), F.array(*map(_varies, columns))
-    ).first()
-    usable = {name: mean for name, mean, varies in zip(columns, means, varying) if varies}
-    pairs = list(combinations_with_replacement(usable, 2))
-    centred = rows.select(*((F.col(name) - mean).alias(name) for name, mean in usable.items()))
-    sums = centred.agg(F.array(*(F.sum(F.col(a) * F.col(b)) for a, b in pairs))).first()
-    products = dict(zip(pairs, sums[0]))
+    means_if_varying = (f"if(min({name}) < max({name}), avg({name}), NULL)" for name in columns)
+    count, *means = rows.selectExpr("count(*)", *means_if_varying).first()
+    centres = {name: mean for name, mean in zip(columns, means) if mean is not None}
+    pairs = list(combinations_with_replacement(centres, 2))
+    centred = rows.selectExpr(*(f"{name} - {mean}D AS {name}" for name, mean in centres.items()))
+    sums = centred.selectExpr(*(f"sum({a} * {b})" for a, b in pairs)).first() if pairs else ()
+    products = dict(zip(pairs, sums))
 
     def pearson(a: str, b: str) -> float | None:
         scale = products.get((a, a), 0) ** 0.5 * products.get((b, b), 0) ** 0.5

@@ -1,4 +1,4 @@
-"""Joining many rows to a lookup table of any size, however skewed the rows' keys are."""
+"""Joins that hold up however large the other side is, and however skewed the keys are."""
 
 from collections.abc import Sequence
 
@@ -48,6 +48,16 @@ def lookup_join(
     return rows.drop("_ways").join(table.drop("_ways"), [*on, "_salt"], how).drop("_salt")
 
 
+def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key the far larger table ``stored`` lacks. Keys are unique on both sides.
+
+    Narrowing ``stored`` to the keys in question first lets Spark scan it without shuffling it.
+    """
+    keys = list(keys)
+    rows = reusable(rows)
+    return rows.join(stored.select(keys).join(rows, keys, "left_semi"), keys, "left_anti")
+
+
 def _hot_keys(rows: DataFrame, on: list[str]) -> list[tuple[int, int]]:
     """Each key that would fill over half a shuffle partition: its hash, and the ways to split it.
 

@@ -20,7 +20,8 @@ def has_both_times() -> Column:
 
 def with_duration(records: DataFrame) -> DataFrame:
     """Add the minutes between the two clock readings, their log, and the pickup's calendar."""
-    timed = records.withColumn("min_duration", minutes_between("pickup_datetime", "dropoff_datetime"))
+    minutes = minutes_between("pickup_datetime", "dropoff_datetime")
+    timed = records.withColumn("min_duration", minutes)
     label = F.when(F.col("min_duration") > 0, F.log("min_duration"))
     return timed.withColumns({LABEL: label, **calendar_parts("pickup_datetime")})
 

@@ -10,20 +10,23 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.functions.geo import haversine_sql, position_miles
+from cabclock.operators import point_search
 from cabclock.operators.joins import lookup_join
 from cabclock.operators.replies import has_location
 from cabclock.sources.scratch import materialize
 
+cloudpickle.register_pickle_by_value(point_search)
+
 REACH_MILES = 0.25
 
 _AXES = ("x", "y", "z")
 _PLACE = ("address_key", "place_lat", "place_lng")
 _CUTS_PER_AXIS = 4
-_GAPS_AT_ONCE = 250_000
 
 # Cubes stop being cut at about the precision of a coordinate; all their candidates are kept.
 _SMALLEST_CUBE_MILES = 1e-9
@@ -34,7 +37,7 @@ def nearest_places(
     trips: DataFrame,
     places: DataFrame,
     reach: float = REACH_MILES,
-    places_per_task: int = 4_000,
+    places_per_task: int = 50_000,
     pickups_per_task: int = 50_000,
 ) -> DataFrame:
     """For each trip with a possible pickup point: ``address_key`` and ``place_miles``.
@@ -53,9 +56,8 @@ def nearest_places(
     while True:
         crowded = (F.col("places") > places_per_task) & F.lit(edge > _SMALLEST_CUBE_MILES)
         tasks = F.ceil(F.col("pickups") / pickups_per_task)
-        cubes = materialize(
-            _sizes(pickups, candidates).select("cube", crowded.alias("crowded"), tasks.alias("tasks"))
-        )
+        sizes = _sizes(pickups, candidates)
+        cubes = materialize(sizes.select("cube", crowded.alias("crowded"), tasks.alias("tasks")))
         asking = lookup_join(pickups, cubes, ["cube"], "trip_id", probe=pickups)
         listed = lookup_join(candidates, cubes, ["cube"], "address_key", "inner")
         answers.append(_measure(asking.where("NOT crowded"), listed.where("NOT crowded"), reach))
@@ -142,20 +144,14 @@ def _measure(pickups: DataFrame, candidates: DataFrame, reach: float) -> DataFra
 
 
 def _shortlists(pickups: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each pickup with its cube's closest place, and any others that rounding can't tell from it."""
+    """Each pickup with its cube's closest place, and any other that is as close to rounding."""
 
     def closest(asking: pa.Table, listed: pa.Table) -> pa.Table:
         points, sites = (np.column_stack(side.select(_AXES).columns) for side in (asking, listed))
-        points, sites = points - sites[0], sites - sites[0]
-        half_squares, step = (sites * sites).sum(axis=1) / 2, _GAPS_AT_ONCE // len(sites) + 1
-        pairs = []
-        for first in range(0, len(points), step):
-            gaps = half_squares - points[first : first + step] @ sites.T
-            least = gaps <= gaps.min(axis=1, keepdims=True) + _ROUNDING_MILES
-            pairs.append(np.flatnonzero(least) + first * len(sites))
-        point_no, site_no = np.divmod(np.concatenate(pairs), len(sites))
+        point_no, site_no = point_search.closest_sites(points, sites, _ROUNDING_MILES)
         starts = point_no.searchsorted(np.arange(len(points) + 1)).astype(np.int32)
-        shortlists = pa.ListArray.from_arrays(starts, listed["place"].take(site_no).combine_chunks())
+        chosen = listed["place"].take(site_no).combine_chunks()
+        shortlists = pa.ListArray.from_arrays(starts, chosen)
         return asking.select(["trip_id", "lat", "lng"]).append_column("shortlist", shortlists)
 
     asking = pickups.selectExpr(

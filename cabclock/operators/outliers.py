@@ -63,7 +63,9 @@ def trim_within_groups(
 ) -> DataFrame:
     """Trim every group by its own statistics, which are added as ``mean`` and ``std``."""
     rows = rows.where(is_finite(column) & F.col(group).isNotNull())
-    fences = rows.groupBy(group).agg(F.avg(column).alias("mean"), F.stddev_samp(column).alias("std"))
+    fences = rows.groupBy(group).agg(
+        F.avg(column).alias("mean"), F.stddev_samp(column).alias("std")
+    )
     return lookup_join(rows, fences, [group], row_key, "inner").where(
         lies_within(column, F.col("mean"), F.col("std"), factor)
     )
@@ -98,7 +100,9 @@ def trim_until_stable(rows: DataFrame, column: str, factor: float = DEVIATIONS)
     def deviation(summary) -> float | None:
         if summary.rows < 2:
             return None
-        return math.sqrt(summary.squares / (summary.rows - 1)) if summary.low < summary.high else 0.0
+        if summary.low == summary.high:
+            return 0.0
+        return math.sqrt(summary.squares / (summary.rows - 1))
 
     passes: list[TrimPass] = []
     before = describe(counts)

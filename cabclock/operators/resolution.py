@@ -16,6 +16,7 @@ from cabclock.operators.running import Running, accumulate
 from cabclock.operators.sizing import GROUP_LIMIT, reusable
 from cabclock.schemas import LOCATION_PAIR
 from cabclock.session import run_together
+from cabclock.sources.scratch import materialize
 
 # A request's two typed texts, and the prefix of the columns looked up for each.
 _ENDS = {"origin": "origin", "destination": "dest"}
@@ -37,8 +38,8 @@ class Lookups:
         )
 
     def at_rest(self) -> "Lookups":
-        """For repeated use: whatever is large and still to be computed is written once."""
-        writes = (partial(reusable, table) for table in (self.places, self.routes))
+        """A written copy, so that the batches of a stream don't each derive them again."""
+        writes = (partial(materialize, table) for table in (self.places, self.routes))
         return Lookups(*run_together(self.places.sparkSession, writes))
 
 
@@ -218,8 +219,8 @@ def locations_as_of(
         [Running("known", F.max), Running("coming", F.max, descending=True)],
         group_limit,
     )
-    asked = carried.where("trip_end IS NOT NULL").withColumn("newest", F.coalesce("coming", "known"))
-    return asked.select(
+    asked = carried.where("trip_end IS NOT NULL")
+    return asked.withColumn("newest", F.coalesce("coming", "known")).select(
         F.col("id").alias("request_id"),
         "trip_end",
         "known.reply_id",

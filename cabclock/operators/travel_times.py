@@ -83,8 +83,9 @@ def observed_savings(trips: DataFrame, max_wait: int = MAX_WAIT_HOURS) -> DataFr
     slot = [*ZONE_PAIR, "hour_of_day"]
     used = between_zones(trips).where(_has_valid_hour()).select(*slot, "min_duration")
     medians = order_statistics(used, slot, "min_duration", {"median": lambda n: F.ceil(n / 2)})
-    hours = F.collect_list(F.struct("hour_of_day", F.ceil("median")))
-    days = medians.withColumn("by_hour", F.map_from_entries(hours.over(Window.partitionBy(*ZONE_PAIR))))
+    one_row_per_hour = Window.partitionBy(*ZONE_PAIR)
+    hours = F.collect_list(F.struct("hour_of_day", F.ceil("median"))).over(one_row_per_hour)
+    days = medians.withColumn("by_hour", F.map_from_entries(hours))
     coming = (
         F.try_element_at("by_hour", (F.col("hour_of_day") + wait) % 24)
         for wait in range(max_wait + 1)
@@ -144,7 +145,8 @@ def routed_against_metered(meter_records: DataFrame, resolved: DataFrame) -> Dat
     """Per whole routed mile: how rides' metered miles compare with their requests' routed miles."""
     metered, routed = F.col("trip_distance"), F.col("driving_miles")
     records = meter_records.select("trip_id", "revision", "request_id", metered)
-    rides = latest_revisions(records).where(is_positive("trip_distance") & F.isnotnull("request_id"))
+    comparable = is_positive("trip_distance") & F.isnotnull("request_id")
+    rides = latest_revisions(records).where(comparable)
     routes = resolved.where(routed > 0).select("request_id", routed)
     matched = lookup_join(rides, routes, ["request_id"], "trip_id", "inner").select(
         F.floor(routed).alias("mile_band"), routed, metered, (metered / routed).alias("ratio")
@@ -154,8 +156,8 @@ def routed_against_metered(meter_records: DataFrame, resolved: DataFrame) -> Dat
         F.avg(metered).alias("mean_metered"),
         F.count_if(metered > routed).alias("longer_rides"),
     ]
-    bands = exact_quantiles(reusable(matched), ["mile_band"], "ratio", {"median_ratio": 0.5}, figures)
-    return bands.select(
+    median = {"median_ratio": 0.5}
+    return exact_quantiles(reusable(matched), ["mile_band"], "ratio", median, figures).select(
         "mile_band",
         F.col("size").alias("rides"),
         "mean_routed",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cabclock.operators.joins import lookup_join
 from cabclock.operators.quantiles import exact_quantiles
+from cabclock.operators.sizing import spread
 from cabclock.operators.travel_times import between_zones
 from cabclock.schemas import ZONE_PAIR
 from cabclock.sources.scratch import materialize
@@ -31,10 +32,10 @@ def quickest_paths(legs: DataFrame) -> DataFrame:
     """
     minutes = F.col("path_minutes")
     paths = improved = materialize(
-        legs.select(*_ENDS, *(F.col("minutes").alias(n) for n in ("path_minutes", "direct_minutes")))
+        legs.selectExpr(*_ENDS, "minutes AS path_minutes", "minutes AS direct_minutes")
     )
     while not improved.isEmpty():
-        first = improved.select(*_ENDS, minutes).toDF("from_zone_id", "via", "so_far")
+        first = spread(improved).select(*_ENDS, minutes).toDF("from_zone_id", "via", "so_far")
         onward = paths.select(*_ENDS, minutes).toDF("via", "to_zone_id", "rest")
         chains = (
             lookup_join(first, onward, ["via"], "from_zone_id", "inner")

@@ -87,5 +87,6 @@ def repeated_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(
         spark,
         [(n, rows_in, fence.mean, fence.std, removed) for n, (rows_in, fence, removed) in passes],
-        "round_no int, rows_in bigint, mean_minutes double, std_minutes double, rows_removed bigint",
+        "round_no int, rows_in bigint, mean_minutes double, std_minutes double,"
+        " rows_removed bigint",
     )

@@ -28,5 +28,5 @@ def stream_request_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests by hour and origin, after reading them as a stream."""
     requests, output = stream_table(spark, data_dir, "trip_requests"), scratch_folder(spark)
     monitoring.demand_stream(requests, inputs.places(spark, data_dir), output).awaitTermination()
-    demand_table = monitoring.demand_table(spark, output)
-    return demand_table.read().select(*demand_table.keys, "requests", "flexible_requests", "located")
+    counts = monitoring.demand_table(spark, output).read()
+    return counts.select("hour_start", "origin_key", "requests", "flexible_requests", "located")

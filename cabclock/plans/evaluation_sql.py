@@ -3,13 +3,16 @@
 from cabclock.plans.inputs_sql import (
     BUCKET,
     LABELLED,
+    REVISED,
     SCORABLE,
     SCORED,
+    TRIP_DISTANCES,
+    all_finite,
     feature_list,
     finite,
     predicted,
 )
-from cabclock.schemas import FEATURES
+from cabclock.schemas import FEATURES, MEASURES
 
 _ERRORS = "count(*) AS trips, sqrt(avg(residual * residual)) AS rmse"
 
@@ -70,11 +73,32 @@ DAILY_ERRORS = f"""
     FROM scored WHERE pickup_datetime IS NOT NULL GROUP BY pickup_date
     WINDOW last_week AS (ORDER BY pickup_date RANGE INTERVAL 6 DAY PRECEDING)"""
 
+BOUND_COVERAGE = f"""
+    WITH margins AS MATERIALIZED (
+        WITH RECURSIVE {SCORED}
+        SELECT level, ordered[(len(ordered) * level + 999) // 1000] AS margin
+        FROM (SELECT unnest([900, 990, 999]) AS level, list(residual ORDER BY residual) AS ordered
+              FROM scored)
+    ),
+    rides AS MATERIALIZED (
+        WITH RECURSIVE {REVISED},
+        fresh AS (
+            SELECT *, {TRIP_DISTANCES} FROM revised ANTI JOIN trips USING (trip_id)
+            WHERE min_duration > 0 AND {all_finite(MEASURES)}
+        ),
+        {predicted(f"SELECT trip_id AS id, {feature_list()} AS x FROM fresh")}
+        SELECT min_duration, prediction FROM fresh JOIN predicted ON id = trip_id
+    )
+    SELECT level / 1000 AS promised_share, count(prediction) AS rides,
+           avg((min_duration <= ceil(exp(prediction + margin)))::DOUBLE) AS arrived_share
+    FROM margins LEFT JOIN rides ON true GROUP BY level"""
+
 WORST_MISSES = f"""
     WITH RECURSIVE {SCORED}
     SELECT pickup_zone_id,
            (row_number() OVER (PARTITION BY pickup_zone_id
-                               ORDER BY round(abs(residual), 9) DESC, trip_id))::INTEGER AS miss_rank,
+                               ORDER BY round(abs(residual), 9) DESC, trip_id))::INTEGER
+           AS miss_rank,
            trip_id, min_duration, eta_minutes, residual
     FROM scored WHERE pickup_zone_id IS NOT NULL QUALIFY miss_rank <= 10"""
 
@@ -87,12 +111,14 @@ IMPORTANCES = f"""
     ),
     shares AS (
         SELECT model_name, feature_idx,
-               sum(weight / total) / sum(sum(weight / total)) OVER (PARTITION BY model_name) AS share
+               sum(weight / total) / sum(sum(weight / total)) OVER (PARTITION BY model_name)
+               AS share
         FROM weights WHERE total > 0 GROUP BY model_name, feature_idx
     )
-    SELECT model_name, feature_idx::INTEGER AS feature_idx, feature, coalesce(share, 0) AS importance,
-           (row_number() OVER (PARTITION BY model_name ORDER BY importance DESC, feature_idx))::INTEGER
-           AS importance_rank
+    SELECT model_name, feature_idx::INTEGER AS feature_idx, feature,
+           coalesce(share, 0) AS importance,
+           (row_number() OVER (PARTITION BY model_name
+                               ORDER BY importance DESC, feature_idx))::INTEGER AS importance_rank
     FROM (SELECT model_name, unnest(range(10)) AS feature_idx, unnest({list(FEATURES)}) AS feature
           FROM (SELECT DISTINCT model_name FROM forest_nodes))
     LEFT JOIN shares USING (model_name, feature_idx)"""
@@ -103,6 +129,6 @@ _HOUR_POINTS = f"""
 
 HOURLY_DEPENDENCE = f"""
     WITH RECURSIVE {SCORABLE}, {predicted(_HOUR_POINTS)}
-    SELECT id['hour']::INTEGER AS hour_of_day, count(*) AS trips, avg(prediction) AS mean_prediction,
-           avg(exp(prediction)) AS mean_minutes
+    SELECT id['hour']::INTEGER AS hour_of_day, count(*) AS trips,
+           avg(prediction) AS mean_prediction, avg(exp(prediction)) AS mean_minutes
     FROM predicted GROUP BY hour_of_day"""

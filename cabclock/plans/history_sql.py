@@ -18,8 +18,8 @@ LOG_HISTOGRAM = f"""
     WITH {TIMED},
     binned AS (
         SELECT floor(10 * ln(min_duration))::INTEGER AS log_bin,
-               abs(min_duration - avg(min_duration) OVER ()) < 10 * stddev_samp(min_duration) OVER ()
-               AS kept
+               abs(min_duration - avg(min_duration) OVER ())
+               < 10 * stddev_samp(min_duration) OVER () AS kept
         FROM timed
     )
     SELECT log_bin, exp(log_bin / 10) AS from_minutes, count(*) AS trips,
@@ -38,8 +38,8 @@ HISTORICAL_ETAS = f"""
     WITH {LOCATED}, {LABELLED},
     matches AS (
         SELECT request_id, min_duration, hour_of_day = hour(requested_at) AS same_hour,
-               count(*) FILTER (hour_of_day = hour(requested_at)) OVER (PARTITION BY request_id) >= 5
-               AS by_hour
+               count(*) FILTER (hour_of_day = hour(requested_at)) OVER (PARTITION BY request_id)
+               >= 5 AS by_hour
         FROM located LEFT JOIN labelled
           ON floor(pickup_latitude * 100) = floor(origin_lat * 100)
          AND floor(pickup_longitude * 100) = floor(origin_lng * 100)
@@ -81,7 +81,9 @@ _MOVING = f"""{TIMED},
 
 RECENT_TRAFFIC = f"""
     WITH {_MOVING},
-    rides AS (SELECT *, epoch_us(pickup_datetime) + round(min_duration * 60) * 1e6 AS ended FROM moving)
+    rides AS (
+        SELECT *, epoch_us(pickup_datetime) + round(min_duration * 60) * 1e6 AS ended FROM moving
+    )
     SELECT t.trip_id, count(r.trip_id) AS recent_rides,
            60 * sum(r.trip_distance) / sum(r.min_duration) AS recent_mph
     FROM trips t LEFT JOIN rides r
@@ -109,7 +111,8 @@ QUICKEST_PATHS = f"""
         UNION ALL
         SELECT p.from_zone_id, l.to_zone_id, min(p.path_minutes + l.direct_minutes)
         FROM paths p JOIN legs l ON l.from_zone_id = p.to_zone_id
-        LEFT JOIN recurring.paths k ON k.from_zone_id = p.from_zone_id AND k.to_zone_id = l.to_zone_id
+        LEFT JOIN recurring.paths k
+          ON k.from_zone_id = p.from_zone_id AND k.to_zone_id = l.to_zone_id
         WHERE l.to_zone_id <> p.from_zone_id
           AND coalesce(p.path_minutes + l.direct_minutes < k.path_minutes, true)
         GROUP BY ALL

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cabclock.models.forest import Forest
 from cabclock.operators import features, replies, resolution
 from cabclock.sources.inputs import read_table
+from cabclock.sources.scratch import scratch_folder
+from cabclock.sources.trip_files import lay_out_lines
 
 LIVE_MODEL = "live"
 
@@ -17,6 +19,13 @@ def labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.labelled_trips(trips(spark, data_dir))
 
 
+def trip_file_folder(spark: SparkSession, data_dir: str) -> str:
+    """The stored CSV lines, laid out as a folder of files in parts."""
+    folder = scratch_folder(spark)
+    lay_out_lines(read_table(spark, data_dir, "trip_csv_lines"), folder)
+    return folder
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trip_requests")
 

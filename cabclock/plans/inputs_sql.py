@@ -72,7 +72,8 @@ TRIP_DISTANCES = distances(
 BUCKET = "(('0x' || substr(md5(trip_id::VARCHAR), 1, 8))::BIGINT % 10)::INTEGER"
 
 TIMED = "timed AS (SELECT * FROM trips WHERE isfinite(min_duration) AND min_duration > 0)"
-SCORABLE = f"scorable AS (SELECT *, {TRIP_DISTANCES} FROM trips WHERE {all_finite(STORED_FEATURES)})"
+SCORABLE = f"""
+    scorable AS (SELECT *, {TRIP_DISTANCES} FROM trips WHERE {all_finite(STORED_FEATURES)})"""
 LABELLED = f"""
     labelled AS (
         SELECT *, {TRIP_DISTANCES} FROM trips WHERE min_duration > 0 AND {all_finite(MEASURES)}

@@ -8,20 +8,13 @@ from cabclock.operators.sizing import spread
 from cabclock.plans import inputs
 from cabclock.sources.inputs import read_table, stream_table
 from cabclock.sources.scratch import scratch_folder
-from cabclock.sources.trip_files import lay_out_lines, stream_trip_lines
+from cabclock.sources.trip_files import stream_trip_lines
 from cabclock.streaming import loading
 
 
-def trip_file_folder(spark: SparkSession, data_dir: str) -> str:
-    """The stored CSV lines, laid out as a folder of files in parts."""
-    folder = scratch_folder(spark)
-    lay_out_lines(read_table(spark, data_dir, "trip_csv_lines"), folder)
-    return folder
-
-
 def ingest_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all trip files as a typed table."""
-    folder = trip_file_folder(spark, data_dir)
+    folder = inputs.trip_file_folder(spark, data_dir)
     return ingest.ingest_trip_files(spark, folder, scratch_folder(spark), in_parts=True).trips()
 
 
@@ -39,7 +32,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of what each file brought, after loading the files as a stream."""
     output = scratch_folder(spark)
-    lines = stream_trip_lines(spark, trip_file_folder(spark, data_dir), in_parts=True)
+    lines = stream_trip_lines(spark, inputs.trip_file_folder(spark, data_dir), in_parts=True)
     loading.ingest_stream(lines, output).awaitTermination()
     return loading.read_ledger(spark, output)
 

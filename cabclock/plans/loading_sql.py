@@ -28,7 +28,8 @@ _TYPED = ", ".join(
 )
 _CHECKED = f"""
     split AS (
-        SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN list_transform(
+        SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*')
+                  THEN list_transform(
                       regexp_extract_all(line_text || ',', '{_FIELD},', 1),
                       lambda f: regexp_replace(f, '^"(.*)"$', '\\1')) END AS fields
         FROM trip_csv_lines WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
@@ -46,7 +47,8 @@ GOOD_CSV_TRIPS = f"""
 
 BAD_CSV_LINES = f"""
     WITH {_CHECKED}
-    SELECT file_name, line_no, line_text, reason, bad_column FROM checked WHERE reason IS NOT NULL"""
+    SELECT file_name, line_no, line_text, reason, bad_column
+    FROM checked WHERE reason IS NOT NULL"""
 
 FILE_LEDGER = f"""
     WITH {_CHECKED}
@@ -73,7 +75,8 @@ COLUMN_TYPES = f"""
         FROM cells WHERE text <> '' GROUP BY ALL
     )
     SELECT file_name, column_no::INTEGER AS column_no, coalesce(value_count, 0) AS value_count,
-           coalesce(file_type, 'string') AS file_type, coalesce(folder_type, 'string') AS folder_type
+           coalesce(file_type, 'string') AS file_type,
+           coalesce(folder_type, 'string') AS folder_type
     FROM (SELECT file_name, unnest(range(1, 14)) AS column_no
           FROM (SELECT DISTINCT file_name FROM trip_csv_lines))
     LEFT JOIN per_file USING (file_name, column_no) LEFT JOIN per_folder USING (column_no)"""

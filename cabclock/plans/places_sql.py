@@ -15,14 +15,15 @@ from cabclock.plans.inputs_sql import (
 GEOCODE_RESULTS = f"""
     WITH replies AS (
         SELECT reply_id, json_extract(document, '$.results[*]') AS results,
-               CASE WHEN json_type(document, '$.status') = 'VARCHAR' THEN document ->> '$.status' END
-               AS reply_status
+               CASE WHEN json_type(document, '$.status') = 'VARCHAR'
+                    THEN document ->> '$.status' END AS reply_status
         FROM (SELECT *, {VALID_BODY} AS document FROM geocode_replies)
     ),
     results AS (
         SELECT reply_id, result_no, {json_number("result", "$.geometry.location.lat")} AS lat,
                {json_number("result", "$.geometry.location.lng")} AS lng
-        FROM (SELECT reply_id, unnest(results) AS result, generate_subscripts(results, 1) AS result_no
+        FROM (SELECT reply_id, unnest(results) AS result,
+                     generate_subscripts(results, 1) AS result_no
               FROM replies)
     )
     SELECT p.reply_id, coalesce(r.result_no, 0)::INTEGER AS result_no, reply_status, r.lat, r.lng,

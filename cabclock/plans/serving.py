@@ -37,7 +37,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advise_departure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Travel minutes and, for flexible riders, whether leaving up to four hours later is quicker."""
+    """Travel minutes and, for flexible riders, whether waiting up to four hours is quicker."""
     lookups, model = _lookups_and_model(spark, data_dir)
     requests = inputs.requests(spark, data_dir)
     advised = serve.advise_departures(requests, lookups, model, scratch_folder(spark))

@@ -34,7 +34,8 @@ REQUEST_FEATURES = f"WITH {RESOLVED} SELECT request_id, {', '.join(FEATURES)} FR
 
 ANSWERS = f"""
     WITH RECURSIVE {_QUOTED}
-    SELECT request_id, status, origin_lat, origin_lng, dest_lat, dest_lng, driving_miles, eta_minutes
+    SELECT request_id, status, origin_lat, origin_lng, dest_lat, dest_lng, driving_miles,
+           eta_minutes
     FROM looked_up LEFT JOIN predicted ON id = request_id"""
 
 SHORT_ANSWERS = f"SELECT request_id, status, driving_miles, eta_minutes FROM ({ANSWERS})"
@@ -44,7 +45,8 @@ DEPARTURE_ADVICE = f"""
     SELECT *, CASE WHEN minutes_saved > 0
                    THEN 'Alert! You will save ' || minutes_saved || ' minutes if you leave in '
                         || best_offset_hours || ' hour(s)'
-                   WHEN minutes_saved <= 0 THEN 'Sorry, no quicker trips within 4 hours.' END AS alert
+                   WHEN minutes_saved <= 0 THEN 'Sorry, no quicker trips within 4 hours.'
+              END AS alert
     FROM advised"""
 
 DEPARTURE_CHOICES = f"""

@@ -1,20 +1,20 @@
 """Training, tuning and comparing models."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cabclock.jobs import search, train
 from cabclock.models import experiments
-from cabclock.models.store import ModelStore, load_model
+from cabclock.models.store import ModelStore, load_ml_pipeline, load_model
 from cabclock.operators.advice import with_eta
 from cabclock.plans import inputs
-from cabclock.plans.loading import trip_file_folder
 from cabclock.sources.inputs import read_table, report_frame
 from cabclock.sources.scratch import scratch_folder
 
 
 def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tuned, saved forest from the trip files, with its test error and feature importances."""
-    folder = trip_file_folder(spark, data_dir)
+    folder = inputs.trip_file_folder(spark, data_dir)
     return train.train_from_files(spark, folder, scratch_folder(spark), in_parts=True)
 
 
@@ -28,6 +28,17 @@ def train_then_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serve_spark_ml_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers from a forest handed over in Spark ML's own format, beside Spark ML's prediction."""
+    path = f"{scratch_folder(spark)}/model"
+    experiments.fit_without_outliers(inputs.labelled_trips(spark, data_dir)).pipeline().save(path)
+    scored = PipelineModel.load(path).transform(inputs.answerable_requests(spark, data_dir))
+    requests = scored.withColumnRenamed("prediction", "spark_ml_prediction")
+    return with_eta(requests, load_ml_pipeline(spark, path)).select(
+        "request_id", "prediction", "spark_ml_prediction", "eta_minutes"
+    )
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a forest retrained on the history beats the live model on fresh rides."""
     store = ModelStore(spark, scratch_folder(spark))

@@ -1,6 +1,6 @@
 """The Spark session, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -10,16 +10,18 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
-def build_session(app_name: str = "cabclock") -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master, memory and partitions come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName("cabclock")
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def run_together(

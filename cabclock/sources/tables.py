@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabclock.operators.latest import latest_per_key
+from cabclock.sources.inputs import report_frame
 from cabclock.sources.versions import Version, VersionedFolder
 
 
@@ -28,6 +29,10 @@ class Table:
             raise FileNotFoundError(f"No table has been published at {self.folder.path}")
         return self._combine(versions)
 
+    def read_or_empty(self) -> DataFrame:
+        """Like ``read``, for a table with a declared schema that may not be written yet."""
+        return self.read() if self.exists() else report_frame(self.spark, [], self.schema)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
         self.schema = rows.schema
@@ -89,3 +94,9 @@ class KeyedTable(Table):
             contenders = contenders.unionByName(challenged)
         winners = latest_per_key(contenders, self.keys, [*self.order, "_written"]).drop("_written")
         return winners.unionByName(self._scan(base).join(changed, self.keys, "left_anti"))
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that a job published at ``path`` or, if there is none, the Parquet files there."""
+    table = Table(spark, path, schema)
+    return table.read() if table.exists() else spark.read.schema(schema).parquet(path)

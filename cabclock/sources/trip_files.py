@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cabclock.schemas import TRIPS
 from cabclock.sources.inputs import FILES_PER_BATCH
@@ -35,6 +36,18 @@ def read_trip_lines(spark: SparkSession, pattern: str, in_parts: bool = False) -
     return _lines(spark.read, published[-1].path if published else pattern, in_parts)
 
 
+def read_trips_by_header(spark: SparkSession, pattern: str) -> DataFrame:
+    """CSV files of another layout, with the same header in each, typed by their column names.
+
+    Columns named like those of the trip table get its types, and all others stay text. A value that
+    can't be read is null. Only one header is read up front, so there is no pass for inference.
+    """
+    names = spark.read.csv(pattern, header=True).columns
+    known = {field.name: field for field in TRIPS}
+    schema = StructType([known.get(name, StructField(name, StringType())) for name in names])
+    return spark.read.csv(pattern, schema, header=True, escape='"', enforceSchema=False)
+
+
 def stream_trip_lines(
     spark: SparkSession,
     pattern: str,

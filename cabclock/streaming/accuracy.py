@@ -33,17 +33,19 @@ def quote_accuracy_stream(
     its new quotes with the rides of earlier batches, so every pair forms exactly once.
     """
     spark = requests.sparkSession
-    quotes, rides, matches = (Table(spark, f"{output}/{n}") for n in ("quotes", "rides", "matches"))
+    quotes = batches.OnceTable(spark, f"{output}/quotes", ["request_id"], "requested_at")
+    rides = batches.OnceTable(spark, f"{output}/rides", _RIDE, "pickup_datetime")
+    matches = Table(spark, f"{output}/matches")
     lookups = lookups.at_rest()
     model.load()
 
     def add_quotes(batch: DataFrame, batch_id: int) -> DataFrame:
-        new = batches.not_yet_in(quotes, _part(batch, "request"), ["request_id"], "requested_at")
+        new = quotes.unseen(_part(batch, "request"))
         quoted = with_eta(resolution.answerable(resolution.resolve_requests(new, lookups)), model)
         return quotes.append(quoted.select("request_id", "requested_at", "eta_minutes"), batch_id)
 
     def add_rides(batch: DataFrame, batch_id: int) -> DataFrame:
-        new = batches.not_yet_in(rides, _part(batch, "ride").distinct(), _RIDE, "pickup_datetime")
+        new = rides.unseen(_part(batch, "ride"))
         return rides.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def match(batch: DataFrame, batch_id: int) -> None:
@@ -61,9 +63,8 @@ def quote_accuracy_stream(
         F.col("request_id").isNotNull() & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
     ).withColumn("actual_minutes", minutes_between("pickup_datetime", "dropoff_datetime"))
     ride = F.struct(*_RIDE, "request_id", "pickup_datetime", "actual_minutes").alias("ride")
-    both = requests.select(F.struct("*").alias("request")).unionByName(
-        ridden.select(ride), allowMissingColumns=True
-    )
+    request = F.struct("request_id", "requested_at", "origin", "destination").alias("request")
+    both = requests.select(request).unionByName(ridden.select(ride), allowMissingColumns=True)
     return batches.start(both, match, output, every)
 
 

@@ -7,10 +7,11 @@ storage rather than on executors, and only the part that a batch can touch is re
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cabclock.operators.joins import absent_from
 from cabclock.operators.sizing import reusable
 from cabclock.sources.scratch import scratch_scope
 from cabclock.sources.tables import Table
@@ -44,15 +45,36 @@ def start(
 
 
 def within_span_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the batch's range of ``column``. Parquet skips the other files."""
+    """The stored rows within the batch's range of ``column``.
+
+    For an id or a date, though not for a clock reading, Parquet skips the files outside the range.
+    """
     least, greatest = (batch.agg(extreme(column)).scalar() for extreme in (F.min, F.max))
     return stored.where(F.col(column).between(least, greatest))
 
 
-def not_yet_in(table: Table, batch: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """The batch's rows whose key the table lacks. All copies of a row have the same ``time``."""
-    if not table.exists():
-        return batch
-    batch = reusable(batch.distinct())
-    seen = within_span_of(table.read(), batch, time).select(*keys)
-    return batch.join(seen, list(keys), "left_anti")
+class OnceTable(Table):
+    """A table that remembers which keys a stream has handled.
+
+    All copies of a row have the same ``time``. Its date is stored as ``day``, so looking for
+    earlier copies reads only the days that a batch spans.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time: str):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        self.time = time
+
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """The batch's rows whose key the table lacks, once each."""
+        batch = batch.distinct()
+        if not self.exists():
+            return batch
+        batch = reusable(batch)
+        return absent_from(batch, within_span_of(self.read(), self._dated(batch), "day"), self.keys)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        return super().append(self._dated(rows), batch_id)
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", F.col(self.time).cast("date"))

@@ -12,6 +12,11 @@ from cabclock.schemas import TRIPS
 from cabclock.sources.tables import KeyedTable, Table
 from cabclock.streaming import batches
 
+_LEDGER = (
+    "file_name string, good_rows bigint, bad_lines bigint, positive_rows bigint,"
+    " first_pickup timestamp_ntz, last_pickup timestamp_ntz"
+)
+
 
 def ingest_stream(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Load each arriving file once into ``output/loaded``, and note it in ``output/ledger``."""
@@ -27,7 +32,7 @@ def ingest_stream(lines: DataFrame, output: str, every: str | None = None) -> St
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
     """One row per file, also if its parts arrived in different batches."""
     counts = ("good_rows", "bad_lines", "positive_rows")
-    entries = Table(spark, f"{output}/ledger").read()
+    entries = Table(spark, f"{output}/ledger", _LEDGER).read_or_empty()
     return entries.groupBy("file_name").agg(
         *(F.sum(name).alias(name) for name in counts),
         F.min("first_pickup").alias("first_pickup"),

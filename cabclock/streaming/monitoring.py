@@ -10,14 +10,14 @@ from cabclock.operators.features import timed_trips
 from cabclock.operators.joins import lookup_join
 from cabclock.operators.outliers import DEVIATIONS
 from cabclock.operators.replies import has_location
-from cabclock.operators.sizing import reusable
 from cabclock.operators.traffic import zone_speeds
+from cabclock.sources.scratch import materialize
 from cabclock.sources.tables import KeyedTable, Table
 from cabclock.streaming import batches
 
 
 def demand_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/demand", ["hour_start", "origin_key"])
+    return KeyedTable(spark, f"{output}/demand", ["day", "hour_start", "origin_key"])
 
 
 def demand_stream(
@@ -25,19 +25,19 @@ def demand_stream(
 ) -> StreamingQuery:
     """Keep ``demand_table`` current: requests per hour and origin, each counted once."""
     spark = requests.sparkSession
-    counted, demand = Table(spark, f"{output}/counted"), demand_table(spark, output)
-    located = reusable(
+    counted = batches.OnceTable(spark, f"{output}/counted", ["request_id"], "hour_start")
+    demand = demand_table(spark, output)
+    located = materialize(
         places.select(F.col("address_key").alias("origin_key"), has_location().alias("located"))
     )
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        unseen = batches.not_yet_in(counted, batch.distinct(), ["request_id"], "hour_start")
-        new = counted.append(unseen, batch_id)
+        new = counted.append(counted.unseen(batch), batch_id)
         counts = new.groupBy(demand.keys).agg(
             F.count("*").alias("requests"), F.count_if("flexible").alias("flexible_requests")
         )
         if demand.exists():
-            so_far = batches.within_span_of(demand.read(), new, "hour_start")
+            so_far = batches.within_span_of(demand.read(), new, "day")
             counts = counts.join(so_far, demand.keys, "left").select(
                 *demand.keys,
                 *((counts[n] + F.zeroifnull(so_far[n])).alias(n) for n in counts.columns[2:]),
@@ -54,7 +54,9 @@ def demand_stream(
     return batches.start(keyed, count, output, every)
 
 
-def duration_stats_stream(trips: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def duration_stats_stream(
+    trips: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the one row of ``output/stats`` current: duration mean, deviation and outlier bounds."""
     table = Table(trips.sparkSession, f"{output}/stats")
     mean, std = F.avg("min_duration"), F.stddev_samp("min_duration")

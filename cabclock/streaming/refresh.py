@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabclock.jobs.train import CONTEST_COLUMNS, Contest, challenge, fresh_rides
+from cabclock.jobs.train import CONTEST_COLUMNS, Contest, challenge
 from cabclock.models.store import ModelStore, load_metrics
 from cabclock.models.tuning import VALIDATION_SHARE
+from cabclock.operators.joins import absent_from
 from cabclock.operators.splits import on_side, random_split
 from cabclock.schemas import TRIPS
 from cabclock.sources.inputs import report_frame
@@ -47,7 +48,7 @@ def refresh_stream(
         upsert_records(metered, batch, batch_id)
         rides = metered.read().where(F.col("min_duration").isNotNull()).select(TRIPS.fieldNames())
         known = rides.count()
-        learned = contests.read().agg(F.max("metered_rides")).first()[0] if contests.exists() else 0
+        learned = contests.read_or_empty().agg(F.max("metered_rides")).first()[0] or 0
         if known - learned < least_new_rides:
             return
         name = f"refresh-{stream_name}-{batch_id:06d}"
@@ -55,14 +56,15 @@ def refresh_stream(
             # The batch is being replayed, and its model had already won.
             contest = Contest(**load_metrics(spark, store.model_path(name)))
         else:
-            contest = challenge(store, name, *_training_and_judging_trips(history, rides))
+            contest = challenge(store, name, *_training_and_judging(history, rides))
         contests.append(report_frame(spark, [(name, known, *contest)], _CONTESTS), batch_id)
 
     return batches.start(meter_records, refresh, output, every)
 
 
-def _training_and_judging_trips(history: DataFrame, rides: DataFrame) -> tuple[DataFrame, DataFrame]:
-    judging = materialize(on_side(random_split(fresh_rides(rides, history), VALIDATION_SHARE), "test"))
+def _training_and_judging(history: DataFrame, rides: DataFrame) -> tuple[DataFrame, DataFrame]:
+    fresh = absent_from(rides, history, ["trip_id"])
+    judging = materialize(on_side(random_split(fresh, VALIDATION_SHARE), "test"))
     uncorrected = history.select(rides.columns).join(rides, "trip_id", "left_anti")
     training = uncorrected.unionByName(rides.join(judging, "trip_id", "left_anti"))
     return materialize(training), judging

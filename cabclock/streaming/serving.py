@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,14 +13,11 @@ from cabclock.operators import advice, resolution
 from cabclock.operators.resolution import Lookups
 from cabclock.session import run_together
 from cabclock.sources.scratch import materialize
-from cabclock.sources.tables import Table
 from cabclock.streaming import batches
 
 
-def _unanswered(batch: DataFrame, *tables: Table) -> DataFrame:
-    for table in tables:
-        batch = batches.not_yet_in(table, batch, ["request_id"], "requested_at")
-    return batch
+def _request_table(spark: SparkSession, path: str) -> batches.OnceTable:
+    return batches.OnceTable(spark, path, ["request_id"], "requested_at")
 
 
 def _start_answering(
@@ -30,14 +27,14 @@ def _start_answering(
     output: str,
     every: str | None,
 ) -> StreamingQuery:
-    answers = Table(requests.sparkSession, f"{output}/answers")
+    answers = _request_table(requests.sparkSession, f"{output}/answers")
     lookups = lookups.at_rest()
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        resolved = resolution.resolve_requests(_unanswered(batch, answers), lookups)
+        resolved = resolution.resolve_requests(answers.unseen(batch), lookups)
         answers.append(respond(resolved), batch_id)
 
-    return batches.start(requests, answer, output, every)
+    return batches.start(requests.drop("logged_at"), answer, output, every)
 
 
 def answer_stream(
@@ -69,12 +66,13 @@ def advice_stream(
 ) -> StreamingQuery:
     """Append each request to ``output/advice`` or, failing that, to ``output/unresolved``."""
     spark = requests.sparkSession
-    advised, unresolved = Table(spark, f"{output}/advice"), Table(spark, f"{output}/unresolved")
+    advised = _request_table(spark, f"{output}/advice")
+    unresolved = _request_table(spark, f"{output}/unresolved")
     lookups = lookups.at_rest()
     model.load()
 
     def advise(batch: DataFrame, batch_id: int) -> None:
-        new = _unanswered(batch, advised, unresolved)
+        new = unresolved.unseen(advised.unseen(batch))
         resolved = materialize(resolution.resolve_requests(new, lookups))
         run_together(
             spark,
@@ -84,4 +82,4 @@ def advice_stream(
             ],
         )
 
-    return batches.start(requests, advise, output, every)
+    return batches.start(requests.drop("logged_at"), advise, output, every)

@@ -7,13 +7,15 @@ pytest.register_assert_rewrite("tests.helpers")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving, so that any use of it on a clock reading shows up.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()
@@ -35,7 +37,12 @@ def medium_data() -> str:
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Makes every size check choose the plan for large data."""
+    """Makes every check of whether a table may be broadcast choose the plan for large data."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")

@@ -1,15 +1,48 @@
 """Building small tables, and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cabclock.schemas import TABLES
 
 
+def arrow_rows(table: str, rows: Iterable[dict]) -> pa.Table:
+    """Rows in the layout of an input table; columns that a row leaves out are null."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))
+
+
+def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_rows(table, rows), TABLES[table])
+
+
+def stored_rows(data_dir: str, table: str) -> pa.Table:
+    return pq.read_table(Path(data_dir, f"{table}.parquet"))
+
+
+def deliver(rows: pa.Table, inbox: Path) -> None:
+    """Let one more file land in a stream's input folder."""
+    inbox.mkdir(exist_ok=True)
+    unfinished = inbox / f"_{uuid.uuid4().hex}.parquet"
+    pq.write_table(rows, unfinished)
+    unfinished.rename(inbox / unfinished.name[1:])
+
+
+def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables loaded under their names."""
     connection = duckdb.connect()
@@ -20,6 +53,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

@@ -80,6 +80,7 @@ STATED = {
     evaluation.baseline_errors: evaluation_sql.BASELINE_ERRORS,
     evaluation.error_by_segment: evaluation_sql.SEGMENT_ERRORS,
     evaluation.daily_error_trend: evaluation_sql.DAILY_ERRORS,
+    evaluation.arrival_bound_coverage: evaluation_sql.BOUND_COVERAGE,
     evaluation.worst_predictions: evaluation_sql.WORST_MISSES,
     evaluation.saved_model_importances: evaluation_sql.IMPORTANCES,
     evaluation.hourly_partial_dependence: evaluation_sql.HOURLY_DEPENDENCE,
