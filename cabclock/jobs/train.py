@@ -121,6 +121,8 @@ def challenge(
     max_depth: int = 10,
 ) -> Contest:
     """Fit a forest on ``trips``, save it as ``name``, and promote it if it wins on the unseen."""
+    if name == store.serving_name():
+        raise ValueError(f"The model {name} is in service; give the new one another name")
     with scratch_scope(store.spark):
         training = TrainingSet.of(labelled_trips(trips))
         fitted = fit_forest(training.rows, num_trees, max_depth)

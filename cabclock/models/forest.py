@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property, partial
+from itertools import batched
 from types import SimpleNamespace
 
 import numpy as np
@@ -28,6 +29,9 @@ class Forest:
     prediction is the mean, over the trees, of the last ``node_value``.
 
     A forest within ``node_limit`` is broadcast once. A larger one is applied some trees at a time.
+
+    Flatten the array columns with ``posexplode_outer``. For a plain explode Spark adds a filter for
+    empty arrays, and walks the forest a second time to evaluate it.
     """
 
     def __init__(
@@ -79,9 +83,8 @@ class Forest:
         The trees must be numbered from 0, and the features finite.
         """
         kernel = partial(tree_walk.pruned_sums, settings=[tuple(pair) for pair in settings])
-        summed, _ = self._add_up(rows, name, kernel, self._inputs(), "array<double>")
-        means = (F.col(name)[i] / num_trees for i, (num_trees, _) in enumerate(settings))
-        return summed.withColumn(name, F.array(*means))
+        trees_used = np.array([num_trees for num_trees, _ in settings])
+        return self._average(rows, name, kernel, self._inputs(), trees_used=trees_used)
 
     def contributions(self, rows: DataFrame, name: str) -> DataFrame:
         """Add, for each feature, how far it moved the prediction away from the roots' mean."""
@@ -95,33 +98,29 @@ class Forest:
         rows: DataFrame,
         name: str,
         kernel: Callable,
-        inputs: list,
+        inputs: list[Column | str],
         kind: str = "array<double>",
+        trees_used: np.ndarray | None = None,
     ) -> DataFrame:
-        summed, trees = self._add_up(rows, name, kernel, inputs, kind)
-        if kind == "double":
-            return summed.withColumn(name, F.col(name) / trees)
-        return summed.withColumn(name, F.transform(name, lambda total: total / trees))
-
-    def _add_up(
-        self, rows: DataFrame, name: str, kernel: Callable, inputs: list, kind: str
-    ) -> tuple[DataFrame, int]:
-        """``rows`` with the kernel's sums over all trees, and the number of trees."""
+        """Add the kernel's sums over the trees, divided by their number or by ``trees_used``."""
+
+        def share_of(trees: Broadcast, all_trees: int) -> Column:
+            divisor = all_trees if trees_used is None else trees_used
+            return _in_tasks(kernel, trees, divisor, kind)(*inputs)
+
         if self._whole:
-            shared, trees = self._whole
-            return rows.withColumn(name, _in_tasks(kernel, shared, kind)(*inputs)), trees
-        trees = 0
-        for part in self._parts():
+            return rows.withColumn(name, share_of(*self._whole))
+        sizes = dict(self.nodes.groupBy("tree_no").count().collect())
+        for part_no, part in enumerate(self._parts(sizes)):
             shared = rows.sparkSession.sparkContext.broadcast(part)
-            sums = _in_tasks(kernel, shared, kind)(*inputs)
-            if trees and kind == "double":
-                sums = F.col(name) + sums
-            elif trees:
-                sums = F.zip_with(name, sums, lambda so_far, more: so_far + more)
-            rows = materialize(rows.withColumn(name, sums))
+            mean = share_of(shared, len(sizes))
+            if part_no and kind == "double":
+                mean = F.col(name) + mean
+            elif part_no:
+                mean = F.zip_with(name, mean, lambda so_far, more: so_far + more)
+            rows = materialize(rows.withColumn(name, mean))
             shared.destroy()
-            trees += len(part)
-        return rows, trees
+        return rows
 
     @cached_property
     def _whole(self) -> tuple[Broadcast, int] | None:
@@ -134,22 +133,22 @@ class Forest:
         trees = _as_trees(table)
         return self.nodes.sparkSession.sparkContext.broadcast(trees), len(trees)
 
-    def _parts(self) -> Iterator[list[SimpleNamespace]]:
-        sizes = dict(self.nodes.groupBy("tree_no").count().collect())
-        trees_per_part = self.node_limit // max(sizes.values())
+    def _parts(self, nodes_per_tree: Mapping[int, int]) -> Iterator[list[SimpleNamespace]]:
+        trees_per_part = self.node_limit // max(nodes_per_tree.values())
         if not trees_per_part:
             raise ValueError(f"A single tree has more than {self.node_limit} nodes")
-        numbers = sorted(sizes)
-        for first in range(0, len(numbers), trees_per_part):
-            chosen = F.col("tree_no").isin(numbers[first : first + trees_per_part])
-            yield _as_trees(_walked_columns(self.nodes.where(chosen)).toArrow())
+        for numbers in batched(sorted(nodes_per_tree), trees_per_part):
+            part = self.nodes.where(F.col("tree_no").isin(*numbers))
+            yield _as_trees(_walked_columns(part).toArrow())
 
 
-def _in_tasks(kernel: Callable, trees: Broadcast, kind: str) -> Callable[..., Column]:
-    def forest_sums(*columns: pa.Array) -> pa.Array:
-        return tree_walk.as_arrow(kernel(trees.value, tree_walk.as_points(columns)))
+def _in_tasks(
+    kernel: Callable, trees: Broadcast, divisor: int | np.ndarray, kind: str
+) -> Callable[..., Column]:
+    def forest_mean(*columns: pa.Array) -> pa.Array:
+        return tree_walk.as_arrow(kernel(trees.value, tree_walk.as_points(columns)) / divisor)
 
-    return F.arrow_udf(forest_sums, kind)
+    return F.arrow_udf(forest_mean, kind)
 
 
 def _walked_columns(nodes: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def hourly_dependence(trips: DataFrame, model: Forest) -> DataFrame:
     """The mean prediction for each hour, had every trip left at that hour."""
     swept = model.predict_every_hour(spread(trips), "by_hour")
     return (
-        swept.select(F.posexplode("by_hour").alias("hour_of_day", "prediction"))
+        swept.select(F.posexplode_outer("by_hour").alias("hour_of_day", "prediction"))
         .groupBy("hour_of_day")
         .agg(
             F.count("*").alias("trips"),
@@ -64,7 +64,7 @@ def explain_predictions(requests: DataFrame, model: Forest) -> DataFrame:
     explained = model.contributions(model.predict(requests), "contributions")
     return explained.withColumn("base_value", base_value).select(
         "request_id",
-        F.posexplode("contributions").alias("feature_idx", "contribution"),
+        F.posexplode_outer("contributions").alias("feature_idx", "contribution"),
         "base_value",
         "prediction",
     )

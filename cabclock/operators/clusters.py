@@ -49,23 +49,24 @@ def _grid_centres(points: DataFrame, k: int) -> list[Point]:
         .agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"), F.count("*").alias("trips"))
         .select("lat", "lng", "trips")
     )
-    if cells.isEmpty():
-        return []
+    if len(few := cells.take(k + 1)) <= k:
+        return sorted((cell.lat, cell.lng) for cell in few)
     vectors = VectorAssembler(inputCols=["lat", "lng"], outputCol="features").transform(cells)
     learner = KMeans(k=k, weightCol="trips", tol=_SETTLED_DEGREES / 2, maxIter=100, seed=1)
     return sorted((float(lat), float(lng)) for lat, lng in learner.fit(vectors).clusterCenters())
 
 
 def _assigned(points: DataFrame, centres: list[Point]) -> DataFrame:
-    gaps = F.array(*((F.col("lat") - lat) ** 2 + (F.col("lng") - lng) ** 2 for lat, lng in centres))
-    nearest = F.array_position("gaps", F.array_min("gaps")) - 1
-    return points.withColumn("gaps", gaps).select(
-        "lat", "lng", nearest.alias("cluster_no"), F.array_min("gaps").alias("error")
+    gaps = ", ".join(f"pow(lat - {lat}D, 2) + pow(lng - {lng}D, 2)" for lat, lng in centres)
+    measured = points.selectExpr("*", f"array({gaps}) AS gaps")
+    return measured.withColumn("error", F.array_min("gaps")).selectExpr(
+        "lat", "lng", "error", "array_position(gaps, error) - 1 AS cluster_no"
     )
 
 
 def _settle(points: DataFrame, centres: list[Point], k: int) -> list[tuple]:
     """Move centres to the mean of their pickups, splitting clusters while there are too few."""
+    just_split = False
     for _ in range(_MOST_PASSES):
         members = _assigned(points, centres).groupBy("cluster_no")
         divisible = (F.min("lat") < F.max("lat")) | (F.min("lng") < F.max("lng"))
@@ -80,10 +81,10 @@ def _settle(points: DataFrame, centres: list[Point], k: int) -> list[tuple]:
         worst_first = sorted(clusters, key=lambda cluster: -cluster.error)
         to_split = [c.cluster_no for c in worst_first if c.divisible][: k - len(clusters)]
         drift = max(math.dist(c.mean, centres[c.cluster_no]) for c in clusters)
-        if not to_split and drift <= _SETTLED_DEGREES:
+        if not to_split and not just_split and drift <= _SETTLED_DEGREES:
             return [(n, *centres[c.cluster_no], c.trips, c.error) for n, c in enumerate(clusters)]
         centres = [tuple(cluster.mean) for cluster in clusters]
-        if to_split:
+        if just_split := bool(to_split):
             farthest = dict(members.agg(F.max(F.struct("error", "lat", "lng"))).collect())
             centres += [farthest[number][1:] for number in to_split]
     raise RuntimeError(f"The centres did not settle in {_MOST_PASSES} passes")

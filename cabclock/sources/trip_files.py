@@ -26,14 +26,18 @@ def _lines(reader: DataFrameReader | DataStreamReader, pattern: str, in_parts: b
     return files.select(name.alias("file_name"), "line_text")
 
 
+def _current_files(spark: SparkSession, pattern: str) -> str:
+    published = VersionedFolder(spark, pattern).current()
+    return published[-1].path if published else pattern
+
+
 def read_trip_lines(spark: SparkSession, pattern: str, in_parts: bool = False) -> DataFrame:
     """``file_name`` and ``line_text`` of the non-blank lines after each file's header.
 
     ``pattern`` is a folder, a glob, or the output of ``write_trips_csv``. Pass ``in_parts`` for
     a folder written by ``lay_out_lines``.
     """
-    published = VersionedFolder(spark, pattern).current()
-    return _lines(spark.read, published[-1].path if published else pattern, in_parts)
+    return _lines(spark.read, _current_files(spark, pattern), in_parts)
 
 
 def read_trips_by_header(spark: SparkSession, pattern: str) -> DataFrame:
@@ -42,10 +46,11 @@ def read_trips_by_header(spark: SparkSession, pattern: str) -> DataFrame:
     Columns named like those of the trip table get its types, and all others stay text. A value that
     can't be read is null. Only one header is read up front, so there is no pass for inference.
     """
-    names = spark.read.csv(pattern, header=True).columns
+    files = _current_files(spark, pattern)
+    names = spark.read.csv(files, header=True).columns
     known = {field.name: field for field in TRIPS}
     schema = StructType([known.get(name, StructField(name, StringType())) for name in names])
-    return spark.read.csv(pattern, schema, header=True, escape='"', enforceSchema=False)
+    return spark.read.csv(files, schema, header=True, escape='"', enforceSchema=False)
 
 
 def stream_trip_lines(

@@ -55,10 +55,13 @@ class VersionedFolder:
         """Extend the content. A stream batch that was added before is not written again."""
         if batch_id is None:
             return self._publish(self._next_number(), "added", write)
-        for version in self._attempts(f"added-batch{batch_id}"):
-            if self._is_complete(version):
-                return version.path
-        return self._publish(self._next_number(), f"added-batch{batch_id}", write)
+        label = f"added-batch{batch_id}"
+        return self.added_by(batch_id) or self._publish(self._next_number(), label, write)
+
+    def added_by(self, batch_id: int) -> str | None:
+        """The path of what a stream batch added, if it has."""
+        attempts = self._attempts(f"added-batch{batch_id}")
+        return next((version.path for version in attempts if self._is_complete(version)), None)
 
     def _publish(self, number: int, label: str, write: Writer) -> str:
         path = f"{self.path}/v{number:08d}-{label}-{uuid.uuid4().hex[:8]}"

@@ -38,10 +38,11 @@ def demand_stream(
         )
         if demand.exists():
             so_far = batches.within_span_of(demand.read(), new, "day")
-            counts = counts.join(so_far, demand.keys, "left").select(
-                *demand.keys,
-                *((counts[n] + F.zeroifnull(so_far[n])).alias(n) for n in counts.columns[2:]),
+            totals = (
+                (counts[name] + F.zeroifnull(so_far[name])).alias(name)
+                for name in ("requests", "flexible_requests")
             )
+            counts = counts.join(so_far, demand.keys, "left").select(*demand.keys, *totals)
         marked = lookup_join(counts, located, ["origin_key"], "hour_start")
         demand.upsert(marked.fillna({"located": False}), batch_id)
 
@@ -81,4 +82,12 @@ def zone_speeds_stream(trips: DataFrame, output: str, every: str | None = None)
     calendar, by 48 small rows per zone and day, and not with the number of trips.
     """
     table = speeds_table(trips.sparkSession, output)
-    return batches.start(zone_speeds(trips), table.upsert, output, every, mode="update")
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        if table.folder.added_by(batch_id):
+            # Spark saves its state while a batch is computed, so a replayed one must run too.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch_id)
+
+    return batches.start(zone_speeds(trips), publish, output, every, mode="update")

@@ -33,7 +33,7 @@ _SPELLINGS = (
     "rail++terminal",
     "CAFÉ  QUAY",
     "УЛИЦА МИРА 5",
-    "rail terminal",
+    "rail\u00a0terminal",
     "always failing",
     "never fetched " * 500,
     " + ",
@@ -50,9 +50,9 @@ ODD_LINES = (
     ",".join(f'"{field}"' for field in GOOD_LINE.split(",")),
     GOOD_LINE + ",",
     GOOD_LINE + " ",
-    GOOD_LINE + " ",
+    GOOD_LINE + "\u2028",
     GOOD_LINE.rpartition(",")[0],
-    *(prefix + GOOD_LINE for prefix in ('"', "#", " ", "+", "-00", "\\", "\0", "﻿")),
+    *(prefix + GOOD_LINE for prefix in ('"', "#", " ", "+", "-00", "\\", "\0", "\ufeff")),
     *(GOOD_LINE.replace("7,", f"{n},", 1) for n in (2**63 - 1, 2**63, -(2**63), "٧", "7.0")),
     *(GOOD_LINE.replace(",3,", f",{n},") for n in (2**31 - 1, 2**31, -(2**31), "3e0")),
     *(

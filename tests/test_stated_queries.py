@@ -3,17 +3,11 @@
 import pytest
 
 from tests.helpers import assert_matches_sql, plan_text
-from tests.odd_tables import write_odd_tables
 from tests.stated_queries import STATED
 
 every_stated_query = pytest.mark.parametrize("query", STATED)
 
 
-@pytest.fixture(scope="module")
-def odd_data(tmp_path_factory) -> str:
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
 @every_stated_query
 def test_on_the_sample_tables(spark, small_data, query):
     assert_matches_sql(query(spark, small_data), STATED[query], small_data)
