@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from cabclock.functions.draws import SEED
 from cabclock.functions.numeric import as_column, root_mean_square
 from cabclock.operators.outliers import Fence, trim_outliers
-from cabclock.operators.sizing import fills
+from cabclock.operators.sizing import in_few_tasks
 from cabclock.schemas import FEATURES, LABEL
 from cabclock.session import run_together
 from cabclock.sources.scratch import scratch_folder
 
 # Spark ML does its work per node on one thread, and a deep tree has tens of thousands of nodes.
 # A forest's trees are independent, so a large forest is grown as several groves side by side.
-_TREES_PER_GROVE = 20
+_TREES_PER_GROVE = 25
 _SEED_STRIDE = 1_000_003
 
 _VECTOR = "_features"
@@ -63,12 +63,12 @@ def fit_regressor(
     features: Sequence[str] = FEATURES,
     tasks: int | None = None,
 ) -> Model:
-    """Fit any Spark ML regressor. ``tasks`` is how many to use for a small training set."""
-    examples = training.select(*features, LABEL)
+    """Fit any Spark ML regressor, on all cores or in a share of ``tasks``.
+
+    Every task shuffles statistics for every tree node, so no more tasks are used than that.
+    """
     tasks = tasks or training.sparkSession.sparkContext.defaultParallelism
-    if not fills(examples, tasks):
-        # A seeded fit comes out the same only if every task gets its rows in the same order.
-        examples = examples.repartition(tasks).sortWithinPartitions(examples.columns)
+    examples = in_few_tasks(training.select(*features, LABEL), tasks)
     vectors = _assembler(features).transform(examples)
     return learner.setFeaturesCol(_VECTOR).setLabelCol(LABEL).fit(vectors)
 
@@ -109,11 +109,15 @@ class FittedForest:
     def nodes(self) -> DataFrame:
         """The forest as a node table, with its trees numbered from 0."""
         folder = scratch_folder(self.spark)
+
+        def saved(grove: RandomForestRegressionModel, first_tree: int) -> DataFrame:
+            grove.save(f"{folder}/{first_tree}")
+            trees = self.spark.read.parquet(f"{folder}/{first_tree}/data")
+            return trees.selectExpr(f"treeID + {first_tree} AS tree_no", "nodeData.*")
+
         first_trees = accumulate((grove.getNumTrees for grove in self.groves), initial=0)
-        saves = (partial(grove.save, f"{folder}/{n}") for grove, n in zip(self.groves, first_trees))
-        run_together(self.spark, saves)
-        first_tree = F.expr("int(split_part(_metadata.file_path, '/', -3))")
-        return read_ml_forest(self.spark, f"{folder}/*", first_tree)
+        saves = (partial(saved, *numbered) for numbered in zip(self.groves, first_trees))
+        return _as_node_table(reduce(DataFrame.union, run_together(self.spark, saves)))
 
     def _by_column(self) -> dict[str, RandomForestRegressionModel]:
         return {f"_grove_{i}": grove for i, grove in enumerate(self.groves)}
@@ -149,20 +153,16 @@ def fit_forest(
     return FittedForest(spark, run_together(spark, fits), features)
 
 
-def read_ml_forest(spark: SparkSession, path: str, first_tree: Column | int = 0) -> DataFrame:
-    """The node table of a ``RandomForestRegressionModel`` that Spark ML saved at ``path``."""
-    saved = spark.read.parquet(f"{path}/data").select(
-        (F.col("treeID") + first_tree).alias("tree_no"), "nodeData.*"
-    )
-    splits = F.col("leftChild") >= 0
-    nodes = saved.select(
+def _as_node_table(saved: DataFrame) -> DataFrame:
+    """Spark ML links nodes by ids; a node table numbers them so that n has children 2n and 2n+1."""
+    nodes = saved.selectExpr(
         "tree_no",
-        F.col("id").cast("bigint").alias("node_no"),
-        F.when(splits, F.col("split.featureIndex")).alias("feature_idx"),
-        F.when(splits, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-        F.col("prediction").alias("node_value"),
-        F.col("rawCount").alias("row_count"),
-        F.when(splits, F.col("gain")).alias("gain"),
+        "bigint(id) AS node_no",
+        "if(leftChild >= 0, split.featureIndex, NULL) AS feature_idx",
+        "if(leftChild >= 0, split.leftCategoriesOrThreshold[0], NULL) AS threshold",
+        "prediction AS node_value",
+        "rawCount AS row_count",
+        "if(leftChild >= 0, gain, NULL) AS gain",
         "leftChild",
         "rightChild",
     )

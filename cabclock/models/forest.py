@@ -125,11 +125,11 @@ class Forest:
     @cached_property
     def _whole(self) -> tuple[Broadcast, int] | None:
         """The broadcast trees and their number, or None if the forest is beyond the limit."""
-        table = _walked_columns(self.nodes).limit(self.node_limit + 1).toArrow()
+        if self.nodes.count() > self.node_limit:
+            return None
+        table = _walked_columns(self.nodes).toArrow()
         if not table.num_rows:
             raise ValueError("The model has no trees; check its name and path")
-        if table.num_rows > self.node_limit:
-            return None
         trees = _as_trees(table)
         return self.nodes.sparkSession.sparkContext.broadcast(trees), len(trees)
 

@@ -11,6 +11,7 @@ from cabclock.functions.draws import SEED
 from cabclock.models.fitting import fit_forest, rmse
 from cabclock.models.forest import Forest
 from cabclock.operators.sizing import spread
+from cabclock.sources.scratch import materialize
 
 # Every pairing of a number of trees with a depth.
 GRID = tuple(product((20, 50, 100), (5, 10, 15)))
@@ -38,7 +39,8 @@ def validate_grid(
     and depth d, and no smaller setting needs a fit of its own.
     """
     most_trees, greatest_depth = map(max, zip(*grid))
-    forest = Forest(fit_forest(training, most_trees, greatest_depth, seed=seed).nodes())
+    fitted = fit_forest(training, most_trees, greatest_depth, seed=seed)
+    forest = Forest(materialize(fitted.nodes()))
     scored = forest.predict_pruned(spread(validation), grid, "predictions")
     errors = scored.agg(*(rmse(F.col("predictions")[i]) for i in range(len(grid)))).first()
     if None in errors:

@@ -97,9 +97,8 @@ def advice(resolved: DataFrame, model: Forest, max_wait: int = MAX_WAIT_HOURS) -
 def departure_choices(requests: DataFrame, model: Forest) -> DataFrame:
     """One row for each departure that a flexible rider can choose."""
     timed = with_departure_etas(requests.where("flexible"), model)
-    choices = timed.select(
-        "request_id", "requested_at", F.posexplode_outer("etas").alias("offset_hours", "eta_minutes")
-    ).withColumn("depart_at", plus_hours("requested_at", F.col("offset_hours")))
+    per_wait = timed.select("*", F.posexplode_outer("etas").alias("offset_hours", "eta_minutes"))
+    choices = per_wait.withColumn("depart_at", plus_hours("requested_at", F.col("offset_hours")))
     return choices.withColumns(calendar_parts("depart_at")).select(
         "request_id", "offset_hours", "depart_at", "day_of_week", "hour_of_day", "eta_minutes"
     )

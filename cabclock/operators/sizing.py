@@ -42,7 +42,7 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) or is_stored(rows) else materialize(rows)
 
 
-def fills(rows: DataFrame, tasks: int) -> bool:
+def _fills(rows: DataFrame, tasks: int) -> bool:
     """Whether ``rows`` are large enough for Spark to read them in that many tasks."""
     return _estimated_bytes(rows) >= tasks * _settings(rows).filesOpenCostInBytes()
 
@@ -53,11 +53,23 @@ def spread(rows: DataFrame) -> DataFrame:
     Larger inputs already fill the cluster and are not shuffled.
     """
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or fills(rows, tasks) or _estimated_bytes(rows) < _WORTH_SPREADING_BYTES:
+    if rows.isStreaming or _fills(rows, tasks) or _estimated_bytes(rows) < _WORTH_SPREADING_BYTES:
         return rows
     return rows.repartition(tasks)
 
 
+def in_few_tasks(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` in that many tasks, unless those would be larger than a usual input split.
+
+    A small input is also put in a fixed order, so that a seeded fit on it comes out the same.
+    """
+    if not _fills(rows, tasks):
+        return rows.repartition(tasks).sortWithinPartitions(rows.columns)
+    if _estimated_bytes(rows) <= tasks * _settings(rows).filesMaxPartitionBytes():
+        return rows.coalesce(tasks)
+    return rows
+
+
 def crowded_groups(
     rows: DataFrame, keys: Sequence[str], limit: int, *also: Column
 ) -> DataFrame | None:

@@ -61,8 +61,9 @@ ODD_LINES = (
     ),
     *(
         GOOD_LINE.replace("2024-02-29 23:59:59", time)
-        for time in ("2023-02-29 10:00:00", "2024-03-10 02:30:00", "2024-01-01 24:00:00", "2024-01-01")
+        for time in ("2023-02-29 10:00:00", "2024-03-10 02:30:00", "2024-01-01 24:00:00")
     ),
+    GOOD_LINE.replace(" 23:59:59", ""),
     GOOD_LINE.replace("02-29", "02-30").replace("2.5", "n/a"),
     GOOD_LINE.replace("2.5", '"2""5"'),
     '"a""b",' * 3000,
@@ -124,12 +125,13 @@ def _meter_records(draw: random.Random):
     for revision in draw.sample(range(-5, 295), 300):
         ride = _ride(draw)
         length = timedelta(seconds=draw.choice((600, 1234.567891, 0, -60, 10**7, 7200)))
+        dropoff = (ride["pickup_datetime"] or _START) + length
         record = ride | {
             "trip_id": _skewed(draw, range(550, 700)),
             "revision": revision,
             "recorded_at": _time(draw),
             "request_id": _skewed(draw, (*range(40), None, -1)),
-            "dropoff_datetime": (ride["pickup_datetime"] or _START) + length if revision % 9 else None,
+            "dropoff_datetime": dropoff if revision % 9 else None,
         }
         yield from [record] * draw.choice((1, 1, 2))
 
@@ -173,7 +175,7 @@ def _geocode_replies(draw: random.Random):
 
 def _distance_replies(draw: random.Random):
     points = list(_PLACES.values())
-    texts = ("4.2 mi", "12 mi", " 0.7 im ", "0 mi", "500 ft", "1,234 mi", "3. mi", "2 MI", 5.5, None)
+    texts = ("4.2 mi", "12 mi", " 0.7 im ", "0 mi", "500 ft", "1,234 mi", "3. mi", "2 MI", 5, None)
     for reply_id in range(70):
         pair = (*_skewed(draw, points), *_skewed(draw, points[2:]))
         element = {"distance": {"text": _skewed(draw, texts), "value": 1000}}

@@ -28,9 +28,11 @@ DISTANCES = [
 
 
 def test_distances_as_columns_and_in_sql_in_either_direction(spark):
-    points = spark.createDataFrame([p for p, _ in DISTANCES], "a double, b double, c double, d double")
+    points = spark.createDataFrame([pair for pair, _ in DISTANCES], ["a", "b", "c", "d"])
     geo.register_distance_functions(spark)
-    forward = points.select(geo.haversine_miles(*"abcd"), geo.arc_miles(*"ac"), geo.arc_miles(*"bd"))
+    forward = points.select(
+        geo.haversine_miles("a", "b", "c", "d"), geo.arc_miles("a", "c"), geo.arc_miles("b", "d")
+    )
     back = points.selectExpr("haversine_dist(c, d, a, b)", "lat_dist(c, a)", "long_dist(d, b)")
     for measured in (forward, back):
         assert list(map(tuple, measured.collect())) == [pytest.approx(m) for _, m in DISTANCES]
@@ -70,13 +72,16 @@ def test_clock_arithmetic_ignores_daylight_saving(spark):
         "SELECT timestamp_ntz'2024-03-10 01:30:00' AS a, timestamp_ntz'2024-03-10 03:30:00.6' AS b"
     )
     skipped_hour = clock.plus_hours("a", 1)
-    assert readings.select(
-        clock.minutes_between("a", "b"),
-        skipped_hour,
-        clock.hour_start(skipped_hour),
-        clock.month_start("a"),
-        *clock.calendar_parts(clock.plus_hours("a", 23)).values(),
-    ).first() == (120.01, datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2), date(2024, 3, 1), 0, 0)
+    past_sunday_midnight = clock.calendar_parts(clock.plus_hours("a", 23))
+    columns, wanted = zip(
+        (clock.minutes_between("a", "b"), 120.01),
+        (skipped_hour, datetime(2024, 3, 10, 2, 30)),
+        (clock.hour_start(skipped_hour), datetime(2024, 3, 10, 2)),
+        (clock.month_start("a"), date(2024, 3, 1)),
+        (past_sunday_midnight["day_of_week"], 0),
+        (past_sunday_midnight["hour_of_day"], 0),
+    )
+    assert readings.select(*columns).first() == wanted
 
 
 def test_json_must_be_valid_as_a_whole_and_of_the_right_type(spark):

@@ -100,7 +100,8 @@ def test_replies_merge_in_any_order_and_overlap(spark, odd_data, output, service
     for part in ("reply_id >= 30", "reply_id < 50", "reply_id % 3 = 0"):
         table = update(replies.where(part), output)
     assert_matches_sql(table, sql, odd_data)
-    aside = [row.reply_id for row in lookups.unusable_replies(spark, output, service).read().collect()]
+    unusable = lookups.unusable_replies(spark, output, service).read()
+    aside = [row.reply_id for row in unusable.collect()]
     assert len(aside) == len(set(aside))
     assert set(aside) >= {row.reply_id for row in replies.where("body IS NULL").collect()}
     assert set(aside).isdisjoint(row.reply_id for row in table.collect())

@@ -34,7 +34,8 @@ def lookup_table(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(skewed_rows, lookup_table, nothing_is_small, how):
     joined = lookup_join(skewed_rows, lookup_table, ["key"], "id", how)
-    assert Counter(joined.collect()) == Counter(skewed_rows.join(lookup_table, "key", how).collect())
+    plain = skewed_rows.join(lookup_table, "key", how)
+    assert Counter(joined.collect()) == Counter(plain.collect())
 
 
 def test_a_hot_key_is_dealt_over_several_tasks(spark, skewed_rows, lookup_table, nothing_is_small):

@@ -49,10 +49,16 @@ def test_a_replayed_batch_adds_nothing_even_after_compaction(spark, output):
     assert_rows(table.read(), [(1,), (11,)])
 
 
-@pytest.mark.parametrize(("order", "winner"), [(["revision"], (1, 5, "high")), ([], (1, 2, "late"))])
+@pytest.mark.parametrize(
+    ("order", "winner"), [(["revision"], (1, 5, "high")), ([], (1, 2, "late"))]
+)
 def test_upserts_settle_by_order_and_then_by_arrival(spark, output, order, winner):
     table = KeyedTable(spark, output, ["key"], order)
-    batches = [[(1, 5, "high"), (3, 1, "untouched")], [(2, 1, "first")], [(1, 2, "late"), (2, 1, "last")]]
+    batches = [
+        [(1, 5, "high"), (3, 1, "untouched")],
+        [(2, 1, "first")],
+        [(1, 2, "late"), (2, 1, "last")],
+    ]
     for batch in batches:
         table.upsert(spark.createDataFrame(batch, "key int, revision int, note string"))
     wanted = [winner, (2, 1, "last"), (3, 1, "untouched")]

@@ -52,9 +52,10 @@ def crash_and_restart(start: Callable[[], StreamingQuery], table: str) -> None:
         if f"/output/{table}/" in path:
             raise OSError("lost")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(filesystem, "write_text", write_then_fail)
-        start().awaitTermination()
+        with pytest.raises(StreamingQueryException, match="lost"):
+            start().awaitTermination()
     start().awaitTermination()
 
 

@@ -56,7 +56,8 @@ def test_the_training_job_saves_the_best_of_nine(spark, small_data, output):
     assert [row.importance_rank for row in by_rank] == list(range(1, 11))
 
     result, metrics = report[0], load_metrics(spark, output)
-    usable = f"FROM ({loading_sql.GOOD_CSV_TRIPS}) WHERE min_duration > 0 AND {all_finite(MEASURES)}"
+    usable = f"""FROM ({loading_sql.GOOD_CSV_TRIPS})
+                 WHERE min_duration > 0 AND {all_finite(MEASURES)}"""
     assert result.clean_rows == len(sql_rows(usable, small_data))
     assert result.train_rows + result.test_rows <= result.clean_rows
     assert result.test_rmse < result.baseline_rmse
@@ -110,7 +111,8 @@ def test_a_model_from_plain_spark_ml_keeps_predictions_and_importances(spark, la
     forest = load_ml_pipeline(spark, output)
     scored = forest.predict(original.transform(labelled), "imported")
     assert _largest_gap(scored, "imported", "prediction") < 1e-12
-    shares = [row.importance for row in sorted(feature_importances(forest.nodes, features).collect())]
+    report = feature_importances(forest.nodes, features)
+    shares = [row.importance for row in sorted(report.collect())]
     assert shares == pytest.approx(list(original.stages[1].featureImportances))
 
 
@@ -150,7 +152,8 @@ def test_a_fold_is_predicted_without_its_own_labels(spark, small_data):
 
 
 def test_the_minute_matters_less_than_the_distance(spark, small_data):
-    report = {row.feature: row for row in training.minute_feature_trial(spark, small_data).collect()}
+    trial = training.minute_feature_trial(spark, small_data)
+    report = {row.feature: row for row in trial.collect()}
     assert set(report) == {*FEATURES, "minute_of_hour"}
     minute = report["minute_of_hour"]
     assert minute.importance < report["trip_distance"].importance
