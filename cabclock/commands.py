@@ -20,16 +20,13 @@ from cabclock.schemas import (
     TRIPS,
 )
 from cabclock.sources.inputs import report_frame, stream_parquet
-from cabclock.sources.tables import Table, read_parquet
+from cabclock.sources.tables import Table, open_table, read_parquet
 from cabclock.sources.trip_files import read_trips_by_header, stream_trip_lines
 from cabclock.streaming import accuracy, loading, monitoring, refresh, serving
 
 
 def _trips(spark: SparkSession, path: str) -> DataFrame:
-    """Trips from Parquet files, or from a stored history with all its corrections applied."""
-    stored = history.trip_history(spark, path)
-    rows = stored.read() if stored.exists() else read_parquet(spark, path, TRIPS)
-    return rows.select(TRIPS.fieldNames())
+    return read_parquet(spark, path, TRIPS)
 
 
 def _serving(spark: SparkSession, lookup_folder: str, model: str) -> tuple[Lookups, Forest]:
@@ -227,6 +224,16 @@ def stream_speeds(spark: SparkSession, trips: str, output: str, every: str = "")
     monitoring.zone_speeds_stream(arriving, output, every).awaitTermination()
 
 
+def show(spark: SparkSession, table: str) -> DataFrame:
+    """Show the first rows of a table that a job or stream published."""
+    return open_table(spark, table).read()
+
+
+def compact(spark: SparkSession, table: str) -> None:
+    """Rewrite a table that many batches or merges have added to, so that it reads quickly again."""
+    open_table(spark, table).compact()
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
     """Run a ready-made query on the tables in DATA_DIR, and publish it if --output is given."""
     if name not in QUERIES:

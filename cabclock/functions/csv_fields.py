@@ -4,7 +4,7 @@ Spark's CSV reader and casts are forgiving: they accept padding, stray quotes, `
 and many spellings of a time. A damaged line must not slip into training as a plausible trip, so
 a value is cast only after its shape has been checked.
 
-The quantifiers are possessive, which keeps matching linear and off the stack on very long lines.
+Repeated groups are possessive, which keeps matching linear and off the stack on very long lines.
 """
 
 from collections.abc import Sequence
@@ -17,11 +17,11 @@ _BARE = r'[^",]*+'
 _FIELD = f'(?:"{_INSIDE_QUOTES}"|{_BARE})'
 _CONTENT_THEN_COMMA = f'"?((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
 
-_INTEGER = r"[+-]?+[0-9]++"
+_INTEGER = r"[+-]?[0-9]+"
 _SHAPES = {
     "int": _INTEGER,
     "bigint": _INTEGER,
-    "double": r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+",
+    "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
@@ -55,7 +55,7 @@ def leading_fields(line: str, kinds: Sequence[str]) -> Column:
     """
     pattern = r"\z"
     for kind in reversed(kinds):
-        value = f"(?:{_SHAPES[kind]})?+"
-        pattern = f'(?:(?:{value}|"{value}"),{pattern})?'
+        value = _SHAPES[kind]
+        pattern = f'(?:(?:{value}|"{value}"|""|),{pattern})?'
     in_shape = F.regexp_extract(_with_closing_comma(line), rf"\A{pattern}", 0)
     return F.split(F.replace(in_shape, F.lit('"')), ",")

@@ -35,6 +35,11 @@ def finite_or_null(column: str) -> Column:
     return F.expr(finite_or_null_sql(f"`{column}`"))
 
 
+def sample_deviation(column: str) -> Column:
+    """Aggregate: ``stddev_samp``, but exactly 0 for equal values, whatever rounding makes of it."""
+    return F.stddev_samp(column) * (F.min(column) < F.max(column)).cast("double")
+
+
 def geometric_mean(value: Column | str) -> Column:
     """Aggregate over positive values."""
     return F.exp(F.avg(F.log(value)))

@@ -45,5 +45,5 @@ def publish_training_sets(trips: DataFrame, output: str) -> tuple[DataFrame, Fen
 
 
 def load_fence(spark: SparkSession, output: str) -> Fence:
-    """The fence that ``publish_training_sets`` kept, for judging later data."""
+    """The fence that ``publish_training_sets`` kept, for trimming later data."""
     return Fence(*Table(spark, f"{output}/fence", _FENCE).read().first())

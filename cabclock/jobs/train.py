@@ -141,7 +141,7 @@ def challenge(
 def retrain_and_promote(
     history: DataFrame, meter_records: DataFrame, store: ModelStore, name: str
 ) -> Contest:
-    """Retrain on the history, and judge the result on metered rides that are not in it."""
+    """Retrain on the history, and test the result on metered rides that are not in it."""
     with scratch_scope(store.spark):
         fresh = absent_from(prepared_trips(meter_records), history, ["trip_id"])
         return challenge(store, name, history, fresh)

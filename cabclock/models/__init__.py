@@ -1 +1 @@
-"""Fitting, saving, scoring and judging the duration models."""
+"""Fitting, saving, scoring and evaluating the duration models."""

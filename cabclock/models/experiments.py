@@ -102,7 +102,7 @@ def monthly_backtest(labelled: DataFrame, least_training_trips: int = 100) -> Da
     spark = labelled.sparkSession
     picked_up = F.col("pickup_datetime")
 
-    def judge(month: date) -> tuple | None:
+    def fit_and_test(month: date) -> tuple | None:
         start = F.lit(month).cast("timestamp_ntz")
         end = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
         training = TrainingSet.of(labelled.where(picked_up < start))
@@ -114,7 +114,7 @@ def monthly_backtest(labelled: DataFrame, least_training_trips: int = 100) -> Da
         return (month, training.size, *errors)
 
     months = labelled.select(month_start(picked_up)).dropna().distinct().collect()
-    results = run_together(spark, (partial(judge, month) for (month,) in sorted(months)[1:]))
+    results = run_together(spark, (partial(fit_and_test, month) for (month,) in sorted(months)[1:]))
     return report_frame(
         spark,
         [result for result in results if result],
@@ -161,7 +161,7 @@ def learning_curve(labelled: DataFrame, percents: Sequence[int] = (10, 25, 50, 1
     split = hash_split(labelled)
     training = TrainingSet.of(on_side(split, "train"))
 
-    def judge(percent: int) -> tuple:
+    def fit_and_test(percent: int) -> tuple:
         sample = training.rows.where(uniform("trip_id") < percent / 100)
         predicted = fit_forest(sample, max_depth=10).predict(on_side(split, "test"))
         errors = predicted.agg(F.count("*"), rmse(), training.baseline_rmse()).first()
@@ -169,7 +169,7 @@ def learning_curve(labelled: DataFrame, percents: Sequence[int] = (10, 25, 50, 1
 
     return report_frame(
         spark,
-        run_together(spark, (partial(judge, percent) for percent in percents)),
+        run_together(spark, (partial(fit_and_test, percent) for percent in percents)),
         "train_percent int, train_rows bigint, test_rows bigint, test_rmse double,"
         " baseline_rmse double",
     )

@@ -37,8 +37,8 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad_quotes")
     )
     bad_column = "if(reason = 'bad_value', _invalid, NULL) AS bad_column"
-    judged = checked.withColumn("reason", reason)
-    return judged.selectExpr(*lines.columns, "_trip.*", "reason", bad_column)
+    explained = checked.withColumn("reason", reason)
+    return explained.selectExpr(*lines.columns, "_trip.*", "reason", bad_column)
 
 
 def _empty_as_null(text: Column) -> Column:

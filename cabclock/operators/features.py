@@ -41,7 +41,7 @@ def clean_trips(trips: DataFrame) -> DataFrame:
 
 
 def labelled_trips(trips: DataFrame) -> DataFrame:
-    """Trips that a model can learn from or be judged on: ten finite features and a label."""
+    """Trips that a model can learn from or be tested on: ten finite features and a label."""
     return with_distances(complete_trips(trips))
 
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabclock.functions.numeric import as_column, is_finite
+from cabclock.functions.numeric import as_column, is_finite, sample_deviation
 from cabclock.operators.joins import lookup_join
 from cabclock.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def lies_within(value: Column | str, mean: Column, std: Column, factor: float) -
 class Fence:
     """The statistics of a column in one data set, for trimming that set or any other.
 
-    Test and fresh data are judged by the training set's fence, so they can't influence it.
+    Test and fresh data are trimmed by the training set's fence, so they can't influence it.
     """
 
     column: str
@@ -34,7 +34,8 @@ class Fence:
     @classmethod
     def fit(cls, rows: DataFrame, column: str, factor: float = DEVIATIONS) -> "Fence":
         """Take mean and sample standard deviation of the finite values, in one pass."""
-        mean, std = rows.where(is_finite(column)).agg(F.avg(column), F.stddev_samp(column)).first()
+        finite = rows.where(is_finite(column))
+        mean, std = finite.agg(F.avg(column), sample_deviation(column)).first()
         return cls(column, mean, std, factor)
 
     def literals(self) -> tuple[Column, Column]:
@@ -64,7 +65,7 @@ def trim_within_groups(
     """Trim every group by its own statistics, which are added as ``mean`` and ``std``."""
     rows = rows.where(is_finite(column) & F.col(group).isNotNull())
     fences = rows.groupBy(group).agg(
-        F.avg(column).alias("mean"), F.stddev_samp(column).alias("std")
+        F.avg(column).alias("mean"), sample_deviation(column).alias("std")
     )
     return lookup_join(rows, fences, [group], row_key, "inner").where(
         lies_within(column, F.col("mean"), F.col("std"), factor)

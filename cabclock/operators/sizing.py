@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabclock.sources.scratch import materialize
 
 # The most rows of one group that a single task is asked to sort.
-GROUP_LIMIT = 250_000
+GROUP_LIMIT = 100_000
 
 # Below this size, dealing rows out costs more than the idle cores would save.
 _WORTH_SPREADING_BYTES = 256 * 1024

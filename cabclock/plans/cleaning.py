@@ -61,7 +61,7 @@ def trim_outliers_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_outliers_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newly metered rides, judged by the history's duration statistics."""
+    """Newly metered rides, held against the history's duration statistics."""
     fence = outliers.Fence.fit(features.timed_trips(inputs.trips(spark, data_dir)), "min_duration")
     records = read_table(spark, data_dir, "meter_records").select(
         "trip_id", "revision", "pickup_datetime", "dropoff_datetime"

@@ -68,15 +68,15 @@ TRIMMED_DISTANCES = """
     FROM trips WHERE isfinite(trip_distance)
     QUALIFY abs(trip_distance - fit_mean) < 10 * fit_std"""
 
-JUDGED_RIDES = f"""
+FENCED_RIDES = f"""
     WITH {TIMED}, {REVISED},
-    judged AS (
+    fenced AS (
         SELECT trip_id, min_duration,
                (min_duration - (SELECT avg(min_duration) FROM timed))
                / (SELECT nullif(stddev_samp(min_duration), 0) FROM timed) AS deviations
         FROM revised WHERE dropoff_datetime > pickup_datetime
     )
-    SELECT *, coalesce(abs(deviations) < 10, false) AS kept FROM judged"""
+    SELECT *, coalesce(abs(deviations) < 10, false) AS kept FROM fenced"""
 
 TRIMMED_BY_ZONE = f"""
     WITH {TIMED}
@@ -95,10 +95,10 @@ TRIM_PASSES = f"""
             SELECT *, abs(x - avg(x) OVER ()) < 10 * stddev_samp(x) OVER () AS kept FROM remaining
         ) QUALIFY kept AND NOT bool_and(kept) OVER ()
     ),
-    judged AS (
+    fenced AS (
         SELECT *, abs(x - avg(x) OVER pass) < 10 * stddev_samp(x) OVER pass AS kept
         FROM remaining WINDOW pass AS (PARTITION BY round_no)
     )
     SELECT round_no, count(*) AS rows_in, avg(x) AS mean_minutes, stddev_samp(x) AS std_minutes,
            count(*) FILTER (kept IS NOT TRUE) AS rows_removed
-    FROM judged GROUP BY round_no"""
+    FROM fenced GROUP BY round_no"""

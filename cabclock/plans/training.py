@@ -70,7 +70,7 @@ def kfold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest as it is really used: trained on the past, judged on the following month."""
+    """The forest as it is really used: trained on the past, tested on the following month."""
     return experiments.monthly_backtest(inputs.labelled_trips(spark, data_dir))
 
 

@@ -12,6 +12,8 @@ T = TypeVar("T")
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Spark ML shuffles an object for every tree node.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -1,15 +1,20 @@
 """The Parquet tables that jobs publish, kept in versioned folders."""
 
+import json
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabclock.operators.latest import latest_per_key
+from cabclock.sources import filesystem
 from cabclock.sources.inputs import report_frame
 from cabclock.sources.versions import Version, VersionedFolder
 
+_KEY_RULE = "_keys.json"
+
 
 class Table:
     """A table that is replaced as a whole or appended to."""
@@ -36,18 +41,21 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
         self.schema = rows.schema
-        return self._scan(self.folder.replace(rows.write.parquet))
+        return self._scan(self.folder.replace(partial(self._write, rows)))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. A replayed batch returns what it added before."""
         self.schema = rows.schema
-        return self._scan(self.folder.add(rows.write.parquet, batch_id))
+        return self._scan(self.folder.add(partial(self._write, rows), batch_id))
 
     def compact(self) -> None:
         """Rewrite the content as one version. A stream may go on appending meanwhile."""
         versions = self.folder.current()
         if len(versions) > 1:
-            self.folder.replace(self._combine(versions).write.parquet, up_to=versions[-1])
+            self.folder.replace(partial(self._write, self._combine(versions)), up_to=versions[-1])
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.load(list(paths), "parquet", self.schema)
@@ -79,6 +87,11 @@ class KeyedTable(Table):
         """Merge in ``rows``, whose keys must be filled and unique."""
         self.append(rows, batch_id)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        super()._write(rows, path)
+        rule = json.dumps({"keys": self.keys, "order": self.order})
+        filesystem.write_text(self.spark, f"{path}/{_KEY_RULE}", rule)
+
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
         base, *later = (version.path for version in versions)
         if not later:
@@ -96,7 +109,16 @@ class KeyedTable(Table):
         return winners.unionByName(self._scan(base).join(changed, self.keys, "left_anti"))
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table that a job published at ``path``, with its keys if it has any."""
+    table = Table(spark, path)
+    versions = table.folder.current()
+    if versions and filesystem.exists(spark, rule := f"{versions[-1].path}/{_KEY_RULE}"):
+        return KeyedTable(spark, path, **json.loads(filesystem.read_text(spark, rule)))
+    return table
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table that a job published at ``path`` or, if there is none, the Parquet files there."""
-    table = Table(spark, path, schema)
-    return table.read() if table.exists() else spark.read.schema(schema).parquet(path)
+    table = open_table(spark, path)
+    return table.read().to(schema) if table.exists() else spark.read.schema(schema).parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabclock.functions.addresses import address_key
 from cabclock.functions.clock import hour_start
+from cabclock.functions.numeric import sample_deviation
 from cabclock.operators.features import timed_trips
 from cabclock.operators.joins import lookup_join
 from cabclock.operators.outliers import DEVIATIONS
@@ -60,7 +61,7 @@ def duration_stats_stream(
 ) -> StreamingQuery:
     """Keep the one row of ``output/stats`` current: duration mean, deviation and outlier bounds."""
     table = Table(trips.sparkSession, f"{output}/stats")
-    mean, std = F.avg("min_duration"), F.stddev_samp("min_duration")
+    mean, std = F.avg("min_duration"), sample_deviation("min_duration")
     stats = timed_trips(trips).agg(
         F.count("*").alias("trips"),
         mean.alias("mean_minutes"),

@@ -56,15 +56,15 @@ def refresh_stream(
             # The batch is being replayed, and its model had already won.
             contest = Contest(**load_metrics(spark, store.model_path(name)))
         else:
-            contest = challenge(store, name, *_training_and_judging(history, rides))
+            contest = challenge(store, name, *_training_and_held_out(history, rides))
         contests.append(report_frame(spark, [(name, known, *contest)], _CONTESTS), batch_id)
 
     return batches.start(meter_records, refresh, output, every)
 
 
-def _training_and_judging(history: DataFrame, rides: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _training_and_held_out(history: DataFrame, rides: DataFrame) -> tuple[DataFrame, DataFrame]:
     fresh = absent_from(rides, history, ["trip_id"])
-    judging = materialize(on_side(random_split(fresh, VALIDATION_SHARE), "test"))
+    held_out = materialize(on_side(random_split(fresh, VALIDATION_SHARE), "test"))
     uncorrected = history.select(rides.columns).join(rides, "trip_id", "left_anti")
-    training = uncorrected.unionByName(rides.join(judging, "trip_id", "left_anti"))
-    return materialize(training), judging
+    training = uncorrected.unionByName(rides.join(held_out, "trip_id", "left_anti"))
+    return materialize(training), held_out

@@ -67,6 +67,7 @@ ODD_LINES = (
     GOOD_LINE.replace("02-29", "02-30").replace("2.5", "n/a"),
     GOOD_LINE.replace("2.5", '"2""5"'),
     '"a""b",' * 3000,
+    GOOD_LINE.replace("2.5", "1" * 20_000 + "x"),
 )
 
 

@@ -32,7 +32,7 @@ STATED = {
     cleaning.hash_split_trim: cleaning_sql.TRIMMED_HASH_SPLIT,
     cleaning.trim_rejects: cleaning_sql.REJECTED_TRIPS,
     cleaning.trim_outliers_fit: cleaning_sql.TRIMMED_DISTANCES,
-    cleaning.trim_outliers_apply: cleaning_sql.JUDGED_RIDES,
+    cleaning.trim_outliers_apply: cleaning_sql.FENCED_RIDES,
     cleaning.zone_outlier_trim: cleaning_sql.TRIMMED_BY_ZONE,
     cleaning.repeated_outlier_trim: cleaning_sql.TRIM_PASSES,
     places.parse_geocode_replies: places_sql.GEOCODE_RESULTS,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cabclock.jobs.datasets import load_fence, publish_training_sets
 from cabclock.operators import splits
-from cabclock.operators.outliers import Fence, trim_outliers, trim_until_stable
+from cabclock.operators.outliers import Fence, trim_outliers, trim_until_stable, trim_within_groups
 from cabclock.plans import cleaning, inputs
 from cabclock.schemas import DISTANCES, TRIPS
 from cabclock.sources.tables import Table
@@ -23,6 +23,11 @@ def test_without_any_spread_nothing_is_kept(spark, values):
     assert kept.isEmpty()
 
 
+def test_groups_of_equal_values_lose_everything_however_they_are_partitioned(spark):
+    rows = spark.range(0, 20_000, 1, 7).selectExpr("id", "id % 300 AS zone", "id % 300 / 60 AS x")
+    assert trim_within_groups(rows, "zone", "x", "id").isEmpty()
+
+
 def test_the_bound_itself_is_outside(spark):
     values = _column(spark, [-15.0, -14.9, 24.9, 25.0, math.nan, None])
     assert values.where(Fence("x", mean=5.0, std=2.0).keeps()).collect() == [(-14.9,), (24.9,)]

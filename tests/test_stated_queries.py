@@ -1,22 +1,37 @@
 """Every query whose result SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_matches_sql, plan_text
 from tests.stated_queries import STATED
 
-every_stated_query = pytest.mark.parametrize("query", STATED)
+# The odd rows go through the joins for large data, as nothing counts as small enough to broadcast.
+BROADCAST_THRESHOLDS = {"small_data": "10MB", "odd_data": "-1"}
+
+
+@pytest.fixture(scope="module", params=BROADCAST_THRESHOLDS)
+def checked(request, spark):
+    """Checks the selected queries a few at a time, since each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", BROADCAST_THRESHOLDS[request.param])
 
+    def check(query):
+        result = query(session, data_dir)
+        assert_matches_sql(result, STATED[query], data_dir)
+        return result
 
-@every_stated_query
-def test_on_the_sample_tables(spark, small_data, query):
-    assert_matches_sql(query(spark, small_data), STATED[query], small_data)
+    cases = (test.callspec.params for test in request.session.items if test.parent is request.node)
+    selected = [case["query"] for case in cases if case["checked"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(check, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_stated_query
-def test_on_odd_rows_with_the_joins_for_large_data(spark, odd_data, nothing_is_small, query):
-    result = query(spark, odd_data)
-    plan = plan_text(result)
+@pytest.mark.parametrize("query", STATED)
+def test_query_matches_its_sql_without_cross_joins_or_python_per_row(checked, query):
+    plan = plan_text(checked[query].result())
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
-    assert_matches_sql(result, STATED[query], odd_data)

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from cabclock.session import run_together
 from cabclock.sources.scratch import scratch_folder, scratch_scope, shared_folder
-from cabclock.sources.tables import KeyedTable, Table
+from cabclock.sources.tables import KeyedTable, Table, open_table
 from tests.helpers import assert_rows
 
 
@@ -63,7 +63,7 @@ def test_upserts_settle_by_order_and_then_by_arrival(spark, output, order, winne
         table.upsert(spark.createDataFrame(batch, "key int, revision int, note string"))
     wanted = [winner, (2, 1, "last"), (3, 1, "untouched")]
     assert_rows(table.read(), wanted)
-    table.compact()
+    open_table(spark, output).compact()
     assert_rows(table.read(), wanted)
 
 

@@ -49,7 +49,7 @@ def crash_and_restart(start: Callable[[], StreamingQuery], table: str) -> None:
 
     def write_then_fail(spark, path, text):
         write_text(spark, path, text)
-        if f"/output/{table}/" in path:
+        if f"/output/{table}/" in path and path.endswith("_COMPLETE"):
             raise OSError("lost")
 
     with pytest.MonkeyPatch.context() as patch:
