@@ -10,7 +10,7 @@ from cabclock.operators import advice, resolution
 from cabclock.operators.features import scorable_trips
 from cabclock.operators.resolution import Lookups
 from cabclock.session import run_together
-from cabclock.sources.scratch import materialize, scratch_scope
+from cabclock.sources.scratch import scratch_scope
 from cabclock.sources.tables import Table
 
 
@@ -38,7 +38,7 @@ def _serve(
     answered, unresolved = (Table(spark, f"{output}/{name}") for name in (table_name, "unresolved"))
     with scratch_scope(spark):
         resolved, _ = run_together(
-            spark, [lambda: materialize(resolution.resolve_requests(requests, lookups)), model.load]
+            spark, [lambda: resolution.resolve_once(requests, lookups), model.load]
         )
         responses, _ = run_together(
             spark,

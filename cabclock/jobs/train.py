@@ -15,8 +15,7 @@ from cabclock.models.store import ModelStore, load_model, save_model
 from cabclock.models.tuning import GRID, VALIDATION_SHARE, validate_grid
 from cabclock.operators.csv_lines import good_trips, parse_trip_lines
 from cabclock.operators.features import labelled_trips
-from cabclock.operators.joins import absent_from
-from cabclock.operators.meters import prepared_trips
+from cabclock.operators.meters import fresh_rides
 from cabclock.operators.outliers import trim_outliers
 from cabclock.operators.splits import TEST_SHARE
 from cabclock.schemas import FEATURES, LABEL
@@ -143,5 +142,4 @@ def retrain_and_promote(
 ) -> Contest:
     """Retrain on the history, and test the result on metered rides that are not in it."""
     with scratch_scope(store.spark):
-        fresh = absent_from(prepared_trips(meter_records), history, ["trip_id"])
-        return challenge(store, name, history, fresh)
+        return challenge(store, name, history, fresh_rides(meter_records, history))

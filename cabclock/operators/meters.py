@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from cabclock.functions.clock import calendar_parts, minutes_between
 from cabclock.functions.numeric import finite_or_null
+from cabclock.operators.joins import absent_from
 from cabclock.operators.latest import latest_per_key
 from cabclock.schemas import LABEL, TRIPS
+from cabclock.sources.scratch import materialize
 
 
 def latest_revisions(records: DataFrame) -> DataFrame:
@@ -41,3 +43,8 @@ def as_trips(records: DataFrame) -> DataFrame:
 def prepared_trips(records: DataFrame) -> DataFrame:
     """The trips whose highest revision has both times; a lower revision never stands in."""
     return as_trips(latest_revisions(records).where(has_both_times()))
+
+
+def fresh_rides(records: DataFrame, history: DataFrame) -> DataFrame:
+    """The prepared trips that the history doesn't have. Only the history's ids are read."""
+    return absent_from(materialize(prepared_trips(records)), history, ["trip_id"])

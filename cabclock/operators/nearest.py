@@ -157,6 +157,7 @@ def _shortlists(pickups: DataFrame, candidates: DataFrame) -> DataFrame:
     asking = pickups.selectExpr(
         "cube", "pmod(xxhash64(trip_id), tasks) AS task", "trip_id", "lat", "lng", *_AXES
     )
+    # Both sides may derive from one table. The alias lets Spark tell their cube columns apart.
     listed = candidates.selectExpr(
         "cube AS cube",
         "explode(sequence(0, tasks - 1)) AS task",

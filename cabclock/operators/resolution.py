@@ -90,6 +90,17 @@ def resolve_requests(requests: DataFrame, lookups: Lookups) -> DataFrame:
     return with_miles(located, lookups.routes, "request_id").withColumn("status", status)
 
 
+def resolve_once(requests: DataFrame, lookups: Lookups) -> DataFrame:
+    """``resolve_requests`` written to scratch, for several outputs to share.
+
+    The typed texts are most of a request's size, so only unresolved requests keep theirs.
+    """
+    texts = (f"if(status = 'ok', NULL, {text}) AS {text}" for text in _ENDS)
+    asked = ("request_id", "requested_at", "flexible", *texts)
+    resolved = resolve_requests(requests, lookups)
+    return materialize(resolved.selectExpr(*asked, *LOCATION_PAIR, "driving_miles", "status"))
+
+
 def with_route_features(routes: DataFrame, miles: str = "driving_miles") -> DataFrame:
     """Add the eight features that don't depend on the time of departure.
 

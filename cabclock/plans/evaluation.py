@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabclock.jobs import serve
 from cabclock.models import evaluation, insight
 from cabclock.operators.features import labelled_trips, scorable_trips
-from cabclock.operators.joins import absent_from
-from cabclock.operators.meters import prepared_trips
+from cabclock.operators.meters import fresh_rides
 from cabclock.plans import inputs
 from cabclock.sources.inputs import read_table
 from cabclock.sources.scratch import scratch_folder
@@ -48,8 +47,7 @@ def arrival_bound_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often newly metered rides arrive within the bounds that the history's errors promise."""
     model, history = inputs.saved_model(spark, data_dir), inputs.trips(spark, data_dir)
     margins = evaluation.arrival_margins(evaluation.with_errors(labelled_trips(history), model))
-    rides = prepared_trips(read_table(spark, data_dir, "meter_records"))
-    fresh = labelled_trips(absent_from(rides, history, ["trip_id"]))
+    fresh = labelled_trips(fresh_rides(read_table(spark, data_dir, "meter_records"), history))
     return evaluation.bound_coverage(evaluation.with_errors(fresh, model), margins)
 
 

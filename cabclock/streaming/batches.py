@@ -49,7 +49,7 @@ def within_span_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFram
 
     For an id or a date, though not for a clock reading, Parquet skips the files outside the range.
     """
-    least, greatest = (batch.agg(extreme(column)).scalar() for extreme in (F.min, F.max))
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
     return stored.where(F.col(column).between(least, greatest))
 
 

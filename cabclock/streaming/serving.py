@@ -12,7 +12,6 @@ from cabclock.models.store import ModelStore
 from cabclock.operators import advice, resolution
 from cabclock.operators.resolution import Lookups
 from cabclock.session import run_together
-from cabclock.sources.scratch import materialize
 from cabclock.streaming import batches
 
 
@@ -73,7 +72,7 @@ def advice_stream(
 
     def advise(batch: DataFrame, batch_id: int) -> None:
         new = unresolved.unseen(advised.unseen(batch))
-        resolved = materialize(resolution.resolve_requests(new, lookups))
+        resolved = resolution.resolve_once(new, lookups)
         run_together(
             spark,
             [

@@ -18,7 +18,8 @@ from cabclock.sources.inputs import stream_parquet
 from cabclock.sources.tables import Table
 from cabclock.sources.trip_files import HEADER, stream_trip_lines
 from cabclock.streaming import accuracy, loading, monitoring, serving
-from tests.helpers import assert_matches_sql, assert_rows, deliver, stored_rows
+from cabclock.streaming.batches import OnceTable
+from tests.helpers import assert_matches_sql, assert_rows, deliver, plan_text, stored_rows
 from tests.odd_tables import GOOD_LINE
 
 
@@ -139,3 +140,16 @@ def test_each_file_is_loaded_once(spark, tmp_path, output):
     assert_rows(ledger, [("a.csv", 2, 0, 2), ("b.csv", 1, 1, 0)])
     loaded = LoadedFiles(spark, f"{output}/loaded")
     assert (loaded.trips().count(), loaded.quarantine().count()) == (3, 1)
+
+
+def test_earlier_copies_are_looked_for_only_on_the_days_of_the_batch(spark, output):
+    def on_day(day: int, ids: range):
+        time = f"timestamp_ntz'2024-03-{day} 10:00:00' AS time"
+        return spark.range(ids.start, ids.stop).selectExpr("id", time)
+
+    table = OnceTable(spark, output, ["id"], "time")
+    table.append(on_day(11, range(3)))
+    table.append(on_day(12, range(3, 6)))
+    unseen = table.unseen(on_day(12, range(4, 8)))
+    assert_rows(unseen.select("id"), [(6,), (7,)])
+    assert "GreaterThanOrEqual(day,2024-03-12)" in plan_text(unseen)
