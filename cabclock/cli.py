@@ -1,5 +1,6 @@
 """Learn how long cab rides take, and answer "how long will it take?", on Spark."""
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from inspect import Parameter, isfunction, signature
@@ -13,6 +14,8 @@ _ROWS_SHOWN = 50
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one of ``cabclock.commands``, and show the start of the report that it returns."""
     arguments = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("cabclock").setLevel(logging.INFO)
     spark = build_session(dict(setting.split("=", 1) for setting in arguments.pop("conf")))
     report = arguments.pop("command")(spark, **arguments)
     if report is not None:

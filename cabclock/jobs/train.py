@@ -1,5 +1,6 @@
 """Training the duration model, and deciding whether a retrained one goes into service."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from cabclock.schemas import FEATURES, LABEL
 from cabclock.sources.scratch import materialize, scratch_scope
 from cabclock.sources.trip_files import read_trip_lines
 
+_log = logging.getLogger(__name__)
+
 
 def train_from_files(
     spark: SparkSession,
@@ -58,6 +61,7 @@ def train_tuned_model(
         fit_rows, validation_rows = training.rows.where(~held_out), training.rows.where(held_out)
         points = validate_grid(fit_rows, validation_rows, grid, seed)
         best = min(points)
+        _log.info("Refitting %s on %d trips", best, training.size)
         refitted = fit_forest(training.rows, best.num_trees, best.max_depth, seed=seed)
         model = Forest(materialize(refitted.nodes()))
 
@@ -132,6 +136,7 @@ def challenge(
         ).first()
         contest = Contest(training.size, rows, new, old, baseline, promoted=rows > 0 and new < old)
         store.save(name, Forest(fitted.nodes(), fitted.features), contest._asdict())
+    _log.info("Model %s: %s", name, contest)
     if contest.promoted:
         store.promote(name)
     return contest

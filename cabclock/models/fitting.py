@@ -137,6 +137,8 @@ def fit_forest(
 ) -> FittedForest:
     """Fit a random forest. ``settings`` are further parameters of ``RandomForestRegressor``."""
     spark = training.sparkSession
+    # Spark ML's default for forests, except that it would give a grove of one tree all features.
+    settings.setdefault("featureSubsetStrategy", "onethird")
     learners = [
         RandomForestRegressor(
             numTrees=min(_TREES_PER_GROVE, num_trees - first),

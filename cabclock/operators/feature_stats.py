@@ -52,8 +52,12 @@ def drift(
         rows.select(F.lit(side).alias("side"), values.alias("position", "value"))
         for side, rows in sides.items()
     )
+    # Rows of neither side, so that every feature is reported even if both are empty.
+    positions = trips.sparkSession.range(len(features), numPartitions=1)
+    listed = positions.selectExpr("int(id) AS position", "0D AS value")
     counts = materialize(
         on_trips.unionByName(on_requests)
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("position", "value")
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
     )

@@ -23,10 +23,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has few rows per key; ``how`` is left, inner, semi or anti.
 
-    A table within the session's broadcast threshold is broadcast. Beyond it both sides are
-    shuffled: the rows of a hot key are dealt over several tasks by their ``spread_by`` column,
-    and only the hot keys' table rows are repeated to meet them. Hot keys are looked for in
-    ``probe``, if there is a cheaper source of the same keys than a written copy of ``rows``.
+    - A table within the session's broadcast threshold is broadcast.
+    - If the rows are within it instead, as a stream's batch is, the table is first narrowed to
+      their keys, so that it is scanned but not shuffled.
+    - Otherwise both are shuffled, and the rows of a hot key are dealt over several tasks by their
+      ``spread_by`` column.
+
+    To see their keys, large ``rows`` are written out. Pass a ``probe`` to spare that: any cheaply
+    read DataFrame that has all the same keys.
     """
     on = list(on)
     table = reusable(table)
@@ -34,18 +38,11 @@ def lookup_join(
         return rows.join(F.broadcast(table), on, how)
     if probe is None:
         rows = probe = reusable(rows)
-    hot_keys = _hot_keys(probe, on)
-    if not hot_keys:
-        return rows.join(table, on, how)
-    hot = F.broadcast(report_frame(rows.sparkSession, hot_keys, "_key bigint, _ways bigint"))
-
-    def with_ways(side: DataFrame) -> DataFrame:
-        side = side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left")
-        return side.drop("_key").fillna({"_ways": 1})
-
-    rows = with_ways(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_ways"))
-    table = with_ways(table).withColumn("_salt", F.expr("explode(sequence(0, _ways - 1))"))
-    return rows.drop("_ways").join(table.drop("_ways"), [*on, "_salt"], how).drop("_salt")
+    if is_small(probe):
+        return rows.join(table.join(F.broadcast(probe.select(on)), on, "left_semi"), on, how)
+    if hot_keys := _hot_keys(probe, on):
+        return _salted_join(rows, table, on, spread_by, how, hot_keys)
+    return rows.join(table, on, how)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,6 +55,21 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(stored.select(keys).join(rows, keys, "left_semi"), keys, "left_anti")
 
 
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], spread_by: str, how: str, hot_keys: list
+) -> DataFrame:
+    """Only the hot keys' table rows are repeated, once for each way that their rows are split."""
+    hot = F.broadcast(report_frame(rows.sparkSession, hot_keys, "_key bigint, _ways bigint"))
+
+    def with_ways(side: DataFrame) -> DataFrame:
+        side = side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left")
+        return side.drop("_key").fillna({"_ways": 1})
+
+    rows = with_ways(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_ways"))
+    table = with_ways(table).withColumn("_salt", F.expr("explode(sequence(0, _ways - 1))"))
+    return rows.drop("_ways").join(table.drop("_ways"), [*on, "_salt"], how).drop("_salt")
+
+
 def _hot_keys(rows: DataFrame, on: list[str]) -> list[tuple[int, int]]:
     """Each key that would fill over half a shuffle partition: its hash, and the ways to split it.
 

@@ -122,7 +122,8 @@ def _strike_off(inherited: DataFrame, cubes: DataFrame) -> DataFrame:
         pairs = lookup_join(inherited, table, ["parent"], "address_key", "inner")
         return pairs.withColumn("gap", gap)
 
-    leader = F.min(F.struct("gap", *_AXES)).alias("leader")
+    position = (F.min_by(axis, "gap").alias(axis) for axis in _AXES)
+    leader = F.struct(F.min("gap").alias("gap"), *position).alias("leader")
     led = materialize(handed_down(cubes).groupBy(*cubes.columns).agg(leader))
 
     # In squared distance, the most that a place can gain on the leader anywhere in the cube.

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cabclock.operators.joins import lookup_join
 from cabclock.operators.quantiles import exact_quantiles
-from cabclock.operators.sizing import spread
 from cabclock.operators.travel_times import between_zones
 from cabclock.schemas import ZONE_PAIR
 from cabclock.sources.scratch import materialize
@@ -30,12 +29,14 @@ def quickest_paths(legs: DataFrame) -> DataFrame:
     Each pass extends the paths that just improved by all known paths. That doubles the length of
     the chains covered, so even a chain through every zone needs only a handful of passes.
     """
-    minutes = F.col("path_minutes")
+    minutes, tasks = F.col("path_minutes"), legs.sparkSession.sparkContext.defaultParallelism
     paths = improved = materialize(
         legs.selectExpr(*_ENDS, "minutes AS path_minutes", "minutes AS direct_minutes")
     )
     while not improved.isEmpty():
-        first = spread(improved).select(*_ENDS, minutes).toDF("from_zone_id", "via", "so_far")
+        # With all paths from a zone in one task, only the best chain to each end is shuffled.
+        by_start = improved.repartition(tasks, "from_zone_id")
+        first = by_start.select(*_ENDS, minutes).toDF("from_zone_id", "via", "so_far")
         onward = paths.select(*_ENDS, minutes).toDF("via", "to_zone_id", "rest")
         chains = (
             lookup_join(first, onward, ["via"], "from_zone_id", "inner")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cabclock.schemas import TRIPS
 from cabclock.sources.inputs import FILES_PER_BATCH
-from cabclock.sources.versions import VersionedFolder
+from cabclock.sources.versions import VersionedFolder, current_paths
 
 HEADER = ",".join(TRIPS.fieldNames())
 
@@ -16,28 +16,25 @@ HEADER = ",".join(TRIPS.fieldNames())
 _WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\r", "escape": "\r"}
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, pattern: str, in_parts: bool) -> DataFrame:
+def _lines(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], in_parts: bool
+) -> DataFrame:
     if in_parts:
-        files = reader.schema("line_text string, file string").csv(pattern, **_WHOLE_LINES)
+        files = reader.schema("line_text string, file string").csv(paths, **_WHOLE_LINES)
         name = F.coalesce(F.url_decode("file"), F.lit(""))
     else:
-        files = reader.schema("line_text string").csv(pattern, **_WHOLE_LINES)
+        files = reader.schema("line_text string").csv(paths, **_WHOLE_LINES)
         name = F.col("_metadata.file_name")
     return files.select(name.alias("file_name"), "line_text")
 
 
-def _current_files(spark: SparkSession, pattern: str) -> str:
-    published = VersionedFolder(spark, pattern).current()
-    return published[-1].path if published else pattern
-
-
 def read_trip_lines(spark: SparkSession, pattern: str, in_parts: bool = False) -> DataFrame:
     """``file_name`` and ``line_text`` of the non-blank lines after each file's header.
 
     ``pattern`` is a folder, a glob, or the output of ``write_trips_csv``. Pass ``in_parts`` for
     a folder written by ``lay_out_lines``.
     """
-    return _lines(spark.read, _current_files(spark, pattern), in_parts)
+    return _lines(spark.read, current_paths(spark, pattern), in_parts)
 
 
 def read_trips_by_header(spark: SparkSession, pattern: str) -> DataFrame:
@@ -46,7 +43,7 @@ def read_trips_by_header(spark: SparkSession, pattern: str) -> DataFrame:
     Columns named like those of the trip table get its types, and all others stay text. A value that
     can't be read is null. Only one header is read up front, so there is no pass for inference.
     """
-    files = _current_files(spark, pattern)
+    files = current_paths(spark, pattern)
     names = spark.read.csv(files, header=True).columns
     known = {field.name: field for field in TRIPS}
     schema = StructType([known.get(name, StructField(name, StringType())) for name in names])

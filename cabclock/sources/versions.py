@@ -11,6 +11,7 @@ A stopped run therefore leaves the earlier content in service, readers never see
 a mistyped output path destroys nothing. One job at a time may write to a folder.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -20,6 +21,8 @@ from pyspark.sql import SparkSession
 
 from cabclock.sources import filesystem
 
+_log = logging.getLogger(__name__)
+
 _MARKER = "_COMPLETE"
 _NAME = re.compile(r"/v(\d{8})-(whole|added)-(?:batch\d+-)?[0-9a-f]{8}$")
 
@@ -67,6 +70,7 @@ class VersionedFolder:
         path = f"{self.path}/v{number:08d}-{label}-{uuid.uuid4().hex[:8]}"
         write(path)
         filesystem.write_text(self.spark, f"{path}/{_MARKER}", "")
+        _log.info("Published %s", path)
         return path
 
     def _attempts(self, label: str = "*") -> list[Version]:
@@ -82,3 +86,14 @@ class VersionedFolder:
 
     def _is_complete(self, version: Version) -> bool:
         return filesystem.exists(self.spark, f"{version.path}/{_MARKER}")
+
+
+def current_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """What to read for a path or glob: a versioned folder stands for its current content."""
+    markers = filesystem.matching(spark, f"{pattern}/v[0-9]*/{_MARKER}")
+    versioned = {marker.rsplit("/", 2)[0] for marker in markers}
+    if not versioned:
+        return [pattern]
+    plain = [path for path in filesystem.matching(spark, pattern) if path not in versioned]
+    folders = (VersionedFolder(spark, path) for path in sorted(versioned))
+    return plain + [version.path for folder in folders for version in folder.current()]

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from cabclock.jobs import history, ingest, lookups, serve
 from cabclock.operators import csv_lines, meters
 from cabclock.plans import inputs, loading_sql, places_sql
+from cabclock.schemas import TRIPS
 from cabclock.sources import filesystem
 from cabclock.sources.inputs import read_table
 from cabclock.sources.tables import Table
-from cabclock.sources.trip_files import HEADER, read_trip_lines, read_trips_by_header
+from cabclock.sources.trip_files import (
+    HEADER,
+    read_trip_lines,
+    read_trips_by_header,
+    write_trips_csv,
+)
 from tests.helpers import assert_matches_sql, assert_rows
 from tests.odd_tables import GOOD_LINE
 
@@ -56,6 +62,15 @@ def test_prepared_files_are_what_training_reads(spark, small_data, output):
     assert 0 < untimed == records.select("trip_id").distinct().count() - len(read_back)
 
 
+def test_a_pattern_may_match_several_prepared_and_plain_folders(spark, tmp_path):
+    trip = spark.createDataFrame([GOOD_TRIP], TRIPS)
+    for month in ("march", "march", "april"):
+        write_trips_csv(trip, f"{tmp_path}/{month}")
+    (tmp_path / "may.csv").write_text(f"{HEADER}\n{GOOD_LINE}")
+    lines = read_trip_lines(spark, f"{tmp_path}/*")
+    assert lines.select("line_text").collect() == [(GOOD_LINE,)] * 3
+
+
 def test_merges_give_the_same_history_in_any_order_and_when_repeated(spark, small_data, output):
     records = read_table(spark, small_data, "meter_records")
     history.store_history(inputs.trips(spark, small_data), output)

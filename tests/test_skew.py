@@ -55,6 +55,17 @@ def test_a_small_table_is_broadcast_and_the_rows_stay_put(skewed_rows, lookup_ta
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_large_table_is_narrowed_to_the_keys_of_a_few_rows(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10kB")
+    table = materialize(session.range(0, 40_000, 2).selectExpr("id AS key", "-id AS found"))
+    rows = session.range(20).selectExpr("id", "nullif(id % 7, 3) AS key")
+    joined = lookup_join(rows, table, ["key"], "id", how)
+    assert "BroadcastHashJoin LeftSemi" in plan_text(joined)
+    assert_rows(joined, rows.join(table, "key", how))
+
+
 def test_absent_from(spark):
     assert_rows(absent_from(spark.range(98, 102), spark.range(100), ["id"]), [(100,), (101,)])
 
