@@ -11,27 +11,29 @@ from pyspark.sql import functions as F
 from cabclock.functions.numeric import finite_or_null_sql
 
 
-def with_json_document(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add variant column ``name``: ``text`` parsed once, or null unless valid as a whole."""
+def with_json_parts(rows: DataFrame, text: str, **paths: str) -> DataFrame:
+    """Parse ``text`` once, and add a variant column for each path, such as ``$.results[0]``.
+
+    ``valid_json`` is added too. Where it is false, all the parts are null.
+    """
     seal = f"xxhash64({text})"
     sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))")
-    intact = f"try_variant_get({name}, '$[1]', 'bigint') = {seal}"
-    unsealed = F.expr(f"CASE WHEN {intact} THEN try_variant_get({name}, '$[0]') END")
-    return rows.withColumn(name, sealed).withColumn(name, unsealed)
-
-
-def _type_at(document: str, path: str) -> str:
-    return f"schema_of_variant(try_variant_get({document}, '{path}'))"
+    intact = F.expr(f"try_variant_get(_sealed, '$[1]', 'bigint') <=> {seal}")
+    parts = {
+        name: F.expr(f"if(valid_json, try_variant_get(_sealed, '$[0]{path[1:]}'), NULL)")
+        for name, path in paths.items()
+    }
+    checked = rows.withColumn("_sealed", sealed).withColumn("valid_json", intact)
+    return checked.withColumns(parts).drop("_sealed")
 
 
-def number_at(document: str, path: str) -> Column:
-    """The finite number at ``path``; null for anything else, such as ``"40.7"`` or ``true``."""
-    number = finite_or_null_sql(f"try_variant_get({document}, '{path}', 'double')")
-    is_numeric = f"{_type_at(document, path)} NOT IN ('STRING', 'BOOLEAN')"
-    return F.expr(f"CASE WHEN {is_numeric} THEN {number} END")
+def json_number(part: str, path: str = "$") -> Column:
+    """The finite number at ``path`` in a part; null for anything else, such as ``"40.7"``."""
+    kind = f"schema_of_variant(try_variant_get({part}, '{path}'))"
+    number = finite_or_null_sql(f"try_variant_get({part}, '{path}', 'double')")
+    return F.expr(f"CASE WHEN {kind} NOT IN ('STRING', 'BOOLEAN') THEN {number} END")
 
 
-def string_at(document: str, path: str) -> Column:
-    """The string at ``path``; null for anything else."""
-    text = f"try_variant_get({document}, '{path}', 'string')"
-    return F.expr(f"CASE WHEN {_type_at(document, path)} = 'STRING' THEN {text} END")
+def json_string(part: str) -> Column:
+    """The string that a part holds; null for anything else."""
+    return F.expr(f"CASE WHEN schema_of_variant({part}) = 'STRING' THEN string({part}) END")

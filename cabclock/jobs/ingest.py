@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabclock.operators import csv_lines
-from cabclock.operators.sizing import spread
 from cabclock.schemas import TRIPS
 from cabclock.sources import filesystem
 from cabclock.sources.inputs import report_frame
@@ -66,5 +65,5 @@ def ingest_trip_files(
 
 def quarantine_lines(numbered_lines: DataFrame, output: str) -> DataFrame:
     """Publish every unreadable line with its place and cause."""
-    parsed = csv_lines.parse_trip_lines(spread(csv_lines.data_lines(numbered_lines)))
+    parsed = csv_lines.parse_trip_lines(csv_lines.data_lines(numbered_lines))
     return Table(numbered_lines.sparkSession, output).replace(csv_lines.bad_lines(parsed))

@@ -49,10 +49,11 @@ def train_tuned_model(
     """
     spark = trips.sparkSession
     with scratch_scope(spark):
-        # Ids may be missing or repeated, so each row gets a draw of its own. It is written down
-        # with the row, so no retry can move a row to the other side.
-        columns = (*FEATURES, "min_duration", LABEL, F.rand(seed).alias("draw"))
-        examples = materialize(labelled_trips(trips).select(*columns))
+        # Ids may be missing or repeated, so each row gets a draw of its own, in a fixed order.
+        # It is written down with the row, so no retry can move a row to the other side.
+        columns = [*FEATURES, "min_duration", LABEL]
+        ordered = labelled_trips(trips).select(columns).sortWithinPartitions(columns)
+        examples = materialize(ordered.withColumn("draw", F.rand(seed)))
         is_test = F.col("draw") < TEST_SHARE
         held_out = F.col("draw") < TEST_SHARE + (1 - TEST_SHARE) * VALIDATION_SHARE
         training = TrainingSet.of(examples.where(~is_test))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.functions.csv_fields import has_shape, is_well_formed, leading_fields, split_fields
-from cabclock.operators.sizing import evaluated_once
+from cabclock.operators.sizing import evaluated_once, spread
 from cabclock.schemas import TRIPS
 from cabclock.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     texts = F.transform(leading_fields("line_text", list(_KINDS.values())), _empty_as_null)
     fields = ", ".join(f"get(_texts, {position})" for position in range(len(_KINDS)))
     trip = F.expr(f"try_cast(struct({fields}) AS {TRIPS.simpleString()})")
-    typed = evaluated_once(evaluated_once(lines, _texts=texts), _trip=trip)
+    typed = evaluated_once(evaluated_once(spread(lines), _texts=texts), _trip=trip)
     checked = evaluated_once(typed, _invalid=_first_invalid_column())
     reason = (
         F.when(F.isnull("_invalid"), None)
@@ -88,7 +88,7 @@ def infer_column_types(numbered_lines: DataFrame) -> DataFrame:
     width = len(_KINDS)
     # Other lines count as empty ones, so that a file without usable lines is listed too.
     row = f"if(line_no > 1 AND size(_fields) = {width}, _fields, array_repeat('', {width}))"
-    values = evaluated_once(numbered_lines, _fields=split_fields("line_text")).selectExpr(
+    values = evaluated_once(spread(numbered_lines), _fields=split_fields("line_text")).selectExpr(
         "file_name", f"posexplode({row}) AS (position, text)"
     )
     files = materialize(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabclock.functions.addresses import address_key
 from cabclock.functions.geo import haversine_miles
-from cabclock.functions.json_values import number_at, string_at, with_json_document
+from cabclock.functions.json_values import json_number, json_string, with_json_parts
 from cabclock.operators.sizing import evaluated_once, spread
 from cabclock.schemas import LOCATION_PAIR
 
@@ -16,19 +16,17 @@ NEWEST = ("fetched_at", "reply_id")
 
 # Where the services put their answers, and a distance text in miles such as "12.3 mi".
 _LOCATION_PATH = "geometry.location"
+_FIRST_LOCATION_PATH = f"$.results[0].{_LOCATION_PATH}"
 _DISTANCE_PATH = "$.rows[0].elements[0].distance.text"
 _MILES_TEXT = r"\A[ mi]*+([0-9]++(?:\.[0-9]++)?+)[ mi]*+\z"
 
 
-def _parsed(replies: DataFrame) -> DataFrame:
-    return with_json_document(spread(replies), "body", "_document")
+def _parsed(replies: DataFrame, **paths: str) -> DataFrame:
+    return with_json_parts(spread(replies), "body", **paths)
 
 
-def _point(document: str, result_path: str, prefix: str = "") -> dict[str, Column]:
-    return {
-        prefix + axis: number_at(document, f"{result_path}.{_LOCATION_PATH}.{axis}")
-        for axis in ("lat", "lng")
-    }
+def _point(part: str, path: str = "$", prefix: str = "") -> dict[str, Column]:
+    return {prefix + axis: json_number(part, f"{path}.{axis}") for axis in ("lat", "lng")}
 
 
 def has_location() -> Column:
@@ -41,26 +39,24 @@ def has_miles() -> Column:
 
 def read_locations(geocode_replies: DataFrame) -> DataFrame:
     """Add ``address_key``, and ``lat`` and ``lng`` of the first result; no later one stands in."""
-    parsed = _parsed(geocode_replies)
-    located = evaluated_once(
-        parsed, address_key=address_key("address"), **_point("_document", "$.results[0]")
-    )
-    return located.drop("_document")
+    parsed = _parsed(geocode_replies, _first=_FIRST_LOCATION_PATH)
+    located = evaluated_once(parsed, address_key=address_key("address"), **_point("_first"))
+    return located.drop("valid_json", "_first")
 
 
 def read_miles(distance_replies: DataFrame) -> DataFrame:
     """Add ``distance_text``, ``driving_miles``, and an ``outcome`` that says why there are none."""
-    parsed = _parsed(distance_replies)
-    texts = parsed.withColumn("distance_text", string_at("_document", _DISTANCE_PATH))
+    parsed = _parsed(distance_replies, _text=_DISTANCE_PATH)
+    texts = parsed.withColumn("distance_text", json_string("_text"))
     miles = F.regexp_extract("distance_text", _MILES_TEXT, 1).try_cast("double")
     outcome = (
-        F.when(F.col("_document").isNull(), "bad_body")
-        .when(F.col("distance_text").isNull(), "no_text")
+        F.when(~F.col("valid_json"), "bad_body")
+        .when(F.isnull("distance_text"), "no_text")
         .when(~has_miles(), "unreadable")
         .otherwise("ok")
     )
     read = evaluated_once(texts, driving_miles=miles)
-    return read.withColumn("outcome", outcome).drop("_document")
+    return read.withColumn("outcome", outcome).drop("valid_json", "_text")
 
 
 def _newest_usable(
@@ -88,14 +84,15 @@ def all_results(geocode_replies: DataFrame) -> DataFrame:
 
     A reply without results gives one row with ``result_no`` 0.
     """
+    parsed = _parsed(
+        geocode_replies, _status="$.status", _first=_FIRST_LOCATION_PATH, _results="$.results"
+    )
     replies = evaluated_once(
-        _parsed(geocode_replies),
-        reply_status=string_at("_document", "$.status"),
-        **_point("_document", "$.results[0]", "first_"),
+        parsed, reply_status=json_string("_status"), **_point("_first", prefix="first_")
     )
-    listed = F.try_variant_get("_document", "$.results", "array<variant>")
+    listed = F.try_variant_get("_results", "$", "array<variant>")
     results = replies.select("*", F.posexplode_outer(listed).alias("position", "_result"))
-    return results.withColumns(_point("_result", "$")).select(
+    return results.withColumns(_point("_result", f"$.{_LOCATION_PATH}")).select(
         "reply_id",
         F.coalesce(F.col("position") + 1, F.lit(0)).alias("result_no"),
         "reply_status",

@@ -43,14 +43,14 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 
 def _fills(rows: DataFrame, tasks: int) -> bool:
-    """Whether ``rows`` are large enough for Spark to read them in that many tasks."""
-    return _estimated_bytes(rows) >= tasks * _settings(rows).filesOpenCostInBytes()
+    """Whether ``rows`` are enough to give each of that many tasks a full input split."""
+    return _estimated_bytes(rows) >= tasks * _settings(rows).filesMaxPartitionBytes()
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small for Spark to split, ahead of heavy work per row.
+    """Deal out a modest input evenly, ahead of work that costs far more per row than a shuffle.
 
-    Larger inputs already fill the cluster and are not shuffled.
+    Spark reads such an input in few or uneven tasks. One that fills the cluster is left alone.
     """
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or _fills(rows, tasks) or _estimated_bytes(rows) < _WORTH_SPREADING_BYTES:
@@ -61,13 +61,12 @@ def spread(rows: DataFrame) -> DataFrame:
 def in_few_tasks(rows: DataFrame, tasks: int) -> DataFrame:
     """``rows`` in that many tasks, unless those would be larger than a usual input split.
 
-    A small input is also put in a fixed order, so that a seeded fit on it comes out the same.
+    An input too small for Spark to split is dealt out and sorted, which keeps a seeded fit on it
+    repeatable.
     """
-    if not _fills(rows, tasks):
+    if _estimated_bytes(rows) < tasks * _settings(rows).filesOpenCostInBytes():
         return rows.repartition(tasks).sortWithinPartitions(rows.columns)
-    if _estimated_bytes(rows) <= tasks * _settings(rows).filesMaxPartitionBytes():
-        return rows.coalesce(tasks)
-    return rows
+    return rows if _fills(rows, tasks) else rows.coalesce(tasks)
 
 
 def crowded_groups(

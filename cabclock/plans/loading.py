@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabclock.jobs import history, ingest
 from cabclock.operators import csv_lines
-from cabclock.operators.sizing import spread
 from cabclock.plans import inputs
 from cabclock.sources.inputs import read_table, stream_table
 from cabclock.sources.scratch import scratch_folder
@@ -26,7 +25,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column types per file and overall, which show the files that spoil a column's type."""
-    return csv_lines.infer_column_types(spread(read_table(spark, data_dir, "trip_csv_lines")))
+    return csv_lines.infer_column_types(read_table(spark, data_dir, "trip_csv_lines"))
 
 
 def stream_ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabclock.functions import clock, geo
 from cabclock.functions.addresses import address_key
 from cabclock.functions.draws import md5_bucket, uniform
-from cabclock.functions.json_values import number_at, string_at, with_json_document
+from cabclock.functions.json_values import json_number, json_string, with_json_parts
 from cabclock.functions.numeric import eta_minutes, finite_or_null, is_finite, is_positive
 
 ONE_DEGREE = 69.0933027640561
@@ -99,8 +99,8 @@ def test_json_must_be_valid_as_a_whole_and_of_the_right_type(spark):
         '{"a": 1': (None, None),
     }
     texts = spark.createDataFrame([(text,) for text in readings], "text string")
-    values = F.struct(number_at("document", "$.a"), string_at("document", "$.a"))
-    parsed = with_json_document(texts, "text", "document")
+    values = F.struct(json_number("a"), json_string("a"))
+    parsed = with_json_parts(texts, "text", a="$.a")
     assert dict(parsed.select("text", values).collect()) == readings
 
 

@@ -20,7 +20,7 @@ from cabclock.plans import inputs, loading_sql, training
 from cabclock.plans.inputs_sql import BUCKET, LABELLED, all_finite
 from cabclock.schemas import FEATURES, LABEL, MEASURES
 from cabclock.sources.scratch import materialize
-from tests.helpers import sql_rows
+from tests.helpers import assert_rows, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,15 @@ def test_the_training_job_saves_the_best_of_nine(spark, small_data, output):
     assert trees == result.num_trees and last_node.bit_length() - 1 <= result.max_depth
 
 
+def test_training_again_on_the_same_files_gives_the_same_model(spark, medium_data, output):
+    folder = inputs.trip_file_folder(spark, medium_data)
+    first, second = (
+        train.train_from_files(spark, folder, output, in_parts=True, grid=[(2, 2)]).collect()
+        for _ in range(2)
+    )
+    assert_rows(first, second)
+
+
 def test_a_pruned_forest_stands_for_a_separately_fitted_one(spark, medium_data):
     split = materialize(random_split(inputs.labelled_trips(spark, medium_data), 0.2))
     fit_rows, held_out = on_side(split, "train"), on_side(split, "test")
