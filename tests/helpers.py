@@ -1,7 +1,6 @@
 """Building small tables, and comparing results."""
 
 import math
-import uuid
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
@@ -29,14 +28,6 @@ def stored_rows(data_dir: str, table: str) -> pa.Table:
     return pq.read_table(Path(data_dir, f"{table}.parquet"))
 
 
-def deliver(rows: pa.Table, inbox: Path) -> None:
-    """Let one more file land in a stream's input folder."""
-    inbox.mkdir(exist_ok=True)
-    unfinished = inbox / f"_{uuid.uuid4().hex}.parquet"
-    pq.write_table(rows, unfinished)
-    unfinished.rename(inbox / unfinished.name[1:])
-
-
 def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain(mode)

@@ -3,7 +3,7 @@ import pytest
 from cabclock.cli import main
 from cabclock.models.store import load_metrics
 from cabclock.operators.advice import ADVICE_COLUMNS, ANSWER_COLUMNS
-from cabclock.plans import cleaning_sql, serving_sql
+from cabclock.plans import cleaning_sql, loading_sql, serving_sql
 from cabclock.plans.catalog import QUERIES
 from cabclock.sources.tables import Table
 from tests.helpers import assert_matches_sql
@@ -37,6 +37,17 @@ def test_from_meter_records_to_a_model(spark, output, run, capsys):
     assert (metrics["num_trees"], metrics["max_depth"]) == (5, 4)
 
 
+def test_jobs_read_a_merged_history_with_its_corrections(spark, small_data, output, run):
+    run("store-history {data}/trips.parquet {out}/history")
+    run("merge-history {data}/meter_records.parquet {out}/history")
+    sql = f"SELECT trip_id, min_duration FROM ({loading_sql.MERGED_HISTORY}) WHERE min_duration > 0"
+    for chore in ("show", "compact"):
+        run(chore + " {out}/history")
+        run("clean-trips {out}/history {out}/clean")
+        cleaned = Table(spark, f"{output}/clean").read().select("trip_id", "min_duration")
+        assert_matches_sql(cleaned, sql, small_data)
+
+
 def test_a_query_is_run_by_name(spark, small_data, output, run):
     run("query trip_column_profile {data} --output {out}")
     assert_matches_sql(Table(spark, output).read(), cleaning_sql.COLUMN_PROFILE, small_data)

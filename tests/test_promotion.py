@@ -1,5 +1,7 @@
 """Replacing the model in service, in one run or while requests are being answered."""
 
+from functools import partial
+
 import pytest
 
 from cabclock.jobs.train import retrain_and_promote
@@ -12,7 +14,8 @@ from cabclock.sources.inputs import read_table, stream_parquet
 from cabclock.sources.tables import Table
 from cabclock.streaming.refresh import contests_table, refresh_stream
 from cabclock.streaming.serving import answer_stream_from_store
-from tests.helpers import deliver, frame, sql_rows, stored_rows
+from tests.helpers import frame, sql_rows, stored_rows
+from tests.stream_helpers import crash_and_restart, deliver
 
 
 @pytest.fixture
@@ -68,10 +71,14 @@ def test_a_running_stream_picks_up_the_retrained_model(spark, small_data, store,
     serving = answer_stream_from_store(arriving, lookups, store, output, "100 milliseconds")
     try:
         serving.processAllAvailable()
-        for piece in (records[:20], records, records[:20]):
-            deliver(piece, meters)
-            metered = stream_parquet(spark, str(meters), METER_RECORDS)
-            refresh_stream(metered, history, store, f"{tmp_path}/refresh").awaitTermination()
+        deliver(records[:20], meters)
+        metered = stream_parquet(spark, str(meters), METER_RECORDS)
+        refresh = partial(refresh_stream, metered, history, store, f"{tmp_path}/refresh")
+        refresh().awaitTermination()
+        deliver(records, meters)
+        crash_and_restart(refresh, "store/serving")
+        deliver(records[:20], meters)
+        refresh().awaitTermination()
         deliver(requests, inbox)
         serving.processAllAvailable()
     finally:

@@ -6,21 +6,20 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from cabclock.jobs.ingest import LoadedFiles
 from cabclock.operators.advice import ADVICE_COLUMNS, ANSWER_COLUMNS
 from cabclock.plans import demand_sql, history_sql, inputs, loading_sql, serving_sql
 from cabclock.schemas import TABLES
-from cabclock.sources import filesystem
 from cabclock.sources.inputs import stream_parquet
 from cabclock.sources.tables import Table
 from cabclock.sources.trip_files import HEADER, stream_trip_lines
 from cabclock.streaming import accuracy, loading, monitoring, serving
 from cabclock.streaming.batches import OnceTable
-from tests.helpers import assert_matches_sql, assert_rows, deliver, plan_text, stored_rows
+from tests.helpers import assert_matches_sql, assert_rows, plan_text, stored_rows
 from tests.odd_tables import GOOD_LINE
+from tests.stream_helpers import crash_and_restart, deliver
 
 
 class Feed:
@@ -41,23 +40,7 @@ class Feed:
         start().awaitTermination()
         for inbox, rows in self.second_halves.items():
             deliver(rows, inbox)
-        crash_and_restart(start, crash_after)
-
-
-def crash_and_restart(start: Callable[[], StreamingQuery], table: str) -> None:
-    """Fail a batch just after it has published to ``table``, before Spark commits it."""
-    write_text = filesystem.write_text
-
-    def write_then_fail(spark, path, text):
-        write_text(spark, path, text)
-        if f"/output/{table}/" in path and path.endswith("_COMPLETE"):
-            raise OSError("lost")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(filesystem, "write_text", write_then_fail)
-        with pytest.raises(StreamingQueryException, match="lost"):
-            start().awaitTermination()
-    start().awaitTermination()
+        crash_and_restart(start, f"output/{crash_after}")
 
 
 @pytest.fixture
@@ -134,7 +117,7 @@ def test_each_file_is_loaded_once(spark, tmp_path, output):
     (inbox / "a.csv").write_text("\n".join([HEADER, GOOD_LINE, GOOD_LINE]))
     start().awaitTermination()
     (inbox / "b.csv").write_text("\n".join([HEADER, HEADER, "," * 12]))
-    crash_and_restart(start, "loaded")
+    crash_and_restart(start, "output/loaded")
 
     ledger = loading.read_ledger(spark, output).drop("first_pickup", "last_pickup")
     assert_rows(ledger, [("a.csv", 2, 0, 2), ("b.csv", 1, 1, 0)])
