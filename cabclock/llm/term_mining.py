@@ -5,19 +5,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cabclock.llm.arrays import run_bounds
+from cabclock.llm.arrays import ranges, run_bounds
 from cabclock.llm.tasks import Columns, map_chunks
 from cabclock.llm.terms import Terms, distinct_pairs
 
-# A telling term's texts are mostly toxic, and too many to be so by chance: the log-likelihood ratio
+# A telling term's uses are mostly toxic, and too many to be so by chance: the log-likelihood ratio
 # against the corpus's rate must reach this many nats.
-_LEAST_PRECISION = 0.7
-_LEAST_EVIDENCE = 8.0
+_LEAST_PRECISION = 0.8
+_LEAST_EVIDENCE = 10.0
+
+_NOMINATIONS = 4
 
 
 def telling_terms(labelled: DataFrame, limit: int) -> list[Row]:
-    """The ``limit`` terms with the most evidence, each with its number of ``clean`` texts."""
-    rate = labelled.agg(F.avg("toxic")).first()[0]
+    """The ``limit`` telling terms with the best odds, each with its number of ``clean`` uses."""
+    size = F.octet_length("text")
+    rate = labelled.agg(F.try_divide(F.sum(F.col("toxic") * size), F.sum(size))).first()[0]
     if not rate or rate >= 1:
         return []
 
@@ -25,31 +28,31 @@ def telling_terms(labelled: DataFrame, limit: int) -> list[Row]:
         return Terms(chunk["text"]).totals(chunk["toxic"].to_numpy())
 
     def surprise(observed: Column, share: float) -> Column:
-        return F.coalesce(observed * F.log(observed / (share * F.col("texts"))), F.lit(0.0))
+        return F.coalesce(observed * F.log(observed / (share * F.col("uses"))), F.lit(0.0))
 
-    counts = map_chunks(labelled, totals, "term string, texts bigint, toxic double").groupBy("term")
-    counts = counts.agg(F.sum("texts").alias("texts"), F.round(F.sum("toxic"), 6).alias("toxic"))
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
+    counts = map_chunks(labelled, totals, "term string, uses bigint, toxic double").groupBy("term")
+    counts = counts.agg(F.sum("uses").alias("uses"), F.round(F.sum("toxic"), 6).alias("toxic"))
+    toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     evidence = surprise(toxic, rate) + surprise(clean, 1 - rate)
-    is_mostly_toxic = toxic > max(_LEAST_PRECISION, rate) * F.col("texts")
+    is_mostly_toxic = toxic > max(_LEAST_PRECISION, rate) * F.col("uses")
     telling = counts.where(is_mostly_toxic & (evidence >= _LEAST_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), F.length("term").desc(), "term").limit(limit)
-    return best.select("term", clean.alias("clean")).collect()
+    best = telling.orderBy((toxic / (clean + 1)).desc(), F.length("term").desc(), "term")
+    return best.limit(limit).select("term", clean.alias("clean")).collect()
 
 
 def mine_lexicon(labelled: DataFrame, limit: int) -> list[str]:
     """The telling terms that are needed, the best first.
 
     Every word of a much-copied toxic text looks telling. So each toxic text nominates only its best
-    term, and a term stays if it explains more toxic texts that way than it wrongs clean ones.
+    few terms, and a term stays if it has more nominations than clean uses.
     """
     candidates = telling_terms(labelled, limit)
     vocabulary = pa.array([row.term for row in candidates], pa.string())
 
-    def nominate(chunk: pa.RecordBatch) -> list[np.ndarray]:
+    def nominate(chunk: pa.RecordBatch) -> Columns:
         text_no, term_no = distinct_pairs(*Terms(chunk["text"]).matches(vocabulary))
-        return [term_no[run_bounds(text_no)[:-1]]]
+        return [term_no[ranges(0, np.diff(run_bounds(text_no))) < _NOMINATIONS]]
 
     nominations = map_chunks(labelled.where("toxic >= 0.5"), nominate, "term_no int")
-    explained = dict(nominations.groupBy("term_no").count().collect())
-    return [row.term for no, row in enumerate(candidates) if explained.get(no, 0) > row.clean]
+    named = dict(nominations.groupBy("term_no").count().collect())
+    return [row.term for no, row in enumerate(candidates) if named.get(no, 0) > row.clean]

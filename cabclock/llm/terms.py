@@ -1,7 +1,7 @@
 """The terms of a batch of texts: their words in lower case, and the stems of those.
 
-A stem is a word's first few letters and a star. It stands for all inflections and compounds, which
-matters most in languages for which no list of words is at hand.
+A stem is a longer word's first few letters and a star. It stands for all inflections and compounds,
+which matters most in languages for which no list of words is at hand.
 """
 
 from collections.abc import Sequence
@@ -52,17 +52,13 @@ class Terms:
         ]
 
     def totals(self, weights: np.ndarray) -> list[pa.Array | np.ndarray]:
-        """Every term, the number of texts that have it, and the sum of their ``weights``."""
+        """Every term, its *uses* (distinct words per text), and their texts' summed ``weights``."""
         text_no, word_no = distinct_pairs(self._text_no, self._word_no)
-        terms, texts, sums = [], [], []
-        for form in self._forms:
-            encoded = form.dictionary_encode()
-            term_no = encoded.indices.fill_null(-1).to_numpy()[word_no]
-            holder, term_no = distinct_pairs(text_no[term_no >= 0], term_no[term_no >= 0])
-            terms.append(encoded.dictionary)
-            texts.append(np.bincount(term_no))
-            sums.append(np.bincount(term_no, weights[holder]))
-        return [pa.concat_arrays(terms), np.concatenate(texts), np.concatenate(sums)]
+        by_word = (np.bincount(word_no), np.bincount(word_no, weights[text_no]))
+        terms = pa.concat_arrays(self._forms).dictionary_encode()
+        term_no = terms.indices.fill_null(-1).to_numpy() + 1
+        sums = (np.bincount(term_no, np.tile(each, len(self._forms)))[1:] for each in by_word)
+        return [terms.dictionary, *sums]
 
 
 def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,4 +70,4 @@ def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, n
 
 def _stems(words: pa.Array, letters: int) -> pa.Array:
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, letters), "*", "")
-    return pc.if_else(pc.greater_equal(pc.utf8_length(words), letters), stems, None)
+    return pc.if_else(pc.greater(pc.utf8_length(words), letters), stems, None)
