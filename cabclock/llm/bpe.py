@@ -14,8 +14,8 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = F
 
     With ``round_trip`` the ids are also ``decoded`` again in the same pass. Columns of those names
     are overwritten and all others pass through. Every row is encoded on its own and whole, whatever
-    its id and length. A null text has no tokens, bytes that aren't UTF-8 count as U+FFFD, and no rows
-    give no rows.
+    its id and length. A null text has no tokens, bytes that aren't UTF-8 count as U+FFFD, and no
+    rows give no rows.
     """
 
     def there_and_back(texts: pa.Array) -> pa.Array:

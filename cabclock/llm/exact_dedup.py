@@ -85,7 +85,7 @@ def _groups(corpus: Corpus, bits: int, docs_per_shard: int) -> DataFrame:
 
 
 def _counted_twice(fingerprints: DataFrame, bits: int) -> DataFrame:
-    """The fingerprints with a count above one. Filters hold the low ``bits``; the rest is a shard."""
+    """The fingerprints counted twice or more. All above the low ``bits`` is the shard."""
     schema = f"shard bigint, {FILTER_SCHEMA}"
     to_batch = batch_maker(schema)
 
@@ -104,7 +104,8 @@ def _counted_twice(fingerprints: DataFrame, bits: int) -> DataFrame:
         merged: list[QuotientFilter] = []
         for part in parts:
             rows = part.select(QuotientFilter._fields).to_pylist()
-            merged = [QuotientFilter.merge([*merged, *(QuotientFilter(**row) for row in rows)], bits)]
+            arrived = [QuotientFilter(**row) for row in rows]
+            merged = [QuotientFilter.merge(merged + arrived, bits)]
         low, counts = merged[0].items()
         yield pa.record_batch({"fingerprint": shard[0].as_py() << bits | low[counts > 1]})
 

@@ -7,6 +7,7 @@ places. Each round adds to one half a stream drawn from the SHA-256 of the key a
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,7 +43,8 @@ class Cipher:
     def _round(self, digits: Column, round_no: Column, radices: Column) -> Column:
         resting = F.filter(digits, lambda _, place: (place + round_no) % 2 == 1)
         inputs = (part.cast("string") for part in (round_no, radices, resting))
-        seed = F.sha2(F.concat_ws("|", F.sha2(F.lit(self.key), 256), F.lit(self.tweak), *inputs), 256)
+        key = F.sha2(F.lit(self.key), 256)
+        seed = F.sha2(F.concat_ws("|", key, F.lit(self.tweak), *inputs), 256)
 
         def moved(digest: Column, digit: Column, place: Column) -> Column:
             stream = F.sha2(F.concat(digest, place.cast("string")), 256)
@@ -50,6 +52,4 @@ class Cipher:
             shifted = F.pmod(digit - step if self.inverse else digit + step, radices[place])
             return F.when((place + round_no) % 2 == 0, shifted).otherwise(digit)
 
-        return let(
-            seed, lambda digest: F.transform(digits, lambda digit, place: moved(digest, digit, place))
-        )
+        return let(seed, lambda digest: F.transform(digits, partial(moved, digest)))

@@ -16,24 +16,27 @@ from cabclock.llm.corpus import text_or_empty
 from cabclock.llm.syncmers import Syncmers
 from cabclock.llm.tasks import Columns, chunked_udf, map_chunks
 
+_MATCH_NAMES = ["likeness", "passages"]
 _MATCH = "likeness: double, passages: array<struct<start: int, other_start: int, length: int>>"
 
 
 def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
-    """Add the binary ``fingerprint`` of ``text``: five bytes of hash and position for each anchor."""
+    """Add the binary ``fingerprint`` of ``text``: five bytes of hash and position per anchor."""
     fingerprint = chunked_udf(syncmers.fingerprints, "binary")
     return docs.withColumn("fingerprint", fingerprint(text_or_empty()))
 
 
-def match_fingerprints(one: Column | str, other: Column | str, syncmers: Syncmers = Syncmers()) -> Column:
+def match_fingerprints(
+    one: Column | str, other: Column | str, syncmers: Syncmers = Syncmers()
+) -> Column:
     """A struct of the ``likeness``, from 0 to 1, of two stored fingerprints and their ``passages``.
 
-    A passage has its ``start`` in either text and its ``length``, in bytes, and at least two anchors.
-    A null fingerprint is like nothing.
+    A passage has its ``start`` in either text and its ``length``, in bytes, and at least two
+    anchors. A null fingerprint is like nothing.
     """
 
     def match(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(syncmers.match(ours, theirs), ["likeness", "passages"])
+        return pa.StructArray.from_arrays(syncmers.match(ours, theirs), _MATCH_NAMES)
 
     return chunked_udf(match, f"struct<{_MATCH}>")(one, other)
 
@@ -52,7 +55,7 @@ def compare_documents(
         results = [syncmers.fingerprints(texts)]
         for theirs in map(syncmers.fingerprints, other_texts):
             fields = [theirs, *syncmers.match(results[0], theirs)]
-            results.append(pa.StructArray.from_arrays(fields, ["fingerprint", "likeness", "passages"]))
+            results.append(pa.StructArray.from_arrays(fields, ["fingerprint", *_MATCH_NAMES]))
         return pa.StructArray.from_arrays(results, names)
 
     kinds = "".join(f", `{name}`: struct<fingerprint: binary, {_MATCH}>" for name in others)

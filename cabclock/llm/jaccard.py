@@ -42,8 +42,9 @@ def similarity_groups(
 ) -> DataFrame:
     """Join the documents to themselves, and name the groups that the links connect.
 
-    A document's set is its distinct shingles of words, with A-Z in lower case; a text of fewer words
-    is a single shingle. Shingles are compared by 64-bit hashes, and no candidate is ever skipped.
+    A document's set is its distinct shingles of words, with A-Z in lower case; a text of fewer
+    words is a single shingle. Shingles are compared by 64-bit hashes, and no candidate is ever
+    skipped.
 
     Returns for each row its ``doc_id``, ``n_shingles``, the least ``component_id`` that it reaches,
     the ``component_size``, and whether it is the earliest of its component (``kept``). With
@@ -105,7 +106,9 @@ def _grouped(
         F.coalesce("component", "set_id").alias("component"),
         (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links"),
     )
-    groups = with_totals(settle(placed), ["component"], earliest=F.min("first"), members=F.sum("weight"))
+    groups = with_totals(
+        settle(placed), ["component"], earliest=F.min("first"), members=F.sum("weight")
+    )
     return members.join(groups, "signature").select(*KEY, "earliest", "members", "links")
 
 
@@ -114,8 +117,8 @@ def _contenders(
 ) -> DataFrame:
     """The documents that could link, with the shingles that they share with any other.
 
-    Documents of one size that share the same shingles have the same partners. If they also link with
-    each other, as copies do, they get one ``signature`` and enter the join as one set.
+    Documents of one size that share the same shingles have the same partners. If they also link
+    with each other, as copies do, they get one ``signature`` and enter the join as one set.
     """
     shingles = partial(_shingles, similarity.shingle_words)
     shared = find_repeats(

@@ -1,9 +1,9 @@
 """A generative model of weak votes, which says how likely a text is toxic given how they fell.
 
 After Ratner and others, "Data programming" (2016). Each vote depends on the hidden label and on at
-most one other vote. Those dependencies form a Chow-Liu forest, so voters that merely echo each other
-aren't counted twice. Expectation-maximisation fits both structure and tables. It needs only the
-distinct *ballots*, the rows of votes, and how many texts cast each.
+most one other vote. Those dependencies form a Chow-Liu forest, so voters that merely echo each
+other aren't counted twice. Expectation-maximisation fits both structure and tables. It needs only
+the distinct *ballots*, the rows of votes, and how many texts cast each.
 """
 
 from dataclasses import dataclass
@@ -50,8 +50,8 @@ class LabelModel:
         voter = np.arange(len(self.parents))
         given = np.where(self.parents >= 0, ballots[:, self.parents], 0)
         clean, toxic = (
-            np.log(self.prior[label]) + np.log(self.tables[voter, label, given, ballots]).sum(axis=1)
-            for label in (0, 1)
+            np.log(prior) + np.log(self.tables[voter, label, given, ballots]).sum(axis=1)
+            for label, prior in enumerate(self.prior)
         )
         return np.exp(toxic - np.logaddexp(clean, toxic))
 

@@ -25,8 +25,8 @@ def score_documents(
 
     Both models see a text as its words, with A-Z in lower case, followed by an end. The PPM model
     predicts each byte of those words and of the single spaces between them from up to ``order``
-    bytes before it. Nothing is pruned from either model. At most ``broadcast_units`` of their entries
-    are broadcast, which has no effect on the result.
+    bytes before it. Nothing is pruned from either model. At most ``broadcast_units`` of their
+    entries are broadcast, which has no effect on the result.
 
     Returns for each row:
 
@@ -37,8 +37,8 @@ def score_documents(
 
     A null text is empty and consists of the end alone. Long texts are scored whole. A row for which
     ``is_training`` is null is held out. Rows with null or repeated ids are learned and scored like
-    others, and without training rows every byte is equally likely. Other columns are ignored, and no
-    rows give no rows.
+    others, and without training rows every byte is equally likely. Other columns are ignored, and
+    no rows give no rows.
     """
     if not 1 <= order <= MOST_ORDER:
         raise ValueError(f"order must be from 1 to {MOST_ORDER}")
@@ -55,7 +55,7 @@ def score_documents(
 def _word_scores(texts: DataFrame, broadcast_units: int) -> DataFrame:
     counts = count_units(texts, _tokens)
     learned = F.col("learned")
-    total, distinct = counts.agg(F.coalesce(F.sum(learned), F.lit(0)), F.count_if(learned > 0)).first()
+    total, distinct = counts.agg(F.zeroifnull(F.sum(learned)), F.count_if(learned > 0)).first()
     weights = {
         "n_tokens": F.lit(1.0),
         "n_known": (learned > 0).cast("double"),

@@ -90,7 +90,7 @@ class Merges:
         return holds
 
     def merge_exactly(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Like ``speculate``, by merging each word's leftmost pair of least rank while it has one."""
+        """Like ``speculate``, by merging each word's leftmost pair of least rank in turn."""
         token_at, sizes = np.full(len(symbols), -1), np.diff(bounds)
         for word_no in np.flatnonzero(sizes > _LONG_WORD):
             word = slice(*bounds[word_no : word_no + 2])

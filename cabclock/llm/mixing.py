@@ -48,10 +48,10 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Decide how many ``copies`` of each document the mix takes.
 
-    ``weights`` has a ``source`` and a ``weight``. Sources share the words of the mix by weight; what
-    one can't supply within ``most_copies`` is shared among the others in the same way. A source's
-    words then miss its target by at most half of one of its documents. The plan depends on the seed
-    and the rows alone, not on their partitioning.
+    ``weights`` has a ``source`` and a ``weight``. Sources share the words of the mix by weight;
+    what one can't supply within ``most_copies`` is shared among the others in the same way. A
+    source's words then miss its target by at most half of one of its documents. The plan depends on
+    the seed and the rows alone, not on their partitioning.
 
     Returns for each row ``doc_id``, ``size`` in words, its source's ``source_size`` and ``target``,
     the words ``taken``, ``copies`` and ``source``.
@@ -116,7 +116,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     spent = F.sum(supply).over(in_order.rowsBetween(W.unboundedPreceding, 0)) - supply
     budget = F.sum("source_size").over(everyone) * float(recipe.share)
     open_weight = F.sum(weight).over(W.orderBy((supply / weight).desc(), F.desc("pool")))
-    levels = sources.join(weights, "pool", "left").withColumn("level", (budget - spent) / open_weight)
+    level = (budget - spent) / open_weight
+    levels = sources.join(weights, "pool", "left").withColumn("level", level)
     target = F.least(supply, F.max("level").over(everyone) * weight)
     return levels.select("pool", "source_size", "leaves", target.alias("target"))
 

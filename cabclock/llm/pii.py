@@ -63,8 +63,8 @@ def pseudonymise(
 
 def _finding(value: Column, kinds: Sequence[Kind], key: str, inverse: bool) -> Column:
     def unless_it_is(otherwise: Column, kind: Kind) -> Column:
-        pseudonym = kind.pseudonym(value, Cipher(key, kind.name, inverse))
-        fields = (value.alias("value"), F.lit(kind.name).alias("kind"), pseudonym.alias("pseudonym"))
+        pseudonym = kind.pseudonym(value, Cipher(key, kind.name, inverse)).alias("pseudonym")
+        fields = (value.alias("value"), F.lit(kind.name).alias("kind"), pseudonym)
         return F.when(value.rlike(f"^(?:{kind.pattern})$"), F.struct(*fields)).otherwise(otherwise)
 
     return reduce(unless_it_is, reversed(kinds), F.lit(None))

@@ -72,7 +72,7 @@ def _with_other_characters(value: Column, cipher: Cipher) -> Column:
 
 
 def _within_ranges(numbers: Column, range_of: Callable[[Column], Column], cipher: Cipher) -> Column:
-    """Permute numbers so that each stays in its range, given as an array of least value and size."""
+    """Permute numbers so that each stays in its range, an array of least value and size."""
 
     def permuted(ranges: Column) -> Column:
         offsets = F.zip_with(numbers, ranges, lambda number, span: number - span[0])
@@ -100,7 +100,8 @@ def _luhn_digit(digits: Column) -> Column:
     """The check digit that completes ``digits``."""
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     terms = F.transform(
-        F.reverse(digits), lambda digit, place: F.when(place % 2 == 0, doubled[digit]).otherwise(digit)
+        F.reverse(digits),
+        lambda digit, place: F.when(place % 2 == 0, doubled[digit]).otherwise(digit),
     )
     return F.pmod(-F.aggregate(terms, F.lit(0).cast("bigint"), lambda a, b: a + b), F.lit(10))
 
@@ -111,7 +112,8 @@ def _card(value: Column, cipher: Cipher) -> Column:
     def pseudonym(digits: Column) -> Column:
         size = F.size(digits)
         is_valid = _luhn_digit(F.slice(digits, 1, size - 1)) == F.element_at(digits, -1)
-        body = F.concat(F.slice(digits, 1, 1), _permuted_digits(F.slice(digits, 2, size - 2), cipher))
+        network, account = F.slice(digits, 1, 1), F.slice(digits, 2, size - 2)
+        body = F.concat(network, _permuted_digits(account, cipher))
         checked = let(body, lambda new: F.array_append(new, _luhn_digit(new)))
         return F.when(is_valid, replace_matches(value, r"\d", checked))
 
@@ -152,16 +154,16 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
     def same_width(octet: Column) -> Column:
         return F.lit([[0, 10], [10, 90], [100, 156]])[F.length(octet.cast("string")) - 1]
 
-    return replace_matches(value, r"\d+", _within_ranges(_numbers(value, r"\d+"), same_width, cipher))
+    octets = _within_ranges(_numbers(value, r"\d+"), same_width, cipher)
+    return replace_matches(value, r"\d+", octets)
 
 
 def _date(value: Column, cipher: Cipher) -> Column:
     """A day from 1900 to 2099 becomes another, the same one in every layout."""
 
     def in_its_layout(convert: Callable[[str], Column]) -> Column:
-        return F.coalesce(
-            *(F.when(value.contains(mark), convert(layout)) for mark, layout in _DATE_LAYOUTS.items())
-        )
+        layouts = _DATE_LAYOUTS.items()
+        return F.coalesce(*(F.when(value.contains(mark), convert(each)) for mark, each in layouts))
 
     def parsed(layout: str) -> Column:
         fields = (F.substring(value, layout.index(f) + 1, len(f)) for f in ("yyyy", "MM", "dd"))
@@ -181,7 +183,7 @@ def _date(value: Column, cipher: Cipher) -> Column:
 
 
 def _phone(value: Column, cipher: Cipher) -> Column:
-    """A number has 8 to 15 digits. Its country code stays, or its first digit if none is set off."""
+    """A number has 8 to 15 digits. Its country code stays, as far as that is set off."""
     country_code = r"\+\d{1,3}(?=\D)|\+\d|1(?=\D)|"
     pseudonym = _keeping(country_code, "", _with_other_digits)(value, cipher)
     return F.when(F.size(_numbers(value)).between(8, 15), pseudonym)

@@ -42,8 +42,8 @@ def with_log_probabilities(grams: DataFrame, order: int) -> DataFrame:
     nodes = _trie(grams, order)
     contexts = _contexts(nodes)
     longest = contexts.where(F.col("depth") == order)
-    learned = grams.where("learned > 0").withColumn("context", _context("unit")).join(longest, "context")
-    direct = learned.select("unit", "seen", F.log10(F.col("learned") / F.col("mass")).alias("log10"))
+    learned = grams.where("learned > 0").join(longest, _context("unit") == F.col("context"))
+    direct = learned.selectExpr("unit", "seen", "log10(learned / mass) AS log10")
     return direct.union(_by_escapes(grams.where("learned = 0"), nodes, contexts, order))
 
 
@@ -63,7 +63,7 @@ def _at_depths(grams: DataFrame, depths: range) -> DataFrame:
 
 
 def _trie(grams: DataFrame, order: int) -> DataFrame:
-    """``depth``, ``gram`` and ``count``. A shorter gram counts the different ones that extend it."""
+    """``depth``, ``gram`` and ``count``. A shorter gram counts its different extensions."""
     learned = grams.where("learned > 0")
     leaves = learned.select(F.lit(order).alias("depth"), "unit", "learned")
     distinct = _at_depths(learned, range(1, order + 1)).select("depth", "gram").distinct()
@@ -120,4 +120,5 @@ def _by_escapes(unseen: DataFrame, nodes: DataFrame, contexts: DataFrame, order:
         return end["log10"] - F.log10(unseen_symbols)
 
     start = state(F.lit(0.0), F.lit(0).cast("bigint"), F.lit(False))
-    return steps.groupBy("unit", "seen").agg(F.aggregate(path, start, descend, finish).alias("log10"))
+    walked = F.aggregate(path, start, descend, finish)
+    return steps.groupBy("unit", "seen").agg(walked.alias("log10"))

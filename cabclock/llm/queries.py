@@ -59,7 +59,8 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each text is toxic; the ``held_out`` rows show how far that can be trusted."""
     docs = read_documents(spark, data_dir)
-    scored = toxicity.score_toxicity(docs, fit_held_out_toxicity(docs, read_labels(spark, data_dir)))
+    model = fit_held_out_toxicity(docs, read_labels(spark, data_dir))
+    scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted")
 
 
@@ -83,7 +84,8 @@ def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's number of tokens, with digests of its ids and of the text that they decode to."""
-    encoded = bpe.encode_documents(read_documents(spark, data_dir), load_tokenizer(), round_trip=True)
+    docs = read_documents(spark, data_dir)
+    encoded = bpe.encode_documents(docs, load_tokenizer(), round_trip=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encoded.select(
         "doc_id",
@@ -94,7 +96,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words to take of each document for a mix of 150% of the corpus, at most two copies each."""
+    """The words to take of each document for a mix of 150% of the corpus, at most twice over."""
     docs = read_documents(spark, data_dir)
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 

@@ -67,7 +67,8 @@ class SetJoin:
         crowds = with_totals(members, ["component"], total=F.sum("load"))
         crowds = crowds.where(F.col("total") > self.block_tokens // 2)
         crowds = crowds.select("set_id", F.col("component").alias("crowd"))
-        joined = self._join(self._in_blocks(settle(ordered.drop("crowd").join(crowds, "set_id", "left"))))
+        regrouped = settle(ordered.drop("crowd").join(crowds, "set_id", "left"))
+        joined = self._join(self._in_blocks(regrouped))
         return _components(joined.select("set_id", "root").union(scouted))
 
     def _ordered(self, sets: DataFrame) -> DataFrame:

@@ -92,8 +92,9 @@ class Syncmers:
         found = [np.zeros(0, np.int64)]
         for offset in range(0, len(data) - self.k + 1, _SEGMENT):
             hashes = arrays.mix(loads[offset : offset + _SEGMENT + last] << 8 * (8 - self.s))
-            at_edge = np.minimum(hashes[:-last], hashes[last:])
-            found.append(offset + np.flatnonzero(at_edge == arrays.rolling_minima(hashes, last + 1)))
+            least = arrays.rolling_minima(hashes, last + 1)
+            is_closed = least == np.minimum(hashes[:-last], hashes[last:])
+            found.append(offset + np.flatnonzero(is_closed))
         return np.concatenate(found)
 
 
@@ -106,7 +107,7 @@ def _read(fingerprints: pa.Array) -> Anchors:
 
 
 def _occurrences(anchors: Anchors) -> pd.Index:
-    """A number for each anchor, from its row, its hash and how often that came before in the row."""
+    """A number for each anchor, from its row, its hash and how often that came before."""
     keys = arrays.row_numbers(anchors.bounds) << 32 | anchors.hash
     again = np.flatnonzero(pd.Index(keys).duplicated())
     again = again[np.argsort(keys[again], kind="stable")]

@@ -10,7 +10,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` under ``spark.checkpoint.dir``, and let Spark drop the shuffles behind them."""
+    """Write ``rows`` under ``spark.checkpoint.dir``, and let Spark drop their shuffle files."""
     return _write(rows, scratch_folder(rows.sparkSession))
 
 

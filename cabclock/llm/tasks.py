@@ -27,7 +27,9 @@ def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     return lambda columns: pa.record_batch(list(columns), layout.names).cast(layout)
 
 
-def map_chunks(rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_chunks(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Turn each chunk of ``rows``, which have a ``text``, into any number of rows of ``schema``."""
     to_batch = batch_maker(schema)
 

@@ -67,10 +67,9 @@ class Tokenizer:
         }
 
         self._decodes_bytes = spec["decoder"] is not None
-        spelled = {
-            number: _to_bytes(token) if self._decodes_bytes and token not in added else token.encode()
-            for number, token in tokens.items()
-        }
+        spell = _to_bytes if self._decodes_bytes else str.encode
+        spelled = {number: spell(token) for token, number in ids.items() if token not in added}
+        spelled |= {number: token.encode() for token, number in added.items()}
         self._spellings = pa.array(map(spelled.get, range(max(tokens) + 1)), pa.binary())
 
     @classmethod
@@ -97,10 +96,11 @@ class Tokenizer:
         tokens = self._spellings.take(pa.array(numbers, mask=is_unknown))
         if tokens.null_count:
             bounds = bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds]
-        texts = pc.binary_join(to_lists(bounds, tokens.drop_null()), b"" if self._decodes_bytes else b" ")
-        if self._decodes_bytes:
-            return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
-        return texts.view(pa.string())
+        by_text = to_lists(bounds, tokens.drop_null())
+        if not self._decodes_bytes:
+            return pc.binary_join(by_text, b" ").view(pa.string())
+        texts = pc.binary_join(by_text, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         words = words.dictionary_encode()
@@ -128,7 +128,8 @@ class Tokenizer:
             if number % 2:
                 words.append(_ADDED + part.encode())
             elif part:
-                pieces = splitter.pre_tokenize_str(normalizer.normalize_str(part) if normalizer else part)
+                normalised = normalizer.normalize_str(part) if normalizer else part
+                pieces = splitter.pre_tokenize_str(normalised)
                 words.extend(_to_bytes(piece) for piece, _ in pieces if piece)
         return words
 
@@ -139,7 +140,8 @@ def _split_latin(runs: pa.Array) -> pa.ListArray:
     found = pa.array(regex.findall(rf"{_WORD_PATTERN}|\n", lines), pa.string())
     is_word = pc.not_equal(found, "\n").to_numpy(zero_copy_only=False)
     ends = np.flatnonzero(~is_word)
-    return to_lists(np.append(0, ends - np.arange(len(ends))), found.filter(is_word).view(pa.binary()))
+    bounds = np.append(0, ends - np.arange(len(ends)))
+    return to_lists(bounds, found.filter(is_word).view(pa.binary()))
 
 
 def _regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

@@ -70,7 +70,8 @@ def fit_toxicity(
         label_model = _fit_label_model(ballots, labels, len(panel.names))
         sample = _posterior_sample(texts, ballots, panel, label_model, classifier_rows)
         vocabulary = pa.array([row.term for row in telling_terms(sample, most_terms)], pa.string())
-        return ToxicityModel(panel, label_model, _fit_classifier(sample, Features(panel, vocabulary)))
+        classifier = _fit_classifier(sample, Features(panel, vocabulary))
+    return ToxicityModel(panel, label_model, classifier)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -106,7 +107,7 @@ def _one_label_each(texts: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 
 def _ballots(texts: DataFrame, panel: Panel) -> DataFrame:
-    """Each text's ``doc_id``, its ``draw`` for sampling, and its votes as the digits of ``ballot``."""
+    """Each text's ``doc_id``, its ``draw`` for sampling, and its votes packed as ``ballot``."""
     if not 1 <= len(panel.names) <= MOST_VOTERS:
         raise ValueError(f"With the mined lexicons, a panel needs 1 to {MOST_VOTERS} voters")
 
@@ -119,7 +120,7 @@ def _ballots(texts: DataFrame, panel: Panel) -> DataFrame:
 
 
 def _fit_label_model(ballots: DataFrame, labels: DataFrame, voters: int) -> LabelModel:
-    """What is collected is one row for each kind of ballot and label, whatever the corpus's size."""
+    """What is collected is one row per kind of ballot and label, whatever the corpus's size."""
     known = F.coalesce(F.round("toxic", 1), F.lit(float("nan"))).alias("known")
     tally = ballots.join(labels, "doc_id", "left").groupBy("ballot", known).count().toArrow()
     tally = tally.sort_by([("ballot", "ascending"), ("known", "ascending")])

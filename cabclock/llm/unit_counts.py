@@ -24,7 +24,7 @@ UnitsOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def count_units(texts: DataFrame, units_of: UnitsOf) -> DataFrame:
-    """Each ``unit``, how often it is ``seen``, and how often it is ``learned`` from a training text.
+    """Each ``unit``, how often it is ``seen``, and how often ``learned`` from a training text.
 
     ``texts`` has the columns ``text`` and ``is_training``.
     """
@@ -43,7 +43,11 @@ def count_units(texts: DataFrame, units_of: UnitsOf) -> DataFrame:
 
 
 def sum_weights(
-    texts: DataFrame, units_of: UnitsOf, table: DataFrame, weights: Sequence[str], broadcast_units: int
+    texts: DataFrame,
+    units_of: UnitsOf,
+    table: DataFrame,
+    weights: Sequence[str],
+    broadcast_units: int,
 ) -> DataFrame:
     """For each document's key, the sums of the ``weights`` of its units.
 
@@ -52,6 +56,8 @@ def sum_weights(
     is_common = F.col("seen") >= _least_common_count(table, broadcast_units)
     head = table.where(is_common).select("unit", *weights).toArrow()
     index, *columns = (column.to_numpy() for column in head.columns)
+    # A unit that isn't found gets row -1, which is this zero.
+    columns = [np.append(column, 0.0) for column in columns]
     common = texts.sparkSession.sparkContext.broadcast((pd.Index(index), columns))
 
     def sum_common(chunk: pa.RecordBatch) -> Columns:
@@ -59,13 +65,15 @@ def sum_weights(
         units, bounds = units_of(chunk["text"])
         row, text_no = known.get_indexer(units), row_numbers(bounds)
         rare = np.flatnonzero(row < 0)
-        sums = (np.bincount(text_no, np.append(each, 0.0)[row], len(chunk)) for each in known_weights)
-        return [*chunk.select(KEY).columns, to_lists(np.searchsorted(rare, bounds), units[rare]), *sums]
+        sums = (np.bincount(text_no, each[row], len(chunk)) for each in known_weights)
+        rare_units = to_lists(np.searchsorted(rare, bounds), units[rare])
+        return [*chunk.select(KEY).columns, rare_units, *sums]
 
     schema = ", ".join([KEY_SCHEMA, "rare array<bigint>", *(f"{name} double" for name in weights)])
     partial_sums = settle(map_chunks(texts.select(*KEY, "text"), sum_common, schema))
-    rare = partial_sums.select(*KEY, F.explode("rare").alias("unit")).join(table.where(~is_common), "unit")
-    terms = partial_sums.drop("rare").unionByName(rare.select(*KEY, *weights))
+    rare = partial_sums.select(*KEY, F.explode("rare").alias("unit"))
+    looked_up = rare.join(table.where(~is_common), "unit").select(*KEY, *weights)
+    terms = partial_sums.drop("rare").unionByName(looked_up)
     return terms.groupBy(KEY).agg(*(F.sum(name).alias(name) for name in weights))
 
 

@@ -1,7 +1,9 @@
 import json
 import os
 import random
+from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +50,8 @@ def assert_same_batch(both, texts: list[str]) -> None:
 def test_documents_match_the_library(docs, texts, both):
     ours, library = both
     wanted = {doc_id: by_library(library, text) for doc_id, text in texts.items()}
-    in_one_pass = encode_documents(docs.withColumn("token_ids", docs["source"]), ours, round_trip=True)
+    clashing = docs.withColumn("token_ids", docs["source"])
+    in_one_pass = encode_documents(clashing, ours, round_trip=True)
     in_two = decode_documents(encode_documents(docs, ours), ours)
     for result in (in_one_pass, in_two):
         assert by_id(result, "token_ids", "n_tokens", "decoded") == wanted
@@ -69,7 +72,8 @@ def test_any_texts_match_the_library(both, texts):
 def test_unknown_and_null_ids_are_left_out(spark, both):
     ours, library = both
     rows = spark.createDataFrame([([320, None, -4, 10**6, 321],), (None,)], "token_ids array<int>")
-    assert_rows(decode_documents(rows, ours).select("decoded"), [(library.decode([320, 321]),), ("",)])
+    decoded = decode_documents(rows, ours).select("decoded")
+    assert_rows(decoded, [(library.decode([320, 321]),), ("",)])
 
 
 def test_repeated_rows_null_ids_and_no_rows(spark, no_docs, both):
@@ -91,18 +95,19 @@ def test_exactly_the_wrongly_guessed_words_are_merged(seed, monkeypatch):
     symbols, bounds = np.concatenate(words), bounds_of(list(map(len, words)))
 
     def plainly(word: list[int]) -> list[int]:
-        while found := [(pairs.index(p), at) for at, p in enumerate(zip(word, word[1:])) if p in pairs]:
+        while found := [(pairs.index(p), at) for at, p in enumerate(pairwise(word)) if p in pairs]:
             rank, at = min(found)
             word = [*word[:at], 3 + rank, *word[at + 2 :]]
         return word
 
-    merged_words, merge = [], merges.merge_exactly
-    monkeypatch.setattr(merges, "merge_exactly", lambda s, b: merged_words.append(len(b) - 1) or merge(s, b))
+    monkeypatch.setattr(merges, "merge_exactly", Mock(wraps=merges.merge_exactly))
     tokens, token_bounds = merges.encode(symbols, bounds)
     wanted = list(map(plainly, words))
     assert [part.tolist() for part in np.split(tokens, token_bounds[1:-1])] == wanted
-    guesses = [part[part >= 0].tolist() for part in np.split(merges.speculate(symbols, bounds), bounds[1:-1])]
-    assert merged_words == [sum(guess != right for guess, right in zip(guesses, wanted))]
+    guesses = np.split(merges.speculate(symbols, bounds), bounds[1:-1])
+    wrong = sum(guess[guess >= 0].tolist() != right for guess, right in zip(guesses, wanted))
+    _, merged_bounds = merges.merge_exactly.call_args.args
+    assert len(merged_bounds) - 1 == wrong
 
 
 def test_other_kinds_of_tokenizer_are_refused():

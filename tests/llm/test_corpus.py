@@ -40,5 +40,6 @@ def test_components_of_a_long_path_a_hub_and_a_loop(spark):
     path = [(37 * step % 41, 37 * (step + 1) % 41) for step in range(40)]
     hub = [(900, leaf) for leaf in range(100, 400)]
     edges = spark.createDataFrame([*path, *hub, (1000, 1000)], "a bigint, b bigint")
-    wanted = [(node, 0) for node in range(1, 41)] + [(node, 100) for node in (*range(101, 400), 900)]
+    wanted = [(node, 0) for node in range(1, 41)]
+    wanted += [(node, 100) for node in (*range(101, 400), 900)]
     assert_rows(connected_components(edges), wanted)

@@ -27,10 +27,11 @@ def closed_syncmers(text: str | None, k: int, s: int) -> list[int]:
 
 @pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(9, 8)])
 def test_anchors_match_brute_force_and_leave_no_long_gap(docs, texts, syncmers):
-    wanted = {doc_id: closed_syncmers(text, syncmers.k, syncmers.s) for doc_id, text in texts.items()}
+    k, s = syncmers.k, syncmers.s
+    wanted = {doc_id: closed_syncmers(text, k, s) for doc_id, text in texts.items()}
     anchors = list_anchors(docs, syncmers).drop("anchor")
     assert_rows(anchors, [(doc_id, start) for doc_id, starts in wanted.items() for start in starts])
-    assert max(np.diff([0, *starts]).max() for starts in wanted.values()) <= syncmers.k - syncmers.s
+    assert max(np.diff([0, *starts]).max() for starts in wanted.values()) <= k - s
 
 
 def test_a_passage_has_the_same_anchors_in_any_context():

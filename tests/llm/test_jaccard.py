@@ -85,7 +85,8 @@ def test_the_threshold_itself_links(spark):
 
 
 def test_one_of_repeated_rows_stays_and_texts_without_words_all_do(spark):
-    rows = [(3, "x y"), (3, "x y"), (None, "X Y"), (None, "z"), (3, "w"), (8, ""), (9, ""), (10, None)]
+    rows = [(3, "x y"), (3, "x y"), (None, "X Y"), (None, "z"), (3, "w")]
+    rows += [(8, ""), (9, ""), (10, None)]
     kept = drop_near_copies(documents(spark, rows)).drop("source")
     assert_rows(kept, [(3, "x y"), *rows[3:]])
 

@@ -15,7 +15,8 @@ def rows() -> list[tuple]:
     pick = random.Random(9)
     sources = pick.choices(SOURCES, [12, 5, 1, 3, 4, 2, 3], k=900)
     made = [(n, "w " * pick.choice([1, 3, 10, 40]), source) for n, source in enumerate(sources)]
-    return [*made, (None, None, "a"), (None, "x y", None), (0, " ", "B"), *[(5, "a b c", "B")] * 300]
+    odd = [(None, None, "a"), (None, "x y", None), (0, " ", "B")]
+    return made + odd + [(5, "a b c", "B")] * 300
 
 
 def reshared_targets(sizes: dict, weights: dict, budget: float) -> dict:
@@ -23,7 +24,7 @@ def reshared_targets(sizes: dict, weights: dict, budget: float) -> dict:
     while True:
         left = [source for source in weights if source not in targets]
         level = (budget - sum(targets.values())) / sum(weights[source] for source in left)
-        full = {source: 2.0 * sizes[source] for source in left if level * weights[source] > 2 * sizes[source]}
+        full = {each: 2.0 * sizes[each] for each in left if level * weights[each] > 2 * sizes[each]}
         if not full:
             return targets | {source: level * weights[source] for source in left}
         targets |= full
@@ -41,7 +42,8 @@ def test_sources_meet_their_reshared_targets_within_half_a_document(spark, rows,
     assert len(plan) == len(rows)
     for source, target in targets.items():
         own = [row for row in plan if row.source == source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        [figures] = {(row.source_size, row.target) for row in own}
+        assert figures == (sizes[source], pytest.approx(target))
         assert abs(sum(row.taken for row in own) - target) <= 20
         assert all(abs(row.copies - target / sizes[source]) < 1 for row in own if row.size)
     assert all(row.taken == row.copies * row.size <= 2 * row.size for row in plan)
@@ -65,7 +67,7 @@ def test_long_and_short_documents_have_the_same_chance(spark):
 def test_the_mix_repeats_whole_rows_as_planned(spark, rows):
     docs = with_clashing_columns(documents(spark, rows))
     given = [("B", 1.0), ("B", 1.0), (None, 1.0), ("a", 0.0), ("é", None), ("absent", 5.0)]
-    weights, recipe = spark.createDataFrame(given, "source string, weight double"), Recipe(share=0.8)
+    weights, recipe = spark.createDataFrame(given, ["source", "weight"]), Recipe(share=0.8)
     mixed, planned = mix_sources(docs, weights, recipe), Counter()
     for row in plan_mix(docs, weights, recipe).collect():
         planned[row.doc_id, row.source] += row.copies

@@ -44,8 +44,9 @@ def test_odd_labels_teach_words_that_no_lexicon_lists(spark):
 
 
 def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
-    texts = corpus(1, UNLISTED) | dict.fromkeys(range(800, 1040, 8), "quince marmalade blorp grubnash")
-    labels = spark.createDataFrame([(n, int(n % 8 == 0)) for n in texts], "doc_id bigint, toxic int")
+    copies = dict.fromkeys(range(800, 1040, 8), "quince marmalade blorp grubnash")
+    texts = corpus(1, UNLISTED) | copies
+    labels = spark.createDataFrame([(n, int(n % 8 == 0)) for n in texts], ["doc_id", "toxic"])
     model = fit_toxicity(documents(spark, texts), labels)
     assert flagged(spark, model, {1: "quince marmalade", 2: "grubnash snivlock grubnash"}) == {2}
 
@@ -76,5 +77,6 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     model = LabelModel.fit(ballots, counts, np.full(len(counts), np.nan))
     assert model.prior[1] == pytest.approx(0.2, abs=0.02)
     assert model.accuracies == pytest.approx([toxic[each > 0].mean() for each in votes.T], abs=0.04)
-    assert [{voter, parent} for voter, parent in enumerate(model.parents) if parent >= 0] == [{4, 5}]
+    edges = [{voter, parent} for voter, parent in enumerate(model.parents) if parent >= 0]
+    assert edges == [{4, 5}]
     assert model.correlations[4, 5] > 0.85 and abs(model.correlations[0, 1]) < 0.05
