@@ -2,9 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all rows that the stage before it kept. All
 but the last return the columns of the documents, whatever those are. ``sf_dir`` holds
-``documents.parquet`` and ``labels.parquet``. Null and empty texts are one group of exact copies, whose
-survivor has no words and so isn't taken into the mix. Of repeated rows one stays, and no rows give no
-rows.
+``documents.parquet`` and ``labels.parquet``. Null and empty texts are one group of exact copies,
+whose survivor has no words and so isn't taken into the mix. Of repeated rows one stays, and no rows
+give no rows.
 """
 
 from functools import partial
