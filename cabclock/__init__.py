@@ -1,3 +1,3 @@
 """Learn how long cab rides take, and answer "how long will it take?", on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,13 +2,18 @@
 
 A parameter without a default is a positional argument, and one with a default is an option. A
 stream works off what has arrived and ends, unless ``every`` gives an interval such as "30 seconds".
+Request times are taken as written, unless ``server_zone`` and ``city_zone`` differ.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cabclock.functions.clock import Clocks
 from cabclock.jobs import datasets, history, ingest, lookups, search, serve, train
 from cabclock.models.forest import Forest
 from cabclock.models.store import ModelStore, load_ml_pipeline, load_model, save_model
+from cabclock.operators.csv_inference import infer_column_types
 from cabclock.operators.resolution import Lookups
 from cabclock.plans.catalog import QUERIES
 from cabclock.schemas import (
@@ -21,8 +26,8 @@ from cabclock.schemas import (
 )
 from cabclock.sources.inputs import report_frame, stream_parquet
 from cabclock.sources.tables import Table, open_table, read_parquet
-from cabclock.sources.trip_files import read_trips_by_header, stream_trip_lines
-from cabclock.streaming import accuracy, loading, monitoring, refresh, serving
+from cabclock.sources.trip_files import read_lines, read_trips_by_header, stream_trip_lines
+from cabclock.streaming import accuracy, fresh_lookups, loading, monitoring, refresh, serving
 
 
 def _trips(spark: SparkSession, path: str) -> DataFrame:
@@ -34,9 +39,19 @@ def _serving(spark: SparkSession, lookup_folder: str, model: str) -> tuple[Looku
 
 
 def ingest_files(spark: SparkSession, csv_files: str, output: str) -> DataFrame:
-    """Load trip CSV files into a typed table and a quarantine, and count the bad lines."""
+    """Load trip CSV files into OUTPUT/trips and OUTPUT/quarantine, and count the bad lines."""
     loaded = ingest.ingest_trip_files(spark, csv_files, output)
-    return loaded.quarantine().groupBy("reason", "bad_column").count()
+    return loaded.quarantine.read().groupBy("reason", "bad_column").count()
+
+
+def load_files(spark: SparkSession, csv_files: str, output: str) -> DataFrame:
+    """Load CSV files of any layout into OUTPUT/rows, with inferred types, and OUTPUT/quarantine."""
+    return ingest.load_inferred(spark, csv_files, output)
+
+
+def infer_types(spark: SparkSession, csv_files: str) -> DataFrame:
+    """Show the type of each column in each trip CSV file and in all of them together."""
+    return infer_column_types(read_lines(spark, csv_files)).orderBy("file_name", "column_no")
 
 
 def prepare_trips(spark: SparkSession, meter_records: str, output: str) -> None:
@@ -82,6 +97,12 @@ def update_lookups(
         lookups.update_route_distances(replies, lookup_folder)
 
 
+def list_gaps(spark: SparkSession, requests: str, lookup_folder: str, output: str) -> None:
+    """Write OUTPUT/unresolved, and what to fetch next to OUTPUT/addresses and OUTPUT/routes."""
+    asked = read_parquet(spark, requests, TRIP_REQUESTS)
+    serve.publish_gaps(asked, lookups.load_lookups(spark, lookup_folder), output)
+
+
 def train_model(
     spark: SparkSession,
     csv_files: str,
@@ -89,12 +110,14 @@ def train_model(
     by_header: bool = False,
     trees: str = "20,50,100",
     depths: str = "5,10,15",
+    partitions: int = 0,
 ) -> DataFrame:
     """Tune a forest on trip CSV files and save it. With --by-header, columns are found by name."""
     grid = [(int(count), int(depth)) for count in trees.split(",") for depth in depths.split(",")]
     if by_header:
-        return train.train_tuned_model(read_trips_by_header(spark, csv_files), model, grid)
-    return train.train_from_files(spark, csv_files, model, grid=grid)
+        trips = read_trips_by_header(spark, csv_files)
+        return train.train_tuned_model(trips, model, grid, partitions=partitions)
+    return train.train_from_files(spark, csv_files, model, grid=grid, partitions=partitions)
 
 
 def search_settings(spark: SparkSession, trips: str, output: str, seconds: int = 3600) -> DataFrame:
@@ -130,16 +153,49 @@ def score_trips(spark: SparkSession, trips: str, model: str, output: str) -> Non
     serve.publish_scored_trips(_trips(spark, trips), load_model(spark, model), output)
 
 
-def answer(spark: SparkSession, requests: str, lookup_folder: str, model: str, output: str) -> None:
+def ask(
+    spark: SparkSession,
+    origin: str,
+    destination: str,
+    lookup_folder: str,
+    model: str,
+    flexible: bool = False,
+    at: str = "",
+    server_zone: str = "UTC",
+    city_zone: str = "UTC",
+) -> DataFrame:
+    """Say how long one ride takes now, or --at a server time, and if leaving later is quicker."""
+    clocks = Clocks(server_zone, city_zone, datetime.fromisoformat(at) if at else None)
+    tables, forest = _serving(spark, lookup_folder, model)
+    return serve.advise_rider(origin, destination, flexible, tables, forest, clocks)
+
+
+def answer(
+    spark: SparkSession,
+    requests: str,
+    lookup_folder: str,
+    model: str,
+    output: str,
+    server_zone: str = "UTC",
+    city_zone: str = "UTC",
+) -> None:
     """Write every request's travel minutes to OUTPUT/answers, and OUTPUT/unresolved."""
-    asked = read_parquet(spark, requests, TRIP_REQUESTS)
-    serve.answer_requests(asked, *_serving(spark, lookup_folder, model), output)
+    asked, clocks = read_parquet(spark, requests, TRIP_REQUESTS), Clocks(server_zone, city_zone)
+    serve.answer_requests(asked, *_serving(spark, lookup_folder, model), output, clocks)
 
 
-def advise(spark: SparkSession, requests: str, lookup_folder: str, model: str, output: str) -> None:
+def advise(
+    spark: SparkSession,
+    requests: str,
+    lookup_folder: str,
+    model: str,
+    output: str,
+    server_zone: str = "UTC",
+    city_zone: str = "UTC",
+) -> None:
     """Write whether leaving later is quicker to OUTPUT/advice, and OUTPUT/unresolved."""
-    asked = read_parquet(spark, requests, TRIP_REQUESTS)
-    serve.advise_departures(asked, *_serving(spark, lookup_folder, model), output)
+    asked, clocks = read_parquet(spark, requests, TRIP_REQUESTS), Clocks(server_zone, city_zone)
+    serve.advise_departures(asked, *_serving(spark, lookup_folder, model), output, clocks)
 
 
 def timetable(
@@ -162,21 +218,59 @@ def stream_meters(spark: SparkSession, meter_records: str, output: str, every: s
 
 
 def stream_answers(
-    spark: SparkSession, requests: str, lookup_folder: str, store: str, output: str, every: str = ""
+    spark: SparkSession,
+    requests: str,
+    lookup_folder: str,
+    store: str,
+    output: str,
+    every: str = "",
+    server_zone: str = "UTC",
+    city_zone: str = "UTC",
 ) -> None:
-    """Answer requests as they arrive, with whichever model of the store is in service."""
+    """Answer requests as they arrive, with the newest lookups and the model in service."""
     asked, models = stream_parquet(spark, requests, TRIP_REQUESTS), ModelStore(spark, store)
-    tables = lookups.load_lookups(spark, lookup_folder)
-    serving.answer_stream_from_store(asked, tables, models, output, every).awaitTermination()
+    tables, clocks = lookups.load_lookups(spark, lookup_folder), Clocks(server_zone, city_zone)
+    running = serving.answer_stream_from_store(asked, tables, models, output, every, clocks)
+    running.awaitTermination()
 
 
 def stream_advice(
-    spark: SparkSession, requests: str, lookup_folder: str, model: str, output: str, every: str = ""
+    spark: SparkSession,
+    requests: str,
+    lookup_folder: str,
+    model: str,
+    output: str,
+    every: str = "",
+    server_zone: str = "UTC",
+    city_zone: str = "UTC",
 ) -> None:
     """Give departure advice as requests arrive."""
-    asked = stream_parquet(spark, requests, TRIP_REQUESTS)
+    asked, clocks = stream_parquet(spark, requests, TRIP_REQUESTS), Clocks(server_zone, city_zone)
     tables, forest = _serving(spark, lookup_folder, model)
-    serving.advice_stream(asked, tables, forest, output, every).awaitTermination()
+    serving.advice_stream(asked, tables, forest, output, every, clocks).awaitTermination()
+
+
+def stream_with_replies(
+    spark: SparkSession,
+    requests: str,
+    geocodes: str,
+    distances: str,
+    model: str,
+    output: str,
+    every: str = "",
+    server_zone: str = "UTC",
+    city_zone: str = "UTC",
+) -> None:
+    """Keep OUTPUT/lookups current from arriving replies, and answer requests by what was known."""
+    fresh_lookups.answer_with_arriving_replies(
+        stream_parquet(spark, requests, TRIP_REQUESTS),
+        stream_parquet(spark, geocodes, GEOCODE_REPLIES, files_per_batch=None),
+        stream_parquet(spark, distances, DISTANCE_REPLIES, files_per_batch=None),
+        load_model(spark, model),
+        output,
+        every,
+        Clocks(server_zone, city_zone),
+    ).awaitTermination()
 
 
 def stream_retraining(
@@ -208,7 +302,7 @@ def stream_demand(
 ) -> None:
     """Keep the requests per hour and origin current in OUTPUT/demand."""
     asked = stream_parquet(spark, requests, TRIP_REQUESTS)
-    places = lookups.gazetteer(spark, lookup_folder).read()
+    places = lookups.gazetteer(spark, lookup_folder).answers
     monitoring.demand_stream(asked, places, output, every).awaitTermination()
 
 
@@ -230,7 +324,7 @@ def show(spark: SparkSession, table: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, table: str) -> None:
-    """Rewrite a table that many batches or merges have added to, so that it reads quickly again."""
+    """Rewrite the few parts of a table that streams or merges have added to as a single one."""
     open_table(spark, table).compact()
 
 

@@ -4,6 +4,9 @@ Spark's ``date_trunc``, ``timestampdiff`` and ``unix_micros`` first place a read
 session's zone, which goes wrong around daylight-saving changes. These functions never do.
 """
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,8 +30,12 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / MICROS_PER_MINUTE
 
 
+def _reading(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def epoch_micros(time: Column | str) -> Column:
-    return micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    return micros_between(_reading("1970-01-01"), time)
 
 
 def plus_hours(time: Column | str, hours: Column | int) -> Column:
@@ -42,3 +49,41 @@ def hour_start(time: Column | str) -> Column:
 def month_start(time: Column | str) -> Column:
     """The first day of the reading's month, as a date."""
     return F.trunc(as_column(time).cast("date"), "month")
+
+
+def to_utc(time: Column | str, zone: str) -> Column:
+    """A reading in an hour that the zone's clocks repeat is taken for the earlier moment."""
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
+
+
+def from_utc(time: Column | str, zone: str) -> Column:
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
+
+
+def utc_moments(time: Column | str, zone: str) -> Column:
+    """The moments that a reading can stand for: none in a skipped hour, two in a repeated one.
+
+    The later of two has the offset that is in force a day on.
+    """
+    guesses = F.array(to_utc(time, zone), plus_hours(to_utc(plus_hours(time, 24), zone), -24))
+    return F.filter(F.array_distinct(guesses), lambda utc: from_utc(utc, zone) == as_column(time))
+
+
+@dataclass(frozen=True)
+class Clocks:
+    """Requests are stamped by the server's clock, while the model knows the city's hours.
+
+    With the default zones, times are taken as written. ``held_at`` stops the server's clock at a
+    reading without a zone.
+    """
+
+    server_zone: str = "UTC"
+    city_zone: str = "UTC"
+    held_at: datetime | None = None
+
+    def city_time(self, server_time: Column | str, hours_later: Column | int = 0) -> Column:
+        """What the city's clock shows some elapsed hours after a time. A null time is now."""
+        reading = F.coalesce(server_time, _reading(self.held_at and self.held_at.isoformat()))
+        now = F.timestamp_add("MICROSECOND", F.unix_micros(F.now()), _reading("1970-01-01"))
+        moment = F.coalesce(to_utc(reading, self.server_zone), now)
+        return from_utc(plus_hours(moment, hours_later), self.city_zone)

@@ -42,9 +42,10 @@ def _with_closing_comma(line: str) -> Column:
 
 
 def split_fields(line: str) -> Column:
-    """A line's fields without their enclosing quotes; null if a quote is stray or unclosed."""
+    """A line's fields with their quoting undone; null if a quote is stray or unclosed."""
     quoted = F.regexp_extract_all(_with_closing_comma(line), F.lit(_CONTENT_THEN_COMMA))
-    return F.when(~F.col(line).contains('"'), F.split(line, ",")).when(is_well_formed(line), quoted)
+    plain = F.transform(quoted, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(~F.col(line).contains('"'), F.split(line, ",")).when(is_well_formed(line), plain)
 
 
 def leading_fields(line: str, kinds: Sequence[str]) -> Column:

@@ -15,7 +15,11 @@ def with_json_parts(rows: DataFrame, text: str, **paths: str) -> DataFrame:
     """Parse ``text`` once, and add a variant column for each path, such as ``$.results[0]``.
 
     ``valid_json`` is added too. Where it is false, all the parts are null.
+
+    If an object repeats a key, the last value counts. Spark allows that only by a setting of the
+    session, which it reads when the query runs, so the setting is turned on and stays on.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"xxhash64({text})"
     sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))")
     intact = F.expr(f"try_variant_get(_sealed, '$[1]', 'bigint') <=> {seal}")

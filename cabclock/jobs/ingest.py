@@ -1,69 +1,92 @@
-"""Loading trip CSV files."""
+"""Loading CSV files into a typed table, with the lines that can't be read in another."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabclock.operators import csv_lines
-from cabclock.schemas import TRIPS
-from cabclock.sources import filesystem
+from cabclock.operators import csv_inference, csv_lines
+from cabclock.session import run_together
 from cabclock.sources.inputs import report_frame
+from cabclock.sources.scratch import materialize, scratch_scope
 from cabclock.sources.tables import Table
-from cabclock.sources.trip_files import read_trip_lines
-from cabclock.sources.versions import VersionedFolder, Writer
+from cabclock.sources.trip_files import read_lines, read_trip_lines
+
+_PROFILES = (
+    "column_no int, column_name string, column_type string, null_count bigint, min_value double,"
+    " max_value double, loaded_rows bigint, bad_lines bigint"
+)
 
 
 class LoadedFiles:
-    """The typed table and the quarantine. One pass over the files writes and commits both."""
+    """The tables ``trips`` and ``quarantine`` under one path. Lines are parsed once for both."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.folder = VersionedFolder(spark, path)
+        self.trips = Table(spark, f"{path}/trips")
+        self.quarantine = Table(spark, f"{path}/quarantine")
 
     def replace(self, lines: DataFrame) -> None:
-        self.folder.replace(_sorting_writer(lines))
+        self._load(lines, Table.replace)
 
     def append(self, lines: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Load further lines, and return the ledger of what they brought."""
-        added = self.folder.add(_sorting_writer(lines), batch_id)
-        return csv_lines.file_ledger(self.trips(added), self.quarantine(added))
-
-    def trips(self, version: str | None = None) -> DataFrame:
-        return self._section("trips", f"file_name string, {TRIPS.toDDL()}", version)
-
-    def quarantine(self, version: str | None = None) -> DataFrame:
-        columns = "file_name string, line_text string, reason string, bad_column string"
-        return self._section("quarantine", columns, version)
-
-    def _section(self, name: str, schema: str, version: str | None) -> DataFrame:
-        versions = [version] if version else [each.path for each in self.folder.current()]
-        paths = [f"{path}/section={name}" for path in versions]
-        filled = [path for path in paths if filesystem.exists(self.spark, path)]
-        if not filled:
-            return report_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*filled)
-
-
-def _sorting_writer(lines: DataFrame) -> Writer:
-    good = F.col("reason").isNull()
-    parsed = csv_lines.parse_trip_lines(lines).withColumns(
-        {
-            "line_text": F.when(~good, F.col("line_text")),
-            "section": F.when(good, "trips").otherwise("quarantine"),
-        }
-    )
-    return parsed.write.partitionBy("section").parquet
+        return csv_lines.file_ledger(*self._load(lines, partial(Table.append, batch_id=batch_id)))
+
+    def _load(
+        self, lines: DataFrame, write: Callable[[Table, DataFrame], DataFrame]
+    ) -> list[DataFrame]:
+        bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+        with scratch_scope(self.spark):
+            parsed = csv_lines.parse_trip_lines(lines).withColumn("line_text", bad_text)
+            parsed = materialize(parsed)
+            return run_together(
+                self.spark,
+                [
+                    lambda: write(self.trips, csv_lines.good_trips(parsed)),
+                    lambda: write(self.quarantine, csv_lines.bad_lines(parsed)),
+                ],
+            )
 
 
 def ingest_trip_files(
     spark: SparkSession, pattern: str, output: str, in_parts: bool = False
 ) -> LoadedFiles:
-    """Load the files that match ``pattern``, replacing what an earlier run loaded."""
+    """Load the trip files that match ``pattern``, replacing what an earlier run loaded."""
     loaded = LoadedFiles(spark, output)
     loaded.replace(read_trip_lines(spark, pattern, in_parts))
     return loaded
 
 
-def quarantine_lines(numbered_lines: DataFrame, output: str) -> DataFrame:
-    """Publish every unreadable line with its place and cause."""
-    parsed = csv_lines.parse_trip_lines(csv_lines.data_lines(numbered_lines))
-    return Table(numbered_lines.sparkSession, output).replace(csv_lines.bad_lines(parsed))
+def load_inferred(
+    spark: SparkSession, pattern: str, output: str, in_parts: bool = False
+) -> DataFrame:
+    """Load CSV files of any layout, replacing ``output/rows`` and ``output/quarantine``.
+
+    Columns are named by the header of the file with the least name, and each gets the narrowest
+    type that fits all its values in all files. Returns one row per column with its type, nulls and
+    range, beside the numbers of loaded and bad lines. Under a badly quoted header every line is
+    bad.
+    """
+    lines = read_lines(spark, pattern, in_parts)
+    header = csv_inference.folder_header(lines)
+    with scratch_scope(spark):
+        split = materialize(csv_inference.split_by_header(lines, header))
+        good, bad = split.where("reason IS NULL"), split.where("reason IS NOT NULL").drop("fields")
+        profiles = csv_inference.profile_columns(good, header)
+        typed = csv_inference.typed_rows(good, profiles)
+        counts = run_together(
+            spark,
+            [
+                lambda: Table(spark, f"{output}/rows").replace(typed).count(),
+                lambda: Table(spark, f"{output}/quarantine").replace(bad).count(),
+            ],
+        )
+    return report_frame(spark, [(*profile, *counts) for profile in profiles], _PROFILES)
+
+
+def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
+    """Publish every unreadable line of trip files with its place and cause."""
+    parsed = csv_lines.parse_trip_lines(csv_lines.data_lines(lines))
+    return Table(lines.sparkSession, output).replace(csv_lines.bad_lines(parsed))

@@ -1,6 +1,7 @@
 """Keeping the two lookup tables of serving up to date from the logged service replies."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,62 +15,78 @@ from cabclock.sources.scratch import scratch_scope
 from cabclock.sources.tables import KeyedTable
 
 
-def gazetteer(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/gazetteer", ["address_key"], replies.NEWEST)
+class StoredLookup(NamedTuple):
+    """What is kept of one service: each key's newest answer, and the replies that gave none."""
+
+    answers: KeyedTable
+    unusable: KeyedTable
+    is_usable: Column
+    per_key: Callable[[DataFrame], DataFrame]
+
+    def merge(self, parsed: DataFrame) -> None:
+        """Take in parsed replies, in any order. Those that change nothing aren't written."""
+        with scratch_scope(self.answers.spark):
+            # Only the bodies that could not be used are worth carrying along.
+            parsed = reusable(parsed.withColumn("body", F.when(~self.is_usable, F.col("body"))))
+            newest = self.per_key(parsed.where(self.is_usable)).drop("fetches")
+            run_together(
+                self.answers.spark,
+                [
+                    lambda: self.answers.upsert_news(newest),
+                    lambda: self.unusable.upsert_news(parsed.where(~self.is_usable)),
+                ],
+            )
+
+    def read(self) -> DataFrame:
+        """The answers, and the keys that have none with their number of ``fetches``.
+
+        A query for the answers alone doesn't read the unusable replies.
+        """
+        answers, keys = self.answers.read(), self.answers.keys
+        if not self.unusable.exists():
+            return answers.withColumn("fetches", F.lit(None).cast("bigint"))
+        failed = self.per_key(self.unusable.read()).select(*keys, "fetches")
+        unanswered = failed.join(answers, keys, "left_anti")
+        return answers.unionByName(unanswered, allowMissingColumns=True)
+
+
+def gazetteer(spark: SparkSession, folder: str) -> StoredLookup:
+    return StoredLookup(
+        KeyedTable(spark, f"{folder}/gazetteer", ["address_key"], replies.NEWEST),
+        KeyedTable(spark, f"{folder}/unusable_geocode_replies", ["reply_id"]),
+        replies.has_location(),
+        replies.fetched_places,
+    )
 
 
-def route_distances(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/route_distances", LOCATION_PAIR, replies.NEWEST)
+def route_distances(spark: SparkSession, folder: str) -> StoredLookup:
+    return StoredLookup(
+        KeyedTable(spark, f"{folder}/route_distances", LOCATION_PAIR, replies.NEWEST),
+        KeyedTable(spark, f"{folder}/unusable_distance_replies", ["reply_id"]),
+        replies.has_miles(),
+        replies.fetched_routes,
+    )
 
 
-def unusable_replies(spark: SparkSession, folder: str, service: str) -> KeyedTable:
-    """The replies of the ``geocode`` or ``distance`` service that gave no answer."""
-    return KeyedTable(spark, f"{folder}/unusable_{service}_replies", ["reply_id"])
+def load_lookups(spark: SparkSession, folder: str) -> Lookups:
+    """The stored lookups as of now. A stream that is given them reads them anew for each batch."""
+    places, routes = gazetteer(spark, folder), route_distances(spark, folder)
 
+    def load() -> Lookups:
+        return Lookups(places.read(), routes.read(), reload=load)
 
-def load_lookups(spark: SparkSession, folder: str) -> Lookups:
-    return Lookups(gazetteer(spark, folder).read(), route_distances(spark, folder).read())
+    return load()
 
 
 def update_gazetteer(geocode_replies: DataFrame, folder: str) -> DataFrame:
     """Merge replies into the gazetteer, in any order and as often as you like, and return it."""
-    spark = geocode_replies.sparkSession
-    return _merge(
-        replies.read_locations(geocode_replies),
-        replies.has_location(),
-        replies.fetched_places,
-        gazetteer(spark, folder),
-        unusable_replies(spark, folder, "geocode"),
-    )
+    places = gazetteer(geocode_replies.sparkSession, folder)
+    places.merge(replies.read_locations(geocode_replies))
+    return places.answers.read()
 
 
 def update_route_distances(distance_replies: DataFrame, folder: str) -> DataFrame:
     """Merge replies into the table of driving miles, like ``update_gazetteer``, and return it."""
-    spark = distance_replies.sparkSession
-    return _merge(
-        replies.read_miles(distance_replies),
-        replies.has_miles(),
-        replies.fetched_routes,
-        route_distances(spark, folder),
-        unusable_replies(spark, folder, "distance"),
-    )
-
-
-def _merge(
-    parsed: DataFrame,
-    usable: Column,
-    newest_per_key: Callable[[DataFrame], DataFrame],
-    table: KeyedTable,
-    set_aside: KeyedTable,
-) -> DataFrame:
-    with scratch_scope(table.spark):
-        # Only the bodies that could not be used are worth carrying along.
-        parsed = reusable(parsed.withColumn("body", F.when(~usable, F.col("body"))))
-        run_together(
-            table.spark,
-            [
-                lambda: table.upsert(newest_per_key(parsed.where(usable)).drop("fetches")),
-                lambda: set_aside.upsert(parsed.where(~usable)),
-            ],
-        )
-    return table.read()
+    routes = route_distances(distance_replies.sparkSession, folder)
+    routes.merge(replies.read_miles(distance_replies))
+    return routes.answers.read()

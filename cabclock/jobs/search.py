@@ -1,31 +1,37 @@
-"""Searching forest settings within a time budget, by successive halving.
+"""Searching forest settings within a time budget, by asynchronous successive halving.
 
-Every candidate is first tried with a few trees. The best third goes on to three times as many
-trees, and so on until one is left (Jamieson and Talwalkar, 2016). All trials use all the training
-trips. Results are stored as they come in, so a stopped search resumes where it was.
+The training job's grid is tried first, as the mark to beat. Further candidates start with a few
+trees, and whichever is among the best third at its size goes on to the next (Li and others, "A
+system for massively parallel hyperparameter tuning", 2020). New candidates keep starting until the
+budget or the space runs out. All trials use all the training trips. Results are stored as they come
+in, so a stopped search resumes where it was.
 """
 
 import math
 import random
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count, product
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.functions.draws import SEED
-from cabclock.models.fitting import fit_forest, rmse
-from cabclock.models.tuning import VALIDATION_SHARE
+from cabclock.models.fitting import grow_forest, laid_out, rmse
+from cabclock.models.tuning import GRID, VALIDATION_SHARE, validate_grid
 from cabclock.operators.features import labelled_trips
 from cabclock.operators.outliers import trim_outliers
 from cabclock.operators.splits import on_side, random_split
 from cabclock.session import run_together
 from cabclock.sources.inputs import report_frame
+from cabclock.sources.scratch import scratch_scope
 from cabclock.sources.tables import Table
 
+# The numbers of trees that a candidate passes through.
+RUNGS = (10, 40, 160)
+
 _CUT = 3
 _TRIALS_AT_ONCE = 3
 
@@ -36,15 +42,27 @@ _TRIALS = (
 
 
 class Settings(NamedTuple):
+    """The defaults are those that the grid uses."""
+
     max_depth: int
-    min_leaf_rows: int
-    features_per_split: int
-    max_bins: int
+    min_leaf_rows: int = 1
+    features_per_split: int = 4
+    max_bins: int = 32
+
+
+class _Outcome(NamedTuple):
+    error: float
+    seconds: float
 
 
-def draw_candidates(how_many: int = 9, seed: int = SEED) -> list[Settings]:
-    space = product((6, 8, 10, 12), (5, 20, 50), (3, 5, 8), (32, 64))
-    return random.Random(seed).sample([Settings(*values) for values in space], how_many)
+_Trial = tuple[int, Settings]
+
+
+def default_candidates(seed: int = SEED) -> list[Settings]:
+    """The whole space, in random order."""
+    space = product((8, 10, 12, 15, 18, 22), (3, 5, 10, 20, 50), (3, 4, 6, 8), (32, 64, 128))
+    candidates = [Settings(*values) for values in space]
+    return random.Random(seed).sample(candidates, len(candidates))
 
 
 def search_settings(
@@ -52,7 +70,8 @@ def search_settings(
     output: str,
     budget_seconds: float,
     candidates: Sequence[Settings] | None = None,
-    first_trees: int = 2,
+    rungs: Sequence[int] = RUNGS,
+    grid: Sequence[tuple[int, int]] = GRID,
 ) -> DataFrame:
     """Run or resume the search kept at ``output``, and return its trials with the best one marked.
 
@@ -60,40 +79,67 @@ def search_settings(
     budget. Run again with a larger budget to go on.
     """
     spark = trips.sparkSession
+    candidates = default_candidates() if candidates is None else candidates
     log = Table(spark, output, _TRIALS)
-    earlier = log.read_or_empty().collect()
-    errors = {(trees, Settings(*settings)): error for trees, *settings, error, _ in earlier}
-    spent = sum(trial.seconds for trial in earlier)
+    done = {
+        (trees, Settings(*settings)): _Outcome(error, seconds)
+        for trees, *settings, error, seconds in log.read_or_empty().collect()
+    }
+
+    def seconds_left() -> float:
+        return budget_seconds - sum(outcome.seconds for outcome in done.values())
+
+    def record(errors: dict[_Trial, float], started: float) -> None:
+        seconds = (time.monotonic() - started) / len(errors)
+        new = {trial: _Outcome(errors[trial], seconds) for trial in errors if trial not in done}
+        rows = [(trees, *settings, *outcome) for (trees, settings), outcome in new.items()]
+        log.append(report_frame(spark, rows, _TRIALS).coalesce(1))
+        done.update(new)
 
     split = random_split(labelled_trips(trips), VALIDATION_SHARE)
     training, _ = trim_outliers(on_side(split, "train"), "min_duration")
-    validate = partial(_validate, training, on_side(split, "test"))
-    alive = list(candidates or draw_candidates())
-    for rung in count():
-        trees = first_trees * _CUT**rung
-        untried = [settings for settings in alive if (trees, settings) not in errors]
-        while untried and spent < budget_seconds:
-            wave, untried = untried[:_TRIALS_AT_ONCE], untried[_TRIALS_AT_ONCE:]
+    validation = on_side(split, "test")
+    if seconds_left() > 0 and any((trees, Settings(depth)) not in done for trees, depth in grid):
+        started = time.monotonic()
+        with scratch_scope(spark):
+            points = validate_grid(training, validation, grid)
+        record({(trees, Settings(depth)): error for error, trees, depth in points}, started)
+
+    with laid_out(training) as vectors:
+        while seconds_left() > 0:
             started = time.monotonic()
-            found = run_together(spark, (partial(validate, trees, settings) for settings in wave))
-            seconds = time.monotonic() - started
-            trials = [(trees, *s, error, seconds / len(wave)) for s, error in zip(wave, found)]
-            log.append(report_frame(spark, trials, _TRIALS).coalesce(1))
-            errors |= {(trees, settings): error for settings, error in zip(wave, found)}
-            spent += seconds
-        if untried or len(alive) == 1:
-            break
-        ranked = sorted((errors[trees, settings], settings) for settings in alive)
-        alive = [settings for _, settings in ranked[: math.ceil(len(alive) / _CUT)]]
+            wave = list(islice(_upcoming(done, candidates, rungs, seconds_left()), _TRIALS_AT_ONCE))
+            if not wave:
+                break
+            fits = (partial(_validate, vectors, validation, *trial) for trial in wave)
+            record(dict(zip(wave, run_together(spark, fits))), started)
 
     trials = log.read_or_empty()
     ranking = F.struct("validation_rmse", "num_trees", *Settings._fields)
     return trials.withColumn("is_best", ranking == trials.agg(F.min(ranking)).scalar())
 
 
-def _validate(training: DataFrame, validation: DataFrame, trees: int, settings: Settings) -> float:
-    forest = fit_forest(
-        training,
+def _upcoming(
+    done: dict[_Trial, _Outcome],
+    candidates: Sequence[Settings],
+    rungs: Sequence[int],
+    seconds_left: float,
+) -> Iterator[_Trial]:
+    """The promotions that the time left should cover, the largest first, then new candidates."""
+    untried = [(rungs[0], each) for each in candidates if (rungs[0], each) not in done]
+    share = math.floor if untried else math.ceil
+    for trees, more_trees in reversed(list(pairwise(rungs))):
+        ranked = sorted((done[trees, each], each) for each in candidates if (trees, each) in done)
+        for outcome, settings in ranked[: share(len(ranked) / _CUT)]:
+            fits_in_time = outcome.seconds * more_trees / trees <= seconds_left
+            if fits_in_time and (more_trees, settings) not in done:
+                yield more_trees, settings
+    yield from untried
+
+
+def _validate(vectors: DataFrame, validation: DataFrame, trees: int, settings: Settings) -> float:
+    forest = grow_forest(
+        vectors,
         trees,
         settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,

@@ -1,29 +1,59 @@
-"""Answering travel-time requests in bulk with a saved model."""
+"""Answering travel-time requests with a saved model."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cabclock.functions.clock import Clocks
 from cabclock.models.evaluation import with_errors
 from cabclock.models.forest import Forest
 from cabclock.operators import advice, resolution
 from cabclock.operators.features import scorable_trips
 from cabclock.operators.resolution import Lookups
 from cabclock.session import run_together
+from cabclock.sources.inputs import report_frame
 from cabclock.sources.scratch import scratch_scope
 from cabclock.sources.tables import Table
 
 
-def answer_requests(requests: DataFrame, lookups: Lookups, model: Forest, output: str) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, lookups: Lookups, model: Forest, output: str, clocks: Clocks = Clocks()
+) -> DataFrame:
     """Publish ``output/answers``, one per request, and ``output/unresolved``; return the first."""
-    return _serve(advice.answers, "answers", requests, lookups, model, output)
+    respond = partial(advice.answers, clocks=clocks)
+    return _serve(respond, "answers", requests, lookups, model, output)
 
 
 def advise_departures(
-    requests: DataFrame, lookups: Lookups, model: Forest, output: str
+    requests: DataFrame, lookups: Lookups, model: Forest, output: str, clocks: Clocks = Clocks()
 ) -> DataFrame:
     """Publish ``output/advice`` and ``output/unresolved``; return the first."""
-    return _serve(advice.advice, "advice", requests, lookups, model, output)
+    return _serve(partial(advice.advice, clocks=clocks), "advice", requests, lookups, model, output)
+
+
+def advise_riders(
+    requests: DataFrame, lookups: Lookups, model: Forest, clocks: Clocks = Clocks()
+) -> DataFrame:
+    """Reply to each ``request_id``, ``origin``, ``destination`` and ``flexible``, resolved or not.
+
+    A request without ``requested_at`` is asked now, or at the time at which the clock is held.
+    """
+    return advice.replies_to_riders(resolution.resolve_requests(requests, lookups), model, clocks)
+
+
+def advise_rider(
+    origin: str,
+    destination: str,
+    flexible: bool,
+    lookups: Lookups,
+    model: Forest,
+    clocks: Clocks = Clocks(),
+) -> DataFrame:
+    """The one row that replies to a rider who asks now."""
+    columns = "request_id bigint, origin string, destination string, flexible boolean"
+    asked = report_frame(lookups.places.sparkSession, [(0, origin, destination, flexible)], columns)
+    return advise_riders(asked, lookups, model, clocks).drop("request_id")
 
 
 def _serve(
@@ -55,6 +85,17 @@ def publish_lookup_states(requests: DataFrame, lookups: Lookups, output: str) ->
     return Table(requests.sparkSession, output).replace(resolution.lookup_states(requests, lookups))
 
 
+def publish_gaps(requests: DataFrame, lookups: Lookups, output: str) -> None:
+    """Publish ``output/unresolved``, and the ``addresses`` and ``routes`` still to be fetched."""
+    spark = requests.sparkSession
+    with scratch_scope(spark):
+        lookups = lookups.at_rest()
+        publish_lookup_states(requests, lookups, f"{output}/unresolved")
+        addresses = resolution.geocode_worklist(requests, lookups.places)
+        Table(spark, f"{output}/addresses").replace(addresses)
+        Table(spark, f"{output}/routes").replace(resolution.distance_worklist(requests, lookups))
+
+
 def publish_timetable(
     requests: DataFrame, lookups: Lookups, model: Forest, output: str
 ) -> DataFrame:

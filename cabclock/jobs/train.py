@@ -1,25 +1,25 @@
 """Training the duration model, and deciding whether a retrained one goes into service."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabclock.functions.draws import SEED
+from cabclock.functions.draws import SEED, uniform
 from cabclock.models.fitting import FittedForest, TrainingSet, fit_forest, rmse
 from cabclock.models.forest import Forest
 from cabclock.models.insight import feature_importances
 from cabclock.models.store import ModelStore, load_model, save_model
 from cabclock.models.tuning import GRID, VALIDATION_SHARE, validate_grid
-from cabclock.operators.csv_lines import good_trips, parse_trip_lines
-from cabclock.operators.features import labelled_trips
+from cabclock.operators.csv_lines import parse_trip_lines
+from cabclock.operators.features import complete_trips, labelled_trips, with_distances
 from cabclock.operators.meters import fresh_rides
 from cabclock.operators.outliers import trim_outliers
-from cabclock.operators.splits import TEST_SHARE
-from cabclock.schemas import FEATURES, LABEL
+from cabclock.operators.splits import TEST_SHARE, with_content_ids
+from cabclock.schemas import MEASURES
 from cabclock.sources.scratch import materialize, scratch_scope
 from cabclock.sources.trip_files import read_trip_lines
 
@@ -33,37 +33,56 @@ def train_from_files(
     in_parts: bool = False,
     grid: Sequence[tuple[int, int]] = GRID,
     seed: int = SEED,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """``train_tuned_model`` on the readable lines of the trip CSV files that match ``pattern``."""
-    trips = good_trips(parse_trip_lines(read_trip_lines(spark, pattern, in_parts)))
-    return train_tuned_model(trips, model_path, grid, seed)
+    """``train_tuned_model`` on the readable lines of the trip CSV files that match ``pattern``.
+
+    The number of other lines is logged, and saved with the model as ``rejected_lines``.
+    """
+    with scratch_scope(spark):
+        lines = parse_trip_lines(read_trip_lines(spark, pattern, in_parts))
+        parsed = materialize(lines.select(*MEASURES, "reason"))
+        rejected = parsed.where("reason IS NOT NULL").count()
+        if rejected:
+            _log.warning("%d lines can't be read; ingest-files lists them", rejected)
+        trips, notes = parsed.where("reason IS NULL"), {"rejected_lines": rejected}
+        return train_tuned_model(trips, model_path, grid, seed, partitions, notes)
 
 
 def train_tuned_model(
-    trips: DataFrame, model_path: str, grid: Sequence[tuple[int, int]] = GRID, seed: int = SEED
+    trips: DataFrame,
+    model_path: str,
+    grid: Sequence[tuple[int, int]] = GRID,
+    seed: int = SEED,
+    partitions: int | None = None,
+    notes: Mapping | None = None,
 ) -> DataFrame:
     """Clean, split and trim the trips, tune a forest, and save the best one at ``model_path``.
 
-    Only the nine measures are needed. Returns one row per feature with its importance, beside the
-    chosen settings and the errors on test rows that no fit has seen.
+    Only the nine measures are needed. The result depends on them, the seed and ``partitions`` (see
+    ``laid_out``), not on their order or files. ``notes`` are saved with the model's metrics.
+
+    Returns one row per feature with its importance, beside the chosen settings and the errors on
+    test rows that no fit has seen.
     """
     spark = trips.sparkSession
     with scratch_scope(spark):
-        # Ids may be missing or repeated, so each row gets a draw of its own, in a fixed order.
-        # It is written down with the row, so no retry can move a row to the other side.
-        columns = [*FEATURES, "min_duration", LABEL]
-        ordered = labelled_trips(trips).select(columns).sortWithinPartitions(columns)
-        examples = materialize(ordered.withColumn("draw", F.rand(seed)))
-        is_test = F.col("draw") < TEST_SHARE
-        held_out = F.col("draw") < TEST_SHARE + (1 - TEST_SHARE) * VALIDATION_SHARE
+        # Ids may be missing or repeated, so each row gets one from its content.
+        identified = with_content_ids(complete_trips(trips).select(*MEASURES))
+        examples = materialize(with_distances(identified))
+        draw = uniform("trip_id", seed)
+        is_test = draw < TEST_SHARE
+        held_out = draw < TEST_SHARE + (1 - TEST_SHARE) * VALIDATION_SHARE
         training = TrainingSet.of(examples.where(~is_test))
         test = examples.where(is_test & training.fence.keeps())
 
         fit_rows, validation_rows = training.rows.where(~held_out), training.rows.where(held_out)
-        points = validate_grid(fit_rows, validation_rows, grid, seed)
+        points = validate_grid(fit_rows, validation_rows, grid, seed, partitions)
         best = min(points)
         _log.info("Refitting %s on %d trips", best, training.size)
-        refitted = fit_forest(training.rows, best.num_trees, best.max_depth, seed=seed)
+        refitted = fit_forest(
+            training.rows, best.num_trees, best.max_depth, seed=seed, partitions=partitions
+        )
         model = Forest(materialize(refitted.nodes()))
 
         errors = model.predict(test).agg(
@@ -80,7 +99,7 @@ def train_tuned_model(
             **errors.first().asDict(),
         }
         record = {"fence": asdict(training.fence), "grid": [point._asdict() for point in points]}
-        save_model(model.nodes, model_path, model.features, metrics | record)
+        save_model(model.nodes, model_path, model.features, {**metrics, **record, **(notes or {})})
 
     kinds = {"num_trees": "int", "max_depth": "int", **dict(errors.dtypes)}
     return feature_importances(load_model(spark, model_path).nodes).withColumns(

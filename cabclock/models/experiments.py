@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from cabclock.models.fitting import (
     TrainingSet,
     fit_forest,
     fit_regressor,
+    laid_out,
     predict_with,
     rmse,
 )
@@ -47,10 +48,9 @@ def out_of_fold_predictions(labelled: DataFrame, folds: int = 5) -> DataFrame:
     """Predict every trip with a forest that was fitted on the other folds."""
     trips = labelled.withColumn("fold", (uniform("trip_id") * folds).cast("int"))
     fits = (partial(fit_without_outliers, trips.where(F.col("fold") != n)) for n in range(folds))
-    for n, forest in enumerate(run_together(trips.sparkSession, fits)):
-        trips = forest.predict(trips, f"without_{n}")
-    own = F.coalesce(*(F.when(F.col("fold") == n, F.col(f"without_{n}")) for n in range(folds)))
-    return trips.select("trip_id", "fold", LABEL, own.alias("prediction"))
+    forests = enumerate(run_together(trips.sparkSession, fits))
+    predicted = (forest.predict(trips.where(F.col("fold") == n)) for n, forest in forests)
+    return reduce(DataFrame.union, predicted).select("trip_id", "fold", LABEL, "prediction")
 
 
 def grid_report(labelled: DataFrame, grid: Sequence[tuple[int, int]] = GRID) -> DataFrame:
@@ -133,8 +133,9 @@ def compare_regressors(labelled: DataFrame) -> DataFrame:
         "random_forest": RandomForestRegressor(numTrees=20, maxDepth=5, seed=SEED),
         "single_tree": DecisionTreeRegressor(maxDepth=5, seed=SEED),
     }
-    fits = (partial(fit_regressor, training.rows, learner) for learner in learners.values())
-    models = dict(zip(learners, run_together(spark, fits)))
+    with laid_out(training.rows) as vectors:
+        fits = (partial(fit_regressor, vectors, learner) for learner in learners.values())
+        models = dict(zip(learners, run_together(spark, fits)))
     figures = [F.count("*").alias("rows"), *(rmse(name).alias(name) for name in models)]
     train, test = run_together(
         spark,

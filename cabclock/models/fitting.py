@@ -1,6 +1,8 @@
 """Fitting Spark ML models to the log duration of labelled trips."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
@@ -17,16 +19,18 @@ from pyspark.sql import functions as F
 from cabclock.functions.draws import SEED
 from cabclock.functions.numeric import as_column, root_mean_square
 from cabclock.operators.outliers import Fence, trim_outliers
-from cabclock.operators.sizing import in_few_tasks
 from cabclock.schemas import FEATURES, LABEL
 from cabclock.session import run_together
-from cabclock.sources.scratch import scratch_folder
+from cabclock.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # Spark ML does its work per node on one thread, and a deep tree has tens of thousands of nodes.
 # A forest's trees are independent, so a large forest is grown as several groves side by side.
 _TREES_PER_GROVE = 25
+_GROVES_AT_ONCE = 8
 _SEED_STRIDE = 1_000_003
 
+_ROWS_FOR_ONE_PARTITION = 50_000
+
 _VECTOR = "_features"
 
 
@@ -57,19 +61,30 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
 
 
-def fit_regressor(
-    training: DataFrame,
-    learner: Estimator,
-    features: Sequence[str] = FEATURES,
-    tasks: int | None = None,
-) -> Model:
-    """Fit any Spark ML regressor, on all cores or in a share of ``tasks``.
+@contextmanager
+def laid_out(
+    training: DataFrame, features: Sequence[str] = FEATURES, partitions: int | None = None
+) -> Iterator[DataFrame]:
+    """Feature vectors and labels that any number of fits can share, from one scan of ``training``.
 
-    Every task shuffles statistics for every tree node, so no more tasks are used than that.
+    Spark ML draws its samples by partition and position. So the trips are dealt into ``partitions``
+    by ``trip_id`` and sorted, which makes a seeded fit depend on the trips and that number alone,
+    and not on files, cores or settings. Each partition adds work for every tree node, so by default
+    their number grows with the square root of the trips: 5 for a million, 4,500 for a trillion.
     """
-    tasks = tasks or training.sparkSession.sparkContext.defaultParallelism
-    examples = in_few_tasks(training.select(*features, LABEL), tasks)
-    vectors = _assembler(features).transform(examples)
+    with scratch_scope(training.sparkSession):
+        examples = materialize(training.select("trip_id", *features, LABEL))
+        partitions = partitions or math.isqrt(examples.count() // _ROWS_FOR_ONE_PARTITION) + 1
+        ordered = examples.repartition(partitions, "trip_id").sortWithinPartitions(examples.columns)
+        vectors = _assembler(features).transform(ordered).select(_VECTOR, LABEL).persist()
+        try:
+            yield vectors
+        finally:
+            vectors.unpersist()
+
+
+def fit_regressor(vectors: DataFrame, learner: Estimator) -> Model:
+    """Fit any Spark ML regressor on what ``laid_out`` gives."""
     return learner.setFeaturesCol(_VECTOR).setLabelCol(LABEL).fit(vectors)
 
 
@@ -133,10 +148,23 @@ def fit_forest(
     max_depth: int = 5,
     features: Sequence[str] = FEATURES,
     seed: int = SEED,
+    partitions: int | None = None,
+) -> FittedForest:
+    """Fit a random forest. The same trips, ``seed`` and ``partitions`` give the same forest."""
+    with laid_out(training, features, partitions) as vectors:
+        return grow_forest(vectors, num_trees, max_depth, features, seed)
+
+
+def grow_forest(
+    vectors: DataFrame,
+    num_trees: int,
+    max_depth: int,
+    features: Sequence[str] = FEATURES,
+    seed: int = SEED,
     **settings,
 ) -> FittedForest:
-    """Fit a random forest. ``settings`` are further parameters of ``RandomForestRegressor``."""
-    spark = training.sparkSession
+    """Fit on what ``laid_out`` gives. ``settings`` are parameters of ``RandomForestRegressor``."""
+    spark = vectors.sparkSession
     # Spark ML's default for forests, except that it would give a grove of one tree all features.
     settings.setdefault("featureSubsetStrategy", "onethird")
     learners = [
@@ -150,9 +178,8 @@ def fit_forest(
         )
         for first in range(0, num_trees, _TREES_PER_GROVE)
     ]
-    tasks = -(-spark.sparkContext.defaultParallelism // len(learners))
-    fits = (partial(fit_regressor, training, learner, features, tasks) for learner in learners)
-    return FittedForest(spark, run_together(spark, fits), features)
+    fits = (partial(fit_regressor, vectors, learner) for learner in learners)
+    return FittedForest(spark, run_together(spark, fits, _GROVES_AT_ONCE), features)
 
 
 def _as_node_table(saved: DataFrame) -> DataFrame:

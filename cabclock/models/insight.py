@@ -61,8 +61,9 @@ def hourly_dependence(trips: DataFrame, model: Forest) -> DataFrame:
 def explain_predictions(requests: DataFrame, model: Forest) -> DataFrame:
     """Per request and feature, a contribution; with the base value they sum to the prediction."""
     base_value = model.nodes.where(F.col("node_no") == 1).agg(F.avg("node_value")).scalar()
-    explained = model.contributions(model.predict(requests), "contributions")
-    return explained.withColumn("base_value", base_value).select(
+    explained = model.contributions(requests, "contributions").withColumn("base_value", base_value)
+    prediction = F.aggregate("contributions", "base_value", lambda total, more: total + more)
+    return explained.withColumn("prediction", prediction).select(
         "request_id",
         F.posexplode_outer("contributions").alias("feature_idx", "contribution"),
         "base_value",

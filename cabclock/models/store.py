@@ -31,13 +31,14 @@ def save_model(
 
 
 def load_model(spark: SparkSession, path: str) -> Forest:
-    folder = _newest(spark, path)
+    folder = _newest(VersionedFolder(spark, path))
     features = json.loads(read_text(spark, f"{folder}/model.json"))["features"]
     return Forest(spark.read.schema(_NODES).parquet(f"{folder}/nodes"), features)
 
 
 def load_metrics(spark: SparkSession, path: str) -> dict:
-    return json.loads(read_text(spark, f"{_newest(spark, path)}/model.json"))["metrics"]
+    folder = _newest(VersionedFolder(spark, path))
+    return json.loads(read_text(spark, f"{folder}/model.json"))["metrics"]
 
 
 def load_ml_pipeline(spark: SparkSession, path: str) -> Forest:
@@ -52,11 +53,11 @@ def load_ml_pipeline(spark: SparkSession, path: str) -> Forest:
     return Forest(FittedForest(spark, groves, features).nodes(), features)
 
 
-def _newest(spark: SparkSession, path: str) -> str:
-    versions = VersionedFolder(spark, path).current()
-    if not versions:
-        raise FileNotFoundError(f"No model has been saved at {path}")
-    return versions[-1].path
+def _newest(folder: VersionedFolder) -> str:
+    paths = folder.current()
+    if not paths:
+        raise FileNotFoundError(f"No model has been saved at {folder.path}")
+    return paths[-1]
 
 
 class ModelStore:
@@ -82,8 +83,8 @@ class ModelStore:
 
     def promote(self, name: str) -> None:
         """Put a saved model into service. Promoting an earlier one rolls back."""
-        _newest(self.spark, self.model_path(name))
+        _newest(VersionedFolder(self.spark, self.model_path(name)))
         self._pointer.replace(lambda folder: write_text(self.spark, f"{folder}/name.txt", name))
 
     def serving_name(self) -> str:
-        return read_text(self.spark, f"{_newest(self.spark, self._pointer.path)}/name.txt")
+        return read_text(self.spark, f"{_newest(self._pointer)}/name.txt")

@@ -31,6 +31,7 @@ def validate_grid(
     validation: DataFrame,
     grid: Sequence[tuple[int, int]] = GRID,
     seed: int = SEED,
+    partitions: int | None = None,
 ) -> list[GridPoint]:
     """The validation error of every (number of trees, depth), from one fit and one scoring pass.
 
@@ -39,7 +40,7 @@ def validate_grid(
     and depth d, and no smaller setting needs a fit of its own.
     """
     most_trees, greatest_depth = map(max, zip(*grid))
-    fitted = fit_forest(training, most_trees, greatest_depth, seed=seed)
+    fitted = fit_forest(training, most_trees, greatest_depth, seed=seed, partitions=partitions)
     forest = Forest(materialize(fitted.nodes()))
     scored = forest.predict_pruned(spread(validation), grid, "predictions")
     errors = scored.agg(*(rmse(F.col("predictions")[i]) for i in range(len(grid)))).first()

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabclock.functions.clock import calendar_parts, plus_hours
+from cabclock.functions.clock import Clocks, calendar_parts, plus_hours
 from cabclock.functions.geo import haversine_miles
 from cabclock.functions.numeric import eta_minutes
 from cabclock.models.forest import Forest
@@ -36,9 +36,9 @@ def with_eta(requests: DataFrame, model: Forest) -> DataFrame:
     return model.predict(requests).withColumn("eta_minutes", eta_minutes("prediction"))
 
 
-def answers(resolved: DataFrame, model: Forest) -> DataFrame:
+def answers(resolved: DataFrame, model: Forest, clocks: Clocks = Clocks()) -> DataFrame:
     """Every request with its status, whatever was found for it, and its ETA if it resolved."""
-    featured = resolution.with_request_features(resolved)
+    featured = resolution.with_request_features(resolved, clocks=clocks)
     return with_eta(featured, model).select(*ANSWER_COLUMNS, "requested_at")
 
 
@@ -48,6 +48,7 @@ def with_departure_etas(
     name: str = "etas",
     max_wait: int = MAX_WAIT_HOURS,
     wrap: bool = True,
+    clocks: Clocks = Clocks(),
 ) -> DataFrame:
     """Add the ETAs for waiting 0 to ``max_wait`` hours; only flexible requests get the later ones.
 
@@ -55,7 +56,7 @@ def with_departure_etas(
     """
 
     def later(hours: int) -> dict[str, Column]:
-        clock = calendar_parts(plus_hours("requested_at", hours))
+        clock = calendar_parts(clocks.city_time("requested_at", hours))
         parts = clock if wrap else {"hour_of_day": F.col("hour_of_day") + hours}
         return {feature: F.when(F.col("flexible"), value) for feature, value in parts.items()}
 
@@ -78,22 +79,42 @@ def best_wait(etas: str) -> dict[str, Column]:
     }
 
 
-def with_advice(requests: DataFrame, model: Forest, max_wait: int = MAX_WAIT_HOURS) -> DataFrame:
+def with_advice(
+    requests: DataFrame, model: Forest, clocks: Clocks = Clocks(), max_wait: int = MAX_WAIT_HOURS
+) -> DataFrame:
     """Add the ETA now and, for flexible requests, the best later one and the alert text."""
     saved = F.col("minutes_saved")
     alert = F.when(saved > 0, F.format_string(QUICKER_ALERT, saved, "best_offset_hours")).when(
         saved <= 0, NO_QUICKER_ALERT % max_wait
     )
-    timed = with_departure_etas(requests, model, max_wait=max_wait)
+    timed = with_departure_etas(requests, model, max_wait=max_wait, clocks=clocks)
     return timed.withColumns(best_wait("etas")).withColumn("alert", alert).drop("etas")
 
 
-def advice(resolved: DataFrame, model: Forest, max_wait: int = MAX_WAIT_HOURS) -> DataFrame:
+def advice(
+    resolved: DataFrame, model: Forest, clocks: Clocks = Clocks(), max_wait: int = MAX_WAIT_HOURS
+) -> DataFrame:
     """The advice for every request that resolved."""
-    advised = with_advice(resolution.answerable(resolved), model, max_wait)
+    advised = with_advice(resolution.answerable(resolved, clocks), model, clocks, max_wait)
     return advised.select(*ADVICE_COLUMNS, "requested_at")
 
 
+def replies_to_riders(resolved: DataFrame, model: Forest, clocks: Clocks = Clocks()) -> DataFrame:
+    """Every request's status and, if it resolved, its advice, with times on the city's clock."""
+    advised = with_advice(resolution.with_request_features(resolved, clocks=clocks), model, clocks)
+    return advised.select(
+        "request_id",
+        "status",
+        clocks.city_time("requested_at").alias("city_time"),
+        "minutes_now",
+        "best_minutes",
+        "best_offset_hours",
+        clocks.city_time("requested_at", F.col("best_offset_hours")).alias("best_city_time"),
+        "minutes_saved",
+        "alert",
+    )
+
+
 def departure_choices(requests: DataFrame, model: Forest) -> DataFrame:
     """One row for each departure that a flexible rider can choose."""
     timed = with_departure_etas(requests.where("flexible"), model)

@@ -1,22 +1,18 @@
-"""From lines of trip CSV files to typed trips, to reasons for rejection, and to column types."""
+"""From lines of trip CSV files to typed trips, or to reasons for rejection."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabclock.functions.csv_fields import has_shape, is_well_formed, leading_fields, split_fields
+from cabclock.functions.csv_fields import is_well_formed, leading_fields
 from cabclock.operators.sizing import evaluated_once, spread
 from cabclock.schemas import TRIPS
-from cabclock.sources.scratch import materialize
 
 _KINDS = {field.name: field.dataType.simpleString() for field in TRIPS}
 
-# The types that inference tries, narrowest first, each with a bit of its own.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
-
-def data_lines(numbered_lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame) -> DataFrame:
     """Leave out each file's header and the lines that hold nothing but spaces."""
-    return numbered_lines.where("line_no <> 1 AND trim(line_text) <> ''")
+    return lines.where("NOT is_header AND trim(line_text) <> ''").drop("is_header")
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
@@ -78,55 +74,3 @@ def file_ledger(trips: DataFrame, quarantined: DataFrame) -> DataFrame:
         F.min("pickup_datetime").alias("first_pickup"),
         F.max("pickup_datetime").alias("last_pickup"),
     )
-
-
-def infer_column_types(numbered_lines: DataFrame) -> DataFrame:
-    """The narrowest type that fits each column, in each file and in all files together.
-
-    A value is reduced to one bit per type that it fits, so a column's type is a bitwise AND.
-    """
-    width = len(_KINDS)
-    # Other lines count as empty ones, so that a file without usable lines is listed too.
-    row = f"if(line_no > 1 AND size(_fields) = {width}, _fields, array_repeat('', {width}))"
-    values = evaluated_once(spread(numbered_lines), _fields=split_fields("line_text")).selectExpr(
-        "file_name", f"posexplode({row}) AS (position, text)"
-    )
-    files = materialize(
-        values.groupBy("file_name", F.expr("position + 1 AS column_no")).agg(
-            F.expr("count_if(text <> '') AS value_count"),
-            F.bit_and(_types_that_fit("text")).alias("fits"),
-        )
-    )
-    one_row_per_column = files.groupBy("column_no").agg(F.bit_and("fits").alias("all_fit"))
-    return files.join(F.broadcast(one_row_per_column), "column_no").select(
-        "file_name",
-        "column_no",
-        "value_count",
-        _narrowest("fits").alias("file_type"),
-        _narrowest("all_fit").alias("folder_type"),
-    )
-
-
-def _types_that_fit(text: str) -> Column:
-    """The bits of the types that the text is a valid value of; null if it is empty."""
-    valid = {
-        "int": f"double({text}) >= {-(2**31)} AND double({text}) < {2**31}",
-        "bigint": f"try_cast({text} AS bigint) IS NOT NULL",
-        "double": f"abs(double({text})) < double('inf')",
-        "timestamp": f"try_cast({text} AS timestamp_ntz) IS NOT NULL",
-    }
-
-    def among(*names: str) -> Column:
-        return F.expr(" + ".join(f"if({valid[name]}, {_TYPE_BITS[name]}, 0)" for name in names))
-
-    return (
-        F.when(has_shape(text, "bigint"), among("int", "bigint", "double"))
-        .when(has_shape(text, "double"), among("double"))
-        .when(has_shape(text, "timestamp_ntz"), among("timestamp"))
-        .when(F.col(text) != "", 0)
-    )
-
-
-def _narrowest(fits: str) -> Column:
-    cases = (f"WHEN ({fits} & {bit}) > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
-    return F.expr(f"CASE {' '.join(cases)} ELSE 'string' END")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.functions.draws import SEED
-from cabclock.operators.sizing import is_small, reusable
+from cabclock.operators.sizing import is_small, reusable, stored
 from cabclock.sources.inputs import report_frame
 
 # How many rows are looked at to find hot keys. It affects balance only, never the result.
@@ -23,36 +23,37 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has few rows per key; ``how`` is left, inner, semi or anti.
 
-    - A table within the session's broadcast threshold is broadcast.
+    - A table whose measured size is within the session's broadcast threshold is broadcast.
     - If the rows are within it instead, as a stream's batch is, the table is first narrowed to
       their keys, so that it is scanned but not shuffled.
     - Otherwise both are shuffled, and the rows of a hot key are dealt over several tasks by their
-      ``spread_by`` column.
+      ``spread_by`` column and by the task that they come from.
 
     To see their keys, large ``rows`` are written out. Pass a ``probe`` to spare that: any cheaply
     read DataFrame that has all the same keys.
     """
     on = list(on)
-    table = reusable(table)
+    table = stored(table)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
     if probe is None:
-        rows = probe = reusable(rows)
-    if is_small(probe):
-        return rows.join(table.join(F.broadcast(probe.select(on)), on, "left_semi"), on, how)
+        rows = probe = stored(rows)
+    if is_small(keys := probe.select(on)):
+        return rows.join(table.join(F.broadcast(keys.distinct()), on, "left_semi"), on, how)
     if hot_keys := _hot_keys(probe, on):
         return _salted_join(rows, table, on, spread_by, how, hot_keys)
-    return rows.join(table, on, how)
+    # Left to itself, Spark would broadcast a side whose files merely compress well.
+    return rows.join(table.hint("merge"), on, how)
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key the far larger table ``stored`` lacks. Keys are unique on both sides.
+def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key the far larger ``table`` lacks. Keys are unique on both sides.
 
-    Narrowing ``stored`` to the keys in question first lets Spark scan it without shuffling it.
+    Narrowing ``table`` to the keys in question first lets Spark scan it without shuffling it.
     """
     keys = list(keys)
     rows = reusable(rows)
-    return rows.join(stored.select(keys).join(rows, keys, "left_semi"), keys, "left_anti")
+    return rows.join(table.select(keys).join(rows, keys, "left_semi"), keys, "left_anti")
 
 
 def _salted_join(
@@ -65,9 +66,10 @@ def _salted_join(
         side = side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left")
         return side.drop("_key").fillna({"_ways": 1})
 
-    rows = with_ways(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_ways"))
+    salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), "_ways")
+    rows = with_ways(rows).withColumn("_salt", salt).drop("_ways")
     table = with_ways(table).withColumn("_salt", F.expr("explode(sequence(0, _ways - 1))"))
-    return rows.drop("_ways").join(table.drop("_ways"), [*on, "_salt"], how).drop("_salt")
+    return rows.join(table.drop("_ways").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> list[tuple[int, int]]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabclock.functions.clock import calendar_parts, minutes_between
+from cabclock.functions.clock import calendar_parts, micros_between, minutes_between, utc_moments
 from cabclock.functions.numeric import finite_or_null
 from cabclock.operators.joins import absent_from
 from cabclock.operators.latest import latest_per_key
@@ -48,3 +48,41 @@ def prepared_trips(records: DataFrame) -> DataFrame:
 def fresh_rides(records: DataFrame, history: DataFrame) -> DataFrame:
     """The prepared trips that the history doesn't have. Only the history's ids are read."""
     return absent_from(materialize(prepared_trips(records)), history, ["trip_id"])
+
+
+def elapsed_times(records: DataFrame, zone: str) -> DataFrame:
+    """Each timed ride on UTC, for meters that show the time of ``zone``, and its true minutes.
+
+    Where a reading stands for two moments, the shortest ride that doesn't run backward is chosen,
+    or else the one that does so least, and the earlier one among equals. ``clock_state`` is
+    ``skipped`` if a reading can't have been shown, ``repeated`` if one is ambiguous, ``shifted`` if
+    the clocks changed during the ride, and otherwise ``plain``.
+    """
+
+    def ride(pickup: Column, dropoff: Column) -> Column:
+        return F.struct(
+            (dropoff < pickup).alias("is_backward"),
+            F.abs(micros_between(pickup, dropoff)).alias("length"),
+            pickup.alias("pickup_utc"),
+            dropoff.alias("dropoff_utc"),
+        )
+
+    readings = ("pickup_datetime", "dropoff_datetime")
+    moments = ("ride.pickup_utc", "ride.dropoff_utc")
+    latest = latest_revisions(records.select("trip_id", "revision", *readings))
+    pickups, dropoffs = (utc_moments(reading, zone) for reading in readings)
+    rides = F.flatten(F.transform(pickups, lambda p: F.transform(dropoffs, lambda d: ride(p, d))))
+    state = (
+        F.when(F.size("rides") == 0, "skipped")
+        .when(F.size("rides") > 1, "repeated")
+        .when(micros_between(*moments) != micros_between(*readings), "shifted")
+        .otherwise("plain")
+    )
+    timed = latest.where(has_both_times()).withColumn("rides", rides)
+    return timed.withColumn("ride", F.array_min("rides")).select(
+        "trip_id",
+        *moments,
+        minutes_between(*readings).alias("clock_minutes"),
+        minutes_between(*moments).alias("elapsed_minutes"),
+        state.alias("clock_state"),
+    )

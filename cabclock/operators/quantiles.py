@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers a whole group in one task. Here only groups within a limit are
 sorted that way. In a larger group, each wanted rank keeps a bracket of values known to contain it.
-A histogram of the bracket, counted map-side, narrows it until a single value is left. That takes
-two or three scans, and shuffles only the histograms.
+A histogram of the bracket, counted map-side, narrows it until a single value is left. The values
+within the first brackets are written out, so later passes read only those.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -101,15 +101,17 @@ def _by_narrowing(
     values = rows.select(*keys, F.col(value).alias("_x")).withColumn(
         "_bin", F.expr(f"coalesce(floor({octave} * {_BINS_PER_OCTAVE}), 0)")
     )
-    in_crowd = values
     if keys:
         in_crowd = lookup_join(values, crowded.select(*keys), keys, "_x", "left_semi", probe=values)
-    brackets = materialize(_first_brackets(in_crowd, keys, list(ranks.values())))
+        values = materialize(in_crowd)
+    brackets = materialize(_first_brackets(values, keys, list(ranks.values())))
 
-    found = [brackets.where("_low = _high")]
+    found, bracket = [brackets.where("_low = _high")], [*keys, "_bin"]
     while not (brackets := brackets.where("_low < _high")).isEmpty():
-        near = lookup_join(values, brackets, [*keys, "_bin"], "_x", "inner", probe=values)
-        inside = near.where("_x >= _low AND _x <= _high")
+        near = lookup_join(values, brackets, bracket, "_x", "inner", probe=values)
+        inside = materialize(near.where("_x >= _low AND _x <= _high"))
+        bracket = [*keys, "_bin", "_target"]
+        values = inside.select(*bracket, "_x")
         brackets = materialize(_narrower_brackets(inside, keys, group_limit))
         found.append(brackets.where("_low = _high"))
 

@@ -1,5 +1,6 @@
 """Resolving typed requests to coordinates and driving miles, and listing what is still missing."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -7,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.functions.addresses import address_key
-from cabclock.functions.clock import calendar_parts
+from cabclock.functions.clock import Clocks, calendar_parts
 from cabclock.functions.geo import haversine_miles
 from cabclock.operators import replies
 from cabclock.operators.features import with_distances
 from cabclock.operators.joins import lookup_join
 from cabclock.operators.running import Running, accumulate
-from cabclock.operators.sizing import GROUP_LIMIT, reusable
+from cabclock.operators.sizing import GROUP_LIMIT, stored
 from cabclock.schemas import LOCATION_PAIR
 from cabclock.session import run_together
 from cabclock.sources.scratch import materialize
@@ -24,24 +25,41 @@ _ENDS = {"origin": "origin", "destination": "dest"}
 
 @dataclass(frozen=True)
 class Lookups:
-    """``places`` has address_key, lat and lng; ``routes`` a location pair and driving_miles."""
+    """``places`` has address_key, lat and lng; ``routes`` a location pair and driving_miles.
+
+    A key that was fetched in vain has nulls there, and its number of ``fetches``. Stored lookups
+    can ``reload`` themselves.
+    """
 
     places: DataFrame
     routes: DataFrame
+    reload: Callable[[], "Lookups"] | None = None
 
     @classmethod
     def from_replies(cls, geocode_replies: DataFrame, distance_replies: DataFrame) -> "Lookups":
-        """Derive both from the logs. They then also count each key's ``fetches``."""
+        """Derive both from the logs."""
         return cls(
             replies.fetched_places(replies.read_locations(geocode_replies)),
             replies.fetched_routes(replies.read_miles(distance_replies)),
         )
 
     def at_rest(self) -> "Lookups":
-        """A written copy, so that the batches of a stream don't each derive them again."""
-        writes = (partial(materialize, table) for table in (self.places, self.routes))
+        """The lookups as files, so that they can be measured and read again cheaply."""
+        writes = (partial(stored, table) for table in (self.places, self.routes))
         return Lookups(*run_together(self.places.sparkSession, writes))
 
+    def answered(self) -> "Lookups":
+        """Only the keys that have a location or miles."""
+        places = self.places.where(replies.has_location()).drop("fetches")
+        return Lookups(places, self.routes.where(replies.has_miles()).drop("fetches"))
+
+    def for_each_batch(self) -> Callable[[], "Lookups"]:
+        """What a stream calls for its lookups: the newest if they are stored, else a fixed copy."""
+        if self.reload:
+            return self.reload
+        fixed = self.answered().at_rest()
+        return lambda: fixed
+
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request. Repeats are exact copies, which collapse before the shuffle."""
@@ -56,7 +74,7 @@ def locate_keys(
     keyed: DataFrame, places: DataFrame, spread_by: str, probe: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of ``places`` for both address keys, prefixed ``origin_`` and ``dest_``."""
-    places = reusable(places.drop(*replies.NEWEST))
+    places = stored(places.drop(*replies.NEWEST))
     for text, prefix in _ENDS.items():
         names = {name: f"{prefix}_{name}" for name in places.columns}
         end = places.withColumnsRenamed(names | {"address_key": f"{text}_key"})
@@ -78,16 +96,29 @@ def with_miles(located: DataFrame, routes: DataFrame, spread_by: str) -> DataFra
     return lookup_join(located, routes.drop(*replies.NEWEST), LOCATION_PAIR, spread_by)
 
 
-def resolve_requests(requests: DataFrame, lookups: Lookups) -> DataFrame:
-    """One row per request with whatever was found, and a ``status`` naming the first gap."""
-    status = (
+def status() -> Column:
+    """The first thing that wasn't found for a request, or ``ok``."""
+    return (
         F.when(F.col("origin_lat").isNull(), "no_origin")
         .when(F.col("dest_lat").isNull(), "no_destination")
         .when(~replies.has_miles(), "no_distance")
         .otherwise("ok")
     )
-    located = locate_requests(requests, lookups.places)
-    return with_miles(located, lookups.routes, "request_id").withColumn("status", status)
+
+
+def _look_up(requests: DataFrame, lookups: Lookups) -> DataFrame:
+    lookups = lookups.at_rest()
+    return with_miles(locate_requests(requests, lookups.places), lookups.routes, "request_id")
+
+
+def resolve_requests(requests: DataFrame, lookups: Lookups) -> DataFrame:
+    """One row per request with whatever was found, and a ``status`` naming the first gap.
+
+    Requests may lack the column ``requested_at``. It is then null, which stands for now.
+    """
+    if "requested_at" not in requests.columns:
+        requests = requests.withColumn("requested_at", F.lit(None).cast("timestamp_ntz"))
+    return _look_up(requests, lookups.answered()).withColumn("status", status())
 
 
 def resolve_once(requests: DataFrame, lookups: Lookups) -> DataFrame:
@@ -116,14 +147,17 @@ def with_route_features(routes: DataFrame, miles: str = "driving_miles") -> Data
     return with_distances(routes.withColumns(as_trip))
 
 
-def with_request_features(resolved: DataFrame, miles: str = "driving_miles") -> DataFrame:
+def with_request_features(
+    resolved: DataFrame, miles: str = "driving_miles", clocks: Clocks = Clocks()
+) -> DataFrame:
     """Add all ten features. An unresolved request has null among them."""
-    return with_route_features(resolved, miles).withColumns(calendar_parts("requested_at"))
+    calendar = calendar_parts(clocks.city_time("requested_at"))
+    return with_route_features(resolved, miles).withColumns(calendar)
 
 
-def answerable(resolved: DataFrame) -> DataFrame:
+def answerable(resolved: DataFrame, clocks: Clocks = Clocks()) -> DataFrame:
     """The requests that resolved fully, with their ten features."""
-    return with_request_features(resolved.where(replies.has_miles()))
+    return with_request_features(resolved.where(replies.has_miles()), clocks=clocks)
 
 
 def set_aside(resolved: DataFrame) -> DataFrame:
@@ -134,7 +168,7 @@ def set_aside(resolved: DataFrame) -> DataFrame:
 
 
 def lookup_states(requests: DataFrame, lookups: Lookups) -> DataFrame:
-    """The unresolved requests with the state of each lookup. Needs lookups that count fetches."""
+    """The unresolved requests with the state of each lookup."""
 
     def state(answer: str, fetches: str) -> Column:
         unanswered = F.when(F.col(fetches).isNull(), "never_fetched").otherwise("unusable")
@@ -147,7 +181,7 @@ def lookup_states(requests: DataFrame, lookups: Lookups) -> DataFrame:
         for text, prefix in _ENDS.items()
     )
     distance = F.when(both_located(), state("driving_miles", "fetches")).alias("distance_state")
-    resolved = resolve_requests(requests.select("request_id", *_ENDS), lookups)
+    resolved = _look_up(requests.select("request_id", *_ENDS), lookups)
     return resolved.where(~replies.has_miles()).select("request_id", *_ENDS, *ends, distance)
 
 
@@ -221,7 +255,7 @@ def locations_as_of(
         "request_id AS id",
         "trip_end",
     )
-    timeline = reusable(answers.unionByName(questions, allowMissingColumns=True))
+    timeline = stored(answers.unionByName(questions, allowMissingColumns=True))
     # A reply has no trip_end, so it sorts before the requests of the same instant.
     carried = accumulate(
         timeline.withColumn("coming", F.col("known")),

@@ -1,9 +1,13 @@
-"""Size checks that choose between a plan for little data and one for a lot."""
+"""Size checks that choose between a plan for little data and one for a lot.
+
+They affect speed and memory only, never a result.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from cabclock.sources.scratch import materialize
 
@@ -13,10 +17,11 @@ GROUP_LIMIT = 100_000
 # Below this size, dealing rows out costs more than the idle cores would save.
 _WORTH_SPREADING_BYTES = 256 * 1024
 
-_BYTES_PER_NUMBER = 8
+_BYTES_PER_FIELD = 8
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which goes by compressed files and so says little about memory."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -24,27 +29,35 @@ def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def _is_quick_to_read(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def is_stored(rows: DataFrame) -> bool:
-    """Whether ``rows`` come straight from files, so that reading them again repeats no shuffle."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows, measured uncompressed, fit ``spark.sql.autoBroadcastJoinThreshold``."""
+    if not _is_quick_to_read(rows):
+        return False
+    lengths = (
+        F.zeroifnull(F.octet_length(rows[position].cast("string")))
+        for position, kind in enumerate(field.dataType for field in rows.schema)
+        if isinstance(kind, StringType | BinaryType) or not isinstance(kind, AtomicType)
+    )
+    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
+    measured = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return measured <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as they come straight from files or memory; they are written out if they don't."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
-    return plan.nodeName() == "LogicalRelation"
+    return rows if plan.nodeName() in ("LogicalRelation", "LocalRelation") else materialize(rows)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` with a size to go by, and cheap to read again: written out if large and computed."""
-    return rows if is_small(rows) or is_stored(rows) else materialize(rows)
-
-
-def _fills(rows: DataFrame, tasks: int) -> bool:
-    """Whether ``rows`` are enough to give each of that many tasks a full input split."""
-    return _estimated_bytes(rows) >= tasks * _settings(rows).filesMaxPartitionBytes()
+    """``rows`` that are cheap to read again: written out if they are computed from large files."""
+    return rows if _is_quick_to_read(rows) else stored(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -52,21 +65,12 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark reads such an input in few or uneven tasks. One that fills the cluster is left alone.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _fills(rows, tasks) or _estimated_bytes(rows) < _WORTH_SPREADING_BYTES:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(tasks)
-
-
-def in_few_tasks(rows: DataFrame, tasks: int) -> DataFrame:
-    """``rows`` in that many tasks, unless those would be larger than a usual input split.
-
-    An input too small for Spark to split is dealt out and sorted, which keeps a seeded fit on it
-    repeatable.
-    """
-    if _estimated_bytes(rows) < tasks * _settings(rows).filesOpenCostInBytes():
-        return rows.repartition(tasks).sortWithinPartitions(rows.columns)
-    return rows if _fills(rows, tasks) else rows.coalesce(tasks)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    filling = tasks * _settings(rows).filesMaxPartitionBytes()
+    is_modest = _WORTH_SPREADING_BYTES <= _estimated_bytes(rows) < filling
+    return rows.repartition(tasks) if is_modest else rows
 
 
 def crowded_groups(
@@ -74,11 +78,8 @@ def crowded_groups(
 ) -> DataFrame | None:
     """The groups of more than ``limit`` rows, with their ``size`` and the aggregates ``also``.
 
-    None if there is no such group. Rows that all together take up no more room than ``limit``
-    numbers are not even counted.
+    None if there is no such group.
     """
-    if _estimated_bytes(rows) <= limit * _BYTES_PER_NUMBER:
-        return None
     groups = rows.groupBy(*keys).agg(F.count("*").alias("size"), *also)
     crowded = materialize(groups.where(F.col("size") > limit))
     return None if crowded.isEmpty() else crowded

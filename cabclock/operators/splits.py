@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cabclock.functions.draws import SEED, md5_bucket, uniform
 from cabclock.functions.numeric import finite_or_null, is_finite
 from cabclock.operators.outliers import Fence
+from cabclock.operators.sizing import GROUP_LIMIT
 
 TEST_SHARE = 0.1
 _TEST_BUCKET = 9
@@ -19,6 +20,21 @@ def on_side(trips: DataFrame, name: str) -> DataFrame:
     return trips.where(F.col("side") == name)
 
 
+def with_content_ids(rows: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    """Add a ``trip_id`` that is a hash of a row's values and of its number among equal rows.
+
+    Equal rows are counted and then spelled out again, a task making at most ``group_limit`` of
+    them.
+    """
+    slices = rows.groupBy(rows.columns).count()
+    slices = slices.withColumn("_first", F.expr(f"explode(sequence(1, count, {group_limit}))"))
+    is_hot = F.col("count") > group_limit
+    slices = slices.where(~is_hot).union(slices.where(is_hot).repartition(*rows.columns, "_first"))
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {group_limit} - 1, count)))")
+    trip_id = F.xxhash64(*rows.columns, "_number").alias("trip_id")
+    return slices.withColumn("_number", numbers).select(trip_id, *rows.columns)
+
+
 def random_split(trips: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``side``, drawn at random from the seed and the trip's id."""
     return trips.withColumn("side", side(uniform("trip_id", seed) < test_share))

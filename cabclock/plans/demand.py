@@ -11,7 +11,8 @@ from cabclock.streaming import monitoring
 
 def request_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's weekday and hour in the city, for a server clock that runs in UTC."""
-    return demand.city_calendar(inputs.requests(spark, data_dir), "UTC", "US/Eastern")
+    requests = inputs.requests(spark, data_dir)
+    return demand.city_calendar(requests, inputs.SERVER_ZONE, inputs.CITY_ZONE)
 
 
 def approx_distinct_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from cabclock.sources.scratch import scratch_folder
 from cabclock.sources.trip_files import lay_out_lines
 
 LIVE_MODEL = "live"
+SERVER_ZONE, CITY_ZONE = "UTC", "US/Eastern"
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +20,10 @@ def labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.labelled_trips(trips(spark, data_dir))
 
 
+def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trip_csv_lines").selectExpr("*", "line_no = 1 AS is_header")
+
+
 def trip_file_folder(spark: SparkSession, data_dir: str) -> str:
     """The stored CSV lines, laid out as a folder of files in parts."""
     folder = scratch_folder(spark)

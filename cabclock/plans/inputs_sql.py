@@ -140,9 +140,7 @@ LOCATED = f"""{ASKED}, {PLACES},
         LEFT JOIN places d ON d.address_key = a.destination_key
     )"""
 
-RESOLVED = f"""{LOCATED}, {ROUTES},
-    looked_up AS (
-        SELECT l.*, driving_miles, driving_miles AS trip_distance,
+FEATURES_AND_STATUS = f"""driving_miles AS trip_distance,
                origin_lng AS pickup_longitude, origin_lat AS pickup_latitude,
                dest_lng AS dropoff_longitude, dest_lat AS dropoff_latitude,
                (isodow(requested_at) - 1)::INTEGER AS day_of_week,
@@ -150,7 +148,11 @@ RESOLVED = f"""{LOCATED}, {ROUTES},
                {distances("origin_lat", "origin_lng", "dest_lat", "dest_lng")},
                CASE WHEN origin_lat IS NULL THEN 'no_origin'
                     WHEN dest_lat IS NULL THEN 'no_destination'
-                    WHEN driving_miles IS NULL THEN 'no_distance' ELSE 'ok' END AS status
+                    WHEN driving_miles IS NULL THEN 'no_distance' ELSE 'ok' END AS status"""
+
+RESOLVED = f"""{LOCATED}, {ROUTES},
+    looked_up AS (
+        SELECT l.*, driving_miles, {FEATURES_AND_STATUS}
         FROM located l LEFT JOIN routes USING (origin_lat, origin_lng, dest_lat, dest_lng)
     ),
     resolved AS (SELECT * FROM looked_up WHERE status = 'ok')"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabclock.jobs import history, ingest
-from cabclock.operators import csv_lines
+from cabclock.operators import csv_inference, meters
 from cabclock.plans import inputs
 from cabclock.sources.inputs import read_table, stream_table
 from cabclock.sources.scratch import scratch_folder
@@ -14,18 +14,24 @@ from cabclock.streaming import loading
 def ingest_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all trip files as a typed table."""
     folder = inputs.trip_file_folder(spark, data_dir)
-    return ingest.ingest_trip_files(spark, folder, scratch_folder(spark), in_parts=True).trips()
+    loaded = ingest.ingest_trip_files(spark, folder, scratch_folder(spark), in_parts=True)
+    return loaded.trips.read()
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unreadable line with its place and cause, so that it can be repaired."""
-    lines = read_table(spark, data_dir, "trip_csv_lines")
-    return ingest.quarantine_lines(lines, scratch_folder(spark))
+    return ingest.quarantine_lines(inputs.csv_lines(spark, data_dir), scratch_folder(spark))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column types per file and overall, which show the files that spoil a column's type."""
-    return csv_lines.infer_column_types(read_table(spark, data_dir, "trip_csv_lines"))
+    return csv_inference.infer_column_types(inputs.csv_lines(spark, data_dir))
+
+
+def load_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, type, nulls and range of each column, after loading the files without a schema."""
+    folder = inputs.trip_file_folder(spark, data_dir)
+    return ingest.load_inferred(spark, folder, scratch_folder(spark), in_parts=True)
 
 
 def stream_ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +48,11 @@ def prepare_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.prepare_trip_files(records, scratch_folder(spark))
 
 
+def elapsed_ride_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride's times on UTC and its true minutes, also across a change of daylight saving."""
+    return meters.elapsed_times(read_table(spark, data_dir, "meter_records"), inputs.CITY_ZONE)
+
+
 def merge_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip history after upserting the meters' new rides and corrections."""
     path = scratch_folder(spark)

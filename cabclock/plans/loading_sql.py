@@ -27,13 +27,14 @@ _TYPED = ", ".join(
     for i, (name, kind) in enumerate(_KINDS.items(), start=1)
 )
 _CHECKED = f"""
-    split AS (
+    all_split AS (
         SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*')
                   THEN list_transform(
                       regexp_extract_all(line_text || ',', '{_FIELD},', 1),
                       lambda f: regexp_replace(f, '^"(.*)"$', '\\1')) END AS fields
-        FROM trip_csv_lines WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
+        FROM trip_csv_lines
     ),
+    split AS (FROM all_split WHERE line_no <> 1 AND trim(line_text, ' ') <> ''),
     checked AS (
         SELECT *, {_TYPED},
                CASE WHEN len(fields) = 13 THEN CASE {_FIRST_INVALID} END END AS bad_column,
@@ -81,15 +82,67 @@ COLUMN_TYPES = f"""
           FROM (SELECT DISTINCT file_name FROM trip_csv_lines))
     LEFT JOIN per_file USING (file_name, column_no) LEFT JOIN per_folder USING (column_no)"""
 
+INFERRED_COLUMNS = f"""
+    WITH {_CHECKED},
+    header AS (SELECT fields AS names FROM all_split WHERE line_no = 1 ORDER BY file_name LIMIT 1),
+    judged AS (
+        SELECT fields, coalesce(len(fields) = len(names), false) AS is_loaded
+        FROM split, header WHERE fields IS DISTINCT FROM names
+    ),
+    typed AS (
+        SELECT column_no, count(*) AS filled, CASE {_NARROWEST} END AS kind,
+               min(try_cast(text AS DOUBLE)) AS low, max(try_cast(text AS DOUBLE)) AS high
+        FROM (SELECT generate_subscripts(fields, 1) AS column_no, unnest(fields) AS text
+              FROM judged WHERE is_loaded)
+        WHERE text <> '' GROUP BY ALL
+    )
+    SELECT column_no::INTEGER AS column_no, nullif(replace(name, '""', '"'), '') AS column_name,
+           coalesce(kind, 'string') AS column_type, loaded_rows - coalesce(filled, 0) AS null_count,
+           CASE WHEN kind <> 'timestamp' THEN low END AS min_value,
+           CASE WHEN kind <> 'timestamp' THEN high END AS max_value, loaded_rows, bad_lines
+    FROM (SELECT generate_subscripts(names, 1) AS column_no, unnest(names) AS name FROM header)
+    LEFT JOIN typed USING (column_no),
+         (SELECT count(*) FILTER (is_loaded) AS loaded_rows,
+                 count(*) FILTER (NOT is_loaded) AS bad_lines FROM judged)"""
+
 _TRIP_COLUMNS = ", ".join(
     f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in _KINDS.items()
 )
 
-PREPARED_TRIPS = f"""
+METERED_TRIPS = f"""
     WITH {REVISED} SELECT {_TRIP_COLUMNS} FROM revised WHERE revised.min_duration IS NOT NULL"""
 
+PREPARED_TRIPS = f"""
+    SELECT * REPLACE (date_trunc('second', pickup_datetime) AS pickup_datetime)
+    FROM ({METERED_TRIPS})"""
+
+
+def _moments(reading: str) -> str:
+    """The city's clocks run four or five hours behind UTC."""
+    return f"""
+        SELECT trip_id, behind, {reading} + behind * INTERVAL 1 HOUR AS utc
+        FROM (SELECT *, unnest([4, 5]) AS behind FROM revised)
+        WHERE timezone('US/Eastern', timezone('UTC', utc)) = {reading}"""
+
+
+ELAPSED_TIMES = f"""
+    WITH {REVISED},
+    chosen AS (
+        SELECT trip_id, p.utc AS pickup_utc, d.utc AS dropoff_utc,
+               (epoch_us(d.utc) - epoch_us(p.utc)) / 6e7 AS elapsed_minutes,
+               CASE WHEN count(*) OVER (PARTITION BY trip_id) > 1 THEN 'repeated'
+                    WHEN p.behind <> d.behind THEN 'shifted' ELSE 'plain' END AS state
+        FROM ({_moments("pickup_datetime")}) p JOIN ({_moments("dropoff_datetime")}) d
+        USING (trip_id)
+        QUALIFY row_number() OVER (
+            PARTITION BY trip_id ORDER BY elapsed_minutes < 0, abs(elapsed_minutes), p.utc) = 1
+    )
+    SELECT trip_id, pickup_utc, dropoff_utc, min_duration AS clock_minutes, elapsed_minutes,
+           coalesce(state, 'skipped') AS clock_state
+    FROM revised LEFT JOIN chosen USING (trip_id) WHERE min_duration IS NOT NULL"""
+
 MERGED_HISTORY = f"""
-    WITH prepared AS ({PREPARED_TRIPS})
+    WITH prepared AS ({METERED_TRIPS})
     SELECT *, CASE WHEN trip_id IN (SELECT trip_id FROM trips) THEN 'updated' ELSE 'inserted' END
               AS change_kind
     FROM prepared

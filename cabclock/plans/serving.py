@@ -1,18 +1,25 @@
 """Travel times and departure advice for requests."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cabclock.functions.clock import Clocks
 from cabclock.jobs import serve
+from cabclock.jobs.lookups import load_lookups, update_gazetteer, update_route_distances
 from cabclock.models import evaluation, insight
 from cabclock.models.forest import Forest
-from cabclock.operators import advice, travel_times
+from cabclock.operators import advice, outcomes, travel_times
 from cabclock.operators.resolution import Lookups
 from cabclock.plans import inputs
 from cabclock.schemas import FEATURES
-from cabclock.sources.inputs import stream_table
+from cabclock.sources.inputs import read_table, stream_table
 from cabclock.sources.scratch import scratch_folder
 from cabclock.sources.tables import Table
-from cabclock.streaming import accuracy, serving
+from cabclock.streaming import accuracy, fresh_lookups, serving
+
+# Late evening in the city, a few hours before its clocks skip an hour.
+_HELD_CLOCK = datetime(2024, 3, 10, 4, 30)
 
 
 def _lookups_and_model(spark: SparkSession, data_dir: str) -> tuple[Lookups, Forest]:
@@ -44,6 +51,26 @@ def advise_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     return advised.select(*advice.ADVICE_COLUMNS)
 
 
+def advise_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply that each rider would get who asked at one held moment, by the city's clock."""
+    folder = scratch_folder(spark)
+    update_gazetteer(read_table(spark, data_dir, "geocode_replies"), folder)
+    update_route_distances(read_table(spark, data_dir, "distance_replies"), folder)
+    return serve.advise_riders(
+        inputs.requests(spark, data_dir).drop("requested_at"),
+        load_lookups(spark, folder),
+        inputs.saved_model(spark, data_dir),
+        Clocks(inputs.SERVER_ZONE, inputs.CITY_ZONE, _HELD_CLOCK),
+    )
+
+
+def advice_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether flexible riders waited as advised, and saved the minutes that they were promised."""
+    flexible = inputs.resolved_requests(spark, data_dir).where("flexible")
+    advised = advice.advice(flexible, inputs.saved_model(spark, data_dir))
+    return outcomes.advice_outcomes(read_table(spark, data_dir, "meter_records"), advised)
+
+
 def departure_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five departure choices of each flexible rider."""
     return advice.departure_choices(*_requests_and_model(spark, data_dir))
@@ -108,6 +135,18 @@ def stream_departure_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, f"{output}/advice").read().select(*advice.ADVICE_COLUMNS)
 
 
+def stream_fresh_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each answer by the replies fetched until then, after reading all three logs as streams."""
+    requests, output = stream_table(spark, data_dir, "trip_requests"), scratch_folder(spark)
+    replies = (
+        stream_table(spark, data_dir, name, files_per_batch=None)
+        for name in ("geocode_replies", "distance_replies")
+    )
+    model = inputs.saved_model(spark, data_dir)
+    fresh_lookups.answer_with_arriving_replies(requests, *replies, model, output).awaitTermination()
+    return Table(spark, f"{output}/answers").read().select(*fresh_lookups.TRACED_ANSWER_COLUMNS)
+
+
 def stream_quote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quoted against real minutes, after reading requests and meter records as two streams."""
     lookups, model = _lookups_and_model(spark, data_dir)

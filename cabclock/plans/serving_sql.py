@@ -1,6 +1,17 @@
 """The results of ``plans.serving`` in DuckDB SQL."""
 
-from cabclock.plans.inputs_sql import LABELLED, RESOLVED, SCORED, feature_list, predicted
+from cabclock.plans.inputs_sql import (
+    ASKED,
+    FEATURES_AND_STATUS,
+    LABELLED,
+    PLACES,
+    RESOLVED,
+    REVISED,
+    ROUTES,
+    SCORED,
+    feature_list,
+    predicted,
+)
 from cabclock.schemas import FEATURES
 
 _QUOTED = f"""{RESOLVED},
@@ -9,12 +20,21 @@ _QUOTED = f"""{RESOLVED},
 _ON_THE_CLOCK = feature_list(day_of_week="isodow(depart_at) - 1", hour_of_day="hour(depart_at)")
 _PAST_MIDNIGHT = feature_list(hour_of_day="hour_of_day + offset_hours")
 
+_AS_WRITTEN = "requested_at + {} * INTERVAL 1 HOUR"
+_FROM_THE_HELD_CLOCK = """timezone('US/Eastern',
+    timezone('UTC', TIMESTAMP '2024-03-10 04:30:00' + {} * INTERVAL 1 HOUR))"""
+
+_ALERT = """CASE WHEN minutes_saved > 0
+                 THEN 'Alert! You will save ' || minutes_saved || ' minutes if you leave in '
+                      || best_offset_hours || ' hour(s)'
+                 WHEN minutes_saved <= 0 THEN 'Sorry, no quicker trips within 4 hours.' END"""
+
 
-def _advised(features: str = _ON_THE_CLOCK, model: str = "live") -> str:
+def _advised(features: str = _ON_THE_CLOCK, model: str = "live", time: str = _AS_WRITTEN) -> str:
     points = f"SELECT (request_id, offset_hours) AS id, {features} AS x FROM departures"
     return f"""{RESOLVED},
     departures AS (
-        SELECT *, requested_at + offset_hours * INTERVAL 1 HOUR AS depart_at
+        SELECT *, {time.format("offset_hours")} AS depart_at
         FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS offset_hours FROM resolved)
         WHERE offset_hours = 0 OR flexible
     ),
@@ -40,14 +60,59 @@ ANSWERS = f"""
 
 SHORT_ANSWERS = f"SELECT request_id, status, driving_miles, eta_minutes FROM ({ANSWERS})"
 
-DEPARTURE_ADVICE = f"""
-    WITH RECURSIVE {_advised()}
-    SELECT *, CASE WHEN minutes_saved > 0
-                   THEN 'Alert! You will save ' || minutes_saved || ' minutes if you leave in '
-                        || best_offset_hours || ' hour(s)'
-                   WHEN minutes_saved <= 0 THEN 'Sorry, no quicker trips within 4 hours.'
-              END AS alert
-    FROM advised"""
+ANSWERS_AS_LOGGED = f"""
+    WITH RECURSIVE {ASKED}, {PLACES}, {ROUTES},
+    locations AS (
+        FROM geocoded WHERE lat IS NOT NULL AND lng IS NOT NULL
+        QUALIFY reply_id = max(reply_id) OVER (PARTITION BY address_key, fetched_at)
+    ),
+    miles AS (
+        FROM measured WHERE driving_miles IS NOT NULL
+        QUALIFY reply_id = max(reply_id) OVER (
+            PARTITION BY origin_lat, origin_lng, dest_lat, dest_lng, fetched_at)
+    ),
+    located AS (
+        SELECT a.*, logged_at AS fetched_at, o.reply_id AS origin_reply_id,
+               d.reply_id AS dest_reply_id, o.lat AS origin_lat, o.lng AS origin_lng,
+               d.lat AS dest_lat, d.lng AS dest_lng
+        FROM asked a
+        ASOF LEFT JOIN locations o ON o.address_key = origin_key AND logged_at >= o.fetched_at
+        ASOF LEFT JOIN locations d ON d.address_key = destination_key AND logged_at >= d.fetched_at
+    ),
+    looked_up AS (
+        SELECT *, {FEATURES_AND_STATUS} FROM located
+        ASOF LEFT JOIN miles USING (origin_lat, origin_lng, dest_lat, dest_lng, fetched_at)
+    ),
+    resolved AS (FROM looked_up WHERE status = 'ok'),
+    {predicted(f"SELECT request_id AS id, {feature_list()} AS x FROM resolved")}
+    SELECT request_id, status, origin_reply_id, dest_reply_id, reply_id AS distance_reply_id,
+           driving_miles, eta_minutes
+    FROM looked_up LEFT JOIN predicted ON id = request_id"""
+
+DEPARTURE_ADVICE = f"WITH RECURSIVE {_advised()} SELECT *, {_ALERT} AS alert FROM advised"
+
+ADVICE_AT_THE_HELD_CLOCK = f"""
+    WITH RECURSIVE {_advised(time=_FROM_THE_HELD_CLOCK)}
+    SELECT request_id, status, {_FROM_THE_HELD_CLOCK.format(0)} AS city_time, minutes_now,
+           best_minutes, best_offset_hours,
+           {_FROM_THE_HELD_CLOCK.format("best_offset_hours")} AS best_city_time, minutes_saved,
+           {_ALERT} AS alert
+    FROM looked_up LEFT JOIN advised USING (request_id)"""
+
+ADVICE_OUTCOMES = f"""
+    WITH RECURSIVE {_advised()}, {REVISED},
+    followed AS (
+        SELECT *, greatest(minutes_saved, 0) AS promised, minutes_now - min_duration AS saved
+        FROM revised JOIN asked USING (request_id) JOIN advised USING (request_id)
+        WHERE flexible AND min_duration > 0 AND pickup_datetime >= requested_at
+          AND pickup_datetime < requested_at + INTERVAL 5 HOUR
+    )
+    SELECT CASE WHEN promised > 0 THEN best_offset_hours ELSE 0 END AS advised_hours,
+           date_sub('hour', requested_at, pickup_datetime)::INTEGER AS waited_hours,
+           count(*) AS rides, avg(promised) AS mean_promised_saving,
+           quantile_disc(saved, 0.5) AS median_real_saving,
+           count(*) FILTER (saved >= promised) AS promises_kept
+    FROM followed GROUP BY 1, 2"""
 
 DEPARTURE_CHOICES = f"""
     WITH RECURSIVE {_advised()}

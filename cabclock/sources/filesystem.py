@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop URI."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -22,11 +23,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file. Fails if it exists."""
+    """Create a small file, which appears whole or not at all. Fails if it exists."""
     system, location = hadoop_path(spark, path)
-    with closing(system.create(location, False)) as stream:
+    unfinished = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(system.create(unfinished, False)) as stream:
         stream.write(text.encode())
+    if system.exists(location) or not system.rename(unfinished, location):
+        raise FileExistsError(f"{path} was written by another job")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

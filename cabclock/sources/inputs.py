@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cabclock.schemas import TABLES
@@ -12,6 +14,9 @@ from cabclock.sources import filesystem
 # A stream works off a backlog in batches of this many files, and commits after each.
 FILES_PER_BATCH = 10_000
 
+# Spark would skip a file dated over a week before the newest one, such as a backfill.
+_NO_FILE_IS_TOO_OLD = "10000000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -22,20 +27,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """The reader behind all streams. Without ``files_per_batch``, a batch takes all there are."""
+    reader = spark.readStream.option("maxFileAge", _NO_FILE_IS_TOO_OLD)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], files_per_batch)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that land under ``path``, as a stream."""
     system, location = filesystem.hadoop_path(spark, path)
     if system.isFile(location):
         # The file source takes a folder or a pattern, but not the name of one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).limit(0).select(*nulls)
 
 
 def report_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -1,74 +1,131 @@
 """The Parquet tables that jobs publish, kept in versioned folders."""
 
-import json
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabclock.operators.latest import latest_per_key
-from cabclock.sources import filesystem
-from cabclock.sources.inputs import report_frame
-from cabclock.sources.versions import Version, VersionedFolder
+from cabclock.sources.inputs import empty_frame
+from cabclock.sources.scratch import materialize, scratch_scope
+from cabclock.sources.versions import Manifest, Part, VersionedFolder, published_folders
 
-_KEY_RULE = "_keys.json"
+# A table, or each of its partitions, never consists of more parts than this.
+MOST_PARTS = 8
 
 
 class Table:
-    """A table that is replaced as a whole or appended to."""
+    """A table that is replaced as a whole or appended to, and merges its small parts as it grows.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    ``day_of`` names a time column. The rows of each of its days are then kept apart, and can be
+    read without touching the others.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        day_of: str | None = None,
+    ):
         self.spark = spark
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.day_of = day_of
         self.folder = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
-        return bool(self.folder.current())
+        return self.folder.manifest() is not None
 
     def read(self) -> DataFrame:
         """The content as of now; later writes don't affect the returned DataFrame."""
-        versions = self.folder.current()
-        if not versions:
-            raise FileNotFoundError(f"No table has been published at {self.folder.path}")
-        return self._combine(versions)
+        return self._combine(self._published().parts)
 
     def read_or_empty(self) -> DataFrame:
         """Like ``read``, for a table with a declared schema that may not be written yet."""
-        return self.read() if self.exists() else report_frame(self.spark, [], self.schema)
+        return self.read() if self.exists() else self._scan([])
+
+    def read_days(self, rows: DataFrame, *times: Column | str) -> DataFrame:
+        """Only the days on which any of the ``times`` of ``rows`` fall."""
+        wanted = rows.select(F.explode(F.array(*map(_day_name, times)))).distinct()
+        days = {day for (day,) in wanted.collect()}
+        return self._combine([part for part in self._published().parts if part.partition in days])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
         self.schema = rows.schema
-        return self._scan(self.folder.replace(partial(self._write, rows)))
+        parts = self._write(rows) if rows.columns else []
+        self._publish(Manifest(parts))
+        return self._scan(parts)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. A replayed batch returns what it added before."""
         self.schema = rows.schema
-        return self._scan(self.folder.add(partial(self._write, rows), batch_id))
+        manifest = self.folder.manifest() or Manifest()
+        if batch_id is not None and batch_id == manifest.batch_id:
+            return self._scan(manifest.batch_parts)
+        added = self._write(rows)
+        if batch_id is not None:
+            manifest = manifest._replace(batch_id=batch_id, batch_parts=added)
+        self._publish(manifest._replace(parts=self._merged([*manifest.parts, *added], _overflow)))
+        return self._scan(added)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream batch is being replayed after it had been added."""
+        return (self.folder.manifest() or Manifest()).batch_id == batch_id
 
     def compact(self) -> None:
-        """Rewrite the content as one version. A stream may go on appending meanwhile."""
-        versions = self.folder.current()
-        if len(versions) > 1:
-            self.folder.replace(partial(self._write, self._combine(versions)), up_to=versions[-1])
+        """Rewrite the content, or that of each day, as one part."""
+        manifest = self._published()
+        parts = self._merged(manifest.parts, list)
+        if parts != manifest.parts:
+            self._publish(manifest._replace(parts=parts))
+
+    def _published(self) -> Manifest:
+        manifest = self.folder.manifest()
+        if manifest is None or manifest.layout is None:
+            raise FileNotFoundError(f"No table has been published at {self.folder.path}")
+        self.schema = StructType.fromJson(manifest.layout["schema"])
+        self.day_of = manifest.layout["day_of"]
+        return manifest
+
+    def _publish(self, manifest: Manifest) -> None:
+        self.folder.publish(manifest._replace(layout=self._layout()))
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+    def _layout(self) -> dict:
+        return {"schema": self.schema.jsonValue(), "day_of": self.day_of}
 
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.load(list(paths), "parquet", self.schema)
+    def _merged(
+        self, parts: Sequence[Part], choose: Callable[[list[Part]], list[Part]]
+    ) -> list[Part]:
+        """The parts after rewriting, for each day, the newest ones that ``choose`` picks."""
+        runs = (run for run in map(choose, _by_partition(parts)) if len(run) > 1)
+        chosen = [part for run in runs for part in run]
+        if not chosen:
+            return list(parts)
+        return sorted(set(parts) - set(chosen)) + self._write(self._combine(chosen))
 
-    def _combine(self, versions: Sequence[Version]) -> DataFrame:
-        return self._scan(*(version.path for version in versions))
+    def _write(self, rows: DataFrame) -> list[Part]:
+        if not self.day_of:
+            return self.folder.stage(rows.write.parquet)
+        by_day = rows.withColumn("day", _day_name(self.day_of)).hint("rebalance", "day")
+        return self.folder.stage(by_day.write.partitionBy("day").parquet, partitioned=True)
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.load(self.folder.paths(parts), "parquet", self.schema)
+
+    def _combine(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(parts)
 
 
 class KeyedTable(Table):
     """A table with one row per key: the greatest by ``order``, and among equals the last written.
 
-    An upsert writes only its own rows, so it costs the same however large the table is. Readers
-    settle the keys written since the last compaction, and pass all other rows straight through.
+    An upsert writes only its own rows, and now and then merges them with other recent ones. Readers
+    settle the keys outside the oldest part, and pass all other rows straight through. With
+    ``day_of``, the rows of a key must all have the same day.
     """
 
     def __init__(
@@ -78,29 +135,43 @@ class KeyedTable(Table):
         keys: Sequence[str],
         order: Sequence[str] = (),
         schema: StructType | str | None = None,
+        day_of: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, day_of)
         self.keys = list(keys)
         self.order = list(order)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge in ``rows``, whose keys must be filled and unique."""
+        """Add ``rows``, whose keys must be filled and unique, without reading the stored ones."""
         self.append(rows, batch_id)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        super()._write(rows, path)
-        rule = json.dumps({"keys": self.keys, "order": self.order})
-        filesystem.write_text(self.spark, f"{path}/{_KEY_RULE}", rule)
-
-    def _combine(self, versions: Sequence[Version]) -> DataFrame:
-        base, *later = (version.path for version in versions)
+    def upsert_news(self, rows: DataFrame) -> None:
+        """Add only the rows with a new key or a greater ``order``. Without any, write nothing."""
+        if not self.exists():
+            self.upsert(rows)
+            return
+        with scratch_scope(self.spark):
+            rows, rank = materialize(rows), F.struct(F.lit(0), *self.order)
+            rivals = self.read().join(rows, self.keys, "left_semi")
+            paired = rows.join(rivals.select(*self.keys, rank.alias("_stored")), self.keys, "left")
+            is_news = F.coalesce(rank > F.col("_stored"), F.lit(True))
+            news = materialize(paired.where(is_news).select(rows.columns))
+            if not news.isEmpty():
+                self.upsert(news)
+
+    def _layout(self) -> dict:
+        return super()._layout() | {"keys": self.keys, "order": self.order}
+
+    def _combine(self, parts: Sequence[Part]) -> DataFrame:
+        days = _by_partition(parts)
+        base, later = [day[0] for day in days], [part for day in days for part in day[1:]]
         if not later:
             return self._scan(base)
 
-        def with_write_order(*paths: str) -> DataFrame:
-            return self._scan(*paths).withColumn("_written", F.col("_metadata.file_path"))
+        def with_write_order(some: Sequence[Part]) -> DataFrame:
+            return self._scan(some).withColumn("_written", F.col("_metadata.file_path"))
 
-        contenders = with_write_order(*later)
+        contenders = with_write_order(later)
         changed = contenders.select(self.keys)
         if self.order:
             challenged = with_write_order(base).join(changed, self.keys, "left_semi")
@@ -109,16 +180,43 @@ class KeyedTable(Table):
         return winners.unionByName(self._scan(base).join(changed, self.keys, "left_anti"))
 
 
+def _day_name(time: Column | str) -> Column:
+    return F.coalesce(F.to_date(time).cast("string"), F.lit("none"))
+
+
+def _by_partition(parts: Sequence[Part]) -> list[list[Part]]:
+    grouped: dict[str, list[Part]] = {}
+    for part in parts:
+        grouped.setdefault(part.partition, []).append(part)
+    return list(grouped.values())
+
+
+def _overflow(parts: list[Part]) -> list[Part]:
+    """If there are too many parts, the newest back to one that outweighs them all together.
+
+    A large part is thus rewritten only once as much again has come in.
+    """
+    if len(parts) <= MOST_PARTS:
+        return []
+    first = MOST_PARTS - 1
+    while first and parts[first - 1].size <= sum(part.size for part in parts[first:]):
+        first -= 1
+    return parts[first:]
+
+
 def open_table(spark: SparkSession, path: str) -> Table:
-    """The table that a job published at ``path``, with its keys if it has any."""
-    table = Table(spark, path)
-    versions = table.folder.current()
-    if versions and filesystem.exists(spark, rule := f"{versions[-1].path}/{_KEY_RULE}"):
-        return KeyedTable(spark, path, **json.loads(filesystem.read_text(spark, rule)))
-    return table
+    """The table that a job published at ``path``, with its keys and days if it has any."""
+    layout = (VersionedFolder(spark, path).manifest() or Manifest()).layout or {}
+    if "keys" in layout:
+        return KeyedTable(spark, path, layout["keys"], layout["order"], day_of=layout["day_of"])
+    return Table(spark, path, day_of=layout.get("day_of"))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table that a job published at ``path`` or, if there is none, the Parquet files there."""
     table = open_table(spark, path)
-    return table.read().to(schema) if table.exists() else spark.read.schema(schema).parquet(path)
+    if table.exists():
+        return table.read().to(schema)
+    if inside := published_folders(spark, f"{path}/*"):
+        raise ValueError(f"{path} holds the tables {', '.join(inside)}; name one of them")
+    return spark.read.schema(schema).parquet(path)

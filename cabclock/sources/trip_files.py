@@ -1,42 +1,75 @@
-"""Folders of trip CSV files: reading them line by line, and writing them."""
+"""Folders of CSV files: reading them line by line, and writing them."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cabclock.operators import csv_lines
+from cabclock.operators.joins import lookup_join
 from cabclock.schemas import TRIPS
-from cabclock.sources.inputs import FILES_PER_BATCH
+from cabclock.sources import filesystem
+from cabclock.sources.inputs import FILES_PER_BATCH, file_stream
+from cabclock.sources.scratch import materialize, scratch_scope
 from cabclock.sources.versions import VersionedFolder, current_paths
 
 HEADER = ",".join(TRIPS.fieldNames())
 
-# With special characters that no line can contain, Spark's CSV source deals with headers, blank
-# lines and the splitting of large files, and leaves every other line exactly as it is.
-_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\r", "escape": "\r"}
-
 
 def _lines(
     reader: DataFrameReader | DataStreamReader, paths: str | list[str], in_parts: bool
 ) -> DataFrame:
+    """Spark's CSV source loses the lines that hold only control characters, so this reads text.
+
+    Text has no line numbers. But a task reads its blocks one after the other, so a header is where
+    a file's first block begins.
+    """
+
+    def mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block_before = 0
+        for batch in filter(len, batches):
+            block = batch["first_block"].to_numpy()
+            is_header = (block != 0) & (block != np.append(block_before, block[:-1]))
+            block_before = block[-1]
+            yield batch.set_column(2, "is_header", pa.array(is_header))
+
     if in_parts:
-        files = reader.schema("line_text string, file string").csv(paths, **_WHOLE_LINES)
+        files = reader.schema("value string, file string").text(paths)
         name = F.coalesce(F.url_decode("file"), F.lit(""))
     else:
-        files = reader.schema("line_text string").csv(paths, **_WHOLE_LINES)
-        name = F.col("_metadata.file_name")
-    return files.select(name.alias("file_name"), "line_text")
+        files, name = reader.text(paths), F.col("_metadata.file_name")
+    first_block = "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)"
+    lines = files.select(name, "value", F.expr(first_block))
+    return lines.toDF("file_name", "line_text", "first_block").mapInArrow(
+        mark_headers, "file_name string, line_text string, is_header boolean"
+    )
 
 
-def read_trip_lines(spark: SparkSession, pattern: str, in_parts: bool = False) -> DataFrame:
-    """``file_name`` and ``line_text`` of the non-blank lines after each file's header.
+def _has_parts(spark: SparkSession, folder: str) -> bool:
+    """In an empty folder Spark finds no ``file`` to take the name from."""
+    return bool(filesystem.matching(spark, f"{folder}/file=*"))
+
+
+def read_lines(spark: SparkSession, pattern: str, in_parts: bool = False) -> DataFrame:
+    """``file_name`` and ``line_text`` of every line, and whether it ``is_header``: a file's first.
 
     ``pattern`` is a folder, a glob, or the output of ``write_trips_csv``. Pass ``in_parts`` for
     a folder written by ``lay_out_lines``.
     """
+    in_parts = in_parts and _has_parts(spark, pattern)
     return _lines(spark.read, current_paths(spark, pattern), in_parts)
 
 
+def read_trip_lines(spark: SparkSession, pattern: str, in_parts: bool = False) -> DataFrame:
+    """Like ``read_lines``, without the headers and the lines that hold nothing but spaces."""
+    return csv_lines.data_lines(read_lines(spark, pattern, in_parts))
+
+
 def read_trips_by_header(spark: SparkSession, pattern: str) -> DataFrame:
     """CSV files of another layout, with the same header in each, typed by their column names.
 
@@ -57,32 +90,50 @@ def stream_trip_lines(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Like ``read_trip_lines``, for files as they land."""
-    return _lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), pattern, in_parts)
+    in_parts = in_parts and _has_parts(spark, pattern)
+    return csv_lines.data_lines(_lines(file_stream(spark, files_per_batch), pattern, in_parts))
 
 
 def lay_out_lines(lines: DataFrame, folder: str) -> None:
     """Add a table of numbered lines to ``folder`` as CSV files.
 
-    Each file becomes ``file=<name>/part-*.csv``: consecutive parts that all start with the header,
-    so that a huge file is written, and later read, by many tasks.
+    Each file becomes ``file=<name>/part-*``: one part for each task that holds some of its lines,
+    starting with the file's header. So a huge file is written, and later read, by many tasks.
     """
-    (
-        lines.where(F.col("line_no") != 1)
-        .withColumn("file", F.url_encode("file_name"))
-        .orderBy("file", "line_no")
-        .select("file", F.col("line_text").alias(HEADER))
-        .write.partitionBy("file")
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, comment="\r")
-        .csv(folder, mode="append", emptyValue="", **_WHOLE_LINES)
-    )
+    columns = ["file_name", "line_no", "line_text"]
+
+    def add_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        headers = {}
+        for batch in batches:
+            names = pc.unique(batch["file_name"])
+            texts = batch["header"].take(pc.index_in(names, batch["file_name"]))
+            headers.update(zip(names.to_pylist(), texts.fill_null("").to_pylist()))
+            yield batch.filter(pc.not_equal(batch["line_no"], 1)).select(columns)
+        if headers:
+            yield pa.record_batch([[*headers], [1] * len(headers), [*headers.values()]], columns)
+
+    with scratch_scope(lines.sparkSession):
+        firsts = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header")
+        (
+            lookup_join(lines, materialize(firsts), ["file_name"], "line_no")
+            .mapInArrow(add_headers, "file_name string, line_no bigint, line_text string")
+            .withColumn("file", F.url_encode("file_name"))
+            .sortWithinPartitions("file", "line_no")
+            .select("file", "line_text")
+            .write.mode("append")
+            .partitionBy("file")
+            .text(folder)
+        )
 
 
 def write_trips_csv(trips: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV files at ``path`` by ``trips``, and return them as read back."""
+    """Replace the CSV files at ``path`` by ``trips``, and return them as training reads them.
+
+    Trip files hold no fractions of a second, so pickup times are cut down to the whole second.
+    """
     spark = trips.sparkSession
-    # As text a time has a fraction only if it needs one, so nothing is rounded away.
-    rows = trips.select(TRIPS.fieldNames()).withColumn(
-        "pickup_datetime", F.col("pickup_datetime").cast("string")
-    )
-    written = VersionedFolder(spark, path).replace(rows.write.option("header", True).csv)
-    return spark.read.csv(written, TRIPS, header=True, mode="FAILFAST")
+    whole_seconds = F.substring_index(F.col("pickup_datetime").cast("string"), ".", 1)
+    rows = trips.select(TRIPS.fieldNames()).withColumn("pickup_datetime", whole_seconds)
+    VersionedFolder(spark, path).replace(rows.write.option("header", True).csv)
+    parsed = csv_lines.parse_trip_lines(read_trip_lines(spark, path))
+    return csv_lines.good_trips(parsed).drop("file_name")

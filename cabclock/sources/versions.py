@@ -1,20 +1,20 @@
 """Outputs that are replaced or extended atomically, without deleting anything.
 
-Every write goes to a new numbered subfolder, and counts once a marker file says that it is
-complete. The current content is the newest ``whole`` version and the ``added`` ones after it::
+Every write goes to a new subfolder, and counts once a numbered manifest lists it::
 
-    answers/v00000001-whole-3f9c01aa/         replaced by the next
-    answers/v00000002-whole-77b0e2d4/
-    answers/v00000003-added-batch17-c41d9e02/
+    answers/v00000001-3f9c01aa/
+    answers/v00000002-77b0e2d4/
+    answers/_log/00000002.json        lists all that makes up the content now
 
 A stopped run therefore leaves the earlier content in service, readers never see half a table, and
-a mistyped output path destroys nothing. One job at a time may write to a folder.
+a mistyped output path destroys nothing. Nothing is ever listed, so opening an output costs next to
+nothing however often it was written. One job at a time may write to a folder.
 """
 
+import json
 import logging
-import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -23,77 +23,96 @@ from cabclock.sources import filesystem
 
 _log = logging.getLogger(__name__)
 
-_MARKER = "_COMPLETE"
-_NAME = re.compile(r"/v(\d{8})-(whole|added)-(?:batch\d+-)?[0-9a-f]{8}$")
+LOG_FOLDER = "_log"
 
-Writer = Callable[[str], None]
 
+class Part(NamedTuple):
+    """A subfolder, or one partition of it, and its size in bytes."""
 
-class Version(NamedTuple):
-    number: int
-    whole: bool
-    path: str
+    folder: str
+    size: int
+
+    @property
+    def partition(self) -> str:
+        return self.folder.partition("=")[2]
+
+
+class Manifest(NamedTuple):
+    """``parts`` are the content, oldest first. The last stream batch added ``batch_parts``."""
+
+    parts: Sequence[Part] = ()
+    batch_id: int | None = None
+    batch_parts: Sequence[Part] = ()
+    layout: Mapping | None = None
 
 
 class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def current(self) -> list[Version]:
-        """The versions that make up the content, oldest first."""
-        versions = []
-        for version in reversed(self._attempts()):
-            if self._is_complete(version):
-                versions.append(version)
-                if version.whole:
-                    break
-        return versions[::-1]
-
-    def replace(self, write: Writer, up_to: Version | None = None) -> str:
-        """Replace the content, or only its versions ``up_to`` one, by what ``write`` puts out."""
-        return self._publish(up_to.number if up_to else self._next_number(), "whole", write)
-
-    def add(self, write: Writer, batch_id: int | None = None) -> str:
-        """Extend the content. A stream batch that was added before is not written again."""
-        if batch_id is None:
-            return self._publish(self._next_number(), "added", write)
-        label = f"added-batch{batch_id}"
-        return self.added_by(batch_id) or self._publish(self._next_number(), label, write)
-
-    def added_by(self, batch_id: int) -> str | None:
-        """The path of what a stream batch added, if it has."""
-        attempts = self._attempts(f"added-batch{batch_id}")
-        return next((version.path for version in attempts if self._is_complete(version)), None)
-
-    def _publish(self, number: int, label: str, write: Writer) -> str:
-        path = f"{self.path}/v{number:08d}-{label}-{uuid.uuid4().hex[:8]}"
-        write(path)
-        filesystem.write_text(self.spark, f"{path}/{_MARKER}", "")
-        _log.info("Published %s", path)
-        return path
-
-    def _attempts(self, label: str = "*") -> list[Version]:
-        paths = filesystem.matching(self.spark, f"{self.path}/v[0-9]*-{label}-*")
-        return sorted(
-            Version(int(name[1]), name[2] == "whole", name.string)
-            for name in map(_NAME.search, paths)
-            if name
-        )
-
-    def _next_number(self) -> int:
-        return max((version.number for version in self._attempts()), default=0) + 1
-
-    def _is_complete(self, version: Version) -> bool:
-        return filesystem.exists(self.spark, f"{version.path}/{_MARKER}")
+        self._last_seen: tuple[int, Manifest | None] = (0, None)
+
+    def manifest(self) -> Manifest | None:
+        """The newest manifest, if anything has been published."""
+        return self._newest()[1]
+
+    def current(self) -> list[str]:
+        """The paths that make up the content, oldest first."""
+        return self.paths((self.manifest() or Manifest()).parts)
+
+    def paths(self, parts: Sequence[Part]) -> list[str]:
+        return [f"{self.path}/{part.folder}" for part in parts]
+
+    def replace(self, write: Callable[[str], None]) -> None:
+        """Replace the content by what ``write`` puts in the folder that it is given."""
+        self.publish(Manifest(self.stage(write)))
+
+    def stage(self, write: Callable[[str], None], partitioned: bool = False) -> list[Part]:
+        """Write a new subfolder, which is no part of the content until it is published."""
+        name = f"v{self._newest()[0] + 1:08d}-{uuid.uuid4().hex[:8]}"
+        write(f"{self.path}/{name}")
+        folders = [name]
+        if partitioned:
+            found = filesystem.matching(self.spark, f"{self.path}/{name}/*=*")
+            folders = [f"{name}/{path.rpartition('/')[2]}" for path in found]
+        return [Part(each, filesystem.size(self.spark, f"{self.path}/{each}")) for each in folders]
+
+    def publish(self, manifest: Manifest) -> None:
+        number = self._newest()[0] + 1
+        filesystem.write_text(self.spark, self._entry(number), json.dumps(manifest._asdict()))
+        self._last_seen = (number, manifest)
+        _log.info("Published version %d of %s", number, self.path)
+
+    def _entry(self, number: int) -> str:
+        return f"{self.path}/{LOG_FOLDER}/{number:08d}.json"
+
+    def _newest(self) -> tuple[int, Manifest | None]:
+        """Numbers have no gaps, so the search gallops on from the last one seen, then bisects."""
+        (seen, manifest), step = self._last_seen, 1
+        number = seen
+        while filesystem.exists(self.spark, self._entry(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * filesystem.exists(self.spark, self._entry(number + step))
+        if number > seen:
+            fields = json.loads(filesystem.read_text(self.spark, self._entry(number)))
+            for name in ("parts", "batch_parts"):
+                fields[name] = [Part(*part) for part in fields[name]]
+            manifest = Manifest(**fields)
+            self._last_seen = (number, manifest)
+        return number, manifest
+
+
+def published_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The versioned folders that match a path or glob."""
+    logs = filesystem.matching(spark, f"{pattern}/{LOG_FOLDER}")
+    return sorted(log.rpartition("/")[0] for log in logs)
 
 
 def current_paths(spark: SparkSession, pattern: str) -> list[str]:
     """What to read for a path or glob: a versioned folder stands for its current content."""
-    markers = filesystem.matching(spark, f"{pattern}/v[0-9]*/{_MARKER}")
-    versioned = {marker.rsplit("/", 2)[0] for marker in markers}
+    versioned = published_folders(spark, pattern)
     if not versioned:
         return [pattern]
     plain = [path for path in filesystem.matching(spark, pattern) if path not in versioned]
-    folders = (VersionedFolder(spark, path) for path in sorted(versioned))
-    return plain + [version.path for folder in folders for version in folder.current()]
+    return plain + [part for path in versioned for part in VersionedFolder(spark, path).current()]

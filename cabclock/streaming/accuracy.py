@@ -30,48 +30,49 @@ def quote_accuracy_stream(
     """Append to ``output/matches`` each revision of a ride, once it and its request are both in.
 
     Quotes and rides wait in tables of their own. A batch matches its new rides with all quotes, and
-    its new quotes with the rides of earlier batches, so every pair forms exactly once.
+    its new quotes with the rides of earlier batches, so every pair forms exactly once. Only the
+    days within reach of the batch are read.
     """
     spark = requests.sparkSession
-    quotes = batches.OnceTable(spark, f"{output}/quotes", ["request_id"], "requested_at")
+    quotes = batches.request_table(spark, f"{output}/quotes")
     rides = batches.OnceTable(spark, f"{output}/rides", _RIDE, "pickup_datetime")
     matches = Table(spark, f"{output}/matches")
-    lookups = lookups.at_rest()
+    current_lookups = lookups.for_each_batch()
     model.load()
 
     def add_quotes(batch: DataFrame, batch_id: int) -> DataFrame:
-        new = quotes.unseen(_part(batch, "request"))
-        quoted = with_eta(resolution.answerable(resolution.resolve_requests(new, lookups)), model)
+        new = quotes.unseen(batches.part(batch, "request"))
+        resolved = resolution.resolve_requests(new, current_lookups())
+        quoted = with_eta(resolution.answerable(resolved), model)
         return quotes.append(quoted.select("request_id", "requested_at", "eta_minutes"), batch_id)
 
     def add_rides(batch: DataFrame, batch_id: int) -> DataFrame:
-        new = rides.unseen(_part(batch, "ride"))
+        new = rides.unseen(batches.part(batch, "ride"))
         return rides.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         new_quotes, new_rides = run_together(
             spark, [lambda: add_quotes(batch, batch_id), lambda: add_rides(batch, batch_id)]
         )
-        pairs = _pairs(new_rides, batches.within_span_of(quotes.read(), new_rides, "request_id"))
+        asked_from = plus_hours("pickup_datetime", -MATCH_HOURS)
+        pairs = _pairs(new_rides, quotes.read_days(new_rides, asked_from, "pickup_datetime"))
         if batch_id:
-            earlier = rides.read().where(F.col("batch_id") < batch_id)
-            waiting = batches.within_span_of(earlier, new_quotes, "request_id")
+            ridden_until = plus_hours("requested_at", MATCH_HOURS)
+            nearby = rides.read_days(new_quotes, "requested_at", ridden_until)
+            waiting = nearby.where(F.col("batch_id") < batch_id)
             pairs = pairs.unionByName(_pairs(waiting, new_quotes))
         matches.append(pairs, batch_id)
 
     ridden = meter_records.where(
         F.col("request_id").isNotNull() & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
     ).withColumn("actual_minutes", minutes_between("pickup_datetime", "dropoff_datetime"))
-    ride = F.struct(*_RIDE, "request_id", "pickup_datetime", "actual_minutes").alias("ride")
-    request = F.struct("request_id", "requested_at", "origin", "destination").alias("request")
-    both = requests.select(request).unionByName(ridden.select(ride), allowMissingColumns=True)
+    both = batches.together(
+        request=requests.select("request_id", "requested_at", "origin", "destination"),
+        ride=ridden.select(*_RIDE, "request_id", "pickup_datetime", "actual_minutes"),
+    )
     return batches.start(both, match, output, every)
 
 
-def _part(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-
-
 def _pairs(rides: DataFrame, quotes: DataFrame) -> DataFrame:
     in_time = F.col("pickup_datetime").between(
         F.col("requested_at"), plus_hours("requested_at", MATCH_HOURS)

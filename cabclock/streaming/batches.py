@@ -6,13 +6,14 @@ storage rather than on executors, and only the part that a batch can touch is re
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabclock.operators.joins import absent_from
-from cabclock.operators.sizing import reusable
+from cabclock.operators.sizing import stored
 from cabclock.sources.scratch import scratch_scope
 from cabclock.sources.tables import Table
 
@@ -44,37 +45,34 @@ def start(
     )
 
 
-def within_span_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the batch's range of ``column``.
+def together(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, whose batches ``part`` takes apart again."""
+    wrapped = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), wrapped)
 
-    For an id or a date, though not for a clock reading, Parquet skips the files outside the range.
-    """
-    least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(least, greatest))
+
+def part(batch: DataFrame, name: str) -> DataFrame:
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
 class OnceTable(Table):
     """A table that remembers which keys a stream has handled.
 
-    All copies of a row have the same ``time``. Its date is stored as ``day``, so looking for
-    earlier copies reads only the days that a batch spans.
+    All copies of a row have the same ``time``, so looking for earlier copies reads only the days
+    that occur in a batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time: str):
-        super().__init__(spark, path)
+        super().__init__(spark, path, day_of=time)
         self.keys = list(keys)
-        self.time = time
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The batch's rows whose key the table lacks, once each."""
-        batch = batch.distinct()
         if not self.exists():
-            return batch
-        batch = reusable(batch)
-        return absent_from(batch, within_span_of(self.read(), self._dated(batch), "day"), self.keys)
+            return batch.distinct()
+        batch = stored(batch.distinct())
+        return absent_from(batch, self.read_days(batch, self.day_of), self.keys)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        return super().append(self._dated(rows), batch_id)
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", F.col(self.time).cast("date"))
+def request_table(spark: SparkSession, path: str) -> OnceTable:
+    return OnceTable(spark, path, ["request_id"], "requested_at")

@@ -19,8 +19,8 @@ _LEDGER = (
 
 
 def ingest_stream(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Load each arriving file once into ``output/loaded``, and note it in ``output/ledger``."""
-    loaded = LoadedFiles(lines.sparkSession, f"{output}/loaded")
+    """Load each arriving file once into ``output/trips`` and ``quarantine``, and keep a ledger."""
+    loaded = LoadedFiles(lines.sparkSession, output)
     ledger = Table(lines.sparkSession, f"{output}/ledger")
 
     def load(batch: DataFrame, batch_id: int) -> None:

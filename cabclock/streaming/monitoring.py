@@ -11,26 +11,27 @@ from cabclock.operators.features import timed_trips
 from cabclock.operators.joins import lookup_join
 from cabclock.operators.outliers import DEVIATIONS
 from cabclock.operators.replies import has_location
+from cabclock.operators.sizing import stored
 from cabclock.operators.traffic import zone_speeds
-from cabclock.sources.scratch import materialize
 from cabclock.sources.tables import KeyedTable, Table
 from cabclock.streaming import batches
 
 
 def demand_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/demand", ["day", "hour_start", "origin_key"])
+    return KeyedTable(spark, f"{output}/demand", ["hour_start", "origin_key"], day_of="hour_start")
 
 
 def demand_stream(
-    requests: DataFrame, places: DataFrame, output: str, every: str | None = None
+    requests: DataFrame, places: DataFrame | Table, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``demand_table`` current: requests per hour and origin, each counted once."""
+    """Keep ``demand_table`` current: requests per hour and origin, each counted once.
+
+    If ``places`` is the stored gazetteer, a row's ``located`` is as of its latest request.
+    """
     spark = requests.sparkSession
     counted = batches.OnceTable(spark, f"{output}/counted", ["request_id"], "hour_start")
     demand = demand_table(spark, output)
-    located = materialize(
-        places.select(F.col("address_key").alias("origin_key"), has_location().alias("located"))
-    )
+    places = places if isinstance(places, Table) else stored(places)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         new = counted.append(counted.unseen(batch), batch_id)
@@ -38,12 +39,14 @@ def demand_stream(
             F.count("*").alias("requests"), F.count_if("flexible").alias("flexible_requests")
         )
         if demand.exists():
-            so_far = batches.within_span_of(demand.read(), new, "day")
+            so_far = demand.read_days(new, "hour_start")
             totals = (
                 (counts[name] + F.zeroifnull(so_far[name])).alias(name)
                 for name in ("requests", "flexible_requests")
             )
             counts = counts.join(so_far, demand.keys, "left").select(*demand.keys, *totals)
+        known = places.read() if isinstance(places, Table) else places
+        located = known.select("address_key", has_location()).toDF("origin_key", "located")
         marked = lookup_join(counts, located, ["origin_key"], "hour_start")
         demand.upsert(marked.fillna({"located": False}), batch_id)
 
@@ -85,7 +88,7 @@ def zone_speeds_stream(trips: DataFrame, output: str, every: str | None = None)
     table = speeds_table(trips.sparkSession, output)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        if table.folder.added_by(batch_id):
+        if table.has_batch(batch_id):
             # Spark saves its state while a batch is computed, so a replayed one must run too.
             changed.write.format("noop").mode("append").save()
         else:

@@ -10,6 +10,7 @@ from cabclock.jobs.train import CONTEST_COLUMNS, Contest, challenge
 from cabclock.models.store import ModelStore, load_metrics
 from cabclock.models.tuning import VALIDATION_SHARE
 from cabclock.operators.joins import absent_from
+from cabclock.operators.meters import prepared_trips
 from cabclock.operators.splits import on_side, random_split
 from cabclock.schemas import TRIPS
 from cabclock.sources.inputs import report_frame
@@ -42,12 +43,13 @@ def refresh_stream(
     """
     spark = meter_records.sparkSession
     metered, contests = metered_trips(spark, output), contests_table(spark, output)
+    arrivals = Table(spark, f"{output}/arrivals")
     stream_name = sha256(output.encode()).hexdigest()[:8]
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        arrivals.append(_count_new_rides(batch, metered), batch_id)
         upsert_records(metered, batch, batch_id)
-        rides = metered.read().where(F.col("min_duration").isNotNull()).select(TRIPS.fieldNames())
-        known = rides.count()
+        known = arrivals.read().agg(F.sum("rides")).first()[0]
         learned = contests.read_or_empty().agg(F.max("metered_rides")).first()[0] or 0
         if known - learned < least_new_rides:
             return
@@ -56,15 +58,27 @@ def refresh_stream(
             # The batch is being replayed, and its model had already won.
             contest = Contest(**load_metrics(spark, store.model_path(name)))
         else:
+            rides = materialize(_timed(metered).select(TRIPS.fieldNames()))
             contest = challenge(store, name, *_training_and_held_out(history, rides))
         contests.append(report_frame(spark, [(name, known, *contest)], _CONTESTS), batch_id)
 
     return batches.start(meter_records, refresh, output, every)
 
 
+def _timed(metered: Table) -> DataFrame:
+    return metered.read_or_empty().where(F.col("min_duration").isNotNull())
+
+
+def _count_new_rides(batch: DataFrame, metered: Table) -> DataFrame:
+    """Parquet skips the stored rides whose ids lie outside the range of the batch's."""
+    ids = materialize(prepared_trips(batch).select("trip_id"))
+    least, greatest = ids.agg(F.min("trip_id"), F.max("trip_id")).first()
+    in_range = _timed(metered).where(F.col("trip_id").between(least, greatest))
+    return absent_from(ids, in_range, ["trip_id"]).agg(F.count("*").alias("rides"))
+
+
 def _training_and_held_out(history: DataFrame, rides: DataFrame) -> tuple[DataFrame, DataFrame]:
     fresh = absent_from(rides, history, ["trip_id"])
     held_out = materialize(on_side(random_split(fresh, VALIDATION_SHARE), "test"))
     uncorrected = history.select(rides.columns).join(rides, "trip_id", "left_anti")
-    training = uncorrected.unionByName(rides.join(held_out, "trip_id", "left_anti"))
-    return materialize(training), held_out
+    return uncorrected.unionByName(rides.join(held_out, "trip_id", "left_anti")), held_out

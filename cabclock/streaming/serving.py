@@ -1,12 +1,16 @@
-"""Answering requests as they arrive, once each."""
+"""Answering requests as they arrive, once each.
+
+Given stored lookups, a stream reads them anew for each batch and so learns addresses as it runs.
+"""
 
 from collections.abc import Callable
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cabclock.functions.clock import Clocks
 from cabclock.models.forest import Forest
 from cabclock.models.store import ModelStore
 from cabclock.operators import advice, resolution
@@ -15,10 +19,6 @@ from cabclock.session import run_together
 from cabclock.streaming import batches
 
 
-def _request_table(spark: SparkSession, path: str) -> batches.OnceTable:
-    return batches.OnceTable(spark, path, ["request_id"], "requested_at")
-
-
 def _start_answering(
     requests: DataFrame,
     lookups: Lookups,
@@ -26,28 +26,38 @@ def _start_answering(
     output: str,
     every: str | None,
 ) -> StreamingQuery:
-    answers = _request_table(requests.sparkSession, f"{output}/answers")
-    lookups = lookups.at_rest()
+    answers = batches.request_table(requests.sparkSession, f"{output}/answers")
+    current_lookups = lookups.for_each_batch()
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        resolved = resolution.resolve_requests(answers.unseen(batch), lookups)
+        resolved = resolution.resolve_requests(answers.unseen(batch), current_lookups())
         answers.append(respond(resolved), batch_id)
 
     return batches.start(requests.drop("logged_at"), answer, output, every)
 
 
 def answer_stream(
-    requests: DataFrame, lookups: Lookups, model: Forest, output: str, every: str | None = None
+    requests: DataFrame,
+    lookups: Lookups,
+    model: Forest,
+    output: str,
+    every: str | None = None,
+    clocks: Clocks = Clocks(),
 ) -> StreamingQuery:
     """Append each request's status and ETA to ``output/answers``."""
     model.load()
     return _start_answering(
-        requests, lookups, lambda resolved: advice.answers(resolved, model), output, every
+        requests, lookups, lambda resolved: advice.answers(resolved, model, clocks), output, every
     )
 
 
 def answer_stream_from_store(
-    requests: DataFrame, lookups: Lookups, store: ModelStore, output: str, every: str | None = None
+    requests: DataFrame,
+    lookups: Lookups,
+    store: ModelStore,
+    output: str,
+    every: str | None = None,
+    clocks: Clocks = Clocks(),
 ) -> StreamingQuery:
     """Like ``answer_stream``, but each batch uses, and names, the model that is then in service."""
     load = lru_cache(maxsize=1)(lambda name: store.load(name).load())
@@ -55,28 +65,33 @@ def answer_stream_from_store(
 
     def respond(resolved: DataFrame) -> DataFrame:
         name = store.serving_name()
-        return advice.answers(resolved, load(name)).withColumn("model_name", F.lit(name))
+        return advice.answers(resolved, load(name), clocks).withColumn("model_name", F.lit(name))
 
     return _start_answering(requests, lookups, respond, output, every)
 
 
 def advice_stream(
-    requests: DataFrame, lookups: Lookups, model: Forest, output: str, every: str | None = None
+    requests: DataFrame,
+    lookups: Lookups,
+    model: Forest,
+    output: str,
+    every: str | None = None,
+    clocks: Clocks = Clocks(),
 ) -> StreamingQuery:
     """Append each request to ``output/advice`` or, failing that, to ``output/unresolved``."""
     spark = requests.sparkSession
-    advised = _request_table(spark, f"{output}/advice")
-    unresolved = _request_table(spark, f"{output}/unresolved")
-    lookups = lookups.at_rest()
+    advised = batches.request_table(spark, f"{output}/advice")
+    unresolved = batches.request_table(spark, f"{output}/unresolved")
+    current_lookups = lookups.for_each_batch()
     model.load()
 
     def advise(batch: DataFrame, batch_id: int) -> None:
         new = unresolved.unseen(advised.unseen(batch))
-        resolved = resolution.resolve_once(new, lookups)
+        resolved = resolution.resolve_once(new, current_lookups())
         run_together(
             spark,
             [
-                lambda: advised.append(advice.advice(resolved, model), batch_id),
+                lambda: advised.append(advice.advice(resolved, model, clocks), batch_id),
                 lambda: unresolved.append(resolution.set_aside(resolved), batch_id),
             ],
         )

@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -29,9 +27,8 @@ def stored_rows(data_dir: str, table: str) -> pa.Table:
 
 
 def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+    """What ``explain`` prints. Capturing that would mix up the plans of several threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

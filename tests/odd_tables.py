@@ -45,6 +45,8 @@ ODD_LINES = (
     HEADER,
     "",
     "   ",
+    "\t",
+    " \x01\x1f ",
     "," * 12,
     ",".join(['""'] * 13),
     ",".join(f'"{field}"' for field in GOOD_LINE.split(",")),
@@ -152,6 +154,7 @@ def _requests(draw: random.Random):
 
 def _spoiled(draw: random.Random, document: dict) -> str | None:
     body = json.dumps(document, indent=draw.choice((None, 2)))
+    body = body.replace("{", '{"note": 1, "note": 2, ', len(body) % 2)
     faults = (None, "", "<html>", body[:-1], body + " junk", f"{body},{body}", f"[{body}]", "null")
     return draw.choice(faults) if draw.random() < 0.3 else body
 

@@ -21,8 +21,10 @@ STATED = {
     loading.ingest_trip_csv: loading_sql.GOOD_CSV_TRIPS,
     loading.csv_quarantine: loading_sql.BAD_CSV_LINES,
     loading.infer_csv_schema: loading_sql.COLUMN_TYPES,
+    loading.load_csv_inferred: loading_sql.INFERRED_COLUMNS,
     loading.stream_ingest_trip_files: loading_sql.FILE_LEDGER,
     loading.prepare_trips: loading_sql.PREPARED_TRIPS,
+    loading.elapsed_ride_minutes: loading_sql.ELAPSED_TIMES,
     loading.merge_trip_history: loading_sql.MERGED_HISTORY,
     loading.stream_prepare_trips: loading_sql.LATEST_REVISIONS,
     cleaning.trip_column_profile: cleaning_sql.COLUMN_PROFILE,
@@ -49,6 +51,8 @@ STATED = {
     serving.request_features: serving_sql.REQUEST_FEATURES,
     serving.score_requests: serving_sql.ANSWERS,
     serving.advise_departure: serving_sql.DEPARTURE_ADVICE,
+    serving.advise_now: serving_sql.ADVICE_AT_THE_HELD_CLOCK,
+    serving.advice_outcomes: serving_sql.ADVICE_OUTCOMES,
     serving.departure_candidates: serving_sql.DEPARTURE_CHOICES,
     serving.advise_departure_no_wrap: serving_sql.UNWRAPPED_ADVICE,
     serving.advice_savings_by_hour: serving_sql.SAVINGS_BY_HOUR,
@@ -59,6 +63,7 @@ STATED = {
     serving.compare_model_answers: serving_sql.ANSWER_CHANGES,
     serving.stream_score_requests: serving_sql.SHORT_ANSWERS,
     serving.stream_departure_advice: serving_sql.DEPARTURE_ADVICE,
+    serving.stream_fresh_lookups: serving_sql.ANSWERS_AS_LOGGED,
     serving.stream_quote_accuracy: serving_sql.QUOTE_ACCURACY,
     demand.request_calendar_parts: demand_sql.CITY_CALENDAR,
     demand.frequent_routes: demand_sql.FREQUENT_ROUTES,

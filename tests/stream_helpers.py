@@ -1,5 +1,7 @@
 """Feeding a stream, and making it fail."""
 
+import os
+import time
 import uuid
 from collections.abc import Callable
 from pathlib import Path
@@ -11,13 +13,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from cabclock.sources import filesystem
+from cabclock.sources.versions import LOG_FOLDER
 
 
-def deliver(rows: pa.Table, inbox: Path) -> None:
+def date_back(file: Path, days: int) -> None:
+    os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
+def deliver(rows: pa.Table, inbox: Path, days_old: int = 0) -> None:
     """Let one more file land in a stream's input folder."""
     inbox.mkdir(exist_ok=True)
     unfinished = inbox / f"_{uuid.uuid4().hex}.parquet"
     pq.write_table(rows, unfinished)
+    date_back(unfinished, days_old)
     unfinished.rename(inbox / unfinished.name[1:])
 
 
@@ -27,7 +35,7 @@ def crash_and_restart(start: Callable[[], StreamingQuery], folder: str) -> None:
 
     def write_then_fail(spark, path, text):
         write_text(spark, path, text)
-        if f"/{folder}/" in path and path.endswith("_COMPLETE"):
+        if f"/{folder}/{LOG_FOLDER}/" in path:
             raise OSError("lost")
 
     with pytest.MonkeyPatch.context() as patch:

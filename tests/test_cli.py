@@ -6,7 +6,9 @@ from cabclock.operators.advice import ADVICE_COLUMNS, ANSWER_COLUMNS
 from cabclock.plans import cleaning_sql, loading_sql, serving_sql
 from cabclock.plans.catalog import QUERIES
 from cabclock.sources.tables import Table
+from cabclock.sources.trip_files import HEADER
 from tests.helpers import assert_matches_sql
+from tests.odd_tables import GOOD_LINE
 
 
 @pytest.fixture
@@ -15,7 +17,7 @@ def run(spark, small_data, output, monkeypatch):
     return lambda line: main([word.format(data=small_data, out=output) for word in line.split()])
 
 
-def test_from_logs_to_advice_and_streamed_answers(spark, small_data, output, run):
+def test_from_logs_to_advice_and_streamed_answers(spark, small_data, output, run, capsys):
     run("update-lookups {out}/lookups --geocodes {data}/geocode_replies.parquet")
     run("update-lookups {out}/lookups --distances {data}/distance_replies.parquet")
     run("import-model {data}/forest_nodes.parquet {out}/store/models/first --name live")
@@ -23,6 +25,10 @@ def test_from_logs_to_advice_and_streamed_answers(spark, small_data, output, run
     advised = Table(spark, f"{output}/batch/advice").read().select(*ADVICE_COLUMNS)
     assert_matches_sql(advised, serving_sql.DEPARTURE_ADVICE, small_data)
 
+    zones = "--server-zone UTC --city-zone Asia/Tokyo"
+    run("ask here there {out}/lookups {out}/store/models/first --at 2024-03-01T20:00 " + zones)
+    assert "|no_origin|2024-03-02 05:00:00|" in capsys.readouterr().out
+
     run("promote-model {out}/store first")
     run("stream-answers {data}/trip_requests.parquet {out}/lookups {out}/store {out}/stream")
     answers = Table(spark, f"{output}/stream/answers").read().select(*ANSWER_COLUMNS)
@@ -48,6 +54,17 @@ def test_jobs_read_a_merged_history_with_its_corrections(spark, small_data, outp
         assert_matches_sql(cleaned, sql, small_data)
 
 
+def test_only_good_lines_get_from_files_into_the_history(spark, tmp_path, output, run, capsys):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, GOOD_LINE, "no trip"]))
+    run(f"ingest-files {tmp_path}/*.csv {{out}}/loaded")
+    with pytest.raises(ValueError, match="name one of them"):
+        run("store-history {out}/loaded {out}/history")
+    run("store-history {out}/loaded/trips {out}/history")
+    assert [row.trip_id for row in Table(spark, f"{output}/history").read().collect()] == [7]
+    run(f"infer-types {tmp_path}/*.csv")
+    assert "timestamp" in capsys.readouterr().out
+
+
 def test_a_query_is_run_by_name(spark, small_data, output, run):
     run("query trip_column_profile {data} --output {out}")
     assert_matches_sql(Table(spark, output).read(), cleaning_sql.COLUMN_PROFILE, small_data)

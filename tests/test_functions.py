@@ -89,6 +89,8 @@ def test_json_must_be_valid_as_a_whole_and_of_the_right_type(spark):
     readings = {
         ' {"a": 1.5e1}\n': (15.0, None),
         '{"a": "1.5"}': (None, "1.5"),
+        '{"a": 1, "b": {"c": 2, "c": 3}, "a": 4}': (4.0, None),
+        '{"a": 1, "a": 4} junk': (None, None),
         '{"a": true}': (None, None),
         '{"a": [1]}': (None, None),
         '{"a": 1e999}': (None, None),

@@ -1,6 +1,7 @@
 """The batch jobs: what they write, and what reruns and stops do to it."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from cabclock.plans import inputs, loading_sql, places_sql
 from cabclock.schemas import TRIPS
 from cabclock.sources import filesystem
 from cabclock.sources.inputs import read_table
-from cabclock.sources.tables import Table
+from cabclock.sources.tables import Table, open_table
 from cabclock.sources.trip_files import (
     HEADER,
     read_trip_lines,
@@ -34,9 +35,9 @@ def test_ingest_sorts_lines_by_pattern_and_a_rerun_doubles_nothing(spark, tmp_pa
     (tmp_path / "notes.txt").write_text("not\na trip")
     for _ in range(2):
         loaded = ingest.ingest_trip_files(spark, f"{tmp_path}/*.csv", output)
-    assert_rows(loaded.trips(), [(name, *GOOD_TRIP) for name in ("a.csv", "a.csv", "b.csv")])
+    assert_rows(loaded.trips.read(), [(name, *GOOD_TRIP) for name in ("a.csv", "a.csv", "b.csv")])
     assert_rows(
-        loaded.quarantine(),
+        loaded.quarantine.read(),
         [
             ("a.csv", '"open', "bad_quotes", None),
             ("a.csv", HEADER, "bad_value", "trip_id"),
@@ -45,6 +46,48 @@ def test_ingest_sorts_lines_by_pattern_and_a_rerun_doubles_nothing(spark, tmp_pa
     )
 
 
+def test_only_the_first_line_of_a_file_read_in_many_blocks_is_its_header(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    sizes = {"long.csv": 1500, "a.csv": 7, "b.csv": 1, "c.csv": 9}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("\n".join(["\t", *map(str, range(1, size))]))
+    wanted = [(name, str(number)) for name, size in sizes.items() for number in range(1, size)]
+    assert_rows(read_trip_lines(session, str(tmp_path)), wanted)
+
+
+def test_files_without_a_schema_are_loaded_with_inferred_types(spark, tmp_path, output):
+    # The damaged lines are made up for the test.
+    header = 'id,"say ""hi"", a.b",,ID,seen'
+    (tmp_path / "a.csv").write_text(f'{header}\n1,"x""y",,2,2024-03-10 02:30:00\n\t\n')
+    repeated = header.replace("id", '"id"')
+    (tmp_path / "b.csv").write_text(f'ignored\n{repeated}\n"{2**31}",7,,-.5,\n"open\n')
+    for _ in range(2):
+        report = ingest.load_inferred(spark, f"{tmp_path}/*.csv", output)
+    assert_rows(
+        report,
+        [
+            (1, "id", "bigint", 0, 1.0, 2.0**31, 2, 2),
+            (2, 'say "hi", a.b', "string", 0, None, None, 2, 2),
+            (3, None, "string", 2, None, None, 2, 2),
+            (4, "ID", "double", 0, -0.5, 2.0, 2, 2),
+            (5, "seen", "timestamp", 1, None, None, 2, 2),
+        ],
+    )
+    rows = Table(spark, f"{output}/rows").read()
+    assert rows.columns == ["id", 'say "hi", a.b', "column_3", "ID_4", "seen"]
+    first = (1, 'x"y', None, 2.0, datetime(2024, 3, 10, 2, 30))
+    assert_rows(rows, [first, (2**31, "7", None, -0.5, None)])
+    bad_lines = Table(spark, f"{output}/quarantine").read()
+    assert_rows(bad_lines, [("a.csv", "\t", "field_count"), ("b.csv", '"open', "bad_quotes")])
+
+    (tmp_path / "a.csv").write_text('"badly quoted\n1\n')
+    assert ingest.load_inferred(spark, f"{tmp_path}/*.csv", output).isEmpty()
+    assert Table(spark, f"{output}/rows").read().isEmpty()
+
+
 def test_files_of_another_layout_are_typed_by_their_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text('min_duration,vendor,hour_of_day\n12,"A, ""B""",7\nn/a,007,\n')
     trips = read_trips_by_header(spark, str(tmp_path))
@@ -54,10 +97,13 @@ def test_files_of_another_layout_are_typed_by_their_header(spark, tmp_path):
 def test_prepared_files_are_what_training_reads(spark, small_data, output):
     records = read_table(spark, small_data, "meter_records")
     history.prepare_trip_files(records.withColumn("trip_id", -F.col("trip_id")), output)
-    history.prepare_trip_files(records, output)
+    times = ("pickup_datetime", "dropoff_datetime")
+    in_fractions = records.withColumns({t: F.expr(f"{t} + INTERVAL 0.25 SECOND") for t in times})
+    returned = history.prepare_trip_files(in_fractions, output)
     parsed = csv_lines.parse_trip_lines(read_trip_lines(spark, f"{output}/trips"))
     read_back = csv_lines.good_trips(parsed).drop("file_name").collect()
     assert set(read_back) == set(meters.prepared_trips(records).drop("revision").collect())
+    assert_rows(returned, read_back)
     untimed = Table(spark, f"{output}/untimed").read().count()
     assert 0 < untimed == records.select("trip_id").distinct().count() - len(read_back)
 
@@ -115,13 +161,30 @@ def test_replies_merge_in_any_order_and_overlap(spark, odd_data, output, service
     for part in ("reply_id >= 30", "reply_id < 50", "reply_id % 3 = 0"):
         table = update(replies.where(part), output)
     assert_matches_sql(table, sql, odd_data)
-    unusable = lookups.unusable_replies(spark, output, service).read()
+    written = set(Path(output).rglob("*"))
+    update(replies, output)
+    assert set(Path(output).rglob("*")) == written
+    unusable = open_table(spark, f"{output}/unusable_{service}_replies").read()
     aside = [row.reply_id for row in unusable.collect()]
     assert len(aside) == len(set(aside))
     assert set(aside) >= {row.reply_id for row in replies.where("body IS NULL").collect()}
     assert set(aside).isdisjoint(row.reply_id for row in table.collect())
 
 
+def test_the_gaps_are_listed_from_the_stored_lookups(spark, odd_data, output):
+    lookups.update_gazetteer(read_table(spark, odd_data, "geocode_replies"), output)
+    lookups.update_route_distances(read_table(spark, odd_data, "distance_replies"), output)
+    stored = lookups.load_lookups(spark, output)
+    serve.publish_gaps(inputs.requests(spark, odd_data), stored, output)
+    for name, sql in (
+        ("unresolved", places_sql.LOOKUP_STATES),
+        ("addresses", places_sql.GEOCODE_WORKLIST),
+        ("routes", places_sql.DISTANCE_WORKLIST),
+    ):
+        assert_matches_sql(Table(spark, f"{output}/{name}").read(), sql, odd_data)
+    assert all("/gazetteer/" in file for file in stored.answered().at_rest().places.inputFiles())
+
+
 def test_each_request_is_advised_or_set_aside_and_a_rerun_replaces_both(spark, odd_data, output):
     requests = inputs.requests(spark, odd_data)
     tables, model = inputs.lookups(spark, odd_data), inputs.saved_model(spark, odd_data)

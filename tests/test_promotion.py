@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from cabclock.jobs.train import retrain_and_promote
+from cabclock.models.fitting import fit_forest
 from cabclock.models.forest import Forest
 from cabclock.models.store import ModelStore, load_metrics
 from cabclock.plans import inputs, training
@@ -62,13 +63,23 @@ def test_a_model_that_was_not_saved_cannot_be_promoted(store):
     assert store.serving_name() == "naive"
 
 
-def test_a_running_stream_picks_up_the_retrained_model(spark, small_data, store, tmp_path, output):
+def test_requests_are_answered_during_retraining_and_then_by_the_new_model(
+    spark, small_data, store, tmp_path, output, monkeypatch
+):
     requests, inbox = stored_rows(small_data, "trip_requests"), tmp_path / "requests"
     records, meters = stored_rows(small_data, "meter_records"), tmp_path / "meters"
     deliver(requests[:100], inbox)
     arriving = stream_parquet(spark, str(inbox), TRIP_REQUESTS)
     lookups, history = inputs.lookups(spark, small_data), inputs.trips(spark, small_data)
     serving = answer_stream_from_store(arriving, lookups, store, output, "100 milliseconds")
+
+    def fit_while_requests_arrive(*arguments):
+        deliver(requests[:200], inbox)
+        fitted = fit_forest(*arguments)
+        serving.processAllAvailable()
+        return fitted
+
+    monkeypatch.setattr("cabclock.jobs.train.fit_forest", fit_while_requests_arrive)
     try:
         serving.processAllAvailable()
         deliver(records[:20], meters)
@@ -86,6 +97,6 @@ def test_a_running_stream_picks_up_the_retrained_model(spark, small_data, store,
 
     (contest,) = contests_table(spark, f"{tmp_path}/refresh").read().collect()
     ids = requests["request_id"].to_pylist()
-    wanted = dict.fromkeys(ids, contest.model_name) | dict.fromkeys(ids[:100], "naive")
+    wanted = dict.fromkeys(ids, contest.model_name) | dict.fromkeys(ids[:200], "naive")
     answers = Table(spark, f"{output}/answers").read().select("request_id", "model_name")
     assert sorted(answers.collect()) == sorted(wanted.items())

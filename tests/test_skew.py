@@ -11,6 +11,7 @@ from cabclock.operators import replies, resolution, traffic
 from cabclock.operators.joins import absent_from, lookup_join
 from cabclock.operators.quantiles import exact_quantiles
 from cabclock.operators.running import Running, accumulate
+from cabclock.operators.splits import with_content_ids
 from cabclock.plans import history_sql, places_sql
 from cabclock.sources.inputs import read_table
 from cabclock.sources.scratch import materialize
@@ -66,6 +67,23 @@ def test_a_large_table_is_narrowed_to_the_keys_of_a_few_rows(spark, how):
     assert_rows(joined, rows.join(table, "key", how))
 
 
+def test_a_huge_group_that_compresses_well_is_neither_gathered_nor_broadcast(spark):
+    repetitive = materialize(spark.range(20_000_000).selectExpr("0L AS key", "1D AS x"))
+    median = exact_quantiles(repetitive, ["key"], "x", {"median": 0.5})
+    assert median.collect() == [(0, 20_000_000, 1.0)]
+    assert "LeftAnti" in plan_text(median)
+    joined = lookup_join(repetitive, repetitive.toDF("key", "found"), ["key"], "x")
+    assert "SortMergeJoin [key" in plan_text(joined, "simple")
+
+
+def test_equal_rows_get_different_ids_whatever_their_layout(spark):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, id % 400) AS x")
+    identified = with_content_ids(rows).collect()
+    assert len({row.trip_id for row in identified}) == 900
+    assert_rows([row[1:] for row in identified], rows)
+    assert_rows(with_content_ids(rows.repartition(5), group_limit=7), identified)
+
+
 def test_absent_from(spark):
     assert_rows(absent_from(spark.range(98, 102), spark.range(100), ["id"]), [(100,), (101,)])
 

@@ -1,8 +1,10 @@
 """Every query whose result SQL can state, against that SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.helpers import assert_matches_sql, plan_text
 from tests.stated_queries import STATED
@@ -11,8 +13,28 @@ from tests.stated_queries import STATED
 BROADCAST_THRESHOLDS = {"small_data": "10MB", "odd_data": "-1"}
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = plan_text(rows, "simple")
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+
+
+@pytest.fixture(scope="module")
+def every_write_is_inspected(spark):
+    """A job's result is only the scan of what it wrote, so the plans to look at are the writes."""
+    frame_type = type(spark.range(0))
+    write = frame_type.write.fget
+
+    def inspected(rows: DataFrame):
+        assert_scalable(rows)
+        return write(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(inspected))
+        yield
+
+
 @pytest.fixture(scope="module", params=BROADCAST_THRESHOLDS)
-def checked(request, spark):
+def checked(request, spark, every_write_is_inspected):
     """Checks the selected queries a few at a time, since each leaves most cores idle."""
     data_dir = request.getfixturevalue(request.param)
     session = spark.newSession()
@@ -32,6 +54,4 @@ def checked(request, spark):
 
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_sql_without_cross_joins_or_python_per_row(checked, query):
-    plan = plan_text(checked[query].result())
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "BatchEvalPython" not in plan
+    assert_scalable(checked[query].result())

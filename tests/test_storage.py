@@ -52,7 +52,11 @@ def test_a_replayed_batch_adds_nothing_even_after_compaction(spark, output):
 @pytest.mark.parametrize(
     ("order", "winner"), [(["revision"], (1, 5, "high")), ([], (1, 2, "late"))]
 )
-def test_upserts_settle_by_order_and_then_by_arrival(spark, output, order, winner):
+@pytest.mark.parametrize("most_parts", [8, 2], ids=["apart", "merged on the way"])
+def test_upserts_settle_by_order_and_then_by_arrival(
+    spark, output, monkeypatch, order, winner, most_parts
+):
+    monkeypatch.setattr("cabclock.sources.tables.MOST_PARTS", most_parts)
     table = KeyedTable(spark, output, ["key"], order)
     batches = [
         [(1, 5, "high"), (3, 1, "untouched")],

@@ -2,28 +2,32 @@
 
 import random
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
-from cabclock.jobs.ingest import LoadedFiles
+from cabclock.jobs import lookups
 from cabclock.operators.advice import ADVICE_COLUMNS, ANSWER_COLUMNS
-from cabclock.plans import demand_sql, history_sql, inputs, loading_sql, serving_sql
+from cabclock.plans import demand_sql, history_sql, inputs, loading_sql, places_sql, serving_sql
 from cabclock.schemas import TABLES
-from cabclock.sources.inputs import stream_parquet
-from cabclock.sources.tables import Table
+from cabclock.sources.inputs import read_table, stream_parquet
+from cabclock.sources.tables import Table, open_table
 from cabclock.sources.trip_files import HEADER, stream_trip_lines
-from cabclock.streaming import accuracy, loading, monitoring, serving
-from cabclock.streaming.batches import OnceTable
-from tests.helpers import assert_matches_sql, assert_rows, plan_text, stored_rows
+from cabclock.streaming import accuracy, fresh_lookups, loading, monitoring, serving
+from tests.helpers import assert_matches_sql, assert_rows, sql_rows, stored_rows
 from tests.odd_tables import GOOD_LINE
-from tests.stream_helpers import crash_and_restart, deliver
+from tests.stream_helpers import crash_and_restart, date_back, deliver
 
 
 class Feed:
-    """Delivers tables to a stream in two shuffled halves, with a crash during the second."""
+    """Delivers tables to a stream in two shuffled halves, with a crash during the second.
+
+    That half is a backfill, whose file is dated a year before the first.
+    """
 
     def __init__(self, spark, data_dir: str, folder: Path):
         self.spark, self.data_dir, self.folder = spark, data_dir, folder
@@ -39,7 +43,7 @@ class Feed:
     def run(self, start: Callable[[], StreamingQuery], crash_after: str) -> None:
         start().awaitTermination()
         for inbox, rows in self.second_halves.items():
-            deliver(rows, inbox)
+            deliver(rows, inbox, days_old=365)
         crash_and_restart(start, f"output/{crash_after}")
 
 
@@ -89,7 +93,7 @@ def test_prepared_trips(spark, odd_data, feed, output):
     records = feed.stream("meter_records")
     feed.run(lambda: loading.prepare_stream(records, output), "trips")
     trips = loading.metered_trips(spark, output).read().where("min_duration IS NOT NULL")
-    assert_matches_sql(trips.drop("revision"), loading_sql.PREPARED_TRIPS, odd_data)
+    assert_matches_sql(trips.drop("revision"), loading_sql.METERED_TRIPS, odd_data)
 
 
 def test_duration_statistics(spark, odd_data, feed, output):
@@ -116,23 +120,62 @@ def test_each_file_is_loaded_once(spark, tmp_path, output):
     assert loading.read_ledger(spark, output).isEmpty()
     (inbox / "a.csv").write_text("\n".join([HEADER, GOOD_LINE, GOOD_LINE]))
     start().awaitTermination()
-    (inbox / "b.csv").write_text("\n".join([HEADER, HEADER, "," * 12]))
-    crash_and_restart(start, "output/loaded")
+    (inbox / "b.csv").write_text("\n".join([HEADER, HEADER, "," * 12, "\t", "  "]))
+    date_back(inbox / "b.csv", days=365)
+    crash_and_restart(start, "output/trips")
+    start().awaitTermination()
 
     ledger = loading.read_ledger(spark, output).drop("first_pickup", "last_pickup")
-    assert_rows(ledger, [("a.csv", 2, 0, 2), ("b.csv", 1, 1, 0)])
-    loaded = LoadedFiles(spark, f"{output}/loaded")
-    assert (loaded.trips().count(), loaded.quarantine().count()) == (3, 1)
-
-
-def test_earlier_copies_are_looked_for_only_on_the_days_of_the_batch(spark, output):
-    def on_day(day: int, ids: range):
-        time = f"timestamp_ntz'2024-03-{day} 10:00:00' AS time"
-        return spark.range(ids.start, ids.stop).selectExpr("id", time)
-
-    table = OnceTable(spark, output, ["id"], "time")
-    table.append(on_day(11, range(3)))
-    table.append(on_day(12, range(3, 6)))
-    unseen = table.unseen(on_day(12, range(4, 8)))
-    assert_rows(unseen.select("id"), [(6,), (7,)])
-    assert "GreaterThanOrEqual(day,2024-03-12)" in plan_text(unseen)
+    assert_rows(ledger, [("a.csv", 2, 0, 2), ("b.csv", 1, 2, 0)])
+    for name, rows in (("trips", 3), ("quarantine", 2)):
+        open_table(spark, f"{output}/{name}").compact()
+        assert open_table(spark, f"{output}/{name}").read().count() == rows
+
+
+def test_a_running_stream_sees_updated_lookups_and_backfills(spark, odd_data, tmp_path, output):
+    folder, inbox = f"{tmp_path}/lookups", tmp_path / "inbox"
+    geocodes = read_table(spark, odd_data, "geocode_replies")
+    lookups.update_gazetteer(geocodes.limit(0), folder)
+    lookups.update_route_distances(read_table(spark, odd_data, "distance_replies"), folder)
+    requests = stored_rows(odd_data, "trip_requests")
+    deliver(requests.filter(pc.field("request_id") < 100), inbox)
+
+    arriving = stream_parquet(spark, str(inbox), TABLES["trip_requests"])
+    stored, model = lookups.load_lookups(spark, folder), inputs.saved_model(spark, odd_data)
+    running = serving.answer_stream(arriving, stored, model, output, "100 milliseconds")
+    try:
+        running.processAllAvailable()
+        lookups.update_gazetteer(geocodes, folder)
+        deliver(requests, inbox, days_old=365)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    known = sql_rows(serving_sql.SHORT_ANSWERS, odd_data)
+    wanted = [(number, status if number >= 100 else "no_origin") for number, status, *_ in known]
+    assert_rows(Table(spark, f"{output}/answers").read().select("request_id", "status"), wanted)
+
+
+def test_requests_see_just_the_replies_logged_before_them(spark, odd_data, tmp_path, output):
+    times = {
+        "trip_requests": "logged_at",
+        "geocode_replies": "fetched_at",
+        "distance_replies": "fetched_at",
+    }
+
+    def deliver_all_until(moment: datetime) -> None:
+        for name, time in times.items():
+            deliver(stored_rows(odd_data, name).filter(pc.field(time) <= moment), tmp_path / name)
+
+    def start():
+        logs = (stream_parquet(spark, f"{tmp_path}/{name}", TABLES[name]) for name in times)
+        model = inputs.saved_model(spark, odd_data)
+        return fresh_lookups.answer_with_arriving_replies(*logs, model, output)
+
+    deliver_all_until(datetime(2024, 3, 10, 9))
+    start().awaitTermination()
+    deliver_all_until(datetime(2025, 1, 1))
+    crash_and_restart(start, "lookups/all_miles")
+    answers = Table(spark, f"{output}/answers").read().drop("requested_at")
+    assert_matches_sql(answers, serving_sql.ANSWERS_AS_LOGGED, odd_data)
+    gazetteer = lookups.gazetteer(spark, f"{output}/lookups").answers.read()
+    assert_matches_sql(gazetteer, places_sql.GAZETTEER, odd_data)

@@ -1,7 +1,10 @@
 """Fitted models, by held-out accuracy, round trips, and what must not leak into a fit."""
 
 import math
+from functools import partial
+from itertools import count
 from statistics import correlation, fmean, pstdev
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml import Pipeline
@@ -14,7 +17,7 @@ from cabclock.models import experiments
 from cabclock.models.fitting import fit_forest, rmse
 from cabclock.models.insight import feature_importances
 from cabclock.models.store import load_metrics, load_ml_pipeline, load_model, save_model
-from cabclock.models.tuning import GRID, validate_grid
+from cabclock.models.tuning import GRID, GridPoint, validate_grid
 from cabclock.operators.splits import on_side, random_split
 from cabclock.plans import inputs, loading_sql, training
 from cabclock.plans.inputs_sql import BUCKET, LABELLED, all_finite
@@ -70,13 +73,44 @@ def test_the_training_job_saves_the_best_of_nine(spark, small_data, output):
     assert trees == result.num_trees and last_node.bit_length() - 1 <= result.max_depth
 
 
-def test_training_again_on_the_same_files_gives_the_same_model(spark, medium_data, output):
+def _sessions_that_split_files_differently(spark):
+    other = spark.newSession()
+    other.conf.set("spark.sql.files.maxPartitionBytes", "40kB")
+    other.conf.set("spark.sql.files.openCostInBytes", "1kB")
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    return spark, other
+
+
+def test_the_same_files_give_the_same_model_however_they_are_split(spark, medium_data, output):
     folder = inputs.trip_file_folder(spark, medium_data)
     first, second = (
-        train.train_from_files(spark, folder, output, in_parts=True, grid=[(2, 2)]).collect()
-        for _ in range(2)
+        train.train_from_files(session, folder, output, in_parts=True, grid=[(3, 4)]).collect()
+        for session in _sessions_that_split_files_differently(spark)
     )
     assert_rows(first, second)
+    bad_lines = sql_rows(loading_sql.BAD_CSV_LINES, medium_data)
+    assert load_metrics(spark, output)["rejected_lines"] == len(bad_lines)
+
+
+def test_the_same_trips_give_the_same_predictions_in_any_layout(spark, medium_data):
+    one, other = _sessions_that_split_files_differently(spark)
+    shuffled = inputs.labelled_trips(other, medium_data).repartition(5)
+    usual = training.forest_predictions(one, medium_data)
+    assert_rows(experiments.holdout_predictions(shuffled), usual)
+    in_three = (fit_forest(trips, 3, 4, partitions=3) for trips in (shuffled, shuffled.coalesce(1)))
+    assert_rows(*(forest.nodes() for forest in in_three))
+
+
+def test_all_groves_share_one_scan_of_their_source(spark, labelled):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    assert len(fit_forest(labelled.mapInArrow(counted, labelled.schema), 60, 2).groves) > 2
+    assert scanned.value == labelled.count()
 
 
 def test_a_pruned_forest_stands_for_a_separately_fitted_one(spark, medium_data):
@@ -98,7 +132,8 @@ def test_the_grid_report_marks_one_best_setting(spark, small_data, labelled):
 
 
 def test_a_forest_of_several_groves_survives_both_formats(spark, labelled, output):
-    fitted = fit_forest(labelled, num_trees=25, max_depth=3)
+    fitted = fit_forest(labelled, num_trees=30, max_depth=3)
+    assert len({grove.getNumTrees for grove in fitted.groves}) == 2
     save_model(fit_forest(labelled, 1, 1).nodes(), f"{output}/own")
     save_model(fitted.nodes(), f"{output}/own")
     fitted.pipeline().save(f"{output}/spark_ml")
@@ -195,13 +230,31 @@ def test_more_history_lowers_the_error(spark, small_data):
 
 
 def test_the_search_stops_at_its_budget_and_resumes(spark, small_data, output):
-    trips = inputs.trips(spark, small_data)
     candidates = [search.Settings(depth, 5, 8, 32) for depth in (0, 1, 3, 4)]
-    stopped = search.search_settings(trips, output, 1e-6, candidates).collect()
-    assert len(stopped) == 3
-    finished = search.search_settings(trips, output, math.inf, candidates).collect()
+    space = {"candidates": candidates, "rungs": (2, 6, 18), "grid": [(3, 1), (3, 2)]}
+    run = partial(search.search_settings, inputs.trips(spark, small_data), output, **space)
+    stopped = run(1e-6).collect()
+    assert sorted(row[:2] for row in stopped) == space["grid"]
+    finished = run(math.inf).collect()
     assert {row[:-1] for row in stopped} < {row[:-1] for row in finished}
-    trials = sorted((row.num_trees, row.max_depth) for row in finished)
-    assert trials[:-1] == [(2, 0), (2, 1), (2, 3), (2, 4), (6, 3), (6, 4)]
+    trials = sorted(row[:2] for row in finished if row.min_leaf_rows == 5)
+    assert trials[:6] == [(2, 0), (2, 1), (2, 3), (2, 4), (6, 3), (6, 4)]
+    assert {trees for trees, _ in trials[6:]} == {18}
     (best,) = (row for row in finished if row.is_best)
     assert best.validation_rmse == min(row.validation_rmse for row in finished)
+
+
+def test_the_default_search_uses_its_budget_to_go_beyond_the_grid(
+    spark, small_data, output, monkeypatch
+):
+    # Made-up errors that favour large forests, and a clock on which every wave takes a second.
+    points = [GridPoint(1 / (trees * depth), trees, depth) for trees, depth in GRID]
+    monkeypatch.setattr(search, "validate_grid", lambda *_: points)
+    monkeypatch.setattr(search, "_validate", lambda _, __, n, each: 1 / (n * each.max_depth))
+    monkeypatch.setattr(search, "time", SimpleNamespace(monotonic=count().__next__))
+    trips = inputs.trips(spark, small_data)
+    first, second = (search.search_settings(trips, output, s).collect() for s in (9.5, 14.5))
+    assert (len(first), len(second)) == (len(GRID) + 27, len(GRID) + 42)
+    assert {row[:2] for row in first} >= set(GRID)
+    (best,) = (row for row in second if row.is_best)
+    assert best.num_trees > 100 and best.max_depth > 15
