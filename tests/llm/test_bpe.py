@@ -18,6 +18,7 @@ from cabclock.llm.merges import Merges
 from cabclock.llm.tokenizer import Tokenizer
 from tests.helpers import assert_rows, plan_text
 from tests.llm.corpora import by_id, documents
+from tests.llm.plain import by_library
 
 TRICKY = [
     "It's we'LL 'tis x'd'm 1234 ½ ΟΔΟΣ İstanbul ǅ é ́",
@@ -35,11 +36,6 @@ def both(request) -> tuple[Tokenizer, tokenizers.Tokenizer]:
     return Tokenizer.from_file(path), tokenizers.Tokenizer.from_file(path)
 
 
-def by_library(library: tokenizers.Tokenizer, text: str | None) -> tuple:
-    ids = library.encode(text or "", add_special_tokens=False).ids
-    return ids, len(ids), library.decode(ids, skip_special_tokens=False)
-
-
 def assert_same_batch(both, texts: list[str]) -> None:
     ours, library = both
     ids = ours.encode(pa.array(texts, pa.string()))

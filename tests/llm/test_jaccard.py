@@ -1,38 +1,16 @@
 import random
-from fractions import Fraction
-from itertools import combinations
 
 import pytest
 
 from cabclock.llm.jaccard import Similarity, drop_near_copies, similarity_groups
 from cabclock.llm.set_join import SetJoin
 from tests.helpers import assert_rows
-from tests.llm.corpora import by_id, documents, edited, numbered, prose, words_of
+from tests.llm.corpora import by_id, documents, edited, numbered, prose
+from tests.llm.plain import all_pairs
 
 COLUMNS = ("n_shingles", "component_id", "component_size", "kept", "n_links")
 
 
-def all_pairs(texts: dict, width: int = 5, threshold: float = 0.75) -> dict:
-    sets = {}
-    for doc_id, text in texts.items():
-        words = words_of(text, lower=True)
-        starts = range(max(len(words) - width + 1, 1) if words else 0)
-        sets[doc_id] = {b" ".join(words[start : start + width]) for start in starts}
-    groups, links = {doc_id: {doc_id} for doc_id in texts}, dict.fromkeys(texts, 0)
-    least = Fraction(str(threshold))
-    for a, b in combinations(texts, 2):
-        common = len(sets[a] & sets[b])
-        if common and common >= least * (len(sets[a]) + len(sets[b]) - common):
-            links[a], links[b] = links[a] + 1, links[b] + 1
-            if groups[a] is not groups[b]:
-                merged = groups[a] | groups[b]
-                groups.update(dict.fromkeys(merged, merged))
-    return {
-        doc_id: (len(sets[doc_id]), min(group), len(group), doc_id == min(group), links[doc_id])
-        for doc_id, group in groups.items()
-    }
-
-
 def families() -> dict:
     """A large group around the threshold, a chain of small steps, and unrelated pairs."""
     pick = random.Random(11)

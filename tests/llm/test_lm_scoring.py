@@ -1,56 +1,12 @@
-import math
 import random
-from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from cabclock.llm.lm_scoring import score_documents
 from tests.helpers import assert_rows
-from tests.llm.corpora import by_id, documents, numbered, prose, words_of
-
-
-class PlainPpm:
-    """PPMC with exclusion, as it is usually written: one byte at a time."""
-
-    def __init__(self, order: int, training_texts):
-        self.order, self.counts = order, defaultdict(Counter)
-        for text in training_texts:
-            for context, symbol in self.events(text):
-                for start in range(order + 1):
-                    self.counts[context[start:]][symbol] += 1
-                    if self.counts[context[start:]][symbol] > 1:
-                        break
-
-    def events(self, text: str | None):
-        data = b"\xff" * self.order + b" ".join(words_of(text, lower=True)) + b"\xff"
-        return [(data[at - self.order : at], data[at]) for at in range(self.order, len(data))]
-
-    def probability(self, context: bytes, symbol: int) -> float:
-        share, excluded = 1.0, set()
-        for start in range(self.order + 1):
-            if seen := self.counts.get(context[start:]):
-                mass = len(seen) + sum(n for other, n in seen.items() if other not in excluded)
-                if symbol in seen:
-                    return share * seen[symbol] / mass
-                share, excluded = share * len(seen) / mass, excluded | set(seen)
-        return share / (256 - len(excluded))
-
-    def score(self, text: str | None) -> float:
-        return sum(math.log10(self.probability(*event)) for event in self.events(text))
-
-
-def plain_scores(rows: list[tuple], is_training, order: int) -> list[tuple]:
-    training = [text for doc_id, text in rows if is_training(doc_id)]
-    counts = Counter(token for text in training for token in [*words_of(text, lower=True), None])
-    mass, model = counts.total() + len(counts) + 1, PlainPpm(order, training)
-    scores = []
-    for doc_id, text in rows:
-        seen = [counts[token] for token in [*words_of(text, lower=True), None]]
-        base = sum(math.log10((count + 1) / mass) for count in seen)
-        sizes = (len(seen), sum(count > 0 for count in seen), counts.total())
-        scores.append((doc_id, not is_training(doc_id), *sizes, base, model.score(text)))
-    return scores
+from tests.llm.corpora import by_id, documents, numbered, prose
+from tests.llm.plain import PlainPpm, plain_scores
 
 
 @pytest.mark.parametrize("order, broadcast_units", [(5, 500_000), (6, 300), (1, 0)])

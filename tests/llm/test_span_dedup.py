@@ -1,6 +1,4 @@
 import random
-from collections.abc import Sequence
-from itertools import compress, groupby
 
 import numpy as np
 import pytest
@@ -12,40 +10,8 @@ from cabclock.llm.repeats import Sharding
 from cabclock.llm.substring_dedup import remove_repeated_windows
 from cabclock.llm.suffix_dedup import remove_repeated_bytes
 from tests.helpers import assert_rows
-from tests.llm.corpora import by_id, documents, numbered, prose, words_of
-
-
-def keep_masks(sequences: dict[int, Sequence], width: int) -> dict[int, list[bool]]:
-    seen, masks = set(), {}
-    for doc_id, units in sorted(sequences.items()):
-        masks[doc_id] = [True] * len(units)
-        for start in range(len(units) - width + 1):
-            window = units[start : start + width]
-            if window in seen:
-                masks[doc_id][start : start + width] = [False] * width
-            seen.add(window)
-    return masks
-
-
-def counts_and_spans(keep: list[bool]) -> tuple:
-    runs = [list(run) for stays, run in groupby(range(len(keep)), keep.__getitem__) if not stays]
-    return len(keep), keep.count(False), [(run[0], run[-1] + 1) for run in runs]
-
-
-def without_repeated_words(texts: dict, window: int) -> dict:
-    words = {doc_id: tuple(words_of(text)) for doc_id, text in texts.items()}
-    return {
-        doc_id: (*counts_and_spans(keep), b" ".join(compress(words[doc_id], keep)).decode())
-        for doc_id, keep in keep_masks(words, window).items()
-    }
-
-
-def without_repeated_bytes(texts: dict, length: int) -> dict:
-    data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    return {
-        doc_id: (*counts_and_spans(keep), bytes(compress(data[doc_id], keep)))
-        for doc_id, keep in keep_masks(data, length).items()
-    }
+from tests.llm.corpora import by_id, documents, numbered, prose
+from tests.llm.plain import without_repeated_bytes, without_repeated_words
 
 
 def found(result) -> dict:
