@@ -17,9 +17,9 @@ from cabclock.llm.tables import settle_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn what is toxic from these documents and their labels, and drop it."""
-    model = queries.fit_held_out_toxicity(docs, queries.read_labels(spark, sf_dir))
-    return toxicity.drop_toxic(docs, model)
+    """Learn what is toxic from the stored documents and their labels, and drop it."""
+    stored, labels = queries.read_documents(spark, sf_dir), queries.read_labels(spark, sf_dir)
+    return toxicity.drop_toxic(docs, queries.fit_held_out_toxicity(stored, labels))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
