@@ -21,7 +21,10 @@ _MOST_LOAD = 0.95
 
 
 class QuotientFilter(NamedTuple):
-    """The fields are those of ``FILTER_SCHEMA``. A slot whose counter is 0 is empty."""
+    """The fields are those of ``FILTER_SCHEMA``. A slot whose counter is 0 is empty.
+
+    Remainders and counters take as few bytes per slot as the greatest of them needs.
+    """
 
     remainder_bits: int
     occupied: bytes
@@ -40,7 +43,7 @@ class QuotientFilter(NamedTuple):
         remainder_bits = bits - quotient_bits
         quotients, rank = fingerprints >> remainder_bits, np.arange(len(firsts))
         slots = rank + np.maximum.accumulate(quotients - rank)
-        size = max(1 << quotient_bits, slots[-1] + 1)
+        size = (max((1 << quotient_bits) - 1, slots[-1]) | 7) + 1
 
         occupied, run_ends = np.zeros((2, size), bool)
         occupied[quotients] = True
@@ -48,7 +51,7 @@ class QuotientFilter(NamedTuple):
         remainders, counters = np.zeros((2, size), np.int64)
         remainders[slots] = fingerprints & ((1 << remainder_bits) - 1)
         counters[slots] = counts
-        fields = (np.packbits(occupied), np.packbits(run_ends), remainders, counters)
+        fields = (*map(np.packbits, (occupied, run_ends)), *map(_narrowed, (remainders, counters)))
         return cls(remainder_bits, *(field.tobytes() for field in fields))
 
     @classmethod
@@ -62,12 +65,24 @@ class QuotientFilter(NamedTuple):
 
     def items(self) -> tuple[np.ndarray, np.ndarray]:
         """The fingerprints in ascending order, and their counts."""
-        counters = np.frombuffer(self.counters, np.int64)
+        size = 8 * len(self.occupied)
+        counters = _widened(self.counters, size)
         slots = np.flatnonzero(counters)
         quotients = _set_bits(self.occupied)[np.searchsorted(_set_bits(self.run_ends), slots)]
-        remainders = np.frombuffer(self.remainders, np.int64)[slots]
+        remainders = _widened(self.remainders, size)[slots]
         return quotients << self.remainder_bits | remainders, counters[slots]
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    width = (int(values.max()).bit_length() + 7) // 8
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width]
+
+
+def _widened(packed: bytes, size: int) -> np.ndarray:
+    values, width = np.zeros((size, 8), np.uint8), len(packed) // size
+    values[:, :width] = np.frombuffer(packed, np.uint8).reshape(size, width)
+    return values.view("<i8").ravel()
+
+
 def _set_bits(bitmap: bytes) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)))

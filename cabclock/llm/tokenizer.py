@@ -74,7 +74,7 @@ class Tokenizer:
 
     @classmethod
     def from_file(cls, path: str) -> Self:
-        """Only the Spark driver reads the file; the tables travel with the tasks."""
+        """Executors needn't have the file; the tables travel with the tasks."""
         return cls(json.loads(Path(path).read_text(encoding="utf-8")))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
