@@ -63,23 +63,23 @@ def find_repeats(
     spare_earliest: bool,
     sharding: Sharding,
 ) -> DataFrame:
-    """For each document that has any, the sorted, distinct positions or hashes that are ``repeats``.
+    """For each document that has any, its ``repeats``: sorted, distinct positions or hashes.
 
     With ``spare_earliest``, the first occurrence of a hash in corpus order is not reported.
     """
     wanted = corpus.text_bytes / bytes_per_hash / sharding.hashes_per_shard / sharding.passes
     shards = max(math.ceil(wanted), corpus.spark.sparkContext.defaultParallelism)
-    schema = f"{KEY_SCHEMA}, repeats array<bigint>"
+    schema = f"{KEY_SCHEMA}, found bigint"
     to_batch = batch_maker(schema)
 
-    def count(shard: tuple[pa.Scalar], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(
+        shard: tuple[pa.Scalar], parcels: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         frames = map(_unpack, parcels)
         if shard[0].as_py() < shards:
             frames = _repeats_in_shard(frames, spare_earliest, 2 * sharding.hashes_per_shard)
         for frame in frames:
-            place, tie, values = (frame[name].to_numpy() for name in (*KEY, report))
-            bounds = run_bounds(place, tie)
-            yield to_batch([place[bounds[:-1]], tie[bounds[:-1]], to_lists(bounds, values)])
+            yield to_batch([frame[name].to_numpy() for name in (*KEY, report)])
 
     def one_pass(pass_no: int) -> DataFrame:
         pack = partial(_pack, occurrences_in, spare_earliest, shards, sharding.passes, pass_no)
@@ -87,8 +87,7 @@ def find_repeats(
         return settle(parcels.groupBy("shard").applyInArrow(count, schema))
 
     found = reduce(DataFrame.union, map(one_pass, range(sharding.passes)))
-    repeats = F.sort_array(F.array_distinct(F.flatten(F.collect_list("repeats"))))
-    return found.groupBy(KEY).agg(repeats.alias("repeats"))
+    return found.groupBy(KEY).agg(F.sort_array(F.collect_set("found")).alias("repeats"))
 
 
 def _pack(
