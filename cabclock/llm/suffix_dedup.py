@@ -98,8 +98,8 @@ def _later_stretches(
             F.min(origin).alias("earliest"), F.max("echoes").alias("echoes")
         )
     )
-    copies = pieces.join(distinct, ["anchor", "text"]).where(origin != F.col("earliest"))
-    found = settle(copies.select(*KEY, "start", (F.col("start") + size).alias("end")))
+    stretches = pieces.select(*KEY, "start", (F.col("start") + size).alias("end"))
+    found = settle(stretches.join(distinct.select("earliest.*"), [*KEY, "start"], "left_anti"))
 
     contested = settle(
         with_totals(distinct, ["anchor"], load=F.sum(size))
