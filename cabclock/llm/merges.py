@@ -14,7 +14,7 @@ import pandas as pd
 
 from cabclock.llm.arrays import bounds_of, ranges, row_numbers, run_bounds
 
-# Merging side by side takes a step for every merge of the longest word, so longer ones use a heap.
+# Working on words side by side takes as many steps as the longest needs, so longer ones go apart.
 _LONG_WORD = 64
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -50,9 +50,13 @@ class Merges:
         return token_at[starts], np.searchsorted(starts, bounds)
 
     def speculate(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Greedy longest match: at each position the token that starts there, or -1."""
-        token_at = np.full(len(symbols), -1)
-        start, end = bounds[:-1], bounds[1:]
+        """Greedy longest match: at each position the token that starts there, or -1.
+
+        A long word is guessed in slices, whose seams are verified like all others.
+        """
+        token_at, slices = np.full(len(symbols), -1), -(-np.diff(bounds) // _LONG_WORD)
+        start = np.repeat(bounds[:-1], slices) + ranges(0, slices) * _LONG_WORD
+        end = np.append(start[1:], bounds[-1])
         while len(start):
             token_at[start], after = symbols[start], start + 1
             walking = np.flatnonzero(after < end)
