@@ -11,7 +11,7 @@ from cabclock.session import run_together
 from cabclock.sources.inputs import report_frame
 from cabclock.sources.scratch import materialize, scratch_scope
 from cabclock.sources.tables import Table
-from cabclock.sources.trip_files import read_lines, read_trip_lines
+from cabclock.sources.trip_files import read_header, read_lines, read_trip_lines
 
 _PROFILES = (
     "column_no int, column_name string, column_type string, null_count bigint, min_value double,"
@@ -69,8 +69,7 @@ def load_inferred(
     range, beside the numbers of loaded and bad lines. Under a badly quoted header every line is
     bad.
     """
-    lines = read_lines(spark, pattern, in_parts)
-    header = csv_inference.folder_header(lines)
+    header, lines = read_header(spark, pattern, in_parts), read_lines(spark, pattern, in_parts)
     with scratch_scope(spark):
         split = materialize(csv_inference.split_by_header(lines, header))
         good, bad = split.where("reason IS NULL"), split.where("reason IS NOT NULL").drop("fields")

@@ -54,12 +54,6 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def folder_header(lines: DataFrame) -> list[str]:
-    """The fields in the header of the file with the least name; none if it is badly quoted."""
-    first = lines.where("is_header").agg(F.min_by("line_text", "file_name").alias("header"))
-    return first.select(split_fields("header")).first()[0] or []
-
-
 def split_by_header(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """The data lines that don't repeat the header: their ``fields``, or their text and a reason."""
     split = evaluated_once(spread(data_lines(lines)), fields=split_fields("line_text"))

@@ -1,15 +1,17 @@
 """Folders of CSV files: reading them line by line, and writing them."""
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cabclock.functions.csv_fields import split_fields
 from cabclock.operators import csv_lines
 from cabclock.operators.joins import lookup_join
 from cabclock.schemas import TRIPS
@@ -38,18 +40,19 @@ def _lines(
             block_before = block[-1]
             yield batch.set_column(2, "is_header", pa.array(is_header))
 
-    if in_parts:
-        files = reader.schema("value string, file string").text(paths)
-        name = F.coalesce(F.url_decode("file"), F.lit(""))
-    else:
-        files, name = reader.text(paths), F.col("_metadata.file_name")
+    files = reader.schema("value string" + ", file string" * in_parts).text(paths)
     first_block = "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)"
-    lines = files.select(name, "value", F.expr(first_block))
+    lines = files.select(_file_name(in_parts), "value", F.expr(first_block))
     return lines.toDF("file_name", "line_text", "first_block").mapInArrow(
         mark_headers, "file_name string, line_text string, is_header boolean"
     )
 
 
+def _file_name(in_parts: bool) -> Column:
+    encoded = "coalesce(file, '')" if in_parts else "replace(_metadata.file_name, '+', '%2B')"
+    return F.url_decode(F.expr(encoded))
+
+
 def _has_parts(spark: SparkSession, folder: str) -> bool:
     """In an empty folder Spark finds no ``file`` to take the name from."""
     return bool(filesystem.matching(spark, f"{folder}/file=*"))
@@ -65,6 +68,21 @@ def read_lines(spark: SparkSession, pattern: str, in_parts: bool = False) -> Dat
     return _lines(spark.read, current_paths(spark, pattern), in_parts)
 
 
+def read_header(spark: SparkSession, pattern: str, in_parts: bool = False) -> list[str]:
+    """The fields in the header of the file with the least name; none if it is badly quoted."""
+    in_parts = in_parts and _has_parts(spark, pattern)
+    # As long as no content is asked for, this source only lists the files.
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    schema = listing + ", file string" * in_parts
+    files = spark.read.load(current_paths(spark, pattern), "binaryFile", schema)
+    least = files.agg(F.min_by("path", _file_name(in_parts))).first()[0]
+    if least is None:
+        return []
+    without_wildcards = re.sub(r"[][{}*?\\]", r"\\\g<0>", least)
+    headers = _lines(spark.read, without_wildcards, in_parts=False).where("is_header")
+    return headers.select(split_fields("line_text")).first()[0] or []
+
+
 def read_trip_lines(spark: SparkSession, pattern: str, in_parts: bool = False) -> DataFrame:
     """Like ``read_lines``, without the headers and the lines that hold nothing but spaces."""
     return csv_lines.data_lines(read_lines(spark, pattern, in_parts))

@@ -28,7 +28,10 @@ def only_models(small_data, tmp_path_factory) -> str:
         history.feature_drift,
         history.stream_duration_stats,
         loading.ingest_trip_csv,
+        loading.load_csv_inferred,
+        serving.advice_outcomes,
         serving.advise_departure,
+        serving.stream_fresh_lookups,
     ],
 )
 def test_query_over_empty_tables(spark, only_models, query):

@@ -61,7 +61,7 @@ def test_only_the_first_line_of_a_file_read_in_many_blocks_is_its_header(spark,
 def test_files_without_a_schema_are_loaded_with_inferred_types(spark, tmp_path, output):
     # The damaged lines are made up for the test.
     header = 'id,"say ""hi"", a.b",,ID,seen'
-    (tmp_path / "a.csv").write_text(f'{header}\n1,"x""y",,2,2024-03-10 02:30:00\n\t\n')
+    (tmp_path / "a[1].csv").write_text(f'{header}\n1,"x""y",,2,2024-03-10 02:30:00\n\t\n')
     repeated = header.replace("id", '"id"')
     (tmp_path / "b.csv").write_text(f'ignored\n{repeated}\n"{2**31}",7,,-.5,\n"open\n')
     for _ in range(2):
@@ -81,9 +81,9 @@ def test_files_without_a_schema_are_loaded_with_inferred_types(spark, tmp_path,
     first = (1, 'x"y', None, 2.0, datetime(2024, 3, 10, 2, 30))
     assert_rows(rows, [first, (2**31, "7", None, -0.5, None)])
     bad_lines = Table(spark, f"{output}/quarantine").read()
-    assert_rows(bad_lines, [("a.csv", "\t", "field_count"), ("b.csv", '"open', "bad_quotes")])
+    assert_rows(bad_lines, [("a[1].csv", "\t", "field_count"), ("b.csv", '"open', "bad_quotes")])
 
-    (tmp_path / "a.csv").write_text('"badly quoted\n1\n')
+    (tmp_path / "a[1].csv").write_text('"badly quoted\n1\n')
     assert ingest.load_inferred(spark, f"{tmp_path}/*.csv", output).isEmpty()
     assert Table(spark, f"{output}/rows").read().isEmpty()
 
