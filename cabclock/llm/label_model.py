@@ -16,6 +16,7 @@ from cabclock.llm.voters import VOTE_LEVELS
 _STRUCTURES = 20
 _STEPS_PER_STRUCTURE = 10
 _SMOOTHING = 0.5
+_FALLBACK_TEXTS = 50
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,18 @@ class LabelModel:
 
     @classmethod
     def fit(cls, ballots: np.ndarray, counts: np.ndarray, known: np.ndarray) -> Self:
-        """``known`` is the label of the texts with that ballot, or NaN where they have none."""
+        """``known`` is the label of the texts in that row, or NaN where they have none.
+
+        Unlabelled texts follow the labelled ones with the same ballot, against which the model's
+        own guess counts as one text. Otherwise a group of copies could talk itself into either
+        class.
+        """
+        kind = np.unique(ballots, axis=0, return_inverse=True)[1].ravel()
+        labelled = np.bincount(kind, counts * ~np.isnan(known))[kind]
+        labelled_toxic = np.bincount(kind, counts * np.nan_to_num(known))[kind]
         toxic = 1 - 0.99 * 0.5 ** ballots.sum(axis=1)
         for step in range(_STRUCTURES * _STEPS_PER_STRUCTURE):
-            toxic = np.where(np.isnan(known), toxic, known)
+            toxic = np.where(np.isnan(known), (labelled_toxic + toxic) / (labelled + 1), known)
             mass = counts * np.stack([1 - toxic, toxic])
             if step % _STEPS_PER_STRUCTURE == 0:
                 parents = _dependencies(_joint_counts(ballots, mass), counts.sum())
@@ -63,7 +72,9 @@ class LabelModel:
         counts = [[np.bincount(cell, each, VOTE_LEVELS**2) for each in mass] for cell in cells.T]
         counts = np.reshape(counts, (-1, 2, VOTE_LEVELS, VOTE_LEVELS))
         # Smoothing in proportion to the prior leaves a vote that was never seen without weight.
-        tables = _normalised(counts + _SMOOTHING * prior[:, None, None])
+        # After a rare vote of its parent, a voter falls back on how it votes in general.
+        overall = _normalised(counts.sum(axis=2, keepdims=True) + _SMOOTHING * prior[:, None, None])
+        tables = _normalised(counts + _FALLBACK_TEXTS * overall)
 
         speaks = (ballots > 0).astype(float)
         spoken = mass @ speaks

@@ -14,7 +14,8 @@ from cabclock.llm.terms import Terms, distinct_pairs
 _LEAST_PRECISION = 0.8
 _LEAST_EVIDENCE = 10.0
 
-_NOMINATIONS = 4
+_NOMINATIONS_PER_TEXT = 4
+_LEAST_NOMINATIONS = 3
 
 
 def telling_terms(labelled: DataFrame, limit: int) -> list[Row]:
@@ -44,15 +45,20 @@ def mine_lexicon(labelled: DataFrame, limit: int) -> list[str]:
     """The telling terms that are needed, the best first.
 
     Every word of a much-copied toxic text looks telling. So each toxic text nominates only its best
-    few terms, and a term stays if it has more nominations than clean uses.
+    few terms, with its copies counting as one, and a term stays if it has several nominations and
+    more of them than clean uses.
     """
     candidates = telling_terms(labelled, limit)
     vocabulary = pa.array([row.term for row in candidates], pa.string())
 
     def nominate(chunk: pa.RecordBatch) -> Columns:
-        text_no, term_no = distinct_pairs(*Terms(chunk["text"]).matches(vocabulary))
-        return [term_no[ranges(0, np.diff(run_bounds(text_no))) < _NOMINATIONS]]
+        terms = Terms(chunk["text"])
+        text_no, term_no = distinct_pairs(*terms.matches(vocabulary))
+        is_best = ranges(0, np.diff(run_bounds(text_no))) < _NOMINATIONS_PER_TEXT
+        return [term_no[is_best], terms.signatures()[text_no[is_best]]]
 
-    nominations = map_chunks(labelled.where("toxic >= 0.5"), nominate, "term_no int")
-    named = dict(nominations.groupBy("term_no").count().collect())
+    toxic = labelled.where("toxic >= 0.5")
+    nominations = map_chunks(toxic, nominate, "term_no int, sponsor bigint")
+    counts = nominations.distinct().groupBy("term_no").count()
+    named = dict(counts.where(F.col("count") >= _LEAST_NOMINATIONS).collect())
     return [row.term for no, row in enumerate(candidates) if named.get(no, 0) > row.clean]

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cabclock.llm.arrays import row_numbers, run_bounds
+from cabclock.llm.arrays import rolling_hashes, row_numbers, run_bounds, window_starts
 from cabclock.llm.words import Words
 
 STEM_LETTERS = (4, 5, 6, 7)
@@ -25,7 +25,7 @@ class Terms:
         words = Words.of(self.lowered, _SEPARATORS)
         encoded = words.strings().dictionary_encode()
         whole = pc.utf8_trim(encoded.dictionary, _WIDE_PUNCTUATION)
-        self.word_counts = np.diff(words.bounds)
+        self._words = words
         self._text_no, self._word_no = row_numbers(words.bounds), encoded.indices.to_numpy()
         self._forms = [whole, *(_stems(whole, letters) for letters in STEM_LETTERS)]
 
@@ -51,6 +51,13 @@ class Terms:
             for no in range(len(lexicons))
         ]
 
+    def signatures(self) -> np.ndarray:
+        """Each text's least hash of three words in a row, which near copies mostly share."""
+        text_no, start = window_starts(self._words.bounds, 3)
+        least = np.full(len(self.lowered), np.iinfo(np.int64).max)
+        np.minimum.at(least, text_no, rolling_hashes(self._words.hashes(), 3)[start].view(np.int64))
+        return least
+
     def totals(self, weights: np.ndarray) -> list[pa.Array | np.ndarray]:
         """Every term, its *uses* (distinct words per text), and their texts' summed ``weights``."""
         text_no, word_no = distinct_pairs(self._text_no, self._word_no)

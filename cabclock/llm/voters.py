@@ -12,15 +12,15 @@ from cabclock.llm.terms import Terms
 # A voter is silent, has one hit, or has several.
 VOTE_LEVELS = 3
 
-# Abusive words by kind and language. A star ends a stem of four to seven letters.
+# Abusive words by kind and language. Four to seven letters and a star match longer words.
 LEXICONS = {
-    "insults": "idiot* moron* imbecil* cretin* loser losers clown clowns jerk jerks fool fools",
-    "contempt": "stupid* dumb pathetic worthless useless disgusting vile brainless repulsive",
-    "dehumanising": "scum* trash garbage vermin filth parasites subhuman* degenerates",
-    "profanity": "fuck* shit shitty bitch* asshole* bastard* cunt* wanker* dickhea*",
-    "german": "arschlo* dummkop* trottel* vollidi* abschau* wichser* hurenso* mistker* schlampe",
-    "french": "connard* connass* salope* abruti* crétin* imbécil* enculé* ordure ordures",
-    "spanish": "imbécil* estúpid* gilipol* cabrón cabrones pendej* puta putas escoria",
+    "insults": "idiot idiot* moron moron* imbecil* cretin loser losers clown clowns jerk fool",
+    "contempt": "stupid stupid* dumb pathetic worthless useless disgusting vile brainless",
+    "dehumanising": "scum scumbag trash garbage vermin filth parasites subhuman degenerates",
+    "profanity": "fuck fuck* shit shitty bitch bitch* asshol* bastar* cunt cunts wanke* dickhea*",
+    "german": "arschlo* dummkop* trottel vollidi* abschaum wichse* hurenso* mistker* schlampe",
+    "french": "connar* connass* salope abrut* crétin imbécil* encul* ordure ordures",
+    "spanish": "imbécil idiota estúpid* gilipol* cabrón cabrones pendej* puta putas escoria",
 }
 
 # RE2 patterns, searched for in the lower-case text.
@@ -44,10 +44,6 @@ class Panel:
     def names(self) -> list[str]:
         return [*self.lexicons, *self.patterns]
 
-    @property
-    def terms(self) -> list[str]:
-        return list(dict.fromkeys(" ".join(self.lexicons.values()).split()))
-
     def joined_by(self, name: str, terms: Sequence[str], voters: int) -> Self:
         """The panel with more lexicons: ``terms`` cut into that many consecutive parts."""
         parts = filter(len, np.array_split(np.array(terms, object), voters))

@@ -1,10 +1,14 @@
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cabclock.llm.label_model import LabelModel
+from cabclock.llm.terms import STEM_LETTERS, Terms
 from cabclock.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from cabclock.llm.voters import Panel
 from tests.helpers import assert_rows
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
 
@@ -28,6 +32,16 @@ def flagged(spark, model, texts: dict) -> set[int]:
     return {doc_id for doc_id, (predicted,) in scored.items() if predicted}
 
 
+def test_voters_count_words_their_inflections_and_patterns():
+    panel = Panel()
+    texts = ["“Idiot!” Idiots, IDIOTIC.", "stupid; shut up", "idiom scumble class", ""]
+    votes = panel.votes(Terms(pa.array(texts)))
+    spoken = [{name: vote for name, vote in zip(panel.names, row) if vote} for row in votes]
+    assert spoken == [{"insults": 2}, {"contempt": 1, "dismissal": 1}, {}, {}]
+    stems = re.findall(r"(\w+)\*", " ".join(panel.lexicons.values()))
+    assert {len(stem) for stem in stems} <= set(STEM_LETTERS)
+
+
 def test_voters_alone_teach_the_classifier(spark):
     model = fit_toxicity(documents(spark, corpus(1, LISTED)))
     assert flagged(spark, model, corpus(2, LISTED)) == set(range(0, 640, 8))
