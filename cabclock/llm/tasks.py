@@ -28,14 +28,17 @@ def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
 
 
 def map_chunks(
-    rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    step: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn each chunk of ``rows``, which have a ``text``, into any number of rows of ``schema``."""
     to_batch = batch_maker(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunks(batch["text"]):
+            for chunk in _chunks([batch["text"]], chunk_bytes):
                 yield to_batch(step(batch[chunk]))
 
     return rows.mapInArrow(run, schema)
@@ -46,17 +49,18 @@ def chunked_udf(step: Callable[..., pa.Array], kind: str) -> Callable[..., Colum
     layout = to_arrow_type(DataType.fromDDL(kind))
 
     def run(*columns: pa.Array) -> pa.Array:
-        parts = [step(*(column[chunk] for column in columns)) for chunk in _chunks(*columns)]
+        chunks = _chunks(columns, CHUNK_BYTES)
+        parts = [step(*(column[chunk] for column in columns)) for chunk in chunks]
         return pa.chunked_array([part.cast(layout) for part in parts], layout).combine_chunks()
 
     run.__name__ = step.__name__
     return F.arrow_udf(run, kind)
 
 
-def _chunks(*columns: pa.Array) -> list[slice]:
+def _chunks(columns: Sequence[pa.Array], chunk_bytes: int) -> list[slice]:
     def sizes(column: pa.Array) -> np.ndarray:
         measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
         return measure(column).fill_null(0).to_numpy().astype(np.int64)
 
-    chunk_no = np.cumsum(sum(map(sizes, columns))) // CHUNK_BYTES
+    chunk_no = np.cumsum(sum(map(sizes, columns))) // chunk_bytes
     return [slice(start, end) for start, end in pairwise(run_bounds(chunk_no).tolist())]

@@ -22,6 +22,9 @@ from cabclock.llm.tasks import Columns, map_chunks
 # Gives the units of a batch of texts as 64-bit integers, and their bounds by text.
 UnitsOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+# There may be a unit for every byte, which takes several 64-bit numbers while it is worked on.
+_CHUNK_BYTES = 1_500_000
+
 
 def count_units(texts: DataFrame, units_of: UnitsOf) -> DataFrame:
     """Each ``unit``, how often it is ``seen``, and how often ``learned`` from a training text.
@@ -38,8 +41,9 @@ def count_units(texts: DataFrame, units_of: UnitsOf) -> DataFrame:
         return [np.concatenate(column) for column in zip(*parts)]
 
     schema = "unit bigint, seen bigint, learned bigint"
-    counts = map_chunks(texts.select("text", "is_training"), count, schema).groupBy("unit")
-    return settle(counts.agg(F.sum("seen").alias("seen"), F.sum("learned").alias("learned")))
+    counts = map_chunks(texts.select("text", "is_training"), count, schema, _CHUNK_BYTES)
+    totals = (F.sum(name).alias(name) for name in ("seen", "learned"))
+    return settle(counts.groupBy("unit").agg(*totals))
 
 
 def sum_weights(
@@ -70,7 +74,7 @@ def sum_weights(
         return [*chunk.select(KEY).columns, rare_units, *sums]
 
     schema = ", ".join([KEY_SCHEMA, "rare array<bigint>", *(f"{name} double" for name in weights)])
-    partial_sums = settle(map_chunks(texts.select(*KEY, "text"), sum_common, schema))
+    partial_sums = settle(map_chunks(texts.select(*KEY, "text"), sum_common, schema, _CHUNK_BYTES))
     rare = partial_sums.select(*KEY, F.explode("rare").alias("unit"))
     looked_up = rare.join(table.where(~is_common), "unit").select(*KEY, *weights)
     terms = partial_sums.drop("rare").unionByName(looked_up)
