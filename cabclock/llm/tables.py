@@ -1,12 +1,18 @@
 """Intermediate tables that outlive any executor and leave no shuffle files behind."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cabclock.sources.scratch import scratch_folder, scratch_scope
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is written. Spark's default batch of 64 MB is held both outside the JVM's
+# heap and in Python.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -33,10 +39,9 @@ def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataF
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 
 from cabclock.llm.arrays import run_bounds
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 Columns = Sequence[pa.Array | np.ndarray]
 
