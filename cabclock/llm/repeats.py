@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cabclock.llm.arrays import mix, run_bounds, to_lists
 from cabclock.llm.corpus import KEY, KEY_SCHEMA, Corpus
 from cabclock.llm.tables import settle
-from cabclock.llm.tasks import Columns, batch_maker, map_chunks
+from cabclock.llm.tasks import Columns, batch_maker, map_chunks, release_memory
 
 _FIELDS = (*KEY, "position", "hash")
 _PARCELS = (
@@ -80,6 +80,7 @@ def find_repeats(
             frames = _repeats_in_shard(frames, spare_earliest, 2 * sharding.hashes_per_shard)
         for frame in frames:
             yield to_batch([frame[name].to_numpy() for name in (*KEY, report)])
+        release_memory()
 
     def one_pass(pass_no: int) -> DataFrame:
         pack = partial(_pack, occurrences_in, spare_earliest, shards, sharding.passes, pass_no)

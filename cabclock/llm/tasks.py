@@ -40,6 +40,7 @@ def map_chunks(
         for batch in batches:
             for chunk in _chunks([batch["text"]], chunk_bytes):
                 yield to_batch(step(batch[chunk]))
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -48,15 +49,23 @@ def chunked_udf(step: Callable[..., pa.Array], kind: str) -> Callable[..., Colum
     """An Arrow UDF of type ``kind`` that hands its columns to ``step`` a chunk at a time."""
     layout = to_arrow_type(DataType.fromDDL(kind))
 
-    def run(*columns: pa.Array) -> pa.Array:
-        chunks = _chunks(columns, CHUNK_BYTES)
-        parts = [step(*(column[chunk] for column in columns)) for chunk in chunks]
-        return pa.chunked_array([part.cast(layout) for part in parts], layout).combine_chunks()
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for chunk in _chunks(columns, CHUNK_BYTES):
+                yield step(*(column[chunk] for column in columns)).cast(layout)
+        release_memory()
 
     run.__name__ = step.__name__
     return F.arrow_udf(run, kind)
 
 
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed, which an idle worker would otherwise keep."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _chunks(columns: Sequence[pa.Array], chunk_bytes: int) -> list[slice]:
     def sizes(column: pa.Array) -> np.ndarray:
         measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
