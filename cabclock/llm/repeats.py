@@ -15,6 +15,7 @@ from typing import Literal, NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,6 @@ from cabclock.llm.corpus import KEY, KEY_SCHEMA, Corpus
 from cabclock.llm.tables import settle
 from cabclock.llm.tasks import Columns, batch_maker, map_chunks, release_memory
 
-_FIELDS = (*KEY, "position", "hash")
 _PARCELS = (
     "shard bigint, place array<bigint>, tie array<bigint>, position array<int>, hash array<bigint>"
 )
@@ -48,11 +48,13 @@ class Sharding:
     """How the counting is split up; it has no effect on the result.
 
     ``hashes_per_shard`` bounds a task's memory. The shards are worked off in ``passes`` over the
-    text, and only one pass's shuffle files exist at a time.
+    text, and only one pass's shuffle files exist at a time. With more than ``fan_out`` shards in a
+    pass, parcels would hold only a hash or two, so they go by a relay that repacks them.
     """
 
     hashes_per_shard: int = 500_000
     passes: int = 2
+    fan_out: int = 4096
 
 
 def find_repeats(
@@ -67,7 +69,8 @@ def find_repeats(
 
     With ``spare_earliest``, the first occurrence of a hash in corpus order is not reported.
     """
-    wanted = corpus.text_bytes / bytes_per_hash / sharding.hashes_per_shard / sharding.passes
+    passes = sharding.passes
+    wanted = corpus.text_bytes / bytes_per_hash / sharding.hashes_per_shard / passes
     shards = max(math.ceil(wanted), corpus.spark.sparkContext.defaultParallelism)
     schema = f"{KEY_SCHEMA}, found bigint"
     to_batch = batch_maker(schema)
@@ -83,23 +86,44 @@ def find_repeats(
         release_memory()
 
     def one_pass(pass_no: int) -> DataFrame:
-        pack = partial(_pack, occurrences_in, spare_earliest, shards, sharding.passes, pass_no)
-        parcels = map_chunks(corpus.texts.drop("doc_id"), pack, _PARCELS)
+        address = partial(_address, occurrences_in, spare_earliest, shards, passes, pass_no)
+        parcels = _ship(corpus.texts.drop("doc_id"), address, math.ceil(shards / sharding.fan_out))
         return settle(parcels.groupBy("shard").applyInArrow(count, schema))
 
-    found = reduce(DataFrame.union, map(one_pass, range(sharding.passes)))
+    found = reduce(DataFrame.union, map(one_pass, range(passes)))
     return found.groupBy(KEY).agg(F.sort_array(F.collect_set("found")).alias("repeats"))
 
 
-def _pack(
+def _ship(
+    texts: DataFrame, address: Callable[[pa.RecordBatch], list[np.ndarray]], shards_per_relay: int
+) -> DataFrame:
+    """Parcels for single shards. A range of shards has as many relays as shards."""
+    if shards_per_relay == 1:
+        return map_chunks(texts, lambda chunk: _pack(*address(chunk)), _PARCELS)
+    to_batch = batch_maker(_PARCELS)
+
+    def pack_by_range(chunk: pa.RecordBatch) -> Columns:
+        shard, *fields = address(chunk)
+        return _pack(shard // shards_per_relay, *fields, shard)
+
+    def repack(parcels: pa.Table) -> pa.Table:
+        *fields, shard = (column.to_numpy() for _, column in _unpack(parcels).items())
+        return pa.table(to_batch(_pack(shard, *fields)))
+
+    parcels = map_chunks(texts, pack_by_range, f"{_PARCELS}, onward array<bigint>")
+    relay = F.pmod(F.xxhash64("place", "tie", "position"), F.lit(shards_per_relay))
+    return parcels.groupBy("shard", relay).applyInArrow(repack, _PARCELS)
+
+
+def _address(
     occurrences_in: Callable[[pa.Array], Occurrences],
     spare_earliest: bool,
     shards: int,
     passes: int,
     pass_no: int,
     chunk: pa.RecordBatch,
-) -> Columns:
-    """One parcel per shard. Repeats within the chunk go by document to shards past the last."""
+) -> list[np.ndarray]:
+    """Each occurrence's shard and fields. Repeats within the chunk go to shards past the last."""
     chunk = chunk.sort_by([(name, "ascending") for name in KEY])
     place, tie = (chunk[name].to_numpy() for name in KEY)
     found = occurrences_in(chunk["text"])
@@ -113,15 +137,21 @@ def _pack(
     bypass = shards + mix(place ^ tie) % shards
     shard = np.concatenate([route[sent] // passes % shards, bypass[text_no[settled]]])
 
-    ordered = np.sort(shard.view(np.int64) << 32 | np.concatenate([sent, settled]))
-    shard, picked = ordered >> 32, ordered & 0xFFFFFFFF
-    bounds, owner = run_bounds(shard), text_no[picked]
-    fields = (place[owner], tie[owner], position[picked], hashes[picked].view(np.int64))
-    return [shard[bounds[:-1]], *(to_lists(bounds, field) for field in fields)]
+    picked = np.concatenate([sent, settled])
+    owner, hashes = text_no[picked], hashes[picked].view(np.int64)
+    return [shard.view(np.int64), place[owner], tie[owner], position[picked], hashes]
+
+
+def _pack(shard: np.ndarray, *fields: np.ndarray) -> Columns:
+    ordered = np.sort(shard << 32 | np.arange(len(shard)))
+    shard, order = ordered >> 32, ordered & 0xFFFFFFFF
+    bounds = run_bounds(shard)
+    return [shard[bounds[:-1]], *(to_lists(bounds, field[order]) for field in fields)]
 
 
-def _unpack(parcels: pa.RecordBatch) -> pd.DataFrame:
-    return pd.DataFrame({name: parcels[name].flatten().to_numpy() for name in _FIELDS}, copy=False)
+def _unpack(parcels: pa.RecordBatch | pa.Table) -> pd.DataFrame:
+    fields = {name: pc.list_flatten(parcels[name]).to_numpy() for name in parcels.column_names[1:]}
+    return pd.DataFrame(fields, copy=False)
 
 
 def _repeats_in_shard(

@@ -18,7 +18,11 @@ def found(result) -> dict:
     return by_id(result, *result.columns[1:])
 
 
-@pytest.mark.parametrize("window, sharding", [(20, Sharding()), (3, Sharding(100, passes=3))])
+@pytest.mark.parametrize(
+    "window, sharding",
+    [(20, Sharding()), (3, Sharding(100, passes=3)), (4, Sharding(100, passes=1, fan_out=10))],
+    ids=["as usual", "many shards", "by relays"],
+)
 def test_repeated_windows_match_brute_force(docs, texts, window, sharding):
     result = remove_repeated_windows(docs, window, sharding)
     assert found(result) == without_repeated_words(texts, window)
