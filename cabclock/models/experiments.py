@@ -16,18 +16,19 @@ from cabclock.models.fitting import (
     TrainingSet,
     fit_forest,
     fit_regressor,
+    grow_forest,
     laid_out,
     predict_with,
     rmse,
 )
 from cabclock.models.insight import feature_importances
 from cabclock.models.tuning import GRID, VALIDATION_SHARE, validate_grid
-from cabclock.operators.outliers import trim_outliers
+from cabclock.operators.outliers import Fence, fences_of_the_past, trim_outliers
 from cabclock.operators.splits import hash_split, on_side, random_split
 from cabclock.schemas import FEATURES, LABEL
 from cabclock.session import run_together
 from cabclock.sources.inputs import report_frame
-from cabclock.sources.scratch import scratch_scope
+from cabclock.sources.scratch import materialize, scratch_scope
 
 
 def fit_without_outliers(labelled: DataFrame) -> FittedForest:
@@ -98,23 +99,30 @@ def minute_feature_trial(labelled: DataFrame) -> DataFrame:
 
 
 def monthly_backtest(labelled: DataFrame, least_training_trips: int = 100) -> DataFrame:
-    """For each month, the error of a forest that knows only the trips before it."""
-    spark = labelled.sparkSession
-    picked_up = F.col("pickup_datetime")
-
-    def fit_and_test(month: date) -> tuple | None:
-        start = F.lit(month).cast("timestamp_ntz")
-        end = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
-        training = TrainingSet.of(labelled.where(picked_up < start))
-        if training.size < least_training_trips:
-            return None
-        test = labelled.where((picked_up >= start) & (picked_up < end))
-        predicted = fit_forest(training.rows).predict(test)
+    """For each month, the error of a forest that knows only the trips before it.
+
+    The history is scanned once, into a copy by month. A fit reads the earlier months of that once,
+    and a test only its own.
+    """
+    spark, trip_month = labelled.sparkSession, F.col("month")
+    dated = labelled.where("pickup_datetime IS NOT NULL").select(
+        "trip_id", *FEATURES, "min_duration", LABEL, month_start("pickup_datetime").alias("month")
+    )
+
+    def fit_and_test(trips: DataFrame, month: date, fence: Fence) -> tuple | None:
+        with laid_out(trips.where((trip_month < month) & fence.keeps())) as vectors:
+            training = TrainingSet.measured(vectors, fence)
+            if training.size < least_training_trips:
+                return None
+            forest = grow_forest(vectors, num_trees=20, max_depth=5)
+        predicted = forest.predict(trips.where(trip_month == month))
         errors = predicted.agg(F.count("*"), training.baseline_rmse(), rmse()).first()
         return (month, training.size, *errors)
 
-    months = labelled.select(month_start(picked_up)).dropna().distinct().collect()
-    results = run_together(spark, (partial(fit_and_test, month) for (month,) in sorted(months)[1:]))
+    with scratch_scope(spark):
+        trips = materialize(dated.hint("rebalance", "month"), partition_by=["month"])
+        fences = fences_of_the_past(trips, "month", "min_duration").items()
+        results = run_together(spark, (partial(fit_and_test, trips, *each) for each in fences))
     return report_frame(
         spark,
         [result for result in results if result],

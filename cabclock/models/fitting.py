@@ -44,7 +44,11 @@ class TrainingSet(NamedTuple):
 
     @classmethod
     def of(cls, labelled: DataFrame) -> "TrainingSet":
-        rows, fence = trim_outliers(labelled, "min_duration")
+        return cls.measured(*trim_outliers(labelled, "min_duration"))
+
+    @classmethod
+    def measured(cls, rows: DataFrame, fence: Fence) -> "TrainingSet":
+        """From ``rows`` that are already within the fence."""
         return cls(rows, fence, *rows.agg(F.count("*"), F.avg(LABEL)).first())
 
     def baseline_rmse(self) -> Column:

@@ -2,9 +2,10 @@
 
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import accumulate
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabclock.functions.numeric import as_column, is_finite, sample_deviation
@@ -59,6 +60,53 @@ def trim_outliers(
     return rows.where(fence.keeps()), fence
 
 
+class _Moments(NamedTuple):
+    """``squares`` is the sum of the squared distances from the mean."""
+
+    rows: int
+    mean: float
+    squares: float
+    low: float
+    high: float
+
+    def pooled_with(self, other: "_Moments") -> "_Moments":
+        rows, gap = self.rows + other.rows, other.mean - self.mean
+        return _Moments(
+            rows,
+            self.mean + gap * other.rows / rows,
+            self.squares + other.squares + gap * gap * self.rows * other.rows / rows,
+            min(self.low, other.low),
+            max(self.high, other.high),
+        )
+
+
+def _deviation(summary: _Moments | Row) -> float | None:
+    if summary.rows < 2:
+        return None
+    if summary.low == summary.high:
+        return 0.0
+    return math.sqrt(summary.squares / (summary.rows - 1))
+
+
+def fences_of_the_past(
+    rows: DataFrame, period: str, column: str, factor: float = DEVIATIONS
+) -> dict[Any, Fence]:
+    """For each period but the first, in order, the fence of all earlier rows, from one pass.
+
+    ``period`` is a calendar unit such as the month: one row of statistics is collected for each.
+    Rows without a period or a finite value are left out.
+    """
+    usable = rows.where(is_finite(column) & F.col(period).isNotNull())
+    squares = F.var_pop(column) * F.count("*")
+    moments = (F.count("*"), F.avg(column), squares, F.min(column), F.max(column))
+    periods = sorted(usable.groupBy(period).agg(*moments).collect())
+    so_far = accumulate((_Moments(*row[1:]) for row in periods), _Moments.pooled_with)
+    return {
+        row[0]: Fence(column, past.mean, _deviation(past), factor)
+        for row, past in zip(periods[1:], so_far)
+    }
+
+
 def trim_within_groups(
     rows: DataFrame, group: str, column: str, row_key: str, factor: float = DEVIATIONS
 ) -> DataFrame:
@@ -98,17 +146,10 @@ def trim_until_stable(rows: DataFrame, column: str, factor: float = DEVIATIONS)
             F.max(value).alias("high"),
         ).first()
 
-    def deviation(summary) -> float | None:
-        if summary.rows < 2:
-            return None
-        if summary.low == summary.high:
-            return 0.0
-        return math.sqrt(summary.squares / (summary.rows - 1))
-
     passes: list[TrimPass] = []
     before = describe(counts)
     while before.rows and (not passes or passes[-1].rows_removed):
-        fence = Fence(column, before.mean, deviation(before), factor)
+        fence = Fence(column, before.mean, _deviation(before), factor)
         after = describe(counts.where(value.between(before.low, before.high) & fence.keeps()))
         passes.append(TrimPass(before.rows, fence, before.rows - after.rows))
         before = after

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from cabclock.jobs.datasets import load_fence, publish_training_sets
 from cabclock.operators import splits
-from cabclock.operators.outliers import Fence, trim_outliers, trim_until_stable, trim_within_groups
+from cabclock.operators.outliers import (
+    Fence,
+    fences_of_the_past,
+    trim_outliers,
+    trim_until_stable,
+    trim_within_groups,
+)
 from cabclock.plans import cleaning, inputs
 from cabclock.schemas import DISTANCES, TRIPS
 from cabclock.sources.tables import Table
@@ -68,3 +74,16 @@ def test_the_published_sets_hold_each_kept_trip_once(spark, small_data, output):
     assert train.columns == [*TRIPS.fieldNames(), *DISTANCES]
     assert_rows(train.union(test).select("trip_id"), split.where(fence.keeps()).select("trip_id"))
     assert load_fence(spark, output) == fence
+
+
+def test_each_period_gets_the_fence_of_all_earlier_ones(spark):
+    usable = [(1, 0.1), (2, 0.1), (2, 0.1), (5, 1e9), (5, 1e9 + 1), (6, -3.0), (9, 4.0)]
+    odd = [(None, 7.0), (0, None), (2, math.nan), (7, math.inf)]
+    rows = spark.createDataFrame(usable + odd, "period int, x double")
+    fences = fences_of_the_past(rows, "period", "x")
+    wanted = [(2, 0.1, None)]
+    for period in (5, 6, 9):
+        past = [x for earlier, x in usable if earlier < period]
+        wanted.append((period, fmean(past), stdev(past)))
+    assert_rows([(period, fence.mean, fence.std) for period, fence in fences.items()], wanted)
+    assert fences[5].std == 0 and fences_of_the_past(rows.limit(0), "period", "x") == {}

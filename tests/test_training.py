@@ -101,15 +101,26 @@ def test_the_same_trips_give_the_same_predictions_in_any_layout(spark, medium_da
     assert_rows(*(forest.nodes() for forest in in_three))
 
 
-def test_all_groves_share_one_scan_of_their_source(spark, labelled):
-    scanned = spark.sparkContext.accumulator(0)
+def _with_row_counter(rows):
+    scanned = rows.sparkSession.sparkContext.accumulator(0)
 
     def counted(batches):
         for batch in batches:
             scanned.add(len(batch))
             yield batch
 
-    assert len(fit_forest(labelled.mapInArrow(counted, labelled.schema), 60, 2).groves) > 2
+    return rows.mapInArrow(counted, rows.schema), scanned
+
+
+def test_all_groves_share_one_scan_of_their_source(labelled):
+    source, scanned = _with_row_counter(labelled)
+    assert len(fit_forest(source, 60, 2).groves) > 2
+    assert scanned.value == labelled.count()
+
+
+def test_all_months_of_the_backtest_share_one_scan_of_their_source(labelled):
+    source, scanned = _with_row_counter(labelled)
+    assert experiments.monthly_backtest(source).count() >= 4
     assert scanned.value == labelled.count()
 
 
