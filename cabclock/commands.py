@@ -289,12 +289,16 @@ def stream_accuracy(
     model: str,
     output: str,
     every: str = "",
+    server_zone: str = "UTC",
+    city_zone: str = "UTC",
 ) -> None:
     """Write quoted against real minutes to OUTPUT/matches, as requests and rides arrive."""
     asked = stream_parquet(spark, requests, TRIP_REQUESTS)
     records = stream_parquet(spark, meter_records, METER_RECORDS)
     tables, forest = _serving(spark, lookup_folder, model)
-    accuracy.quote_accuracy_stream(asked, records, tables, forest, output, every).awaitTermination()
+    clocks = Clocks(server_zone, city_zone)
+    stream = accuracy.quote_accuracy_stream(asked, records, tables, forest, output, every, clocks)
+    stream.awaitTermination()
 
 
 def stream_demand(

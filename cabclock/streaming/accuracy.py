@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabclock.functions.clock import minutes_between, plus_hours
+from cabclock.functions.clock import Clocks, minutes_between, plus_hours
 from cabclock.models.forest import Forest
 from cabclock.operators import resolution
 from cabclock.operators.advice import with_eta
@@ -26,12 +26,16 @@ def quote_accuracy_stream(
     model: Forest,
     output: str,
     every: str | None = None,
+    clocks: Clocks = Clocks(),
 ) -> StreamingQuery:
     """Append to ``output/matches`` each revision of a ride, once it and its request are both in.
 
     Quotes and rides wait in tables of their own. A batch matches its new rides with all quotes, and
     its new quotes with the rides of earlier batches, so every pair forms exactly once. Only the
     days within reach of the batch are read.
+
+    Meters show the city's time, so requests are put on that clock before they are quoted and
+    matched. A request without a time matches no ride.
     """
     spark = requests.sparkSession
     quotes = batches.request_table(spark, f"{output}/quotes")
@@ -66,8 +70,10 @@ def quote_accuracy_stream(
     ridden = meter_records.where(
         F.col("request_id").isNotNull() & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
     ).withColumn("actual_minutes", minutes_between("pickup_datetime", "dropoff_datetime"))
+    asked = requests.where("requested_at IS NOT NULL")
+    asked = asked.withColumn("requested_at", clocks.city_time("requested_at"))
     both = batches.together(
-        request=requests.select("request_id", "requested_at", "origin", "destination"),
+        request=asked.select("request_id", "requested_at", "origin", "destination"),
         ride=ridden.select(*_RIDE, "request_id", "pickup_datetime", "actual_minutes"),
     )
     return batches.start(both, match, output, every)

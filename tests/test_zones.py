@@ -13,6 +13,7 @@ from cabclock.operators.meters import elapsed_times
 from cabclock.plans import inputs, loading_sql, serving_sql
 from cabclock.sources.inputs import stream_table
 from cabclock.sources.tables import Table
+from cabclock.streaming.accuracy import quote_accuracy_stream
 from cabclock.streaming.serving import advice_stream
 from tests.helpers import arrow_rows, assert_rows, frame, sql_rows
 
@@ -63,6 +64,19 @@ def test_batch_and_stream_serve_by_the_city_clock(spark, small_data, lookups_and
     assert_rows(Table(spark, f"{output}/live/advice").read().drop("requested_at"), wanted)
 
 
+def test_quotes_from_a_server_in_another_zone_meet_their_rides(
+    spark, small_data, lookups_and_model, output
+):
+    requests = stream_table(spark, small_data, "trip_requests")
+    stamped = requests.withColumn("requested_at", requests.requested_at - timedelta(hours=9))
+    rides, clocks = stream_table(spark, small_data, "meter_records"), Clocks("UTC", "Asia/Tokyo")
+    stream = quote_accuracy_stream(stamped, rides, *lookups_and_model, output, clocks=clocks)
+    stream.awaitTermination()
+    wanted = sql_rows(serving_sql.QUOTE_ACCURACY, small_data)
+    assert wanted
+    assert_rows(Table(spark, f"{output}/matches").read(), wanted)
+
+
 def test_rides_around_both_changes_get_their_true_minutes(spark):
     nights = (datetime(2023, 11, 5), datetime(2024, 3, 10))
     times = [
