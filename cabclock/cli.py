@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from inspect import Parameter, isfunction, signature
+from types import ModuleType
 
 from cabclock import commands
 from cabclock.session import build_session
@@ -12,8 +13,12 @@ _ROWS_SHOWN = 50
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one of ``cabclock.commands``, and show the start of the report that it returns."""
-    arguments = vars(_parser().parse_args(argv))
+    run_command(ArgumentParser(prog="cabclock", description=__doc__), commands, argv)
+
+
+def run_command(parser: ArgumentParser, module: ModuleType, argv: Sequence[str] | None) -> None:
+    """Run one of the module's public functions, and show the start of the report it returns."""
+    arguments = vars(_with_commands(parser, module).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cabclock").setLevel(logging.INFO)
     spark = build_session(dict(setting.split("=", 1) for setting in arguments.pop("conf")))
@@ -22,14 +27,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         report.show(_ROWS_SHOWN, truncate=False)
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="cabclock", description=__doc__)
+def _with_commands(parser: ArgumentParser, module: ModuleType) -> ArgumentParser:
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in vars(commands).items():
-        if isfunction(command) and command.__module__ == commands.__name__ and name[0] != "_":
+    for name, command in vars(module).items():
+        if isfunction(command) and command.__module__ == module.__name__ and name[0] != "_":
             about = {"help": command.__doc__, "description": command.__doc__}
             _declare(choices.add_parser(name.replace("_", "-"), **about), command)
     return parser
