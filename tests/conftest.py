@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Some tests lose shuffle output again and again.
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         # A zone with daylight saving, so that any use of it on a clock reading shows up.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()
