@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabclock.llm.corpus import KEY, Corpus
-from cabclock.llm.ppm import MOST_ORDER, byte_grams, with_log_probabilities
+from cabclock.llm.ppm import ESCAPE_METHODS, MOST_ORDER, byte_grams, with_log_probabilities
 from cabclock.llm.tables import settle_result
 from cabclock.llm.unit_counts import count_units, sum_weights
 from cabclock.llm.words import Words
@@ -19,14 +19,19 @@ _END_TOKEN = 0
 
 
 def score_documents(
-    docs: DataFrame, is_training: Column, order: int = 5, broadcast_units: int = 500_000
+    docs: DataFrame,
+    is_training: Column,
+    order: int = 5,
+    broadcast_units: int = 500_000,
+    escape: str = "D",
 ) -> DataFrame:
     """Learn from the rows where ``is_training`` holds, and score every row.
 
     Both models see a text as its words, with A-Z in lower case, followed by an end. The PPM model
     predicts each byte of those words and of the single spaces between them from up to ``order``
-    bytes before it. Nothing is pruned from either model. At most ``broadcast_units`` of their
-    entries are broadcast, which has no effect on the result.
+    bytes before it, and estimates the chance of an ``escape`` by method "C" or "D". Nothing is
+    pruned from either model. At most ``broadcast_units`` of their entries are broadcast, which has
+    no effect on the result.
 
     Returns for each row:
 
@@ -42,12 +47,15 @@ def score_documents(
     """
     if not 1 <= order <= MOST_ORDER:
         raise ValueError(f"order must be from 1 to {MOST_ORDER}")
+    if escape not in ESCAPE_METHODS:
+        raise ValueError(f"escape must be one of {list(ESCAPE_METHODS)}")
     chosen = F.coalesce(is_training, F.lit(False)).alias("is_training")
     corpus = Corpus(docs.select("doc_id", "text", chosen))
     texts = corpus.rows.withColumn("is_training", corpus.column("is_training")).drop("row")
 
-    by_words = settle_result(corpus.spark, lambda: _word_scores(texts, broadcast_units))
-    by_bytes = settle_result(corpus.spark, lambda: _byte_scores(texts, order, broadcast_units))
+    spark = corpus.spark
+    by_words = settle_result(spark, lambda: _word_scores(texts, broadcast_units))
+    by_bytes = settle_result(spark, lambda: _byte_scores(texts, order, escape, broadcast_units))
     scored = texts.select(*KEY, "doc_id", (~F.col("is_training")).alias("held_out"))
     return scored.join(by_words, KEY).join(by_bytes, KEY).drop(*KEY)
 
@@ -71,10 +79,10 @@ def _word_scores(texts: DataFrame, broadcast_units: int) -> DataFrame:
     )
 
 
-def _byte_scores(texts: DataFrame, order: int, broadcast_units: int) -> DataFrame:
+def _byte_scores(texts: DataFrame, order: int, escape: str, broadcast_units: int) -> DataFrame:
     grams = partial(_grams, order)
     table = settle_result(
-        texts.sparkSession, lambda: with_log_probabilities(count_units(texts, grams), order)
+        texts.sparkSession, lambda: with_log_probabilities(count_units(texts, grams), order, escape)
     )
     table = table.withColumn("symbols", F.lit(1.0))
     sums = sum_weights(texts, grams, table, ["log10", "symbols"], broadcast_units)

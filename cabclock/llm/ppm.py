@@ -1,9 +1,10 @@
 """Prediction by partial matching over bytes, with the trie as a table.
 
-After Cleary and Witten (1984), with the escape estimate and update exclusion of Moffat's PPMC
-(1990). A byte is predicted from the longest context that it followed in training. Each longer
-context costs an escape, whose count is the number of different bytes seen there, and those bytes
-are excluded from the shorter contexts.
+After Cleary and Witten (1984), with the update exclusion of Moffat (1990). A byte is predicted from
+the longest context that it followed in training. Each longer context costs an escape, whose count
+is the number of different bytes seen there, and those bytes are excluded from the shorter contexts.
+Against that, a byte seen n times counts n in Moffat's method C and 2n - 1 in Howard's method D
+(1993), which expects fewer surprises from a context whose bytes recur.
 
 A *gram* is a context and its next byte, packed into a number behind a leading 1 bit. Dropping its
 last byte gives the context, and dropping its first the gram of the next shorter context.
@@ -20,6 +21,9 @@ from cabclock.llm.tables import settle
 
 MOST_ORDER = 6
 
+# By escape method, what each occurrence of a byte after its first adds to its count.
+ESCAPE_METHODS = {"C": 1, "D": 2}
+
 # No UTF-8 text holds this byte. It fills the context before a text, and is the symbol that ends it.
 _BOUNDARY = b"\xff"
 _ALPHABET = 256
@@ -37,16 +41,21 @@ def byte_grams(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams.view(np.int64), bounds - order * np.arange(len(bounds))
 
 
-def with_log_probabilities(grams: DataFrame, order: int) -> DataFrame:
+def with_log_probabilities(grams: DataFrame, order: int, escape: str) -> DataFrame:
     """``unit``, ``seen`` and the ``log10`` probability of the last byte, for counted grams."""
-    nodes = _trie(grams, order)
+    nodes = _trie(grams, order, escape)
     contexts = _contexts(nodes)
     longest = contexts.where(F.col("depth") == order)
     learned = grams.where("learned > 0").join(longest, _context("unit") == F.col("context"))
-    direct = learned.selectExpr("unit", "seen", "log10(learned / mass) AS log10")
+    share = _count("learned", escape) / F.col("mass")
+    direct = learned.select("unit", "seen", F.log10(share).alias("log10"))
     return direct.union(_by_escapes(grams.where("learned = 0"), nodes, contexts, order))
 
 
+def _count(occurrences: str, escape: str) -> Column:
+    return (F.col(occurrences) - 1) * ESCAPE_METHODS[escape] + 1
+
+
 def _context(gram: str) -> Column:
     return F.shiftright(gram, 8)
 
@@ -62,14 +71,14 @@ def _at_depths(grams: DataFrame, depths: range) -> DataFrame:
     return each.withColumn("gram", _shortened("unit", F.col("depth")))
 
 
-def _trie(grams: DataFrame, order: int) -> DataFrame:
-    """``depth``, ``gram`` and ``count``. A shorter gram counts its different extensions."""
+def _trie(grams: DataFrame, order: int, escape: str) -> DataFrame:
+    """``depth``, ``gram`` and ``count``. A shorter gram occurs once for each of its extensions."""
     learned = grams.where("learned > 0")
     leaves = learned.select(F.lit(order).alias("depth"), "unit", "learned")
     distinct = _at_depths(learned, range(1, order + 1)).select("depth", "gram").distinct()
     depth = F.col("depth") - 1
     inner = distinct.groupBy(depth.alias("depth"), _shortened("gram", depth).alias("gram")).count()
-    return settle(inner.union(leaves))
+    return settle(inner.union(leaves).withColumn("count", _count("count", escape)))
 
 
 def _contexts(nodes: DataFrame) -> DataFrame:

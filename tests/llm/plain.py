@@ -66,10 +66,11 @@ def all_pairs(texts: dict, width: int = 5, threshold: float = 0.75) -> dict:
 
 
 class PlainPpm:
-    """PPMC with exclusion, as it is usually written: one byte at a time."""
+    """PPMC or PPMD with exclusion, as it is usually written: one byte at a time."""
 
-    def __init__(self, order: int, training_texts):
+    def __init__(self, order: int, training_texts, escape: str):
         self.order, self.counts = order, defaultdict(Counter)
+        self.discount, self.novelty = {"C": (0, 1), "D": (0.5, 0.5)}[escape]
         for text in training_texts:
             for context, symbol in self.events(text):
                 for start in range(order + 1):
@@ -85,20 +86,22 @@ class PlainPpm:
         share, excluded = 1.0, set()
         for start in range(self.order + 1):
             if seen := self.counts.get(context[start:]):
-                mass = len(seen) + sum(n for other, n in seen.items() if other not in excluded)
+                counts = {byte: seen[byte] - self.discount for byte in seen.keys() - excluded}
+                escapes = self.novelty * len(seen)
+                mass = escapes + sum(counts.values())
                 if symbol in seen:
-                    return share * seen[symbol] / mass
-                share, excluded = share * len(seen) / mass, excluded | set(seen)
+                    return share * counts[symbol] / mass
+                share, excluded = share * escapes / mass, excluded | set(seen)
         return share / (256 - len(excluded))
 
     def score(self, text: str | None) -> float:
         return sum(math.log10(self.probability(*event)) for event in self.events(text))
 
 
-def plain_scores(rows: list[tuple], is_training, order: int) -> list[tuple]:
+def plain_scores(rows: list[tuple], is_training, order: int, escape: str = "D") -> list[tuple]:
     training = [text for doc_id, text in rows if is_training(doc_id)]
     counts = Counter(token for text in training for token in [*words_of(text, lower=True), None])
-    mass, model = counts.total() + len(counts) + 1, PlainPpm(order, training)
+    mass, model = counts.total() + len(counts) + 1, PlainPpm(order, training, escape)
     scores = []
     for doc_id, text in rows:
         seen = [counts[token] for token in [*words_of(text, lower=True), None]]

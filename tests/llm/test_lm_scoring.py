@@ -9,15 +9,18 @@ from tests.llm.corpora import by_id, documents, numbered, prose
 from tests.llm.plain import PlainPpm, plain_scores
 
 
-@pytest.mark.parametrize("order, broadcast_units", [(5, 500_000), (6, 300), (1, 0)])
-def test_scores_match_the_plain_models(docs, texts, order, broadcast_units):
-    result = score_documents(docs, F.col("doc_id") % 3 != 0, order, broadcast_units)
-    wanted = plain_scores(list(texts.items()), lambda doc_id: doc_id % 3 != 0, order)
+@pytest.mark.parametrize(
+    "order, broadcast_units, escape", [(5, 500_000, "C"), (6, 300, "C"), (1, 0, "C"), (5, 300, "D")]
+)
+def test_scores_match_the_plain_models(docs, texts, order, broadcast_units, escape):
+    result = score_documents(docs, F.col("doc_id") % 3 != 0, order, broadcast_units, escape)
+    wanted = plain_scores(list(texts.items()), lambda doc_id: doc_id % 3 != 0, order, escape)
     assert_rows(result.drop("bits_per_byte"), wanted)
 
 
-def test_the_plain_model_is_a_distribution(texts):
-    model = PlainPpm(3, texts.values())
+@pytest.mark.parametrize("escape", ["C", "D"])
+def test_the_plain_model_is_a_distribution(texts, escape):
+    model = PlainPpm(3, texts.values(), escape)
     for context in (b" ka", b"qka", b"???", b"\xff\xff\xff"):
         assert sum(model.probability(context, byte) for byte in range(256)) == pytest.approx(1)
 
