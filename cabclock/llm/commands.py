@@ -1,4 +1,4 @@
-"""The command line's commands: each reads documents from Parquet and writes a new Parquet folder.
+"""The command line's commands: each reads documents from Parquet and writes to a new path.
 
 A parameter without a default is a positional argument, and one with a default is an option. An
 output that exists already is an error, and is left as it is.
@@ -33,13 +33,18 @@ def score_language(
     lm_scoring.score_documents(docs, F.expr(learn_from), order).write.parquet(output)
 
 
+def fit_toxicity(spark: SparkSession, documents: str, model: str, labels: str = "") -> None:
+    """Learn what is toxic, also from LABELS (doc_id, toxic) if given, and save the MODEL file."""
+    known = spark.read.parquet(labels) if labels else None
+    toxicity.fit_toxicity(spark.read.parquet(documents), known).save(spark, model)
+
+
 def drop_toxic(
-    spark: SparkSession, documents: str, output: str, labels: str = "", threshold: float = 0.5
+    spark: SparkSession, documents: str, model: str, output: str, threshold: float = 0.5
 ) -> None:
-    """Learn what is toxic, also from LABELS (doc_id, toxic) if given, and keep the other rows."""
-    docs = spark.read.parquet(documents)
-    model = toxicity.fit_toxicity(docs, spark.read.parquet(labels) if labels else None)
-    toxicity.drop_toxic(docs, model, threshold).write.parquet(output)
+    """Keep the rows that a saved MODEL scores below THRESHOLD."""
+    fitted = toxicity.ToxicityModel.load(spark, model)
+    toxicity.drop_toxic(spark.read.parquet(documents), fitted, threshold).write.parquet(output)
 
 
 def drop_exact_copies(spark: SparkSession, documents: str, output: str) -> None:

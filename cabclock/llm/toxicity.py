@@ -6,11 +6,13 @@
 3. A linear classifier is fitted to those probabilities, and can use terms that no voter knows.
 """
 
+import json
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabclock.llm.arrays import from_lists, to_lists
@@ -22,6 +24,7 @@ from cabclock.llm.tasks import Columns, chunked_udf, map_chunks
 from cabclock.llm.term_mining import mine_lexicon, telling_terms
 from cabclock.llm.terms import Terms
 from cabclock.llm.voters import VOTE_LEVELS, Panel
+from cabclock.sources.filesystem import read_text, write_text
 from cabclock.sources.scratch import scratch_scope
 
 # A ballot is packed into one 64-bit number.
@@ -44,6 +47,24 @@ class ToxicityModel:
         """The probability that a text is toxic. It depends on the text alone."""
         return chunked_udf(self.classifier.probabilities, "double")(_readable(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file, at any URI that Spark can reach."""
+        fields = {
+            "panel": {kind: dict(voters) for kind, voters in vars(self.panel).items()},
+            "label_model": {name: each.tolist() for name, each in vars(self.label_model).items()},
+            "vocabulary": self.classifier.features.vocabulary.to_pylist(),
+            "weights": self.classifier.weights.tolist(),
+        }
+        write_text(spark, path, json.dumps(fields))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        fields = json.loads(read_text(spark, path))
+        panel = Panel(**fields["panel"])
+        tables = {name: np.array(each) for name, each in fields["label_model"].items()}
+        features = Features(panel, pa.array(fields["vocabulary"], pa.string()))
+        return cls(panel, LabelModel(**tables), LinearModel(features, np.array(fields["weights"])))
+
 
 def fit_toxicity(
     docs: DataFrame,

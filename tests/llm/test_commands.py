@@ -65,7 +65,7 @@ def test_a_condition_picks_the_rows_to_learn_from(run, stored):
 
 
 def test_clean_texts_stay(run, stored):
-    assert column(run("drop-toxic", stored), "text") == TEXTS
+    assert column(run("drop-toxic", stored, run("fit-toxicity", stored)), "text") == TEXTS
 
 
 def test_an_existing_output_is_left_alone(run, stored):

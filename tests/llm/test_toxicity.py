@@ -7,7 +7,7 @@ import pytest
 
 from cabclock.llm.label_model import LabelModel
 from cabclock.llm.terms import STEM_LETTERS, Terms
-from cabclock.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from cabclock.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from cabclock.llm.voters import Panel
 from tests.helpers import assert_rows
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
@@ -57,6 +57,18 @@ def test_odd_labels_teach_words_that_no_lexicon_lists(spark):
     assert again.classifier.weights == pytest.approx(model.classifier.weights, abs=1e-6)
 
 
+def test_a_saved_model_scores_as_the_fitted_one_and_is_not_overwritten(spark, output):
+    docs = documents(spark, corpus(1, UNLISTED))
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 8 = 0) AS toxic"))
+    model.save(spark, output)
+    with pytest.raises(FileExistsError):
+        model.save(spark, output)
+    loaded = ToxicityModel.load(spark, output)
+    assert_rows(score_toxicity(docs, loaded), score_toxicity(docs, model))
+    assert loaded.panel == model.panel and len(loaded.classifier.features.vocabulary)
+    assert np.array_equal(loaded.label_model.tables, model.label_model.tables)
+
+
 def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     copies = dict.fromkeys(range(800, 1040, 8), "quince marmalade blorp grubnash")
     texts = corpus(1, UNLISTED) | copies
