@@ -17,9 +17,9 @@ def resolve_as_logged(
 ) -> DataFrame:
     """Like ``resolve_requests``, by the replies up to each request's ``logged_at``.
 
-    ``requests`` must be distinct. ``locations`` and ``miles`` hold every usable reply, not just the
-    newest. The replies used are named in ``origin_reply_id``, ``dest_reply_id`` and
-    ``distance_reply_id``.
+    ``requests`` must be distinct. ``locations`` and ``miles`` hold usable replies, among them all
+    that were the newest at any of those times. The replies used are named in ``origin_reply_id``,
+    ``dest_reply_id`` and ``distance_reply_id``.
     """
     rows = resolution.with_address_keys(requests)
     for key, end in (("origin_key", "origin"), ("destination_key", "dest")):

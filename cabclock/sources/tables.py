@@ -51,6 +51,11 @@ class Table:
         days = {day for (day,) in wanted.collect()}
         return self._combine([part for part in self._published().parts if part.partition in days])
 
+    def read_since(self, rows: DataFrame, time: Column | str) -> DataFrame:
+        """Only the day of the earliest ``time`` of ``rows``, and the days after it."""
+        first, parts = rows.agg(F.min(_day_name(time))).first()[0], self._published().parts
+        return self._combine([part for part in parts if first and part.partition >= first])
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
         self.schema = rows.schema

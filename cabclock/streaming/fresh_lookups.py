@@ -1,6 +1,9 @@
 """Answering requests while the replies of the map services keep arriving too."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabclock.functions.clock import Clocks
@@ -9,6 +12,7 @@ from cabclock.models.forest import Forest
 from cabclock.operators import replies
 from cabclock.operators.advice import with_eta
 from cabclock.operators.as_of import resolve_as_logged
+from cabclock.operators.joins import lookup_join
 from cabclock.operators.resolution import with_request_features
 from cabclock.session import run_together
 from cabclock.sources.scratch import materialize
@@ -26,6 +30,48 @@ TRACED_ANSWER_COLUMNS = (
 )
 
 
+class ReplyHistory(NamedTuple):
+    """A lookup, and the usable replies that have given way to newer ones, filed by when they did.
+
+    Such a reply matters only to requests from before that time. So a batch of recent requests reads
+    the lookup and the last days' changes, however long the log has grown.
+    """
+
+    lookup: StoredLookup
+    superseded: Table
+
+    @classmethod
+    def of(cls, lookup: StoredLookup, path: str) -> "ReplyHistory":
+        return cls(lookup, Table(lookup.answers.spark, path, day_of="superseded_at"))
+
+    def learn(self, parsed: DataFrame, batch_id: int) -> None:
+        """What a batch displaces is filed before the lookup forgets it, so a replay is safe."""
+        parsed = materialize(parsed)
+        if not (parsed.isEmpty() and self.lookup.answers.exists() and self.superseded.exists()):
+            self.superseded.append(self._displaced_by(parsed), batch_id)
+            self.lookup.merge(parsed)
+
+    def replies_for(self, requests: DataFrame) -> DataFrame:
+        """All replies that can have been a key's newest when one of the requests was logged."""
+        earlier = self.superseded.read_since(requests, "logged_at").drop("superseded_at")
+        return self.lookup.answers.read().unionByName(earlier)
+
+    def _displaced_by(self, parsed: DataFrame) -> DataFrame:
+        current, keys = self.lookup.answers, self.lookup.answers.keys
+        columns = self.lookup.per_key(parsed).drop("fetches").columns
+        rivals = parsed.where(self.lookup.is_usable).select(columns)
+        if current.exists():
+            held = current.read().join(rivals.select(keys).distinct(), keys, "left_semi")
+            rivals = rivals.unionByName(held)
+        rank = F.struct(*replies.NEWEST)
+        newest = rivals.groupBy(keys).agg(F.max(rank).alias("newest"))
+        return (
+            lookup_join(rivals, newest, keys, "reply_id", "inner")
+            .where(rank < F.col("newest"))
+            .select(*columns, F.col("newest.fetched_at").alias("superseded_at"))
+        )
+
+
 def answer_with_arriving_replies(
     requests: DataFrame,
     geocode_replies: DataFrame,
@@ -43,34 +89,26 @@ def answer_with_arriving_replies(
     so.
     """
     spark, folder = requests.sparkSession, f"{output}/lookups"
-    places, routes = gazetteer(spark, folder), route_distances(spark, folder)
-    all_locations, all_miles = (Table(spark, f"{folder}/all_{n}") for n in ("locations", "miles"))
+    places = ReplyHistory.of(gazetteer(spark, folder), f"{folder}/superseded_locations")
+    routes = ReplyHistory.of(route_distances(spark, folder), f"{folder}/superseded_miles")
     answers = batches.request_table(spark, f"{output}/answers")
     model.load()
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         located = replies.read_locations(batches.part(batch, "geocode"))
         measured = replies.read_miles(batches.part(batch, "distance"))
-        new, locations, miles = run_together(
+        new, *_ = run_together(
             spark,
             [
-                lambda: answers.unseen(batches.part(batch, "request")),
-                lambda: _learn(located, places, all_locations, batch_id),
-                lambda: _learn(measured, routes, all_miles, batch_id),
+                lambda: materialize(answers.unseen(batches.part(batch, "request"))),
+                lambda: places.learn(located, batch_id),
+                lambda: routes.learn(measured, batch_id),
             ],
         )
+        locations, miles = places.replies_for(new), routes.replies_for(new)
         featured = with_request_features(resolve_as_logged(new, locations, miles), clocks=clocks)
         answered = with_eta(featured, model).select(*TRACED_ANSWER_COLUMNS, "requested_at")
         answers.append(answered, batch_id)
 
     logs = batches.together(request=requests, geocode=geocode_replies, distance=distance_replies)
     return batches.start(logs, answer, output, every)
-
-
-def _learn(parsed: DataFrame, lookup: StoredLookup, history: Table, batch_id: int) -> DataFrame:
-    """Take in a batch's replies, and return all usable ones so far."""
-    parsed = materialize(parsed)
-    if not (parsed.isEmpty() and history.exists()):
-        lookup.merge(parsed)
-        history.append(parsed.where(lookup.is_usable).drop("body"), batch_id)
-    return history.read()

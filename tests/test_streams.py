@@ -155,7 +155,10 @@ def test_a_running_stream_sees_updated_lookups_and_backfills(spark, odd_data, tm
     assert_rows(Table(spark, f"{output}/answers").read().select("request_id", "status"), wanted)
 
 
-def test_requests_see_just_the_replies_logged_before_them(spark, odd_data, tmp_path, output):
+@pytest.mark.parametrize("crash_after", ["superseded_miles", "gazetteer"])
+def test_requests_see_just_the_replies_logged_before_them(
+    spark, odd_data, tmp_path, output, crash_after
+):
     times = {
         "trip_requests": "logged_at",
         "geocode_replies": "fetched_at",
@@ -174,8 +177,28 @@ def test_requests_see_just_the_replies_logged_before_them(spark, odd_data, tmp_p
     deliver_all_until(datetime(2024, 3, 10, 9))
     start().awaitTermination()
     deliver_all_until(datetime(2025, 1, 1))
-    crash_and_restart(start, "lookups/all_miles")
+    crash_and_restart(start, f"lookups/{crash_after}")
     answers = Table(spark, f"{output}/answers").read().drop("requested_at")
     assert_matches_sql(answers, serving_sql.ANSWERS_AS_LOGGED, odd_data)
     gazetteer = lookups.gazetteer(spark, f"{output}/lookups").answers.read()
     assert_matches_sql(gazetteer, places_sql.GAZETTEER, odd_data)
+
+
+def test_a_request_reads_only_the_replies_that_were_not_yet_superseded(spark, output):
+    history = fresh_lookups.ReplyHistory.of(lookups.gazetteer(spark, output), f"{output}/old")
+    layout = "address_key string, lat double, lng double, body string, reply_id bigint"
+    for batch_id, days in enumerate([(1, 3), (9,), (20,), (5,)]):
+        fetched = [("pier", 1.0, 2.0, None, day, datetime(2024, 3, day)) for day in days]
+        parsed = spark.createDataFrame(fetched, f"{layout}, fetched_at timestamp_ntz")
+        history.learn(parsed, batch_id)
+
+    def read_for(*days: int) -> set[int]:
+        logged = [(datetime(2024, 3, day),) for day in days]
+        requests = spark.createDataFrame(logged, "logged_at timestamp_ntz")
+        return {row.reply_id for row in history.replies_for(requests).collect()}
+
+    assert read_for(21) == read_for() == {20}
+    # The reply of the 5th came in last, so it gave way to that of the 20th.
+    assert read_for(10, 25) == {5, 9, 20}
+    assert read_for(6) == {3, 5, 9, 20}
+    assert read_for(2) == {1, 3, 5, 9, 20}
