@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabclock.llm.arrays import ranges, run_bounds
+from cabclock.llm.tables import settle, with_totals
 from cabclock.llm.tasks import Columns, map_chunks
 from cabclock.llm.terms import Terms, distinct_pairs
 
@@ -18,21 +19,27 @@ _NOMINATIONS_PER_TEXT = 4
 _LEAST_NOMINATIONS = 3
 
 
-def telling_terms(labelled: DataFrame, limit: int) -> list[Row]:
-    """The ``limit`` telling terms with the best odds, each with its number of ``clean`` uses."""
-    size = F.octet_length("text")
-    rate = labelled.agg(F.try_divide(F.sum(F.col("toxic") * size), F.sum(size))).first()[0]
-    if not rate or rate >= 1:
-        return []
+def telling_terms(weighted: DataFrame, limit: int) -> list[Row]:
+    """The ``limit`` telling terms with the best odds, each with its number of ``clean`` uses.
+
+    A text counts by its ``weight``. The corpus's rate is the toxic share of all uses, so that a
+    text gains no say by repeating itself.
+    """
 
     def totals(chunk: pa.RecordBatch) -> Columns:
-        return Terms(chunk["text"]).totals(chunk["toxic"].to_numpy())
+        weights = chunk["weight"].to_numpy()
+        return Terms(chunk["text"]).totals(weights, weights * chunk["toxic"].to_numpy())
 
     def surprise(observed: Column, share: float) -> Column:
         return F.coalesce(observed * F.log(observed / (share * F.col("uses"))), F.lit(0.0))
 
-    counts = map_chunks(labelled, totals, "term string, uses bigint, toxic double").groupBy("term")
-    counts = counts.agg(F.sum("uses").alias("uses"), F.round(F.sum("toxic"), 6).alias("toxic"))
+    counts = map_chunks(weighted, totals, "term string, uses double, toxic double").groupBy("term")
+    sums = (F.round(F.sum(name), 6).alias(name) for name in ("uses", "toxic"))
+    counts = settle(counts.agg(*sums))
+    rate = counts.agg(F.try_divide(F.sum("toxic"), F.sum("uses"))).first()[0]
+    if not rate or rate >= 1:
+        return []
+
     toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     evidence = surprise(toxic, rate) + surprise(clean, 1 - rate)
     is_mostly_toxic = toxic > max(_LEAST_PRECISION, rate) * F.col("uses")
@@ -44,11 +51,11 @@ def telling_terms(labelled: DataFrame, limit: int) -> list[Row]:
 def mine_lexicon(labelled: DataFrame, limit: int) -> list[str]:
     """The telling terms that are needed, the best first.
 
-    Every word of a much-copied toxic text looks telling. So each toxic text nominates only its best
-    few terms, with its copies counting as one, and a term stays if it has several nominations and
-    more of them than clean uses.
+    A group of copies counts as one text throughout. Harmless words of toxic texts can still look
+    telling. So each toxic text nominates only its best few terms, and a term stays if it has several
+    nominations and more of them than clean uses.
     """
-    candidates = telling_terms(labelled, limit)
+    candidates = telling_terms(_with_weights(labelled), limit)
     vocabulary = pa.array([row.term for row in candidates], pa.string())
 
     def nominate(chunk: pa.RecordBatch) -> Columns:
@@ -62,3 +69,20 @@ def mine_lexicon(labelled: DataFrame, limit: int) -> list[str]:
     counts = nominations.distinct().groupBy("term_no").count()
     named = dict(counts.where(F.col("count") >= _LEAST_NOMINATIONS).collect())
     return [row.term for no, row in enumerate(candidates) if named.get(no, 0) > row.clean]
+
+
+def _with_weights(labelled: DataFrame) -> DataFrame:
+    """Add a ``weight`` that sums to one over each group of copies with the same label."""
+
+    def group(chunk: pa.RecordBatch) -> Columns:
+        return [chunk["text_key"], chunk["toxic"], Terms(chunk["text"]).copy_groups()]
+
+    keyed = labelled.withColumn("text_key", F.xxhash64("text"))
+    members = map_chunks(keyed, group, "text_key bigint, toxic double, copy_group bigint")
+    members = settle(members.groupBy(members.columns).count())
+    sized = with_totals(members, ["copy_group", "toxic"], copies=F.sum("count"))
+    copied = settle(sized.where("copies > 1").select("text_key", "toxic", "copies"))
+    weight = 1 / F.coalesce("copies", F.lit(1))
+    return keyed.join(copied, ["text_key", "toxic"], "left").select(
+        "text", "toxic", weight.alias("weight")
+    )

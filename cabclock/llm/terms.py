@@ -15,6 +15,8 @@ from cabclock.llm.words import Words
 
 STEM_LETTERS = (4, 5, 6, 7)
 
+_LENGTH_CLASSES_PER_DOUBLING = 8
+
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _WIDE_PUNCTUATION = "¡«»¿–—‘’‚“”„… "
 
@@ -58,10 +60,22 @@ class Terms:
         np.minimum.at(least, text_no, rolling_hashes(self._words.hashes(), 3)[start].view(np.int64))
         return least
 
-    def totals(self, weights: np.ndarray) -> list[pa.Array | np.ndarray]:
-        """Every term, its *uses* (distinct words per text), and their texts' summed ``weights``."""
+    def copy_groups(self) -> np.ndarray:
+        """A number for each text that its exact copies share, and most of its near copies.
+
+        Copies also have about the same length, unlike texts that just have a phrase in common.
+        Texts too short for a signature go by their words.
+        """
+        groups, lengths = self.signatures(), np.diff(self._words.bounds)
+        if (is_short := (lengths < 3)[self._text_no]).any():
+            hashes = self._words.hashes()[is_short].view(np.int64)
+            np.add.at(groups, self._text_no[is_short], hashes)
+        return groups ^ (np.log2(lengths + 1) * _LENGTH_CLASSES_PER_DOUBLING).astype(np.int64)
+
+    def totals(self, *weights: np.ndarray) -> list[pa.Array | np.ndarray]:
+        """Every term, and texts' ``weights`` summed over its *uses*: distinct words per text."""
         text_no, word_no = distinct_pairs(self._text_no, self._word_no)
-        by_word = (np.bincount(word_no), np.bincount(word_no, weights[text_no]))
+        by_word = (np.bincount(word_no, each[text_no]) for each in weights)
         terms = pa.concat_arrays(self._forms).dictionary_encode()
         term_no = terms.indices.fill_null(-1).to_numpy() + 1
         sums = (np.bincount(term_no, np.tile(each, len(self._forms)))[1:] for each in by_word)

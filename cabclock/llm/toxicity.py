@@ -77,7 +77,8 @@ def fit_toxicity(
 
     Lexicons are mined from all labelled texts, and the label model counts the votes of all texts.
     The classifier is fitted on at most ``classifier_rows`` texts, picked by a hash of id and text,
-    and has a weight for at most ``most_terms`` learned terms.
+    and has a weight for at most ``most_terms`` learned terms. In all three steps, exact and near
+    copies count as one text, unless their labels or votes differ.
 
     Null labels and labels with a null id say nothing, and a document's several labels are averaged.
     A null text is empty. Without any rows, every text scores one half.
@@ -128,22 +129,25 @@ def _one_label_each(texts: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 
 def _ballots(texts: DataFrame, panel: Panel) -> DataFrame:
-    """Each text's ``doc_id``, its ``draw`` for sampling, and its votes packed as ``ballot``."""
+    """Each text's ``doc_id``, ``draw`` for sampling, ``copy_group`` and packed ``ballot``."""
     if not 1 <= len(panel.names) <= MOST_VOTERS:
         raise ValueError(f"With the mined lexicons, a panel needs 1 to {MOST_VOTERS} voters")
 
     def vote(chunk: pa.RecordBatch) -> Columns:
-        votes = panel.votes(Terms(chunk["text"]))
-        return [chunk["doc_id"], chunk["draw"], votes @ VOTE_LEVELS ** np.arange(votes.shape[1])]
+        terms = Terms(chunk["text"])
+        ballot = panel.votes(terms) @ VOTE_LEVELS ** np.arange(len(panel.names))
+        return [chunk["doc_id"], chunk["draw"], terms.copy_groups(), ballot]
 
     drawn = texts.withColumn("draw", _draw())
-    return settle(map_chunks(drawn, vote, "doc_id bigint, draw bigint, ballot bigint"))
+    schema = "doc_id bigint, draw bigint, copy_group bigint, ballot bigint"
+    return settle(map_chunks(drawn, vote, schema))
 
 
 def _fit_label_model(ballots: DataFrame, labels: DataFrame, voters: int) -> LabelModel:
     """What is collected is one row per kind of ballot and label, whatever the corpus's size."""
     known = F.coalesce(F.round("toxic", 1), F.lit(float("nan"))).alias("known")
-    tally = ballots.join(labels, "doc_id", "left").groupBy("ballot", known).count().toArrow()
+    tally = ballots.join(labels, "doc_id", "left").groupBy("ballot", known)
+    tally = tally.agg(F.count_distinct("copy_group")).toArrow()
     tally = tally.sort_by([("ballot", "ascending"), ("known", "ascending")])
     packed, known_labels, counts = (column.to_numpy() for column in tally.columns)
     votes = packed[:, None] // VOTE_LEVELS ** np.arange(voters) % VOTE_LEVELS
@@ -153,15 +157,19 @@ def _fit_label_model(ballots: DataFrame, labels: DataFrame, voters: int) -> Labe
 def _posterior_sample(
     texts: DataFrame, ballots: DataFrame, panel: Panel, label_model: LabelModel, rows: int
 ) -> DataFrame:
-    """The texts with the least distinct draws, and the label model's verdict as ``toxic``."""
-    least = ballots.select("draw").distinct().orderBy("draw").limit(rows)
-    last_draw = least.agg(F.max("draw")).first()[0]
-    drawn = texts.withColumn("draw", _draw()).where(F.col("draw") <= last_draw)
+    """The texts with the least draws, and the label model's verdict as ``toxic``.
+
+    Copies with the same ballot give one text, so each has a ``weight`` of one.
+    """
+    firsts = ballots.groupBy("copy_group", "ballot").agg(F.min("draw").alias("draw"))
+    least = firsts.select("draw").orderBy("draw").limit(rows)
+    drawn = texts.withColumn("draw", _draw()).join(F.broadcast(least), "draw", "left_semi")
 
     def label(chunk: pa.RecordBatch) -> Columns:
         return [chunk["text"], label_model.posterior(panel.votes(Terms(chunk["text"])))]
 
-    return settle(map_chunks(drawn.dropDuplicates(["draw"]), label, "text string, toxic double"))
+    sample = map_chunks(drawn.dropDuplicates(["draw"]), label, "text string, toxic double")
+    return settle(sample).withColumn("weight", F.lit(1.0))
 
 
 def _fit_classifier(sample: DataFrame, features: Features) -> LinearModel:

@@ -77,6 +77,21 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     assert flagged(spark, model, {1: "quince marmalade", 2: "grubnash snivlock grubnash"}) == {2}
 
 
+@pytest.mark.parametrize("ending", ["", " reply {}"], ids=["exact copies", "near copies"])
+def test_a_long_toxic_text_in_a_third_of_the_rows_hides_no_other_abuse(spark, ending):
+    # Made up for the test: a long rant with an insult that no other text has.
+    rant = f"{prose(random.Random(4), 3000)} zarnwit"
+    copies = {n: rant + ending.format(n) for n in range(800, 800 + 320 * 8, 8)}
+    docs = documents(spark, corpus(1, UNLISTED) | copies)
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 8 = 0) AS toxic"))
+    assert flagged(spark, model, corpus(2, UNLISTED)) == set(range(0, 640, 8))
+
+
+def test_texts_of_few_words_are_copies_only_if_their_words_agree():
+    groups = Terms(pa.array(["Quince!", "quince", "pear", "quince jam", ""])).copy_groups()
+    assert groups[0] == groups[1] and len(set(groups)) == 4
+
+
 def test_clean_odd_rows_stay_unchanged_and_abuse_is_found_at_the_end_of_a_long_text(spark, docs):
     model = fit_toxicity(documents(spark, corpus(1, LISTED)))
     long_text = prose(random.Random(3), 30_000) + " stupid idiot, scum"
