@@ -1,14 +1,12 @@
 """Finding the terms that mark toxic texts, from texts with a ``toxic`` label between 0 and 1."""
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabclock.llm.arrays import ranges, run_bounds
 from cabclock.llm.tables import settle, with_totals
-from cabclock.llm.tasks import Columns, map_chunks
-from cabclock.llm.terms import Terms, distinct_pairs
+from cabclock.llm.tasks import CHUNK_BYTES, Columns, map_chunks
+from cabclock.llm.terms import Terms
 
 # A telling term's uses are mostly toxic, and too many to be so by chance: the log-likelihood ratio
 # against the corpus's rate must reach this many nats.
@@ -18,9 +16,14 @@ _LEAST_EVIDENCE = 10.0
 _NOMINATIONS_PER_TEXT = 4
 _LEAST_NOMINATIONS = 3
 
+# Listed term by term, a text takes many times its own size.
+_USES_CHUNK_BYTES = CHUNK_BYTES // 8
+# Longer tables are joined by a shuffle, with the same result.
+_BROADCAST_ROWS = 200_000
 
-def telling_terms(weighted: DataFrame, limit: int) -> list[Row]:
-    """The ``limit`` telling terms with the best odds, each with its number of ``clean`` uses.
+
+def telling_terms(weighted: DataFrame) -> DataFrame:
+    """Every telling ``term``. Its ``rank`` sorts the best odds first, and has its ``clean`` uses.
 
     A text counts by its ``weight``. The corpus's rate is the toxic share of all uses, so that a
     text gains no say by repeating itself.
@@ -38,37 +41,46 @@ def telling_terms(weighted: DataFrame, limit: int) -> list[Row]:
     counts = settle(counts.agg(*sums))
     rate = counts.agg(F.try_divide(F.sum("toxic"), F.sum("uses"))).first()[0]
     if not rate or rate >= 1:
-        return []
+        # No term is telling unless there are both toxic and clean uses.
+        counts, rate = counts.limit(0), 0.5
 
     toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     evidence = surprise(toxic, rate) + surprise(clean, 1 - rate)
     is_mostly_toxic = toxic > max(_LEAST_PRECISION, rate) * F.col("uses")
     telling = counts.where(is_mostly_toxic & (evidence >= _LEAST_EVIDENCE))
-    best = telling.orderBy((toxic / (clean + 1)).desc(), F.length("term").desc(), "term")
-    return best.limit(limit).select("term", clean.alias("clean")).collect()
+    rank = F.struct(-toxic / (clean + 1), -F.length("term"), "term", clean.alias("clean"))
+    return telling.select("term", rank.alias("rank"))
 
 
-def mine_lexicon(labelled: DataFrame, limit: int) -> list[str]:
+def mine_lexicon(labelled: DataFrame) -> list[str]:
     """The telling terms that are needed, the best first.
 
     A group of copies counts as one text throughout. Harmless words of toxic texts can still look
-    telling. So each toxic text nominates only its best few terms, and a term stays if it has several
-    nominations and more of them than clean uses.
+    telling. So each toxic text nominates only its best few of all telling terms, and a term stays
+    if it has several nominations and more of them than clean uses. Only those are collected.
     """
-    candidates = telling_terms(_with_weights(labelled), limit)
-    vocabulary = pa.array([row.term for row in candidates], pa.string())
+    telling = settle(telling_terms(_with_weights(labelled)))
 
-    def nominate(chunk: pa.RecordBatch) -> Columns:
+    def list_uses(chunk: pa.RecordBatch) -> Columns:
         terms = Terms(chunk["text"])
-        text_no, term_no = distinct_pairs(*terms.matches(vocabulary))
-        is_best = ranges(0, np.diff(run_bounds(text_no))) < _NOMINATIONS_PER_TEXT
-        return [term_no[is_best], terms.signatures()[text_no[is_best]]]
+        text_no, word, term = terms.uses()
+        return [chunk["text_key"].take(text_no), terms.signatures()[text_no], word, term]
+
+    toxic = labelled.where("toxic >= 0.5").select("text", F.xxhash64("text").alias("text_key"))
+    schema = "text_key bigint, sponsor bigint, word string, term string"
+    uses = map_chunks(toxic, list_uses, schema, _USES_CHUNK_BYTES)
+    by_word = uses.join(_broadcast_if_few(telling), "term").groupBy("text_key", "sponsor", "word")
+    place = F.dense_rank().over(Window.partitionBy("text_key").orderBy("rank"))
+    offered = by_word.agg(F.min("rank").alias("rank")).withColumn("place", place)
+    nominations = offered.where(F.col("place") <= _NOMINATIONS_PER_TEXT).groupBy("rank")
+    named = nominations.agg(F.count_distinct("sponsor").alias("sponsors"))
+    sponsors = F.col("sponsors")
+    kept = named.where((sponsors >= _LEAST_NOMINATIONS) & (sponsors > F.col("rank.clean")))
+    return [rank.term for (rank,) in sorted(kept.select("rank").collect())]
+
 
-    toxic = labelled.where("toxic >= 0.5")
-    nominations = map_chunks(toxic, nominate, "term_no int, sponsor bigint")
-    counts = nominations.distinct().groupBy("term_no").count()
-    named = dict(counts.where(F.col("count") >= _LEAST_NOMINATIONS).collect())
-    return [row.term for no, row in enumerate(candidates) if named.get(no, 0) > row.clean]
+def _broadcast_if_few(settled: DataFrame) -> DataFrame:
+    return F.broadcast(settled) if settled.count() <= _BROADCAST_ROWS else settled
 
 
 def _with_weights(labelled: DataFrame) -> DataFrame:
@@ -82,7 +94,5 @@ def _with_weights(labelled: DataFrame) -> DataFrame:
     members = settle(members.groupBy(members.columns).count())
     sized = with_totals(members, ["copy_group", "toxic"], copies=F.sum("count"))
     copied = settle(sized.where("copies > 1").select("text_key", "toxic", "copies"))
-    weight = 1 / F.coalesce("copies", F.lit(1))
-    return keyed.join(copied, ["text_key", "toxic"], "left").select(
-        "text", "toxic", weight.alias("weight")
-    )
+    counted = keyed.join(_broadcast_if_few(copied), ["text_key", "toxic"], "left")
+    return counted.select("text", "toxic", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))

@@ -72,6 +72,13 @@ class Terms:
             np.add.at(groups, self._text_no[is_short], hashes)
         return groups ^ (np.log2(lengths + 1) * _LENGTH_CLASSES_PER_DOUBLING).astype(np.int64)
 
+    def uses(self) -> tuple[np.ndarray, pa.Array, pa.Array]:
+        """Text, word and term, for each term of each distinct word of a text."""
+        text_no, word_no = distinct_pairs(self._text_no, self._word_no)
+        terms = pa.concat_arrays([form.take(word_no) for form in self._forms])
+        use_no = np.flatnonzero(terms.is_valid()) % max(len(word_no), 1)
+        return text_no[use_no], self._forms[0].take(word_no[use_no]), terms.drop_null()
+
     def totals(self, *weights: np.ndarray) -> list[pa.Array | np.ndarray]:
         """Every term, and texts' ``weights`` summed over its *uses*: distinct words per text."""
         text_no, word_no = distinct_pairs(self._text_no, self._word_no)

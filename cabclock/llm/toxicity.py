@@ -86,12 +86,13 @@ def fit_toxicity(
     texts = docs.select(F.col("doc_id").cast("bigint"), _readable("text").alias("text"))
     with scratch_scope(docs.sparkSession):
         labels = _one_label_each(texts, labels)
-        mined = mine_lexicon(texts.join(labels, "doc_id").select("text", "toxic"), most_terms)
+        mined = mine_lexicon(texts.join(labels, "doc_id").select("text", "toxic"))
         panel = panel.joined_by("mined", mined, _MINED_VOTERS)
         ballots = _ballots(texts, panel)
         label_model = _fit_label_model(ballots, labels, len(panel.names))
         sample = _posterior_sample(texts, ballots, panel, label_model, classifier_rows)
-        vocabulary = pa.array([row.term for row in telling_terms(sample, most_terms)], pa.string())
+        best = telling_terms(sample).orderBy("rank").limit(most_terms)
+        vocabulary = pa.array([row.term for row in best.collect()], pa.string())
         classifier = _fit_classifier(sample, Features(panel, vocabulary))
     return ToxicityModel(panel, label_model, classifier)
 

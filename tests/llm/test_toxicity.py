@@ -92,6 +92,14 @@ def test_texts_of_few_words_are_copies_only_if_their_words_agree():
     assert groups[0] == groups[1] and len(set(groups)) == 4
 
 
+def test_the_bound_on_the_classifiers_terms_leaves_the_lexicons_whole(spark):
+    docs = documents(spark, corpus(1, UNLISTED))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 8 = 0) AS toxic")
+    model = fit_toxicity(docs, labels, most_terms=1)
+    assert len(model.classifier.features.vocabulary) == 1
+    assert model.panel.votes(Terms(pa.array(UNLISTED))).any(axis=1).all()
+
+
 def test_clean_odd_rows_stay_unchanged_and_abuse_is_found_at_the_end_of_a_long_text(spark, docs):
     model = fit_toxicity(documents(spark, corpus(1, LISTED)))
     long_text = prose(random.Random(3), 30_000) + " stupid idiot, scum"
