@@ -76,7 +76,8 @@ def search_settings(
     """Run or resume the search kept at ``output``, and return its trials with the best one marked.
 
     No further trials start once the recorded ones, those of earlier runs included, have used up the
-    budget. Run again with a larger budget to go on.
+    budget. Run again with a larger budget to go on. The grid's time comes on top of the budget, so
+    that a slow grid takes nothing away from the search beyond it.
     """
     spark = trips.sparkSession
     candidates = default_candidates() if candidates is None else candidates
@@ -85,9 +86,10 @@ def search_settings(
         (trees, Settings(*settings)): _Outcome(error, seconds)
         for trees, *settings, error, seconds in log.read_or_empty().collect()
     }
+    grid_trials = {(trees, Settings(depth)) for trees, depth in grid}
 
     def seconds_left() -> float:
-        return budget_seconds - sum(outcome.seconds for outcome in done.values())
+        return budget_seconds - sum(done[trial].seconds for trial in done.keys() - grid_trials)
 
     def record(errors: dict[_Trial, float], started: float) -> None:
         seconds = (time.monotonic() - started) / len(errors)
@@ -99,7 +101,7 @@ def search_settings(
     split = random_split(labelled_trips(trips), VALIDATION_SHARE)
     training, _ = trim_outliers(on_side(split, "train"), "min_duration")
     validation = on_side(split, "test")
-    if seconds_left() > 0 and any((trees, Settings(depth)) not in done for trees, depth in grid):
+    if seconds_left() > 0 and grid_trials - done.keys():
         started = time.monotonic()
         with scratch_scope(spark):
             points = validate_grid(training, validation, grid)

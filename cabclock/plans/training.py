@@ -85,6 +85,6 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budgeted_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trials of a search beyond the grid, within two minutes of cluster time."""
+    """The trials of the grid, and of a search beyond it within two minutes of cluster time."""
     trips = inputs.trips(spark, data_dir)
     return search.search_settings(trips, scratch_folder(spark), budget_seconds=120)

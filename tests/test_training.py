@@ -2,7 +2,7 @@
 
 import math
 from functools import partial
-from itertools import count
+from itertools import chain, count
 from statistics import correlation, fmean, pstdev
 from types import SimpleNamespace
 
@@ -245,7 +245,7 @@ def test_the_search_stops_at_its_budget_and_resumes(spark, small_data, output):
     space = {"candidates": candidates, "rungs": (2, 6, 18), "grid": [(3, 1), (3, 2)]}
     run = partial(search.search_settings, inputs.trips(spark, small_data), output, **space)
     stopped = run(1e-6).collect()
-    assert sorted(row[:2] for row in stopped) == space["grid"]
+    assert sorted(row[:2] for row in stopped) == [(2, 0), (2, 1), (2, 3), *space["grid"]]
     finished = run(math.inf).collect()
     assert {row[:-1] for row in stopped} < {row[:-1] for row in finished}
     trials = sorted(row[:2] for row in finished if row.min_leaf_rows == 5)
@@ -265,7 +265,20 @@ def test_the_default_search_uses_its_budget_to_go_beyond_the_grid(
     monkeypatch.setattr(search, "time", SimpleNamespace(monotonic=count().__next__))
     trips = inputs.trips(spark, small_data)
     first, second = (search.search_settings(trips, output, s).collect() for s in (9.5, 14.5))
-    assert (len(first), len(second)) == (len(GRID) + 27, len(GRID) + 42)
+    assert (len(first), len(second)) == (len(GRID) + 30, len(GRID) + 45)
     assert {row[:2] for row in first} >= set(GRID)
     (best,) = (row for row in second if row.is_best)
     assert best.num_trees > 100 and best.max_depth > 15
+
+
+def test_a_slow_grid_leaves_the_search_its_whole_budget(spark, small_data, output, monkeypatch):
+    # Made-up errors, and a clock on which the grid takes 900 seconds and every wave one.
+    points = [GridPoint(1.0, trees, depth) for trees, depth in GRID]
+    monkeypatch.setattr(search, "validate_grid", lambda *_: points)
+    monkeypatch.setattr(search, "_validate", lambda *_: 0.5)
+    monkeypatch.setattr(search, "time", SimpleNamespace(monotonic=chain([0], count(900)).__next__))
+    trips = inputs.trips(spark, small_data)
+    first, resumed = (search.search_settings(trips, output, 1.5).collect() for _ in range(2))
+    assert len(first) == len(GRID) + 6
+    assert sum(row.seconds for row in first) == pytest.approx(902)
+    assert_rows(resumed, first)
