@@ -1,10 +1,11 @@
-"""Fitting Spark ML models to the log duration of labelled trips."""
+"""Fitting models to the log duration of labelled trips."""
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -12,15 +13,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabclock.functions.draws import SEED
 from cabclock.functions.numeric import as_column, root_mean_square
+from cabclock.models.forest import Forest
+from cabclock.models.growing import grow_nodes
 from cabclock.operators.outliers import Fence, trim_outliers
 from cabclock.schemas import FEATURES, LABEL
 from cabclock.session import run_together
+from cabclock.sources.inputs import report_frame
 from cabclock.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # Spark ML does its work per node on one thread, and a deep tree has tens of thousands of nodes.
@@ -31,6 +36,12 @@ _SEED_STRIDE = 1_000_003
 
 _ROWS_FOR_ONE_PARTITION = 50_000
 
+# A deep forest goes to ``grow_nodes`` if rows times trees times depth exceed this.
+_MOST_VISITS_FOR_SPARK_ML = 30_000_000
+_SHALLOW_DEPTH = 5
+
+_NODES_SCORED_AT_ONCE = 1_000_000
+
 _VECTOR = "_features"
 
 
@@ -138,6 +149,11 @@ class FittedForest:
         saves = (partial(saved, *numbered) for numbered in zip(self.groves, first_trees))
         return _as_node_table(reduce(DataFrame.union, run_together(self.spark, saves)))
 
+    @cached_property
+    def scorer(self) -> Forest:
+        """The forest as a stored node table, ready to score rows."""
+        return Forest(materialize(self.nodes()), self.features)
+
     def _by_column(self) -> dict[str, RandomForestRegressionModel]:
         return {f"_grove_{i}": grove for i, grove in enumerate(self.groves)}
 
@@ -146,6 +162,29 @@ class FittedForest:
         return " + ".join(f"{column} * {n / sum(trees.values())}D" for column, n in trees.items())
 
 
+@dataclass(frozen=True)
+class GrownForest:
+    """A random forest as ``grow_nodes`` wrote it, for the same uses as a ``FittedForest``."""
+
+    table: DataFrame
+    features: Sequence[str]
+
+    def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        return self.scorer.predict(rows, name)
+
+    def pipeline(self) -> PipelineModel:
+        grove = _as_spark_ml(self.table, len(self.features))
+        return FittedForest(self.table.sparkSession, [grove], self.features).pipeline()
+
+    def nodes(self) -> DataFrame:
+        return self.table
+
+    @cached_property
+    def scorer(self) -> Forest:
+        largest_tree = self.table.groupBy("tree_no").count().agg(F.max("count")).first()[0]
+        return Forest(self.table, self.features, max(largest_tree, _NODES_SCORED_AT_ONCE))
+
+
 def fit_forest(
     training: DataFrame,
     num_trees: int = 20,
@@ -153,10 +192,12 @@ def fit_forest(
     features: Sequence[str] = FEATURES,
     seed: int = SEED,
     partitions: int | None = None,
-) -> FittedForest:
+) -> FittedForest | GrownForest:
     """Fit a random forest. The same trips, ``seed`` and ``partitions`` give the same forest."""
+    # Made first, so that the nodes outlast the layout's scratch folders.
+    folder = scratch_folder(training.sparkSession) if max_depth > _SHALLOW_DEPTH else None
     with laid_out(training, features, partitions) as vectors:
-        return grow_forest(vectors, num_trees, max_depth, features, seed)
+        return grow_forest(vectors, num_trees, max_depth, features, seed, folder)
 
 
 def grow_forest(
@@ -165,19 +206,31 @@ def grow_forest(
     max_depth: int,
     features: Sequence[str] = FEATURES,
     seed: int = SEED,
+    folder: str | None = None,
     **settings,
-) -> FittedForest:
-    """Fit on what ``laid_out`` gives. ``settings`` are parameters of ``RandomForestRegressor``."""
+) -> FittedForest | GrownForest:
+    """Fit on what ``laid_out`` gives. ``settings`` are parameters of ``RandomForestRegressor``.
+
+    A deep forest on many trips is grown into a node table under ``folder``, by default in scratch.
+    The method is the same, but the random draws are not Spark ML's.
+    """
     spark = vectors.sparkSession
     # Spark ML's default for forests, except that it would give a grove of one tree all features.
     settings.setdefault("featureSubsetStrategy", "onethird")
+    growth = _growth_settings(settings, len(features)) if max_depth > _SHALLOW_DEPTH else None
+    if growth and vectors.count() * num_trees * max_depth > _MOST_VISITS_FOR_SPARK_ML:
+        point, label = vector_to_array(F.col(_VECTOR)), F.col(LABEL).cast("double")
+        examples = vectors.select(point.alias("point"), label.alias("label"))
+        path = f"{folder or scratch_folder(spark)}/nodes"
+        nodes = grow_nodes(examples, path, num_trees, max_depth, seed=seed, **growth)
+        return GrownForest(nodes, features)
     learners = [
         RandomForestRegressor(
             numTrees=min(_TREES_PER_GROVE, num_trees - first),
             maxDepth=max_depth,
             seed=seed + first * _SEED_STRIDE,
             # Spares shipping deep trees to every task of every pass.
-            cacheNodeIds=max_depth > 5,
+            cacheNodeIds=max_depth > _SHALLOW_DEPTH,
             **settings,
         )
         for first in range(0, num_trees, _TREES_PER_GROVE)
@@ -186,6 +239,53 @@ def grow_forest(
     return FittedForest(spark, run_together(spark, fits, _GROVES_AT_ONCE), features)
 
 
+def _growth_settings(settings: dict, num_features: int) -> dict | None:
+    """Spark ML's parameters as those of ``grow_nodes``; None if that lacks one of them."""
+    names = {"minInstancesPerNode": "min_leaf_rows", "maxBins": "max_bins"}
+    subset = settings["featureSubsetStrategy"].replace("onethird", str(math.ceil(num_features / 3)))
+    if not subset.isdigit() or settings.keys() - {"featureSubsetStrategy", *names}:
+        return None
+    given = {names[name]: settings[name] for name in names.keys() & settings.keys()}
+    return {"features_per_split": int(subset), **given}
+
+
+def _as_spark_ml(nodes: DataFrame, num_features: int) -> RandomForestRegressionModel:
+    """The reverse of ``_as_node_table``. Impurities, which a node table lacks, are given as 0."""
+    spark, num_trees = nodes.sparkSession, nodes.agg(F.max("tree_no")).first()[0] + 1
+
+    def described(kind: str, **parameters) -> str:
+        about = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": kind, "timestamp": 0}
+        about |= {"sparkVersion": spark.version, "numFeatures": num_features, "numTrees": num_trees}
+        parameters |= {"impurity": "variance", "featuresCol": _VECTOR}
+        return json.dumps(about | {"paramMap": parameters, "defaultParamMap": {}})
+
+    # In node order, the children of a tree's nth split are at places 2n - 1 and 2n.
+    in_order = Window.partitionBy("tree_no").orderBy("node_no")
+    places = {"id": F.row_number().over(in_order) - 1, "n": F.count("gain").over(in_order)}
+    saved = nodes.withColumns(places).selectExpr(
+        "tree_no AS treeID",
+        """struct(
+            id, node_value AS prediction, 0D AS impurity,
+            transform(array(0, 1, 2), k -> row_count * pow(node_value, k)) AS impurityStats,
+            row_count AS rawCount, nvl(gain, -1D) AS gain,
+            int(nvl2(gain, 2 * n - 1, -1)) AS leftChild, int(nvl2(gain, 2 * n, -1)) AS rightChild,
+            struct(
+                nvl(feature_idx, -1) AS featureIndex,
+                array_compact(array(threshold)) AS leftCategoriesOrThreshold, -1 AS numCategories
+            ) AS split
+        ) AS nodeData""",
+    )
+    forest = [(described("RandomForestRegressionModel", numTrees=num_trees),)]
+    trees = [(n, described("DecisionTreeRegressionModel"), 1.0) for n in range(num_trees)]
+    with scratch_scope(spark):
+        folder = scratch_folder(spark)
+        saved.write.parquet(f"{folder}/data")
+        report_frame(spark, forest, "value string").coalesce(1).write.text(f"{folder}/metadata")
+        listed = report_frame(spark, trees, "treeID int, metadata string, weights double")
+        listed.write.parquet(f"{folder}/treesMetadata")
+        return RandomForestRegressionModel.load(folder)
+
+
 def _as_node_table(saved: DataFrame) -> DataFrame:
     """Spark ML links nodes by ids; a node table numbers them so that n has children 2n and 2n+1."""
     nodes = saved.selectExpr(

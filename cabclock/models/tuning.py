@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from cabclock.functions.draws import SEED
 from cabclock.models.fitting import fit_forest, rmse
-from cabclock.models.forest import Forest
 from cabclock.operators.sizing import spread
-from cabclock.sources.scratch import materialize
+from cabclock.schemas import FEATURES, LABEL
 
 # Every pairing of a number of trees with a depth.
 GRID = tuple(product((20, 50, 100), (5, 10, 15)))
@@ -41,8 +40,8 @@ def validate_grid(
     """
     most_trees, greatest_depth = map(max, zip(*grid))
     fitted = fit_forest(training, most_trees, greatest_depth, seed=seed, partitions=partitions)
-    forest = Forest(materialize(fitted.nodes()))
-    scored = forest.predict_pruned(spread(validation), grid, "predictions")
+    held_out = spread(validation).select(*FEATURES, LABEL)
+    scored = fitted.scorer.predict_pruned(held_out, grid, "predictions")
     errors = scored.agg(*(rmse(F.col("predictions")[i]) for i in range(len(grid)))).first()
     if None in errors:
         raise ValueError("Too few trips: none is left to validate on")
