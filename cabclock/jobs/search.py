@@ -24,6 +24,7 @@ from cabclock.models.tuning import GRID, VALIDATION_SHARE, validate_grid
 from cabclock.operators.features import labelled_trips
 from cabclock.operators.outliers import trim_outliers
 from cabclock.operators.splits import on_side, random_split
+from cabclock.schemas import FEATURES, LABEL
 from cabclock.session import run_together
 from cabclock.sources.inputs import report_frame
 from cabclock.sources.scratch import scratch_scope
@@ -133,19 +134,22 @@ def _upcoming(
     for trees, more_trees in reversed(list(pairwise(rungs))):
         ranked = sorted((done[trees, each], each) for each in candidates if (trees, each) in done)
         for outcome, settings in ranked[: share(len(ranked) / _CUT)]:
-            fits_in_time = outcome.seconds * more_trees / trees <= seconds_left
-            if fits_in_time and (more_trees, settings) not in done:
+            expected_seconds = outcome.seconds * more_trees / trees
+            if expected_seconds <= seconds_left and (more_trees, settings) not in done:
+                # The trials of a wave share the cluster, so their times add up.
+                seconds_left -= expected_seconds
                 yield more_trees, settings
     yield from untried
 
 
 def _validate(vectors: DataFrame, validation: DataFrame, trees: int, settings: Settings) -> float:
-    forest = grow_forest(
-        vectors,
-        trees,
-        settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=str(settings.features_per_split),
-        maxBins=settings.max_bins,
-    )
-    return forest.predict(validation).agg(rmse()).first()[0]
+    with scratch_scope(vectors.sparkSession):
+        forest = grow_forest(
+            vectors,
+            trees,
+            settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy=str(settings.features_per_split),
+            maxBins=settings.max_bins,
+        )
+        return forest.predict(validation.select(*FEATURES, LABEL)).agg(rmse()).first()[0]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from cabclock.jobs import search
 from cabclock.models import experiments, fitting, tree_growth
 from cabclock.models.fitting import GrownForest, fit_forest, grow_forest, laid_out, rmse
 from cabclock.models.growing import grow_nodes
@@ -107,3 +108,12 @@ def test_the_grid_on_many_trips_is_grown_by_branches(spark, without_spark_ml):
     assert len({row.validation_rmse for row in report}) == 9
     assert all(row.validation_rmse < row.baseline_rmse / 2 for row in report)
     assert report[0].fit_rows + report[0].validation_rows == 26_000
+
+
+def test_a_search_on_many_trips_grows_grid_and_trials_by_branches(spark, output, without_spark_ml):
+    space = {"candidates": [search.Settings(22, 20, 6, 128)], "rungs": [50], "grid": [(75, 15)]}
+    grid, trial = sorted(
+        search.search_settings(_trips(spark, 36_000), output, 60, **space).collect(), reverse=True
+    )
+    assert (grid[:5], trial[:5]) == ((75, 15, 1, 4, 32), (50, 22, 20, 6, 128))
+    assert 0.19 < trial.validation_rmse < grid.validation_rmse < 0.25

@@ -282,3 +282,11 @@ def test_a_slow_grid_leaves_the_search_its_whole_budget(spark, small_data, outpu
     assert len(first) == len(GRID) + 6
     assert sum(row.seconds for row in first) == pytest.approx(902)
     assert_rows(resumed, first)
+
+
+def test_the_promotions_of_a_wave_fit_the_time_left_together():
+    # Made-up outcomes: three of nine deserve a promotion, which should take 40 seconds each.
+    candidates = [search.Settings(depth) for depth in range(1, 10)]
+    done = {(10, each): search._Outcome(1 / each.max_depth, 10.0) for each in candidates}
+    wave = list(search._upcoming(done, candidates, (10, 40), seconds_left=100))
+    assert wave == [(40, search.Settings(9)), (40, search.Settings(8))]
