@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabclock.functions.draws import SEED, uniform
-from cabclock.models.fitting import FittedForest, TrainingSet, fit_forest, rmse
+from cabclock.models.fitting import FittedForest, GrownForest, TrainingSet, fit_forest, rmse
 from cabclock.models.forest import Forest
 from cabclock.models.insight import feature_importances
 from cabclock.models.store import ModelStore, load_model, save_model
@@ -83,7 +83,7 @@ def train_tuned_model(
         refitted = fit_forest(
             training.rows, best.num_trees, best.max_depth, seed=seed, partitions=partitions
         )
-        model = Forest(materialize(refitted.nodes()))
+        model = refitted.scorer
 
         errors = model.predict(test).agg(
             F.count("*").alias("test_rows"),
@@ -109,7 +109,7 @@ def train_tuned_model(
 
 def fit_and_save(
     trips: DataFrame, model_path: str, num_trees: int = 20, max_depth: int = 5
-) -> FittedForest:
+) -> FittedForest | GrownForest:
     """Fit one forest on all usable trips, without tuning, and save it for serving."""
     with scratch_scope(trips.sparkSession):
         training, _ = trim_outliers(labelled_trips(trips), "min_duration")

@@ -6,10 +6,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from cabclock.jobs import search
+from cabclock.jobs import search, train
 from cabclock.models import experiments, fitting, tree_growth
 from cabclock.models.fitting import GrownForest, fit_forest, grow_forest, laid_out, rmse
 from cabclock.models.growing import grow_nodes
+from cabclock.models.store import load_metrics, load_model
 from cabclock.operators.features import labelled_trips
 from cabclock.schemas import FEATURES, LABEL
 from cabclock.sources.scratch import materialize
@@ -117,3 +118,14 @@ def test_a_search_on_many_trips_grows_grid_and_trials_by_branches(spark, output,
     )
     assert (grid[:5], trial[:5]) == ((75, 15, 1, 4, 32), (50, 22, 20, 6, 128))
     assert 0.19 < trial.validation_rmse < grid.validation_rmse < 0.25
+
+
+def test_training_on_many_trips_tunes_and_refits_by_branches(spark, output, without_spark_ml):
+    report = train.train_tuned_model(_trips(spark, 70_000), output).collect()
+    best = min(report, key=lambda row: row.importance_rank)
+    assert best.feature == "trip_distance" and best.test_rmse < 0.25
+    assert sum(row.importance for row in report) == pytest.approx(1)
+    assert len(load_metrics(spark, output)["grid"]) == 9
+    roots = load_model(spark, output).nodes.where("node_no = 1").collect()
+    assert sorted(root.tree_no for root in roots) == list(range(best.num_trees))
+    assert all(root.row_count == pytest.approx(best.train_rows, rel=0.02) for root in roots)
