@@ -18,8 +18,9 @@ from cabclock.operators.csv_lines import parse_trip_lines
 from cabclock.operators.features import complete_trips, labelled_trips, with_distances
 from cabclock.operators.meters import fresh_rides
 from cabclock.operators.outliers import trim_outliers
+from cabclock.operators.sizing import stored
 from cabclock.operators.splits import TEST_SHARE, with_content_ids
-from cabclock.schemas import MEASURES
+from cabclock.schemas import FEATURES, LABEL, MEASURES
 from cabclock.sources.scratch import materialize, scratch_scope
 from cabclock.sources.trip_files import read_trip_lines
 
@@ -147,7 +148,9 @@ def challenge(
     if name == store.serving_name():
         raise ValueError(f"The model {name} is in service; give the new one another name")
     with scratch_scope(store.spark):
-        training = TrainingSet.of(labelled_trips(trips))
+        # Fence, mean label and fit each read the trips, which may come out of joins.
+        examples = labelled_trips(trips).select("trip_id", *FEATURES, "min_duration", LABEL)
+        training = TrainingSet.of(stored(examples))
         fitted = fit_forest(training.rows, num_trees, max_depth)
         live = store.load(store.serving_name())
         both = live.predict(fitted.predict(labelled_trips(unseen_trips), "new"), "live")

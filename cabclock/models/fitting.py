@@ -23,6 +23,7 @@ from cabclock.functions.numeric import as_column, root_mean_square
 from cabclock.models.forest import Forest
 from cabclock.models.growing import grow_nodes
 from cabclock.operators.outliers import Fence, trim_outliers
+from cabclock.operators.sizing import stored
 from cabclock.schemas import FEATURES, LABEL
 from cabclock.session import run_together
 from cabclock.sources.inputs import report_frame
@@ -80,7 +81,7 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
 def laid_out(
     training: DataFrame, features: Sequence[str] = FEATURES, partitions: int | None = None
 ) -> Iterator[DataFrame]:
-    """Feature vectors and labels that any number of fits can share, from one scan of ``training``.
+    """Feature vectors and labels that any number of fits can share. ``training`` is computed once.
 
     Spark ML draws its samples by partition and position. So the trips are dealt into ``partitions``
     by ``trip_id`` and sorted, which makes a seeded fit depend on the trips and that number alone,
@@ -88,7 +89,7 @@ def laid_out(
     their number grows with the square root of the trips: 5 for a million, 4,500 for a trillion.
     """
     with scratch_scope(training.sparkSession):
-        examples = materialize(training.select("trip_id", *features, LABEL))
+        examples = stored(training.select("trip_id", *features, LABEL))
         partitions = partitions or math.isqrt(examples.count() // _ROWS_FOR_ONE_PARTITION) + 1
         ordered = examples.repartition(partitions, "trip_id").sortWithinPartitions(examples.columns)
         vectors = _assembler(features).transform(ordered).select(_VECTOR, LABEL).persist()

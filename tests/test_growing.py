@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from cabclock.jobs import search, train
 from cabclock.models import experiments, fitting, tree_growth
 from cabclock.models.fitting import GrownForest, fit_forest, grow_forest, laid_out, rmse
+from cabclock.models.forest import Forest
 from cabclock.models.growing import grow_nodes
-from cabclock.models.store import load_metrics, load_model
+from cabclock.models.store import ModelStore, load_metrics, load_model
 from cabclock.operators.features import labelled_trips
 from cabclock.schemas import FEATURES, LABEL
 from cabclock.sources.scratch import materialize
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, frame
 
 
 def _trips(spark, count: int, first_id: int = 0):
@@ -129,3 +130,22 @@ def test_training_on_many_trips_tunes_and_refits_by_branches(spark, output, with
     roots = load_model(spark, output).nodes.where("node_no = 1").collect()
     assert sorted(root.tree_no for root in roots) == list(range(best.num_trees))
     assert all(root.row_count == pytest.approx(best.train_rows, rel=0.02) for root in roots)
+
+
+def test_a_challenger_grows_by_branches_from_one_pass(spark, output, without_spark_ml):
+    store, scanned = ModelStore(spark, output), spark.sparkContext.accumulator(0)
+    root = {"tree_no": 0, "node_no": 1, "node_value": 0.0, "row_count": 1}
+    store.save("naive", Forest(frame(spark, "forest_nodes", [root])))
+    store.promote("naive")
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    trips, unseen = _trips(spark, 160_000), _trips(spark, 2_000, first_id=160_000)
+    contest = train.challenge(store, "new", trips.mapInArrow(counted, trips.schema), unseen)
+    assert contest.train_rows == scanned.value == 160_000
+    assert contest.new_rmse < 0.25 and store.serving_name() == "new"
+    served = store.load("new").predict(labelled_trips(unseen))
+    assert served.agg(rmse()).first()[0] == pytest.approx(contest.new_rmse)
